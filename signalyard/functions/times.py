@@ -1,6 +1,6 @@
 """Arithmetic on UTC times that is the same in every session time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 MINUTE = 60
 FIVE_MINUTES = 5 * MINUTE
@@ -21,10 +21,6 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
-def epoch_micros(time: datetime) -> int:
-    return (as_utc(time) - EPOCH) // timedelta(microseconds=1)
-
-
 def time_literal(time: datetime) -> str:
     return f"TIMESTAMP_NTZ '{as_utc(time).isoformat(' ')}'"
 
@@ -62,6 +58,10 @@ def floor_time_by(time: str, seconds: str) -> str:
     return from_unix_micros(f"{micros} - pmod({micros}, {seconds} * {MICROS_PER_SECOND})")
 
 
+def unix_minute(time: str) -> str:
+    return floor_divide(to_unix_micros(time), MINUTE * MICROS_PER_SECOND)
+
+
 def day_of(time: str) -> str:
     return f"CAST({time} AS DATE)"
 

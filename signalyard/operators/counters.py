@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import named
-from signalyard.functions.times import (
-    FIVE_MINUTES,
-    NANOS_PER_SECOND,
-    floor_divide,
-    floor_time,
-)
+from signalyard.functions.times import FIVE_MINUTES, NANOS_PER_SECOND, floor_divide, floor_time
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 
 SERIES = ("metric_name", "service_name", "service_instance_id", "attribute_list")
-BY_TIME = Order("time_unix_nano")
+
+_BY_TIME = Order("time_unix_nano")
 
 
 def with_series(points: DataFrame, *columns: str) -> DataFrame:
@@ -39,20 +35,32 @@ def label_columns(labels: Mapping[str, str]) -> list[Column]:
     ]
 
 
+def with_previous(
+    points: DataFrame, series: Sequence[str], value: str, running: Running
+) -> DataFrame:
+    """Keep each series' greatest ``value`` per instant, and add the ``previous`` one to it."""
+    readings = (
+        points.groupBy(*series, "time_unix_nano")
+        .agg(*named(reading=f"max(struct({value}, ts))"))
+        .selectExpr(*series, "time_unix_nano", "reading.*")
+    )
+    latest = Earlier("max", f"struct(time_unix_nano, {value})")
+    with_latest = running(readings, series, _BY_TIME, previous=latest)
+    return with_latest.withColumn("previous", F.col(f"previous.{value}"))
+
+
 def _finite(points: DataFrame) -> DataFrame:
     return with_series(points.where("abs(value) < double('inf')"), "value")
 
 
 def _with_increase(points: DataFrame, running: Running) -> DataFrame:
-    readings = points.groupBy(*SERIES, "ts", "time_unix_nano").agg(*named(value="max(value)"))
     increase = """CASE
         WHEN previous IS NULL THEN 0D
-        WHEN value < previous.value THEN value
-        ELSE value - previous.value
+        WHEN value < previous THEN value
+        ELSE value - previous
     END"""
-    previous = Earlier("max", "struct(time_unix_nano, value)")
-    with_previous = running(readings, SERIES, BY_TIME, previous=previous)
-    return with_previous.withColumn("increase", F.expr(increase)).drop("previous")
+    readings = with_previous(points, SERIES, "value", running)
+    return readings.withColumn("increase", F.expr(increase)).drop("previous")
 
 
 def increases(points: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def trailing_rates(points: DataFrame, window_seconds: int = FIVE_MINUTES) -> Dat
         readings = _with_increase(series, running).withColumn(
             "block", F.expr(floor_divide("time_unix_nano", width))
         )
-        with_head = running(readings, in_block, BY_TIME, head=Earlier("sum", "increase"))
+        with_head = running(readings, in_block, _BY_TIME, head=Earlier("sum", "increase"))
         echoed = with_head.selectExpr("*", "explode(array(0, 1)) AS echo")
         return running(
             echoed.withColumn("block", F.expr("block + echo")),

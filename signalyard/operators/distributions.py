@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from signalyard.functions import histograms, named
 from signalyard.functions.times import FIVE_MINUTES, floor_time
 from signalyard.operators.counters import (
-    BY_TIME,
     SERIES,
     label_columns,
     with_attribute_map,
+    with_previous,
     with_series,
 )
-from signalyard.scaling.ordered import Earlier, Running, per_ordered_group
+from signalyard.scaling.ordered import Running, per_ordered_group
 
 
 def usable_histograms(points: DataFrame, metric_name: str) -> DataFrame:
@@ -41,13 +41,9 @@ def histogram_increases(points: DataFrame) -> DataFrame:
     END"""
 
     def subtract_previous(rows: DataFrame, running: Running) -> DataFrame:
-        readings = rows.groupBy(*series, "time_unix_nano", "ts").agg(
-            *named(bucket_counts="max(bucket_counts)")
-        )
-        previous = Earlier("max", "struct(time_unix_nano, bucket_counts)")
-        change = "zip_with(bucket_counts, previous.bucket_counts, (now, before) -> now - before)"
+        change = "zip_with(bucket_counts, previous, (now, before) -> now - before)"
         return (
-            running(readings, series, BY_TIME, previous=previous)
+            with_previous(rows, series, "bucket_counts", running)
             .withColumn("change", F.expr(change))
             .selectExpr(*series, "ts", f"{increase} AS bucket_counts")
         )

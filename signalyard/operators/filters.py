@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import day_of, epoch_micros, month_of, time_literal
+from signalyard.functions.times import day_of, month_of, time_literal, unix_minute
 
 ONE_MICROSECOND = timedelta(microseconds=1)
 
+PRUNING_COLUMNS = {"day": day_of, "month": month_of, "unix_minute": unix_minute}
+
 
 def within(
     rows: DataFrame, start: datetime | None = None, end: datetime | None = None, time: str = "ts"
@@ -18,22 +20,15 @@ def within(
     """Keep rows whose table time lies from ``start`` to ``end``, both included and optional.
 
     Spark skips neither partitions nor row groups on a time without zone. So the range is
-    repeated on the partition column and the nanosecond column, where the table has them.
+    repeated on the columns that the store derives from that time, where the rows have them.
     """
-    columns = set(rows.columns)
+    derived = {name: PRUNING_COLUMNS[name] for name in rows.columns if name in PRUNING_COLUMNS}
     conditions = []
-    for bound, compare, last_nanos in ((start, ">=", 0), (end, "<=", 999)):
-        if bound is None:
-            continue
-        literal, nanos = time_literal(bound), epoch_micros(bound) * 1000 + last_nanos
-        implied = {
-            "day": day_of(literal),
-            "month": month_of(literal),
-            "start_unix_nano": nanos,
-            "time_unix_nano": nanos,
-        }
-        conditions.append(f"{time} {compare} {literal}")
-        conditions += [f"{name} {compare} {implied[name]}" for name in implied if name in columns]
+    for bound, compare in ((start, ">="), (end, "<=")):
+        if bound is not None:
+            literal = time_literal(bound)
+            conditions.append(f"{time} {compare} {literal}")
+            conditions += [f"{name} {compare} {of(literal)}" for name, of in derived.items()]
     return rows.where(" AND ".join(conditions)) if conditions else rows
 
 

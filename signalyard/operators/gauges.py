@@ -14,9 +14,8 @@ GAUGE_KEY = ("metric_name", "service_name", "service_instance_id", "attributes")
 
 # They pick among points and among earlier picks alike, so the order of arrival never matters.
 LATEST_READING = {
-    "ts": "max(ts)",
-    "time_unix_nano": "max(time_unix_nano)",
-    "value": "max(struct(time_unix_nano, value)).value",
+    name: f"max(struct(time_unix_nano, value, ts)).{name}"
+    for name in ("ts", "time_unix_nano", "value")
 }
 
 

@@ -59,13 +59,10 @@ def traces_by_target(spans: DataFrame, target: int) -> DataFrame:
     entries = (
         spans.where(_HAS_LOT)
         .groupBy("trace_id")
-        .agg(*named(ts="min(ts)", entry="min(struct(start_unix_nano, service_name))"))
-    )
-    traces = reusable(
-        with_hour(entries).selectExpr(
-            "trace_id", "entry.service_name AS entry_service", "bucket_start"
-        )
+        .agg(*named(entry="min(struct(start_unix_nano, service_name, ts))"))
+        .selectExpr("trace_id", "entry.service_name AS entry_service", "entry.ts")
     )
+    traces = reusable(with_hour(entries).drop("ts"))
     stratum = ["entry_service", "bucket_start"]
     lot = f"CAST(conv({_LOT}, 16, 10) AS DECIMAL(20, 0))"
     kept = (

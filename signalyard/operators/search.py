@@ -36,7 +36,7 @@ def newest_span_first() -> list[Column | str]:
 
 def newest_log_first() -> list[Column | str]:
     ties = ["service_name", "severity_text", "body", "trace_id", "span_id"]
-    return [F.desc("time_unix_nano"), *ties, F.expr(sorted_pairs())]
+    return [F.desc("time_unix_nano"), *ties, F.expr(sorted_pairs()), "ts"]
 
 
 def matching_spans(

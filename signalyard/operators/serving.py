@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute, holds_all
-from signalyard.functions.times import MINUTE, day_of, floor_time, floor_time_by
+from signalyard.functions.times import MINUTE, NANOS_PER_SECOND, day_of, floor_divide, floor_time_by
 from signalyard.functions.wildcards import like_pattern, longest_literal
 from signalyard.operators.filters import stacked, within
 from signalyard.operators.rollups import ROLLUP_MERGES
@@ -40,7 +40,8 @@ def answer_trace_requests(requests: DataFrame, spans: DataFrame) -> DataFrame:
         AND (request.max_duration <= 0 OR duration_ns <= request.max_duration)
     """
     routed = _routed(_valid(requests, "traces"), "min_duration", "max_duration")
-    return _newest_matches(routed, spans, lasts_as_asked, newest_span_first(), SPAN_RESULT)
+    by_start = spans.withColumns({"ts": spans.start_time, "time_unix_nano": spans.start_unix_nano})
+    return _newest_matches(routed, by_start, lasts_as_asked, newest_span_first(), SPAN_RESULT)
 
 
 def answer_log_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def _newest_matches(
     A first pass only counts matches per minute, which shows the few newest minutes that fill
     each request. The second pass reads those, and ranks each minute on its own.
     """
-    minute = floor_time("ts", MINUTE)
+    minute = floor_divide("time_unix_nano", MINUTE * NANOS_PER_SECOND)
     requested_days, seen = checked_join_side(
         _per_day(routed, rows), first_day="min(period)", last_day="max(period)"
     )
@@ -104,22 +105,23 @@ def _newest_matches(
     counts = (
         _matches(rows, requested_days, day_of("ts"), condition)
         .groupBy("request.request_id", "request.row_limit", *named(period=minute))
-        .count()
+        .agg(*named(count="count(*)", first_ts="min(ts)"))
     )
     per_request = "PARTITION BY request_id"
     filling = counts.selectExpr(
         "request_id",
         "period",
+        "first_ts",
         f"sum(count) OVER ({per_request} ORDER BY period DESC) - count AS newer",
         f"least(sum(count) OVER ({per_request}), row_limit) AS total",
     ).where("newer < total")
     wanted_minutes, seen = checked_join_side(
         filling.join(routed, F.expr("request_id = request.request_id")),
-        first_minute="min(period)",
+        first_ts="min(first_ts)",
         largest_total="max(total)",
     )
 
-    matches = _matches(within(rows, seen["first_minute"]), wanted_minutes, minute, condition)
+    matches = _matches(within(rows, seen["first_ts"]), wanted_minutes, minute, condition)
     ranked = top_rows(matches, ["request_id", "period"], order, seen["largest_total"] or 1)
     placed = ranked.selectExpr("request_id", "newer + place AS place", "total", *columns)
     return placed.where("place <= total")

@@ -112,7 +112,7 @@ def _pages(endpoint: str, table: str, condition: str, order: str, columns: str)
 
 SERVE_TRACE_REQUESTS = _pages(
     "traces",
-    "spans",
+    "(SELECT * REPLACE (start_time AS ts) FROM spans)",
     "duration_ns >= min_duration AND (max_duration <= 0 OR duration_ns <= max_duration)",
     SPAN_ORDER,
     SPAN_COLUMNS,

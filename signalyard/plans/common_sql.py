@@ -62,7 +62,7 @@ def stored_rows(spans: str, logs: str, points: str) -> str:
             FROM ({rollup(HOUR, points=points)})
         UNION ALL SELECT 'log_errors_1h', {HOUR}, count(*) FROM {logs}
             WHERE severity_number >= 17 GROUP BY 2, service_name, severity_text
-        UNION ALL SELECT 'trace_index', min(ts), count(*) FROM {spans} GROUP BY trace_id
+        UNION ALL SELECT 'trace_index', min(start_time), count(*) FROM {spans} GROUP BY trace_id
         UNION ALL SELECT 'span_stats_1h', {HOUR}, count(*) FROM {spans}
             GROUP BY 2, service_name, span_name, span_kind
     """

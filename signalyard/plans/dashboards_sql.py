@@ -34,7 +34,7 @@ def _increases(condition: str) -> str:
                 SELECT *, {pairs()} AS labels FROM metric_points
                 WHERE {condition} AND isfinite(value)
                 QUALIFY row_number() OVER (
-                    PARTITION BY {_SERIES}, time_unix_nano ORDER BY value DESC) = 1))
+                    PARTITION BY {_SERIES}, time_unix_nano ORDER BY value DESC, ts DESC) = 1))
     """
 
 
@@ -124,7 +124,7 @@ _WRITE_DURATION_INCREASES = f"""
             SELECT * FROM ({_usable_histograms("write_duration_seconds")})
             QUALIFY row_number() OVER (
                 PARTITION BY {_SERIES}, explicit_bounds, time_unix_nano
-                ORDER BY bucket_counts DESC) = 1))
+                ORDER BY bucket_counts DESC, ts DESC) = 1))
 """
 
 CUMULATIVE_HISTOGRAM_QUANTILES = f"""
@@ -139,7 +139,8 @@ CAPACITY_UTILIZATION = f"""
            utilization >= if(metric_name = 'queue_size', 0.5, 0.8) AS is_high
     FROM (SELECT *, {pairs()} AS labels FROM metric_points)
     WHERE metric_name IN ('queue_size', 'memory_usage_bytes') AND ts <= {NOW} AND NOT isnan(value)
-    QUALIFY row_number() OVER (PARTITION BY {_SERIES} ORDER BY time_unix_nano DESC, value DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY {_SERIES} ORDER BY time_unix_nano DESC, value DESC, ts DESC) = 1
 """
 
 SPAN_DURATION_HISTOGRAM = f"""

@@ -104,7 +104,7 @@ _KINDS = "{'1': 'internal', '2': 'server', '3': 'client', '4': 'producer', '5':
 _CODES = "{'0': 'unset', '1': 'ok', '2': 'error'}"
 
 EXPORTED_SPANS = f"""
-    SELECT *, {_time("item", "startTimeUnixNano")} AS ts,
+    SELECT *, {_time("item", "startTimeUnixNano")} AS ts, ts AS start_time,
            lower({_text("item", "traceId")}) AS trace_id,
            lower({_text("item", "spanId")}) AS span_id,
            lower({_text("item", "parentSpanId")}) AS parent_span_id,

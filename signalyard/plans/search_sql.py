@@ -12,7 +12,9 @@ SPAN_COLUMNS = f"""
 """
 SPAN_ORDER = "start_unix_nano DESC, trace_id, span_id, duration_ns"
 LOG_COLUMNS = f"ts, severity_text, body, service_name, trace_id, span_id, {pairs()} AS attributes"
-LOG_ORDER = f"time_unix_nano DESC, service_name, severity_text, body, trace_id, span_id, {pairs()}"
+LOG_ORDER = f"""
+    time_unix_nano DESC, service_name, severity_text, body, trace_id, span_id, {pairs()}, ts
+"""
 
 
 def _newest_spans(condition: str, more: str = "") -> str:

@@ -34,7 +34,7 @@ STREAM_LATEST_GAUGES = f"""
     FROM (SELECT *, {pairs()} AS labels FROM metric_points WHERE metric_type = 'gauge')
     QUALIFY row_number() OVER (
         PARTITION BY metric_name, service_name, service_instance_id, labels
-        ORDER BY time_unix_nano DESC, value DESC) = 1
+        ORDER BY time_unix_nano DESC, value DESC, ts DESC) = 1
 """
 
 STREAM_METRIC_WINDOWS = rollup(

@@ -142,6 +142,6 @@ ADAPTIVE_SAMPLE_TRACES = f"""
                count(*) OVER (PARTITION BY trace_id) AS span_count
         FROM spans WHERE length(trace_id) >= 16
         QUALIFY row_number() OVER (
-            PARTITION BY trace_id ORDER BY start_unix_nano, service_name) = 1)
+            PARTITION BY trace_id ORDER BY start_unix_nano, service_name, ts) = 1)
     QUALIFY sample_ratio = 1 OR {_LOT} / pow(2, 64) < sample_ratio
 """

@@ -17,7 +17,7 @@ from signalyard.store.table import BatchRefusedError, Table
 class Store(Mapping[str, DataFrame]):
     """Tables at ``<location>/<table>/write_id=<id>/<day or month>=<date>/``.
 
-    ``store[name]`` gives a table's rows as of now, along with its partition column, and keeps
+    ``store[name]`` gives a table's rows as of now, along with its pruning columns, and keeps
     giving those rows whatever is committed later. Writing takes two steps: ``stage`` lets Spark
     write files that nobody reads yet, and ``commit`` publishes staged changes together.
     """
@@ -54,7 +54,7 @@ class Store(Mapping[str, DataFrame]):
 
     def scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """Read the rows of some parts just as they are stored."""
-        columns = {**table.columns, table.split_by: "date"}
+        columns = {**table.columns, **table.pruning_columns}
         if not parts:
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
             return self.spark.range(0).selectExpr(*nulls)

@@ -8,7 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from signalyard.functions import named
-from signalyard.functions.times import as_utc, day_of, month_of
+from signalyard.functions.times import as_utc
+from signalyard.operators.filters import PRUNING_COLUMNS
 from signalyard.schemas import Columns
 
 # The numbers of the first and last load that added to a derived row; a full build is load 0.
@@ -36,23 +37,30 @@ class Table:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     optional: Sequence[str] = ()
 
+    @property
+    def pruning_columns(self) -> Columns:
+        """What is stored beside the time so that scans can skip partitions and row groups."""
+        return {"unix_minute": "bigint", self.split_by: "date"}
+
     def period_of(self, time: datetime) -> date:
         day = as_utc(time).date()
         return day if self.split_by == "day" else day.replace(day=1)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Put rows in the table's column order and add the partition column, or refuse them."""
-        given = {name: data_type for name, data_type in rows.dtypes if name != self.split_by}
+        """Put rows in the table's column order and add the pruning columns, or refuse them."""
+        given = {name: kind for name, kind in rows.dtypes if name not in self.pruning_columns}
         absent = {name: self.columns[name] for name in self.optional if name not in given}
         misfits = sorted({name for name, _ in (given | absent).items() ^ self.columns.items()})
         if misfits:
             raise BatchRefusedError(f"missing, unknown or mistyped for {self.name}: {misfits}")
-        period = (day_of if self.split_by == "day" else month_of)(self.time_column)
         columns = (
             f"CAST(NULL AS {absent[name]}) AS {name}" if name in absent else name
             for name in self.columns
         )
-        return rows.selectExpr(*columns, f"{period} AS {self.split_by}")
+        pruning = (
+            f"{PRUNING_COLUMNS[name](self.time_column)} AS {name}" for name in self.pruning_columns
+        )
+        return rows.selectExpr(*columns, *pruning)
 
     @property
     def row_check(self) -> str:
@@ -88,5 +96,5 @@ class DerivedTable(Table):
         measures = named(**self.merges, first_load="min(first_load)", last_load="max(last_load)")
         if not self.keys_stay_in_period:
             return self.conform(summaries.groupBy(*self.key).agg(*measures))
-        merged = summaries.groupBy(*self.key, self.split_by).agg(*measures)
-        return merged.selectExpr(*self.columns, self.split_by)
+        merged = summaries.groupBy(*self.key, *self.pruning_columns).agg(*measures)
+        return merged.selectExpr(*self.columns, *self.pruning_columns)

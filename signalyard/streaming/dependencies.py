@@ -52,7 +52,7 @@ def _stage_calls(store: Store, batch: DataFrame) -> Change:
         calls = calls_between_services(as_children(batch), as_parents(batch))
         return stage_partial(store, _GRAPH, summarize_dependencies(calls, exact=False))
 
-    earlier = store[DEPENDENCY_SPANS.name].drop(DEPENDENCY_SPANS.split_by)
+    earlier = store[DEPENDENCY_SPANS.name].drop(*DEPENDENCY_SPANS.pruning_columns)
     known = earlier.unionByName(batch)
     changed, seen = checked_join_side(
         _changed_parents(earlier, batch), replaced="count(former_service)"
