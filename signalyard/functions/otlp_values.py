@@ -84,7 +84,7 @@ def attribute_map(pairs: str) -> str:
         entries,
         (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)
     )"""
-    has_no_repeats = "size(array_distinct(entries.key)) = size(entries)"
-    return bind(
-        "entries", entries, f"map_from_entries(if({has_no_repeats}, entries, {last_of_each_key}))"
-    )
+    tidied = bind("entries", entries, f"map_from_entries({last_of_each_key})")
+    as_sent = f"map_from_arrays({pairs}.key, transform({pairs}.value, sent -> {value_text('sent')}))"
+    has_distinct_keys = f"size(array_union({pairs}.key, array(NULL))) = size({pairs}) + 1"
+    return f"if({has_distinct_keys}, {as_sent}, {tidied})"

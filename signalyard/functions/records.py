@@ -8,7 +8,10 @@ IS_FAILED_SPAN = "status_code = 'error'"
 IS_SERVER_SPAN = "span_kind = 'server'"
 HAS_IDS = "(trace_id != '' AND span_id != '')"
 
-SPAN_KEY = ("trace_id", "span_id")
+SPAN_IDS = ("trace_id", "span_id")
+
+# Joins sort by the span id first, as it tells rows apart at once even within a huge trace.
+SPAN_KEY = ("span_id", "trace_id")
 
 
 def severity_number(text: str) -> str:

@@ -15,6 +15,11 @@ def like_pattern(search_text: Column) -> Column:
     return F.concat(F.lit("%"), escaped, F.lit("%"))
 
 
+def is_plain(search_text: Column) -> Column:
+    """Tell whether containing the longest literal is all that a match takes."""
+    return search_text.rlike(r"\A%*+[^%_\\]*+%*\z")
+
+
 def longest_literal(search_text: Column) -> Column:
     """Give a piece of plain text that every match contains, to rule out most bodies cheaply."""
     pieces = F.split(search_text, r"[%_\\]")

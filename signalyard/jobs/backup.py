@@ -5,6 +5,7 @@ from functools import partial
 from signalyard.session import run_together
 from signalyard.store import Change, Load, Store
 from signalyard.store.catalog import TABLES
+from signalyard.store.layout import as_given, by_period
 
 _FINISHED = Load("finished backup")
 
@@ -28,8 +29,8 @@ def _stage_copy(source: Store, target: Store) -> Change:
 
     def copy(name: str) -> Change:
         parts = snapshot.parts_of(name)
-        is_merged = any(part.is_partial for part in parts)
-        return target.stage(TABLES[name], source.read(TABLES[name], parts), rebalance=is_merged)
+        layout = by_period if any(part.is_partial for part in parts) else as_given
+        return target.stage(TABLES[name], source.read(TABLES[name], parts), layout=layout)
 
     copies = run_together(source.spark, (partial(copy, name) for name in snapshot.tables))
     marks = {name: number for name, number in snapshot.marks.items() if name != _FINISHED.name}

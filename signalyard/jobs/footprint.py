@@ -6,12 +6,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from signalyard.functions import named
 from signalyard.functions.units import readable_quantity, readable_size
 from signalyard.jobs.summaries import settle
 from signalyard.operators.filters import stacked
 from signalyard.store import Change, DerivedTable, Part, Store, Table
+from signalyard.store.layout import with_lane
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -64,6 +66,40 @@ def table_report(store: Store, tables: Iterable[Table]) -> DataFrame:
     )
 
 
+def compression_report(store: Store, tables: Collection[Table]) -> DataFrame:
+    """Set each table's stored bytes against what its values take written out one by one."""
+
+    def plain_bytes(table: Table) -> DataFrame:
+        rows = store.scan(table, store.parts(table))
+        sizes = (_plain_size(name, rows.schema[name].dataType) for name in table.columns)
+        return rows.selectExpr(f"zeroifnull(sum({' + '.join(sizes)})) AS plain_bytes")
+
+    plain = stacked("table_name", {table.name: plain_bytes(table) for table in tables})
+    return plain.join(table_report(store, tables), "table_name").selectExpr(
+        "table_name",
+        "row_count",
+        "plain_bytes",
+        "stored_bytes",
+        "round(try_divide(plain_bytes, stored_bytes), 2) AS compression_ratio",
+        "round(try_divide(stored_bytes, row_count), 2) AS bytes_per_row",
+    )
+
+
+def _plain_size(value: str, data_type: DataType) -> str:
+    """Count the bytes of texts, and eight for every other scalar."""
+    if isinstance(data_type, StructType):
+        return " + ".join(_plain_size(f"{value}.{f.name}", f.dataType) for f in data_type)
+    if isinstance(data_type, MapType):
+        texts = f"concat(map_keys({value}), map_values({value}))"
+        return _plain_size(f"array_join({texts}, '')", StringType())
+    if isinstance(data_type, ArrayType):
+        item = _plain_size("item", data_type.elementType)
+        return f"aggregate({value}, 0L, (total, item) -> total + {item})"
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"zeroifnull(bigint(octet_length({value})))"
+    return f"if({value} IS NULL, 0L, 8L)"
+
+
 def finished_periods(store: Store, table: Table, now: datetime) -> set[date]:
     return {part.period for part in store.parts(table) if part.period < table.period_of(now)}
 
@@ -87,13 +123,10 @@ def compact(
     if not files_wanted:
         return
 
+    def into_wanted_files(rows: DataFrame, _: Table) -> DataFrame:
+        laned = with_lane(rows, table, files_wanted, by="_metadata.file_path")
+        return laned.repartition(sum(files_wanted.values()), table.split_by, "lane").drop("lane")
+
     parts = [part for part in parts if part.period in files_wanted]
-    by_period = ", ".join(f"DATE '{period}', {count}" for period, count in files_wanted.items())
-    new_file = F.expr(f"pmod(hash(_metadata.file_path), map({by_period})[{table.split_by}])")
-    rows = (
-        store.scan(table, parts)
-        .withColumn("new_file", new_file)
-        .repartition(sum(files_wanted.values()), table.split_by, "new_file")
-        .drop("new_file")
-    )
-    store.commit(store.stage(table, rows, rebalance=False) + Change.retiring(parts))
+    merged = store.stage(table, store.scan(table, parts), layout=into_wanted_files)
+    store.commit(merged + Change.retiring(parts))

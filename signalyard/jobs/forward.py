@@ -12,7 +12,7 @@ from signalyard.sources.export_files import (
     set_resource_attributes,
     write_export_files,
 )
-from signalyard.sources.log_files import FILE_PATH, lines_as_log_records
+from signalyard.sources.log_files import lines_as_log_records
 from signalyard.sources.otlp_json import IS_REJECTED
 from signalyard.sources.otlp_layout import LOGS, Signal
 from signalyard.store import Store
@@ -34,11 +34,12 @@ def forward_exports(
     if log_lines is not None and signal != LOGS:
         raise ValueError(f"log lines can't be forwarded as {signal.name}")
     judged = judge_exports(exports, signal)
-    outgoing = judged.where(f"NOT {IS_REJECTED}").select("payload")
+    attributes = resource_attributes or {}
+    accepted = judged.where(f"NOT {IS_REJECTED}").select("payload")
+    outgoing = set_resource_attributes(accepted, signal, attributes)
     if log_lines is not None:
-        records = lines_as_log_records(log_lines, FILE_PATH)
-        outgoing = outgoing.unionByName(records_as_exports(records, LOGS))
-    outgoing = set_resource_attributes(outgoing, signal, resource_attributes or {})
+        records = lines_as_log_records(log_lines.drop("line_id", "line_number"))
+        outgoing = outgoing.unionByName(records_as_exports(records, LOGS, attributes))
 
     rejections, _ = run_together(
         quarantine.spark,
@@ -48,3 +49,8 @@ def forward_exports(
         ],
     )
     quarantine.commit(rejections)
+
+
+def export_records(records: DataFrame, signal: Signal, location: str) -> None:
+    """Write stored signal rows to a new folder of JSON lines that any OTLP receiver can load."""
+    write_export_files(records_as_exports(records, signal), location)

@@ -9,20 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions import named
 from signalyard.jobs.signals import inserted_now, stage_signal
-from signalyard.operators.filters import stacked, union_all, within
+from signalyard.operators.filters import union_all, within
 from signalyard.scaling.skew import broadcast_if_small, spread
 from signalyard.scratch import materialize
 from signalyard.session import run_together
-from signalyard.sources.otlp_json import (
-    IS_REJECTED,
-    flatten_exports,
-    item_count,
-    parse_exports,
-    resource_groups,
-    sender_attribute,
-)
+from signalyard.sources.otlp_json import IS_REJECTED, flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import SIGNALS, Signal
 from signalyard.sources.otlp_protobuf import protobuf_as_json
 from signalyard.store import Change, Store
@@ -109,35 +101,14 @@ def judge_exports(exports: DataFrame, signal: Signal) -> DataFrame:
 
 def stage_rejections(store: Store, judged: DataFrame) -> Change:
     sender = ["sender"] if "sender" in judged.columns else []
-    rejected = judged.where(IS_REJECTED).selectExpr(*_REQUEST, *sender, "binary(payload) AS payload")
-    staged = store.stage(REJECTED_EXPORTS, rejected)
+    columns = (*_REQUEST, *sender, "binary(payload) AS payload")
+    staged = store.stage(REJECTED_EXPORTS, judged.where(IS_REJECTED).selectExpr(*columns))
     if staged.added:
         count = staged.row_counts[REJECTED_EXPORTS.name]
         logger.warning("rejected %d export requests; see %s", count, REJECTED_EXPORTS.name)
     return staged
 
 
-def count_received(exports: Mapping[Signal, DataFrame]) -> DataFrame:
-    """Count the spans, log records and metric entries that each service got accepted."""
-
-    def items(signal: Signal) -> DataFrame:
-        parsed = parse_exports(spread(exports[signal], "export_id"), signal)
-        return resource_groups(parsed, signal, keep=["export_id"]).select(
-            "export_id",
-            *named(
-                service_name=sender_attribute("service.name"),
-                items=item_count(signal, "by_resource"),
-            ),
-        )
-
-    return (
-        stacked("signal_type", {signal.name: items(signal) for signal in exports})
-        .where("items > 0")
-        .groupBy("signal_type", "service_name")
-        .agg(*named(received_count="sum(items)", export_count="count(DISTINCT export_id)"))
-    )
-
-
 def _is_binary(exports: DataFrame) -> bool:
     return dict(exports.dtypes)["payload"] == "binary"
 

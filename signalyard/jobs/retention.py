@@ -15,6 +15,7 @@ from signalyard.operators.filters import stacked
 from signalyard.session import run_together
 from signalyard.store import Change, DerivedTable, Load, Part, Store, Table
 from signalyard.store.catalog import SIGNAL_TABLES, TABLES
+from signalyard.store.layout import as_given
 
 
 class Lifetime(NamedTuple):
@@ -104,7 +105,7 @@ def _expire_table(store: Store, table: Table, lifetime: Lifetime, now: datetime)
         periods = expired.selectExpr(f"collect_set({table.split_by})").first()[0]
         if cut := [part for part in borderline if part.period in periods]:
             live_rows = store.scan(table, cut).where(f"NOT ({is_expired})")
-            change += store.stage(table, live_rows, rebalance=False) + Change.retiring(cut)
+            change += store.stage(table, live_rows, layout=as_given) + Change.retiring(cut)
     store.commit(change)
 
 

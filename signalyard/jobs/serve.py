@@ -13,6 +13,7 @@ from signalyard.operators.requests import decode_requests
 from signalyard.scratch import materialize_and_measure
 from signalyard.store import Store
 from signalyard.store.catalog import REFUSED_REQUESTS
+from signalyard.store.layout import as_given
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ ANSWERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
     "traces": lambda asked, tables: serving.answer_trace_requests(asked, tables["spans"]),
     "logs": lambda asked, tables: serving.answer_log_requests(asked, tables["log_records"]),
     "metrics": serving.answer_metric_requests,
+    "stats": lambda asked, tables: serving.answer_stats_requests(asked, tables["spans"]),
 }
 
 
@@ -34,7 +36,7 @@ def check_requests(requests: DataFrame, store: Store) -> DataFrame:
     )
     if refusals["total"]:
         refused = decoded.where("refusal IS NOT NULL").selectExpr(*REFUSED_REQUESTS.columns)
-        store.commit(store.stage(REFUSED_REQUESTS, refused, rebalance=False))
+        store.commit(store.stage(REFUSED_REQUESTS, refused, layout=as_given))
         logger.warning("refused requests: %s; see %s", refusals, REFUSED_REQUESTS.name)
     return decoded
 
@@ -51,14 +53,10 @@ def serve_requests(
     return answer(decoded, store if tables is None else tables)
 
 
-def request_outcomes(requests: DataFrame) -> DataFrame:
-    """Count each endpoint's requests and refusals, with the percentage that were accepted."""
-    measures = named(
-        request_count="count(*)",
-        refused_count="count(refusal)",
-        success_percent="100D * (count(*) - count(refusal)) / count(*)",
-    )
-    return decode_requests(requests).groupBy("endpoint").agg(*measures)
+def refusals_per_endpoint(store: Store) -> DataFrame:
+    """Count the requests that were refused, once each however often they were handed in."""
+    refused = store.scan(REFUSED_REQUESTS, store.parts(REFUSED_REQUESTS))
+    return refused.groupBy("endpoint").agg(*named(refused_count="count(DISTINCT request_id)"))
 
 
 def run_sql(

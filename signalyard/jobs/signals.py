@@ -11,6 +11,7 @@ from signalyard.jobs.summaries import rebuild, stage_partial
 from signalyard.session import run_together
 from signalyard.store import Change, DerivedTable, Load, Store, Table
 from signalyard.store.catalog import DERIVED_TABLES, SIGNAL_TABLES, STANDARD_SUMMARIES, TABLES
+from signalyard.store.layout import by_period_on_all_cores
 
 
 def inserted_now(records: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def stage_signal(store: Store, table: Table, rows: DataFrame) -> Change:
 
     The summaries are made from the files just written, so the rows are computed only once.
     """
-    staged = store.stage(table, rows)
+    staged = store.stage(table, rows, layout=by_period_on_all_cores)
     following = followers(store, table)
     if not staged.added or not following:
         return staged

@@ -11,6 +11,7 @@ from signalyard.functions.records import (
     IS_ERROR_LOG,
     IS_FAILED_SPAN,
     IS_SERVER_SPAN,
+    SPAN_IDS,
     SPAN_KEY,
 )
 from signalyard.functions.times import FIVE_MINUTES, NANOS_PER_SECOND
@@ -46,11 +47,11 @@ def spans_that_logged_errors(spans: DataFrame, logs: DataFrame) -> DataFrame:
 
 def orphaned_logs(logs: DataFrame, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give ``columns`` and ids of logs whose span is not stored, and whether their trace is."""
-    with_context = logs.where(HAS_IDS).selectExpr(*columns, *SPAN_KEY)
+    with_context = logs.where(HAS_IDS).selectExpr(*columns, *SPAN_IDS)
     orphans = lookup(with_context, spans.select(*SPAN_KEY).distinct(), SPAN_KEY, "left_anti")
     traces = spans.selectExpr("trace_id", "true AS trace_is_stored").distinct()
     return lookup(reusable(orphans), traces, ["trace_id"], "left").selectExpr(
-        *columns, *SPAN_KEY, "trace_is_stored IS NOT NULL AS trace_is_stored"
+        *columns, *SPAN_IDS, "trace_is_stored IS NOT NULL AS trace_is_stored"
     )
 
 

@@ -8,7 +8,7 @@ from signalyard.operators.latency import TAIL_PERCENTILES, call_merges, summariz
 from signalyard.scaling.graphs import shortest_paths
 from signalyard.scaling.skew import first_by, lookup, reusable
 
-PARENT_KEY = ("trace_id", "parent_span_id")
+PARENT_KEY = ("parent_span_id", "trace_id")
 DEPENDENCY_KEY = ("bucket_start", "parent_service", "child_service")
 DEPENDENCY_MERGES = call_merges(TAIL_PERCENTILES)
 

@@ -22,6 +22,8 @@ from signalyard.scaling.skew import broadcast_if_small
 OPERATION = ("service_name", "span_name")
 SPAN_STATS_KEY = ("bucket_start", *OPERATION, "span_kind")
 
+STATS_LOOKBACK = timedelta(hours=1)
+
 P95 = {"p95_duration_ns": 0.95}
 TAIL_PERCENTILES = {**P95, "p99_duration_ns": 0.99}
 PERCENTILES = {"p50_duration_ns": 0.5, **TAIL_PERCENTILES}
@@ -94,16 +96,11 @@ def daily_latency(hourly_stats: DataFrame) -> DataFrame:
     )
 
 
-def recent_service_stats(
-    spans: DataFrame, now: datetime, lookback: timedelta = timedelta(hours=1), **measures: str
-) -> DataFrame:
-    """Give each service's span count, latency and errors since ``lookback`` ago, busiest first.
-
-    Spans stamped after ``now`` count too, as senders' clocks may run ahead.
-    """
+def service_stats_by(spans: DataFrame, keys: Sequence[str] = (), **measures: str) -> DataFrame:
+    """Give span count, further ``measures``, latency and errors per service and ``keys``."""
     stats = summarize_with_percentiles(
-        within(spans, now - lookback),
-        ["service_name"],
+        spans,
+        [*keys, "service_name"],
         "duration_ns",
         P95,
         span_count="count(*)",
@@ -111,8 +108,19 @@ def recent_service_stats(
         error_count=f"count_if({IS_FAILED_SPAN})",
         **measures,
     )
-    columns = ("service_name", "span_count", *measures, "avg_duration_ns", *P95, "error_count")
-    return stats.selectExpr(*columns).orderBy(F.desc("span_count"), "service_name")
+    counts = ("span_count", *measures)
+    return stats.selectExpr(*keys, "service_name", *counts, "avg_duration_ns", *P95, "error_count")
+
+
+def recent_service_stats(
+    spans: DataFrame, now: datetime, lookback: timedelta = STATS_LOOKBACK, **measures: str
+) -> DataFrame:
+    """Give each service's statistics since ``lookback`` ago, busiest first.
+
+    Spans stamped after ``now`` count too, as senders' clocks may run ahead.
+    """
+    stats = service_stats_by(within(spans, now - lookback), **measures)
+    return stats.orderBy(F.desc("span_count"), "service_name")
 
 
 def duration_histograms(spans: DataFrame, bounds: Sequence[float] = DURATION_BOUNDS) -> DataFrame:

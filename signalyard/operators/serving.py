@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute, holds_all
 from signalyard.functions.times import MINUTE, NANOS_PER_SECOND, day_of, floor_divide, floor_time_by
-from signalyard.functions.wildcards import like_pattern, longest_literal
+from signalyard.functions.wildcards import is_plain, like_pattern, longest_literal
 from signalyard.operators.filters import stacked, within
+from signalyard.operators.latency import STATS_LOOKBACK, service_stats_by, with_hour
 from signalyard.operators.rollups import ROLLUP_MERGES
 from signalyard.operators.search import (
     LOG_RESULT,
@@ -19,7 +20,7 @@ from signalyard.operators.search import (
     newest_span_first,
 )
 from signalyard.operators.series import AGGREGATIONS, TIER_TABLES, tier_rows
-from signalyard.scaling.skew import checked_join_side, top_rows
+from signalyard.scaling.skew import broadcast_if_small, checked_join_side, top_rows
 
 _IS_IN_SCOPE = """
     (request.start_time IS NULL OR ts >= request.start_time)
@@ -51,13 +52,16 @@ def answer_log_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
         request.severity IN ('', severity_text)
         AND {_HAS_ATTRIBUTES}
         AND contains(body, request.literal)
-        AND (request.literal = request.search_text OR body LIKE request.pattern)
+        AND (request.is_plain OR body LIKE request.pattern)
     """
     text = F.col("search_text")
-    searches = _valid(requests, "logs").withColumns(
-        {"pattern": like_pattern(text), "literal": longest_literal(text)}
+    searches = _valid(requests, "logs").select(
+        "*",
+        like_pattern(text).alias("pattern"),
+        longest_literal(text).alias("literal"),
+        is_plain(text).alias("is_plain"),
     )
-    routed = _routed(searches, "severity", "filters", "search_text", "pattern", "literal")
+    routed = _routed(searches, "severity", "filters", "pattern", "literal", "is_plain")
     return _newest_matches(routed, logs, reads_as_asked, newest_log_first(), LOG_RESULT)
 
 
@@ -178,3 +182,25 @@ def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame])
         .agg(*named(value=f"CASE aggregation {cases} END"))
         .drop("aggregation")
     )
+
+
+def answer_stats_requests(requests: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each stats request the service statistics from an hour before it was received.
+
+    Requests of one moment share one answer, which finds its spans by their hour.
+    """
+    asked = _valid(requests, "stats").selectExpr(
+        "request_id", f"received_at - INTERVAL {STATS_LOOKBACK.seconds} SECONDS AS since"
+    )
+    earliest = asked.selectExpr("min(since)").first()[0]
+    recent = with_hour(within(spans, earliest or datetime.max))
+    stored_hours = recent.select("bucket_start").distinct().selectExpr("collect_list(bucket_start)")
+    covered = "filter(hours, hour -> hour > since - INTERVAL 1 HOUR)"
+    moments = (
+        asked.select("since")
+        .distinct()
+        .withColumn("hours", stored_hours.scalar())
+        .selectExpr("since", f"explode({covered}) AS bucket_start")
+    )
+    counted = recent.join(broadcast_if_small(moments), "bucket_start").where("ts >= since")
+    return asked.join(service_stats_by(counted, ["since"]), "since").drop("since")

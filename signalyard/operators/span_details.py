@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute
-from signalyard.functions.records import SPAN_KEY
+from signalyard.functions.records import SPAN_IDS
 from signalyard.functions.times import micros_between
 from signalyard.operators.dependencies import span_owners
 from signalyard.scaling.graphs import connected_components
@@ -13,7 +13,7 @@ from signalyard.scaling.skew import lookup, reusable
 
 def event_rows(spans: DataFrame) -> DataFrame:
     """Give one row per event, with its position and its time since the span began."""
-    span = (*SPAN_KEY, "service_name", "span_name")
+    span = (*SPAN_IDS, "service_name", "span_name")
     exception_type = attribute("'exception.type'", "event.attributes")
     events = spans.selectExpr(*span, "start_time", "posexplode(events) AS (event_index, event)")
     return events.selectExpr(
@@ -29,8 +29,8 @@ def event_rows(spans: DataFrame) -> DataFrame:
 
 def resolved_links(spans: DataFrame) -> DataFrame:
     """Give one row per link, with its target's service and head start; null if it is lost."""
-    span = (*SPAN_KEY, "service_name")
-    target_key = ("linked_trace_id", "linked_span_id")
+    span = (*SPAN_IDS, "service_name")
+    target_key = ("linked_span_id", "linked_trace_id")
     links = spans.selectExpr(
         *span, "start_unix_nano", "posexplode(links) AS (link_index, link)"
     ).selectExpr(
@@ -45,7 +45,8 @@ def resolved_links(spans: DataFrame) -> DataFrame:
     return lookup(links, targets, target_key, "left").selectExpr(
         *span,
         "link_index",
-        *target_key,
+        "linked_trace_id",
+        "linked_span_id",
         "trace_state",
         "linked_service_name",
         "start_unix_nano - linked_start AS delay_ns",

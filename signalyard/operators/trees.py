@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import named
-from signalyard.functions.records import HAS_IDS, IS_FAILED_SPAN, SPAN_KEY
+from signalyard.functions.records import HAS_IDS, IS_FAILED_SPAN, SPAN_IDS, SPAN_KEY
 from signalyard.scaling.ancestry import Climb, per_trace
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 from signalyard.scaling.skew import first_by, reusable, top_rows
@@ -43,7 +43,7 @@ def tree_depths(spans: DataFrame) -> DataFrame:
         return climb(nodes, ["span_id", "parent_span_id", "service_name"])
 
     return per_trace(_identified(spans), place_spans).selectExpr(
-        *SPAN_KEY, f"{state} AS tree_state", "steps AS depth", "top_span_id", "top_service_name"
+        *SPAN_IDS, f"{state} AS tree_state", "steps AS depth", "top_span_id", "top_service_name"
     )
 
 
@@ -57,7 +57,7 @@ def critical_paths(spans: DataFrame) -> DataFrame:
     preference = [F.expr(f"if({is_root}, start_unix_nano, ~end_unix_nano)"), "span_id"]
 
     def follow_last_children(traces: DataFrame, climb: Climb) -> DataFrame:
-        chosen = top_rows(_without_copies(traces), ["trace_id", "parent_span_id"], preference, 1)
+        chosen = top_rows(_without_copies(traces), ["parent_span_id", "trace_id"], preference, 1)
         nodes = chosen.drop("start_unix_nano", "end_unix_nano", "place")
         return climb(nodes, ["parent_span_id"])
 
@@ -79,7 +79,7 @@ def failure_origins(spans: DataFrame) -> DataFrame:
     )
     with_failed_child = failed.selectExpr("trace_id", "parent_span_id AS span_id").distinct()
     return climbed.join(with_failed_child, list(SPAN_KEY), "left_anti").selectExpr(
-        *SPAN_KEY,
+        *SPAN_IDS,
         "service_name",
         "top_span_id AS surfaced_span_id",
         "top_service_name AS surfaced_service_name",
@@ -127,7 +127,7 @@ def _sweep_children(traces: DataFrame, running: Running) -> DataFrame:
         .agg(*totals)
         .where("own IS NOT NULL")
         .selectExpr(
-            *SPAN_KEY,
+            *SPAN_IDS,
             "own.service_name",
             "own.duration_ns",
             "child_count",

@@ -54,6 +54,11 @@ def serve_metric_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(store, data_dir, "metrics")
 
 
+def serve_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every statistics request for the hour before it was received."""
+    return _served(scratch_store(spark), data_dir, "stats")
+
+
 def service_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each service's spans, mean and p95 latency and errors of the last hour."""
     return recent_service_stats(read(spark, data_dir, "spans"), NOW)
@@ -113,7 +118,9 @@ def metric_history_across_tiers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one statement with a service's name, and with text that only looks like SQL."""
-    statement = "SELECT ts, metric_name, value, service_name FROM metric_points WHERE service_name = ?"
+    statement = """
+        SELECT ts, metric_name, value, service_name FROM metric_points WHERE service_name = ?
+    """
     tables = TableFolder(spark, data_dir)
     return union_all(
         run_sql(spark, tables, statement, [name]).selectExpr(f"{number} AS run_number", "*")

@@ -150,6 +150,13 @@ SERVE_METRIC_REQUESTS = f"""
     FROM weighted GROUP BY 1, 2, 3, 4, aggregation
 """
 
+SERVE_STATS_REQUESTS = f"""
+    SELECT request_id, service_name, count(*) AS span_count, avg(duration_ns) AS avg_duration_ns,
+           quantile_cont(duration_ns, 0.95) AS p95_duration_ns, {FAILED_COUNT} AS error_count
+    FROM api_requests JOIN spans ON ts >= received_at - INTERVAL 1 HOUR
+    WHERE endpoint = 'stats' GROUP BY 1, 2
+"""
+
 SERVICE_STATS = f"""
     SELECT service_name, count(*) AS span_count, avg(duration_ns) AS avg_duration_ns,
            quantile_cont(duration_ns, 0.95) AS p95_duration_ns, {FAILED_COUNT} AS error_count

@@ -33,6 +33,18 @@ def rollup(bucket: str, more: str = "", points: str = "metric_points") -> str:
     """
 
 
+def bucket_quantile(q: float) -> str:
+    rank = f"{q}::DOUBLE * observation_count"
+    lower = "if(i = 1, 0, explicit_bounds[i - 1])"
+    below = "(list_sum(bucket_counts[:i]) - bucket_counts[i])"
+    return f"""if(observation_count = 0, NULL, [
+        coalesce(
+            {lower} + (explicit_bounds[i] - {lower}) * ({rank} - {below}) / bucket_counts[i],
+            explicit_bounds[-1])
+        FOR i IN generate_series(1, len(bucket_counts)) IF list_sum(bucket_counts[:i]) >= {rank}
+    ][1])"""
+
+
 SPAN_OWNERS = """
     SELECT * FROM spans WHERE trace_id <> '' AND span_id <> ''
     QUALIFY row_number() OVER (

@@ -68,6 +68,12 @@ def cumulative_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the latest value of every gauge series."""
+    latest = gauges.latest_gauge_readings(read(spark, data_dir, "metric_points"))
+    return shown(latest, *gauges.GAUGE_KEY, "ts", "value")
+
+
 def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each instance's latest queue depth and memory use as a share of capacity."""
     return shown(gauges.utilization(read(spark, data_dir, "metric_points"), NOW))

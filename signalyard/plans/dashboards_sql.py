@@ -1,6 +1,14 @@
 """The results of the dashboard plans in DuckDB SQL."""
 
-from signalyard.plans.common_sql import FAILED_COUNT, FIVE_MINUTES, HOUR, MINUTE, NOW, pairs
+from signalyard.plans.common_sql import (
+    FAILED_COUNT,
+    FIVE_MINUTES,
+    HOUR,
+    MINUTE,
+    NOW,
+    bucket_quantile,
+    pairs,
+)
 
 _RECENT_SPANS = f"spans WHERE ts > {NOW} - INTERVAL 1 HOUR"
 
@@ -90,25 +98,13 @@ def _merged(histograms: str, keys: str) -> str:
     """
 
 
-def _quantile(q: float) -> str:
-    rank = f"{q}::DOUBLE * observation_count"
-    lower = "if(i = 1, 0, explicit_bounds[i - 1])"
-    below = "(list_sum(bucket_counts[:i]) - bucket_counts[i])"
-    return f"""if(observation_count = 0, NULL, [
-        coalesce(
-            {lower} + (explicit_bounds[i] - {lower}) * ({rank} - {below}) / bucket_counts[i],
-            explicit_bounds[-1])
-        FOR i IN generate_series(1, len(bucket_counts)) IF list_sum(bucket_counts[:i]) >= {rank}
-    ][1])"""
-
-
 _REQUEST_DURATIONS = _merged(
     _usable_histograms("request_duration_seconds"),
     "service_name, coalesce(attributes['route'], '') AS route",
 )
 
 HISTOGRAM_QUANTILES = f"""
-    SELECT *, {_quantile(0.5)} AS p50, {_quantile(0.95)} AS p95, {_quantile(0.99)} AS p99
+    SELECT *, {bucket_quantile(0.5)} AS p50, {bucket_quantile(0.95)} AS p95, {bucket_quantile(0.99)} AS p99
     FROM ({_REQUEST_DURATIONS})
 """
 
@@ -129,10 +125,18 @@ _WRITE_DURATION_INCREASES = f"""
 
 CUMULATIVE_HISTOGRAM_QUANTILES = f"""
     SELECT bucket_start, table_label, explicit_bounds, bucket_counts,
-           observation_count / 300 AS writes_per_second, {_quantile(0.95)} AS p95
+           observation_count / 300 AS writes_per_second, {bucket_quantile(0.95)} AS p95
     FROM ({_merged(_WRITE_DURATION_INCREASES, "coalesce(attributes['table'], '') AS table_label")})
 """
 
+LATEST_GAUGES = f"""
+    SELECT metric_name, service_name, service_instance_id, labels AS attributes, ts, value
+    FROM (SELECT *, {pairs()} AS labels FROM metric_points WHERE metric_type = 'gauge')
+    QUALIFY row_number() OVER (
+        PARTITION BY metric_name, service_name, service_instance_id, labels
+        ORDER BY time_unix_nano DESC, value DESC, ts DESC) = 1
+"""
+
 CAPACITY_UTILIZATION = f"""
     SELECT metric_name, service_name, service_instance_id, labels AS attributes, ts, value,
            value / if(metric_name = 'queue_size', 100000, 4294967296) AS utilization,

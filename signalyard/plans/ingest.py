@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.jobs.forward import forward_exports
-from signalyard.jobs.ingest import check_exports, count_received, load_exports, load_mixed_exports
+from signalyard.jobs.forward import export_records, forward_exports
+from signalyard.jobs.ingest import check_exports, load_exports, load_mixed_exports
 from signalyard.jobs.signals import append_signals
 from signalyard.operators.filters import stacked
+from signalyard.operators.intake import intake_over_time, items_per_service
 from signalyard.operators.latency import recent_service_stats
 from signalyard.plans.common import NOW, read, scratch_store, shown
+from signalyard.scaling.skew import spread
 from signalyard.scratch import scratch_location
 from signalyard.sources.export_files import AttributeValues, read_export_files
 from signalyard.sources.log_files import followed_lines, parse_json_lines
@@ -22,7 +24,8 @@ from signalyard.sources.otlp_layout import LOGS, METRICS, SIGNALS, TRACES, Signa
 AGENT_ATTRIBUTES = {"owner": "team-observe", "hostname": "relay.shop.invalid", "agent.port": 443}
 
 _MAPS = ("attributes", "resource_attributes")
-_ORIGIN = (*SENDER_ATTRIBUTES, *_MAPS, "instrumentation_scope_name", "instrumentation_scope_version")
+_SCOPE = ("instrumentation_scope_name", "instrumentation_scope_version")
+_ORIGIN = (*SENDER_ATTRIBUTES, *_MAPS, *_SCOPE)
 
 
 def _loaded(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
@@ -107,7 +110,16 @@ def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the spans, log records and metric entries received from each service."""
-    return count_received(_json_exports(spark, data_dir))
+    counts = {
+        signal.name: items_per_service(parse_exports(spread(exports, "export_id"), signal), signal)
+        for signal, exports in _json_exports(spark, data_dir).items()
+    }
+    return stacked("signal_type", counts)
+
+
+def collector_intake_5m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each signal's requests, records per second and batch sizes per five minutes."""
+    return intake_over_time(check_exports(scratch_store(spark), _json_exports(spark, data_dir)))
 
 
 def exports_to_service_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +163,19 @@ def forward_metrics_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown(metric_entries(_forwarded(spark, data_dir, METRICS)))
 
 
+def export_spans_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored spans out as export files, and read them back as ingest would."""
+    location = scratch_location(spark, "exports")
+    export_records(read(spark, data_dir, "spans"), TRACES, location)
+    return shown(
+        flatten_exports(parse_exports(read_export_files(spark, location), TRACES), TRACES),
+        *("trace_id", "span_id", "parent_span_id", "span_name", "span_kind", "start_unix_nano"),
+        *("duration_ns", "status_code", *_MAPS),
+        "events.name AS event_names",
+        "links.span_id AS link_span_ids",
+    )
+
+
 def parse_json_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every log file line the time, severity, message and service that it states in JSON."""
     return parse_json_lines(read(spark, data_dir, "log_file_lines"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from signalyard.plans.common_sql import FAILED_COUNT, NOW, pairs
+from signalyard.plans.common_sql import FAILED_COUNT, NOW, bucket_quantile, pairs
 
 # Where an export must have lists and objects. Anything else in it may have any shape.
 _PAIRS = {"attributes": [{"value": {}}]}
@@ -204,6 +204,29 @@ VALIDATE_EXPORTS = " UNION ALL ".join(
     for signal, records in _RECORDS.items()
 )
 
+COLLECTOR_INTAKE_5M = f"""
+    WITH arrivals AS (
+        SELECT 'traces' AS signal_type, export_id, received_at FROM trace_exports
+        UNION ALL SELECT 'logs', export_id, received_at FROM log_exports
+        UNION ALL SELECT 'metrics', export_id, received_at FROM metric_exports),
+    intake AS (
+        SELECT signal_type, time_bucket(INTERVAL 5 MINUTE, received_at) AS bucket_start,
+               count(*) AS export_count,
+               count(*) FILTER (verdict IN ('missing', 'malformed')) AS rejected_count,
+               sum(record_count) / 300 AS records_per_second, list(record_count) AS sizes,
+               count(*) FILTER (verdict = 'ok') AS observation_count,
+               [10, 50, 100, 500, 1000, 5000, 10000, 50000]::DOUBLE[] AS explicit_bounds
+        FROM ({VALIDATE_EXPORTS}) JOIN arrivals USING (signal_type, export_id) GROUP BY 1, 2)
+    SELECT signal_type, bucket_start, export_count, rejected_count, records_per_second,
+           bucket_counts AS batch_size_counts, {bucket_quantile(0.5)} AS p50_batch_size,
+           {bucket_quantile(0.95)} AS p95_batch_size
+    FROM (
+        SELECT *, [len([n FOR n IN sizes
+                        IF n > 0 AND len([b FOR b IN explicit_bounds IF b < n]) = i])
+                   FOR i IN range(9)] AS bucket_counts
+        FROM intake)
+"""
+
 RECEIVED_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{signal}s' AS signal_type, service_name, count(*) AS received_count,
@@ -248,6 +271,14 @@ FORWARD_METRICS_TO_FILES = f"""
     FROM (SELECT *, {_POINTS_OF_ENTRY} AS points FROM ({_METRIC_ENTRIES}))
 """
 
+EXPORT_SPANS_TO_FILES = f"""
+    SELECT trace_id, span_id, parent_span_id, span_name, span_kind, start_unix_nano, duration_ns,
+           status_code, {pairs()} AS attributes,
+           {pairs("resource_attributes")} AS resource_attributes,
+           [e.name FOR e IN events] AS event_names, [l.span_id FOR l IN links] AS link_span_ids
+    FROM spans
+"""
+
 
 def _line_field(name: str) -> str:
     return f"if(json_type(fields, '$.{name}') = 'VARCHAR', fields ->> '{name}', NULL)"

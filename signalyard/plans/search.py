@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.times import NANOS_PER_SECOND
 from signalyard.operators import search
+from signalyard.operators.filters import where_equal
 from signalyard.operators.search import LOG_RESULT, SPAN_RESULT
 from signalyard.plans.common import NOW, read, shown, store_with_summaries
 from signalyard.store.catalog import TRACE_INDEX
@@ -53,6 +54,11 @@ def spans_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.with_match_count(shown(search.newest_spans(matches), *SPAN_RESULT), matches)
 
 
+def count_spans_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all spans of one service, as a check that a load arrived whole."""
+    return _spans(spark, data_dir, service_name="checkout").selectExpr("count(*) AS span_count")
+
+
 def error_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed span with its status message."""
     return _spans(spark, data_dir, status_code="error").selectExpr(
@@ -103,6 +109,13 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def error_logs_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all logs that one service marked ``ERROR``, at any time."""
+    logs = read(spark, data_dir, "log_records")
+    errors = where_equal(logs, service_name="payments", severity_text="ERROR")
+    return errors.selectExpr("ts", "severity_text", "body", "service_name")
+
+
 def log_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the newest logs about a retry after a timeout, with wildcards."""
     return _newest_logs(spark, data_dir, days=30, pattern="retry _ of%timeout")

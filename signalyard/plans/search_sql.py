@@ -37,6 +37,8 @@ SPANS_BY_NAME = _newest_spans(
     "span_name = 'render' AND span_kind = 'internal'", ", count(*) OVER () AS match_count"
 )
 
+COUNT_SPANS_OF_SERVICE = "SELECT count(*) AS span_count FROM spans WHERE service_name = 'checkout'"
+
 ERROR_SPANS = """
     SELECT ts, trace_id, span_id, service_name, span_name, span_kind, status_message, duration_ns
     FROM spans WHERE status_code = 'error'
@@ -74,6 +76,11 @@ LOG_SEARCH = _newest_logs(f"""
     AND attributes['zone'] = 'north' AND attributes['channel'] = 'web'
 """)
 
+ERROR_LOGS_OF_SERVICE = """
+    SELECT ts, severity_text, body, service_name
+    FROM log_records WHERE service_name = 'payments' AND severity_text = 'ERROR'
+"""
+
 LOG_TEXT_SEARCH = _newest_logs(
     f"{_LAST_30_DAYS} AND regexp_matches(body, 'retry . of.*timeout', 's')"
 )

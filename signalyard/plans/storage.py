@@ -173,3 +173,8 @@ def table_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the spans, and report each day's rows and size, newest first."""
     return footprint.partition_report(_store_with(spark, data_dir, [SPANS]), SPANS)
+
+
+def compression_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three signals, and report how well each compresses and its bytes per row."""
+    return footprint.compression_report(_store_with(spark, data_dir, SIGNAL_TABLES), SIGNAL_TABLES)

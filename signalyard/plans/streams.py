@@ -21,11 +21,11 @@ from signalyard.plans.common import (
 from signalyard.scratch import scratch_location
 from signalyard.sources.folder import TableFolder
 from signalyard.store import DerivedTable, Store, catalog
+from signalyard.streaming import windows
 from signalyard.streaming.collector import export_streams, start_collector
 from signalyard.streaming.dependencies import keep_dependencies_current
 from signalyard.streaming.runner import CATCH_UP, await_all
 from signalyard.streaming.summaries import keep_summaries_current
-from signalyard.streaming.windows import all_windows, start_metric_windows
 from signalyard.streaming.writer import start_log_tail, start_writer, write_report
 
 TAIL_START = datetime(2025, 6, 10, 9)
@@ -142,5 +142,12 @@ def stream_service_dependencies_1h(spark: SparkSession, data_dir: str) -> DataFr
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close five-minute windows ten minutes after their end; give closed and open ones."""
     store, points = scratch_store(spark), TableFolder(spark, data_dir).stream("metric_points")
-    await_all([start_metric_windows(points, store, _state(spark), pace=CATCH_UP)])
-    return shown(all_windows(store), *ROLLUP_RESULT)
+    await_all([windows.start_metric_windows(points, store, _state(spark), pace=CATCH_UP)])
+    return shown(windows.all_windows(store), *ROLLUP_RESULT)
+
+
+def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the five-minute windows that the newest point has left ten minutes behind."""
+    store, points = scratch_store(spark), TableFolder(spark, data_dir).stream("metric_points")
+    await_all([windows.start_watermarked_windows(points, store, _state(spark), pace=CATCH_UP)])
+    return shown(store["closed_metric_windows"], *ROLLUP_RESULT)

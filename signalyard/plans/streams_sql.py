@@ -1,7 +1,7 @@
 """The final results of the stream plans in DuckDB SQL."""
 
-from signalyard.plans import summaries_sql
-from signalyard.plans.common_sql import FIVE_MINUTES, pairs, rollup, stored_rows
+from signalyard.plans import dashboards_sql, summaries_sql
+from signalyard.plans.common_sql import FIVE_MINUTES, rollup, stored_rows
 from signalyard.plans.ingest_sql import EXPORTED_LOGS, EXPORTED_POINTS, EXPORTED_SPANS
 
 STREAM_COLLECTOR = f"""
@@ -29,15 +29,14 @@ STREAM_TRACE_INDEX = summaries_sql.TRACE_INDEX
 
 STREAM_HTTP_REQUEST_RATE_1M = summaries_sql.HTTP_REQUEST_RATE_1M
 
-STREAM_LATEST_GAUGES = f"""
-    SELECT metric_name, service_name, service_instance_id, labels AS attributes, ts, value
-    FROM (SELECT *, {pairs()} AS labels FROM metric_points WHERE metric_type = 'gauge')
-    QUALIFY row_number() OVER (
-        PARTITION BY metric_name, service_name, service_instance_id, labels
-        ORDER BY time_unix_nano DESC, value DESC, ts DESC) = 1
-"""
+STREAM_LATEST_GAUGES = dashboards_sql.LATEST_GAUGES
 
 STREAM_METRIC_WINDOWS = rollup(
     FIVE_MINUTES,
     points=f"(FROM metric_points WHERE inserted_at < {FIVE_MINUTES} + INTERVAL 15 MINUTE)",
 )
+
+STREAM_WATERMARKED_WINDOWS = f"""
+    SELECT * FROM ({rollup(FIVE_MINUTES)})
+    WHERE bucket_start + INTERVAL 15 MINUTE <= (SELECT max(ts) FROM metric_points)
+"""

@@ -98,34 +98,29 @@ def climb_by_joins(spans: DataFrame, top_columns: Sequence[str]) -> DataFrame:
     spans = materialize(spans)
     top = f"struct({', '.join(top_columns)})"
     parents = spans.selectExpr("trace_id", "span_id AS parent_span_id", "true AS has_parent")
-    state, seen = materialize_and_measure(
-        spans.join(parents, ["trace_id", "parent_span_id"], "left").select(
-            *spans.columns,
-            *named(
-                above="parent_span_id",
-                steps="if(has_parent, 1L, 0L)",
-                top=f"if(has_parent, NULL, {top})",
-            ),
+    moved = spans.join(parents, ["parent_span_id", "trace_id"], "left").select(
+        *spans.columns,
+        *named(
+            above="parent_span_id",
+            steps="if(has_parent, 1L, 0L)",
+            top=f"if(has_parent, NULL, {top})",
         ),
-        climbing="count_if(top IS NULL)",
     )
 
-    climbing_before = None
-    while seen["climbing"] not in (0, climbing_before):
+    done, climbing_before = moved.limit(0), None
+    while True:
+        moved, seen = materialize_and_measure(moved, climbing="count_if(top IS NULL)")
+        done, climbing = done.unionByName(moved.where("top IS NOT NULL")), moved.where("top IS NULL")
+        state = done.unionByName(climbing)
+        if seen["climbing"] in (0, climbing_before):
+            break
         climbing_before = seen["climbing"]
         ancestors = state.selectExpr(
             "trace_id", "span_id AS above", "struct(above, steps, top) AS ancestor"
         )
-        jumped = (
-            state.where("top IS NULL")
-            .join(ancestors, ["trace_id", "above"])
-            .select(
-                *spans.columns,
-                *named(above="ancestor.above", steps="steps + ancestor.steps", top="ancestor.top"),
-            )
-        )
-        state, seen = materialize_and_measure(
-            state.where("top IS NOT NULL").unionByName(jumped), climbing="count_if(top IS NULL)"
+        moved = climbing.join(ancestors, ["above", "trace_id"]).select(
+            *spans.columns,
+            *named(above="ancestor.above", steps="steps + ancestor.steps", top="ancestor.top"),
         )
 
     return state.select(

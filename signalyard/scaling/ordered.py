@@ -117,20 +117,14 @@ def _with_slice(rows: DataFrame, order: Order, cuts: list[int]) -> DataFrame:
     A position shared by many rows is sure to be sampled. So the rows right on a cut form a
     slice of their own, which is split further by the tie.
     """
-    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
-    passed = f"""aggregate(
-        array({steps}), 0,
-        (n, step) -> if(get(cuts, n + step - 1) <= {order.position}, n + step, n)
-    )"""
-    is_on_cut = f"get(cuts, cuts_passed - 1) <=> {order.position}"
-    return (
-        rows.withColumn("cuts", F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>"))
-        .withColumn("cuts_passed", F.expr(passed))
-        .select(
-            *rows.columns,
-            *named(
-                slice=f"2 * cuts_passed - if({is_on_cut}, 1, 0)",
-                slice_tie=f"if({is_on_cut}, {order.tie}, 0)",
-            ),
-        )
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    searched = rows.withColumns({"cuts": listed, "passed": F.lit(0)})
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        is_beyond = f"get(cuts, passed + {step - 1}) <= {order.position}"
+        searched = searched.withColumn("passed", F.expr(f"passed + if({is_beyond}, {step}, 0)"))
+    is_on_cut = f"get(cuts, passed - 1) <=> {order.position}"
+    return searched.selectExpr(
+        *rows.columns,
+        f"2 * passed - if({is_on_cut}, 1, 0) AS slice",
+        f"if({is_on_cut}, coalesce({order.tie}, 0), 0) AS slice_tie",
     )

@@ -7,7 +7,7 @@ estimates made here decide speed only, never results.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SAMPLED_ROWS_AT_LIMIT = 100
 _STORED_BYTES_PER_ROW = 16
 _HASHED_BYTES_PER_ROW = 64
+_UNMEASURED_BROADCAST_ROWS = 1000
 _TOP_ROWS_SALTS = 256
 
 
@@ -75,15 +76,27 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table if is_tiny(table) else checked_join_side(table)[0]
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """List the keys whose groups come near the row limit or pass it; None if there are none."""
+class Split(NamedTuple):
+    """Rows parted by the size of their group, and the keys of the crowded groups."""
+
+    ordinary: DataFrame
+    crowded: DataFrame
+    crowded_keys: DataFrame
+    crowded_key_count: int
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> Split | None:
+    """Set apart the groups that come near the row limit or pass it; None if there are none."""
     if is_tiny(rows):
         return None
     limit = group_row_limit(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    groups, seen = checked_join_side(sampled.where(f"count > {limit * fraction / 2}").drop("count"))
-    return groups if seen["row_count"] else None
+    found, seen = checked_join_side(sampled.where(f"count > {limit * fraction / 2}").drop("count"))
+    if not seen["row_count"]:
+        return None
+    ordinary, crowded = (rows.join(found, list(keys), how) for how in ("left_anti", "left_semi"))
+    return Split(ordinary, crowded, found, seen["row_count"])
 
 
 def by_group_size(
@@ -93,27 +106,26 @@ def by_group_size(
     crowded: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Send each group, whole, through one of two plans that compute the same thing."""
-    groups = crowded_groups(rows, keys)
-    if groups is None:
+    split = split_crowded(rows, keys)
+    if split is None:
         return ordinary(rows)
-    return ordinary(rows.join(groups, list(keys), "left_anti")).unionByName(
-        crowded(rows.join(groups, list(keys), "left_semi"))
-    )
+    return ordinary(split.ordinary).unionByName(crowded(split.crowded))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows to a table that has at most one row per key, however skewed the rows are.
 
     Spark cannot split a skewed join whose other side comes straight from an aggregation. So
-    rows of crowded keys stay where they are, and their few partners are sent to them.
+    rows of crowded keys stay where they are, and their partners, one per key, are sent to them.
     """
     keys = list(keys)
-    groups = crowded_groups(rows, keys)
-    if groups is None:
+    split = split_crowded(rows, keys)
+    if split is None:
         return rows.join(table, keys, how)
-    partners = broadcast_if_small(table.join(groups, keys, "left_semi"))
-    ordinary = rows.join(groups, keys, "left_anti").join(table, keys, how)
-    return ordinary.unionByName(rows.join(groups, keys, "left_semi").join(partners, keys, how))
+    partners = table.join(split.crowded_keys, keys, "left_semi")
+    is_handful = split.crowded_key_count <= _UNMEASURED_BROADCAST_ROWS
+    partners = F.broadcast(partners) if is_handful else broadcast_if_small(partners)
+    return split.ordinary.join(table, keys, how).unionByName(split.crowded.join(partners, keys, how))
 
 
 def top_rows(

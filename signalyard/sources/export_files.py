@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,29 @@ AttributeValues = Mapping[str, str | bool | int | float]
 
 def write_export_files(exports: DataFrame, location: str) -> None:
     """Write well-formed payloads to a new folder. Their line breaks are mere white space."""
-    exports.select(F.regexp_replace("payload", r"[\r\n]", " ")).write.text(location)
+    exports.selectExpr(r"replace(replace(payload, '\r', ' '), '\n', ' ')").write.text(location)
 
 
 def read_export_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location).toDF("payload")
 
 
-def _typed_value(value: str | bool | int | float) -> dict:
+def _typed_pair(key: str, value: str | bool | int | float) -> str:
     if isinstance(value, bool):
-        return {"boolValue": value}
-    if isinstance(value, int):
-        return {"intValue": str(value)}
-    return {"doubleValue" if isinstance(value, float) else "stringValue": value}
+        typed = {"boolValue": value}
+    elif isinstance(value, int):
+        typed = {"intValue": str(value)}
+    else:
+        typed = {"doubleValue" if isinstance(value, float) else "stringValue": value}
+    return json.dumps({"key": key, "value": typed}, separators=(",", ":"))
+
+
+def _with_new_attributes(rows: DataFrame, attributes: AttributeValues) -> DataFrame:
+    """Add the attributes as the constant columns ``new_keys`` and, in JSON, ``new_pairs``."""
+    lists = {"new_keys": attributes, "new_pairs": starmap(_typed_pair, attributes.items())}
+    return rows.withColumns(
+        {name: F.lit(list(texts)).cast("array<string>") for name, texts in lists.items()}
+    )
 
 
 def set_resource_attributes(
@@ -55,21 +66,27 @@ def set_resource_attributes(
         )
         return list_of(f"transform({elements(groups)}, by_resource -> {group})")
 
-    new_pairs = [
-        json.dumps({"key": key, "value": _typed_value(value)}, separators=(",", ":"))
-        for key, value in attributes.items()
-    ]
     return (
-        exports.withColumns({"new_keys": F.lit(list(attributes)), "new_pairs": F.lit(new_pairs)})
+        _with_new_attributes(exports, attributes)
         .withColumn("payload", F.expr(edit_member("payload", signal.resources, edit_groups)))
         .drop("new_keys", "new_pairs")
     )
 
 
-def records_as_exports(records: DataFrame, signal: Signal) -> DataFrame:
-    """Write each signal row as an export request of its own, with all attributes as strings."""
+def records_as_exports(
+    records: DataFrame, signal: Signal, attributes: AttributeValues | None = None
+) -> DataFrame:
+    """Write each signal row as an export request of its own, with ``attributes`` set on it.
+
+    The row's own attributes are strings by now, and are sent as such.
+    """
+    own = "map_filter(resource_attributes, (key, value) -> NOT array_contains(new_keys, key))"
+    resource = f"""concat(
+        transform({_pairs(own)}, pair -> to_variant_object(pair)),
+        from_json({list_of("new_pairs")}, 'array<variant>')
+    )"""
     message = f"""named_struct('{signal.resources}', array(named_struct(
-        'resource', named_struct('attributes', {_pairs("resource_attributes")}),
+        'resource', named_struct('attributes', {resource}),
         '{signal.scopes}', array(named_struct(
             'scope', named_struct(
                 'name', instrumentation_scope_name, 'version', instrumentation_scope_version
@@ -77,7 +94,8 @@ def records_as_exports(records: DataFrame, signal: Signal) -> DataFrame:
             '{signal.records}', array({_RECORDS[signal]})
         ))
     )))"""
-    return records.select(*named(payload=f"to_json({message})"))
+    payload = named(payload=f"to_json({message})")
+    return _with_new_attributes(records, attributes or {}).select(*payload)
 
 
 def _pairs(attributes: str) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import schemas
+from signalyard.filesystem import Folder
 
 INPUT_TABLES = {
     "spans": schemas.SPANS,
@@ -37,10 +38,12 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(INPUT_TABLES)
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
-        """Follow a table as files are added to it.
+        """Follow a table, which need not exist yet, as files are added to it.
 
         A batch takes whole files, oldest first, up to ``batch_bytes`` but at least one.
         """
+        if not Folder(self.spark, self.location).exists(""):
+            raise FileNotFoundError(self.location)
         reader = self.spark.readStream.schema(schemas.ddl(INPUT_TABLES[name]))
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)

@@ -3,25 +3,44 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard import schemas
 from signalyard.functions import named
 from signalyard.functions.json_text import parse_object
 from signalyard.functions.records import severity_number
-from signalyard.functions.times import EPOCH, time_literal
+from signalyard.functions.times import EPOCH, from_unix_micros, time_literal
 
 DEFAULT_FILE_PATTERN = "*.log"
 
 # The attributes that tell where a record was read, and the line columns they are taken from.
-FILE_PATH = {"log.file.path": "file_path"}
-FILE_POSITION = {**FILE_PATH, "log.file.record_number": "line_number", "log.record.uid": "line_id"}
+ORIGIN_ATTRIBUTES = {
+    "log.file.path": "file_path",
+    "log.file.record_number": "line_number",
+    "log.record.uid": "line_id",
+}
 
 _JSON_FIELDS = ("time", "level", "message", "service")
 _TIME_LAYOUT = r"r'\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'"
 
 
+def stream_text_files(spark: SparkSession, location: str) -> DataFrame:
+    """Follow a folder, or a glob, to which finished log files are shipped.
+
+    Each file is read once, so all its lines count as written when it was last changed.
+    """
+    written_at = from_unix_micros("unix_micros(_metadata.file_modification_time)")
+    return spark.readStream.text(location, recursiveFileLookup=True).select(
+        *named(
+            file_path="_metadata.file_path",
+            host_name="string(NULL)",
+            written_at=written_at,
+            line="value",
+        )
+    )
+
+
 def followed_lines(
     lines: DataFrame, file_pattern: str = DEFAULT_FILE_PATTERN, start: datetime | None = None
 ) -> DataFrame:
@@ -35,9 +54,13 @@ def followed_lines(
     return lines.where(f"written_at >= {time_literal(start)}") if start else lines
 
 
-def lines_as_log_records(lines: DataFrame, origin: dict[str, str] = FILE_POSITION) -> DataFrame:
+def lines_as_log_records(lines: DataFrame) -> DataFrame:
     """Make each line, unparsed, the body of a log record that has no time of its own."""
-    attributes = ", ".join(f"'{key}', string({column})" for key, column in origin.items())
+    attributes = ", ".join(
+        f"'{key}', string({column})"
+        for key, column in ORIGIN_ATTRIBUTES.items()
+        if column in lines.columns
+    )
     columns = {
         **{name: "''" for name, data_type in schemas.LOG_RECORDS.items() if data_type == "string"},
         "ts": time_literal(EPOCH),

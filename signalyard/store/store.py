@@ -11,6 +11,7 @@ from signalyard.functions import named
 from signalyard.schemas import ddl
 from signalyard.store.catalog import TABLES
 from signalyard.store.commits import Change, CommitLog, Load, Part, Snapshot
+from signalyard.store.layout import Layout, by_period
 from signalyard.store.table import BatchRefusedError, Table
 
 
@@ -75,16 +76,13 @@ class Store(Mapping[str, DataFrame]):
         return merged.unionByName(self.scan(table, final)) if final else merged
 
     def stage(
-        self, table: Table, rows: DataFrame, *, is_partial: bool = False, rebalance: bool = True
+        self, table: Table, rows: DataFrame, *, is_partial: bool = False, layout: Layout = by_period
     ) -> Change:
         """Write rows to a new folder and give the change that would add them to the table.
 
-        Rebalancing gathers each quiet day in one file and splits a busy one over many tasks;
-        turn it off for rows that are already arranged. If any row doesn't fit, all are refused.
+        If any row doesn't fit the table, all are refused.
         """
-        rows = table.conform(rows)
-        if rebalance:
-            rows = rows.hint("rebalance", table.split_by)
+        rows = layout(table.conform(rows), table)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.indexed}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
 

@@ -14,16 +14,15 @@ from signalyard.functions.histograms import count_by_bucket
 from signalyard.functions.times import time_literal, utc_now
 from signalyard.jobs.signals import inserted_now, stage_signal
 from signalyard.operators.filters import union_all
+from signalyard.operators.intake import BATCH_SIZE_BOUNDS
 from signalyard.sources.log_files import DEFAULT_FILE_PATTERN, followed_lines, lines_as_log_records
 from signalyard.store import BatchRefusedError, Change, Load, Store, Table
 from signalyard.store.catalog import LOG_RECORDS, SIGNAL_TABLES, WRITE_OUTCOMES
+from signalyard.store.layout import as_given
 from signalyard.streaming.runner import Pace, start_stream
 
 logger = logging.getLogger(__name__)
 
-# Upper bounds, in rows, of the buckets that batch sizes are counted in.
-BATCH_SIZE_BOUNDS = (10, 50, 100, 500, 1000, 5000, 10000, 50000)
-
 
 @dataclass(frozen=True)
 class Retry:
@@ -74,7 +73,7 @@ def _stage_with_retries(
             )
             for status, seconds in attempts
         )
-        return store.stage(WRITE_OUTCOMES, rows, rebalance=False)
+        return store.stage(WRITE_OUTCOMES, rows, layout=as_given)
 
     while True:
         started = time.monotonic()
