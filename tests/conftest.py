@@ -13,11 +13,13 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # An odd time zone shows up any result that depends on the session's.
+    # An odd time zone shows up any result that depends on the session's. The jobs are too
+    # short to gain from the JVM's optimizing compiler.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

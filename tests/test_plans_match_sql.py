@@ -1,11 +1,20 @@
-"""Every plan whose result is exact gives the rows of its DuckDB statement."""
+"""Every plan whose result is exact gives the rows of its DuckDB statement.
+
+Each is checked on the sample data. Those with a special path for crowded groups, or with
+borders to get right, are also checked on tangled tables, and those that store on empty ones.
+"""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from signalyard.plans.registry import PLANS
-from tests.support import assert_matches_sql
+from signalyard.scaling.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from signalyard.sources.folder import INPUT_TABLES
+from tests.rows import add_file
+from tests.support import assert_matches_sql, session_settings
+from tests.tangled import write_tangled_tables
 
 
 def statement_of(name: str) -> str | None:
@@ -14,7 +23,75 @@ def statement_of(name: str) -> str | None:
 
 EXACT_PLANS = [name for name in PLANS if statement_of(name)]
 
+SKEW_AWARE_PLANS = """
+    span_stats_1h service_dependencies_1h service_stats service_health_1h serve_trace_requests
+    serve_log_requests serve_stats_requests counter_rate request_success_rate
+    cumulative_histogram_quantiles logs_with_spans spans_with_error_logs logs_without_spans
+    metric_exemplars latency_anomalies span_links span_tree_depths trace_critical_paths
+    span_self_time error_origins linked_trace_groups adaptive_sample_traces
+""".split()
+
+BORDER_PLANS = """
+    serve_metric_requests metric_series metric_history_across_tiers apply_retention log_errors_1h
+    upsert_trace_index merge_late_metric_points find_traces_by_index ingestion_rate top_services
+    storage_write_rate histogram_quantiles capacity_utilization span_duration_histogram
+    log_text_search failed_trace_report span_integrity_report arrival_lateness
+    service_reachability sample_traces stream_metric_windows
+""".split()
+
+EAGER_PLANS = """
+    ingest_traces validate_exports forward_logs_to_files create_store truncate_tables
+    archive_cold_data backup_and_restore upsert_trace_index rollup_metrics_5m_to_1h
+    serve_trace_requests serve_metric_requests serve_stats_requests metric_history_across_tiers
+    find_traces_by_index span_tree_depths service_reachability linked_trace_groups
+    adaptive_sample_traces stream_collector stream_metric_windows stream_trace_index
+""".split()
+
+CASES = {
+    "sample": EXACT_PLANS,
+    "tangled": SKEW_AWARE_PLANS + BORDER_PLANS,
+    "crowded": SKEW_AWARE_PLANS,
+    "empty": EAGER_PLANS,
+}
+
+# Groups of a few rows count as crowded, and nothing but the list of their keys as small.
+AS_IF_HUGE = {
+    GROUP_ROWS_SETTING: "12",
+    BROADCAST_BYTES_SETTING: "1000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.fixture(scope="module")
+def data_dirs(spark, medium_data, tmp_path_factory) -> dict[str, str]:
+    tangled, empty = tmp_path_factory.mktemp("tangled"), tmp_path_factory.mktemp("empty")
+    write_tangled_tables(tangled)
+    for name in INPUT_TABLES:
+        add_file(empty, name, [])
+    folders = {"sample": medium_data, "tangled": tangled, "crowded": tangled, "empty": empty}
+    return {case: str(folder) for case, folder in folders.items()}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
+    """Run the selected comparisons a few at a time, as each leaves most cores idle."""
+    selected = [
+        (item.callspec.params["case"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_plan_matches_sql
+    ]
+
+    def compare(case: str, name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, data_dirs[case]), statement_of(name), data_dirs[case])
+
+    done = {}
+    for case in CASES:
+        settings = AS_IF_HUGE if case == "crowded" else {}
+        with session_settings(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+            done |= {key: pool.submit(compare, *key) for key in selected if key[0] == case}
+    return done
+
 
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_plan_matches_sql(spark, medium_data, name):
-    assert_matches_sql(PLANS[name](spark, medium_data), statement_of(name), medium_data)
+@pytest.mark.parametrize("case, name", [(case, name) for case in CASES for name in CASES[case]])
+def test_plan_matches_sql(comparisons, case, name):
+    comparisons[case, name].result()
