@@ -54,8 +54,15 @@ def floor_time(time: str, seconds: int) -> str:
 
 def floor_time_by(time: str, seconds: str) -> str:
     """Floor a time to a width that differs from row to row."""
-    micros = to_unix_micros(time)
-    return from_unix_micros(f"{micros} - pmod({micros}, {seconds} * {MICROS_PER_SECOND})")
+    second = floor_divide(to_unix_micros(time), MICROS_PER_SECOND)
+    floored = f"{second} - pmod({second}, {seconds})"
+    return from_unix_micros(f"try_multiply({floored}, {MICROS_PER_SECOND})")
+
+
+def clamped(time: str) -> str:
+    """Limit a time to the years that Python can represent; null stays null."""
+    first, last = time_literal(datetime.min), time_literal(datetime.max)
+    return f"if({time} < {first}, {first}, if({time} > {last}, {last}, {time}))"
 
 
 def unix_minute(time: str) -> str:

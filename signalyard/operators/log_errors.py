@@ -22,7 +22,9 @@ LOG_ERRORS_MERGES = {
 # A run of letters and digits that holds a digit, such as a number or an id. The quantifiers
 # are possessive, so that the search stays linear in long bodies.
 _NUMBER_OR_ID = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
-_FURTHER_NUMBER_PART = r"(?<=<\*>)[-.:,]<\*>"
+
+# What else belongs to it in an address, a date or a UUID, whose groups may be letters only.
+_OTHER_PARTS = r"\b[a-fA-F]{4,}+-(?=<\*>)|(?<=<\*>)(?:[-.:,]<\*>|-[a-fA-F]{4,}+\b)++"
 
 
 def hourly_log_errors(logs: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def hourly_error_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
     varies if at least ``min_variants`` different ones were seen in its place.
     """
     masked = F.regexp_replace("body", _NUMBER_OR_ID, WILDCARD)
-    masked = F.regexp_replace(masked, _FURTHER_NUMBER_PART, "")
+    masked = F.regexp_replace(masked, _OTHER_PARTS, "")
     shape = F.trim(F.regexp_replace(masked, r"\s+", " ")).alias("shape")
     key = ("bucket_start", "service_name")
 

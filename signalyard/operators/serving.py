@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute, holds_all
-from signalyard.functions.times import MINUTE, NANOS_PER_SECOND, day_of, floor_divide, floor_time_by
+from signalyard.functions.times import (
+    MINUTE,
+    NANOS_PER_SECOND,
+    clamped,
+    day_of,
+    floor_divide,
+    floor_time_by,
+)
 from signalyard.functions.wildcards import is_plain, like_pattern, longest_literal
 from signalyard.operators.filters import stacked, within
 from signalyard.operators.latency import STATS_LOOKBACK, service_stats_by, with_hour
@@ -155,7 +162,7 @@ def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame])
             "tier", "metric_name", "aggregation", f"struct({fields}) AS request"
         ),
         **{
-            f"{end}_{tier}": f"{extreme}(if(tier = '{tier}', request.{end}, NULL))"
+            f"{end}_{tier}": clamped(f"{extreme}(if(tier = '{tier}', request.{end}, NULL))")
             for tier in TIER_TABLES
             for end, extreme in (("start_time", "min"), ("end_time", "max"))
         },

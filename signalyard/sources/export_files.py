@@ -119,6 +119,16 @@ def _metric_kind(metric_type: str, point_fields: str, kind_fields: str = "") ->
 
 _HISTOGRAM_FIELDS = "'sum', value, 'bucketCounts', bucket_counts, 'explicitBounds', explicit_bounds"
 
+_LOG_BODY = """CASE
+    WHEN body_type = 'bytes' THEN map('bytesValue', CAST(body AS VARIANT))
+    WHEN body_type = 'json' AND try_variant_get(try_parse_json(body), '$.values') IS NOT NULL
+        THEN map(
+            if(get_json_object(body, '$.values[0].key') IS NULL, 'arrayValue', 'kvlistValue'),
+            try_parse_json(body)
+        )
+    ELSE map('stringValue', CAST(body AS VARIANT))
+END"""
+
 _RECORDS = {
     TRACES: f"""named_struct(
         'traceId', trace_id,
@@ -150,7 +160,7 @@ _RECORDS = {
         'observedTimeUnixNano', {_nanos("observed_ts")},
         'severityNumber', severity_number,
         'severityText', severity_text,
-        'body', map(if(body_type = 'bytes', 'bytesValue', 'stringValue'), body),
+        'body', {_LOG_BODY},
         'attributes', {_pairs("attributes")},
         'flags', trace_flags,
         'traceId', trace_id,

@@ -123,7 +123,8 @@ def _arrow_schema(table_name: str) -> pa.Schema:
 
 
 def frame(spark: SparkSession, table_name: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), _arrow_schema(table_name)))
+    table = pa.Table.from_pylist(list(rows), _arrow_schema(table_name))
+    return spark.createDataFrame(table, ddl(INPUT_TABLES[table_name]))
 
 
 def add_file(data_dir: Path, table_name: str, rows: Iterable[dict]) -> None:

@@ -1,14 +1,17 @@
-"""Comparing results, with each other and with DuckDB."""
+"""Comparing results with each other and with DuckDB, and disturbing jobs."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.sources.folder import INPUT_TABLES
+from signalyard.store import Store
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -37,6 +40,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(store: Store, number: int) -> Iterator[None]:
+    """Stop a job just before its commit of the given number, counted from 1."""
+    commit, commits = store.commit, count(1)
+
+    def commit_or_stop(*args):
+        if next(commits) == number:
+            raise Stopped
+        return commit(*args)
+
+    with patch.object(store, "commit", commit_or_stop):
+        yield
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB in which a folder's input tables are views."""
     connection = duckdb.connect()
@@ -99,3 +120,27 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         columns = list(zip(expected.columns, (spark_type(str(kind)) for kind in expected.types)))
         assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def assert_near_ranks(
+    actual: DataFrame, exact: str, rows: str, key: Sequence[str], data_dir: str
+) -> None:
+    """Require ``exact``'s result, except that percentiles may be 2% of the ranks off.
+
+    ``rows`` gives the ``key`` and ``duration_ns`` of the rows that were summarized.
+    """
+    fractions = {name: int(name[1:3]) / 100 for name in actual.columns if name[1:3].isdigit()}
+    without_percentiles = f"SELECT * EXCLUDE ({', '.join(fractions)}) FROM ({exact})"
+    assert_matches_sql(actual.drop(*fractions), without_percentiles, data_dir)
+
+    groups = f"SELECT {', '.join(key)}, list_sort(list(duration_ns::DOUBLE)) FROM ({rows})"
+    with database(data_dir) as connection:
+        listed = connection.sql(f"{groups} GROUP BY ALL").fetchall()
+    durations = {tuple(group): values for *group, values in listed}
+    for row in actual.collect():
+        values = durations[tuple(row[name] for name in key)]
+        last = len(values) - 1
+        for name, q in fractions.items():
+            lowest, highest = math.floor((q - 0.02) * last), min(math.ceil((q + 0.02) * last), last)
+            assert values[lowest] <= row[name] <= values[highest], f"{name} is off in {row}"
+        assert [row[name] for name in fractions] == sorted(row[name] for name in fractions)
