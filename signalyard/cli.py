@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.times import utc_now
-from signalyard.jobs import backup, footprint, ingest, retention, serve, summaries
+from signalyard.jobs import backup, compaction, footprint, ingest, retention, serve, summaries
 from signalyard.jobs.forward import export_records, forward_exports
 from signalyard.jobs.signals import append_signals, set_up, truncate
 from signalyard.plans.registry import PLANS
@@ -49,6 +49,10 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
     return register
 
 
+def _time_or_all(text: str) -> datetime | None:
+    return None if text == "all" else datetime.fromisoformat(text)
+
+
 def _lifetime(text: str) -> tuple[str, retention.Lifetime]:
     name, days = text.split("=")
     if name not in TABLES or int(days) <= 0:
@@ -232,7 +236,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     "rebuild",
     STORE,
     _argument("table", "the summary", choices=_DERIVED_NAMES),
-    _argument("since", "older rows are kept as they are", type=datetime.fromisoformat),
+    _argument("since", "rows before this time are kept; 'all' keeps none", type=_time_or_all),
 )
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build a summary anew from the stored signal, from some time on."""
@@ -275,8 +279,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's partial summaries and small files; a month goes by its first day."""
     store, table = Store(spark, args.store), TABLES[args.table]
-    periods = args.days or footprint.finished_periods(store, table, args.now or utc_now())
-    footprint.compact(store, table, periods)
+    periods = args.days or compaction.finished_periods(store, table, args.now or utc_now())
+    compaction.compact(store, table, periods)
 
 
 @_command("truncate", STORE, _argument("tables", "the tables", nargs="+"))

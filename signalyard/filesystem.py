@@ -12,7 +12,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path("").getFileSystem(settings)
         self._own: set[str] = set()
 
     def _path(self, name: str):

@@ -85,6 +85,6 @@ def attribute_map(pairs: str) -> str:
         (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)
     )"""
     tidied = bind("entries", entries, f"map_from_entries({last_of_each_key})")
-    as_sent = f"map_from_arrays({pairs}.key, transform({pairs}.value, sent -> {value_text('sent')}))"
+    values = f"transform({pairs}.value, sent -> {value_text('sent')})"
     has_distinct_keys = f"size(array_union({pairs}.key, array(NULL))) = size({pairs}) + 1"
-    return f"if({has_distinct_keys}, {as_sent}, {tidied})"
+    return f"if({has_distinct_keys}, map_from_arrays({pairs}.key, {values}), {tidied})"

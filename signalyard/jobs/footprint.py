@@ -1,8 +1,6 @@
-"""How many rows, files and bytes the store's tables take, and merging of their small files."""
+"""How many rows, files and bytes the store's tables take."""
 
-import math
 from collections.abc import Collection, Iterable
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +8,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from signalyard.functions import named
 from signalyard.functions.units import readable_quantity, readable_size
-from signalyard.jobs.summaries import settle
 from signalyard.operators.filters import stacked
-from signalyard.store import Change, DerivedTable, Part, Store, Table
-from signalyard.store.layout import with_lane
-
-TARGET_FILE_BYTES = 256 * 2**20
+from signalyard.store import Part, Store, Table
 
 
 def partition_key(table: Table) -> str:
@@ -98,35 +92,3 @@ def _plain_size(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"zeroifnull(bigint(octet_length({value})))"
     return f"if({value} IS NULL, 0L, 8L)"
-
-
-def finished_periods(store: Store, table: Table, now: datetime) -> set[date]:
-    return {part.period for part in store.parts(table) if part.period < table.period_of(now)}
-
-
-def compact(
-    store: Store, table: Table, periods: Collection[date], file_bytes: int = TARGET_FILE_BYTES
-) -> None:
-    """Merge the files of some days or months into few sorted ones of about ``file_bytes``.
-
-    Periods that already have few enough files are left alone. Old files are dealt out whole,
-    so a huge trace can't pile up in one task.
-    """
-    if isinstance(table, DerivedTable):
-        settle(store, table)
-    parts = [part for part in store.parts(table) if part.period in periods and not part.is_partial]
-    files_wanted = {
-        period: wanted
-        for period, _, file_count, size in partition_sizes(store, table, parts).take(len(periods))
-        if (wanted := math.ceil(size / file_bytes)) < file_count
-    }
-    if not files_wanted:
-        return
-
-    def into_wanted_files(rows: DataFrame, _: Table) -> DataFrame:
-        laned = with_lane(rows, table, files_wanted, by="_metadata.file_path")
-        return laned.repartition(sum(files_wanted.values()), table.split_by, "lane").drop("lane")
-
-    parts = [part for part in parts if part.period in files_wanted]
-    merged = store.stage(table, store.scan(table, parts), layout=into_wanted_files)
-    store.commit(merged + Change.retiring(parts))

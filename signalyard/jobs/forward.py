@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from signalyard.jobs.ingest import judge_exports, stage_rejections
+from signalyard.jobs.ingest import with_verdicts, stage_rejections
 from signalyard.session import run_together
 from signalyard.sources.export_files import (
     AttributeValues,
@@ -33,9 +33,9 @@ def forward_exports(
     """
     if log_lines is not None and signal != LOGS:
         raise ValueError(f"log lines can't be forwarded as {signal.name}")
-    judged = judge_exports(exports, signal)
+    checked = with_verdicts(exports, signal)
     attributes = resource_attributes or {}
-    accepted = judged.where(f"NOT {IS_REJECTED}").select("payload")
+    accepted = checked.where(f"NOT {IS_REJECTED}").select("payload")
     outgoing = set_resource_attributes(accepted, signal, attributes)
     if log_lines is not None:
         records = lines_as_log_records(log_lines.drop("line_id", "line_number"))
@@ -44,7 +44,7 @@ def forward_exports(
     rejections, _ = run_together(
         quarantine.spark,
         [
-            partial(stage_rejections, quarantine, judged),
+            partial(stage_rejections, quarantine, checked),
             partial(write_export_files, outgoing, location),
         ],
     )

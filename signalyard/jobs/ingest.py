@@ -1,4 +1,4 @@
-"""Load export requests into the store: judge them, flatten the good ones, set aside the rest."""
+"""Load export requests into the store: check them, flatten the good ones, set aside the rest."""
 
 import logging
 from collections.abc import Iterator, Mapping
@@ -18,7 +18,7 @@ from signalyard.sources.otlp_json import IS_REJECTED, flatten_exports, parse_exp
 from signalyard.sources.otlp_layout import SIGNALS, Signal
 from signalyard.sources.otlp_protobuf import protobuf_as_json
 from signalyard.store import Change, Store
-from signalyard.store.catalog import EXPORT_RECEIPTS, REJECTED_EXPORTS, SPANS, TABLES
+from signalyard.store.catalog import EXPORT_RECEIPTS, REJECTED_EXPORTS, REVERSED_SPANS, TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +44,12 @@ def load_exports(store: Store, exports: DataFrame, signal: Signal) -> LoadReport
     """
     change = stage_exports(store, exports, signal, skip_loaded=True)
     store.commit(change)
-
-    new_spans = [part for part in change.added if part.table == SPANS.name]
-    is_reversed = "duration_ns = 0 AND end_unix_nano < start_unix_nano"
     report = LoadReport(
         signal.name,
         new_exports=change.row_counts[EXPORT_RECEIPTS.name],
         rejected_exports=change.row_counts[REJECTED_EXPORTS.name],
         records=change.row_counts[signal.record_table],
-        reversed_spans=store.scan(SPANS, new_spans).where(is_reversed).count() if new_spans else 0,
+        reversed_spans=change.row_counts[REVERSED_SPANS],
     )
     logger.info("loaded %s", report)
     return report
@@ -72,37 +69,36 @@ def stage_exports(store: Store, exports: DataFrame, signal: Signal, skip_loaded:
     requests = _labelled(exports, signal)
     if skip_loaded:
         requests = _without_receipt(store, requests)
-    with _judged(requests, signal) as judged:
-        records = inserted_now(flatten_exports(judged, signal, keep=["export_id"]))
+    with _parsed_once(requests, signal) as checked:
+        records = inserted_now(flatten_exports(checked, signal, keep=["export_id"]))
         jobs = [
             partial(stage_signal, store, TABLES[signal.record_table], records),
-            partial(_stage_receipts, store, judged),
-            partial(stage_rejections, store, judged),
+            partial(_stage_receipts, store, checked),
+            partial(stage_rejections, store, checked),
         ]
         return Change.of(run_together(store.spark, jobs))
 
 
 def check_exports(store: Store, exports: Mapping[Signal, DataFrame]) -> DataFrame:
-    """Judge requests without loading them: quarantine the rejected ones and give all verdicts."""
+    """Check requests without loading them: quarantine the rejected ones and give all verdicts."""
 
     def check(signal: Signal) -> DataFrame:
-        verdicts = judge_exports(exports[signal], signal)
+        verdicts = with_verdicts(exports[signal], signal)
         store.commit(stage_rejections(store, verdicts))
         return _receipts(verdicts)
 
-    checked = run_together(store.spark, (partial(check, signal) for signal in exports))
-    return union_all(checked)
+    return union_all(run_together(store.spark, (partial(check, signal) for signal in exports)))
 
 
-def judge_exports(exports: DataFrame, signal: Signal) -> DataFrame:
+def with_verdicts(exports: DataFrame, signal: Signal) -> DataFrame:
     """Give the requests, payloads included, with their verdicts worked out once."""
     return materialize(_parsed(_labelled(exports, signal), signal).drop("message"))
 
 
-def stage_rejections(store: Store, judged: DataFrame) -> Change:
-    sender = ["sender"] if "sender" in judged.columns else []
+def stage_rejections(store: Store, checked: DataFrame) -> Change:
+    sender = ["sender"] if "sender" in checked.columns else []
     columns = (*_REQUEST, *sender, "binary(payload) AS payload")
-    staged = store.stage(REJECTED_EXPORTS, judged.where(IS_REJECTED).selectExpr(*columns))
+    staged = store.stage(REJECTED_EXPORTS, checked.where(IS_REJECTED).selectExpr(*columns))
     if staged.added:
         count = staged.row_counts[REJECTED_EXPORTS.name]
         logger.warning("rejected %d export requests; see %s", count, REJECTED_EXPORTS.name)
@@ -127,21 +123,21 @@ def _parsed(requests: DataFrame, signal: Signal) -> DataFrame:
 
 
 @contextmanager
-def _judged(requests: DataFrame, signal: Signal) -> Iterator[DataFrame]:
+def _parsed_once(requests: DataFrame, signal: Signal) -> Iterator[DataFrame]:
     rejected_payload = F.expr(f"if({IS_REJECTED}, payload, NULL)")
-    judged = _parsed(requests, signal).withColumn("payload", rejected_payload).persist()
+    checked = _parsed(requests, signal).withColumn("payload", rejected_payload).persist()
     try:
-        yield judged
+        yield checked
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
-def _receipts(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(*_REQUEST, "record_count", "payload_bytes")
+def _receipts(checked: DataFrame) -> DataFrame:
+    return checked.selectExpr(*_REQUEST, "record_count", "payload_bytes")
 
 
-def _stage_receipts(store: Store, judged: DataFrame) -> Change:
-    return store.stage(EXPORT_RECEIPTS, _receipts(judged))
+def _stage_receipts(store: Store, checked: DataFrame) -> Change:
+    return store.stage(EXPORT_RECEIPTS, _receipts(checked))
 
 
 def _without_receipt(store: Store, requests: DataFrame) -> DataFrame:

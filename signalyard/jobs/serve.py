@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,8 @@ ANSWERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
 
 def check_requests(requests: DataFrame, store: Store) -> DataFrame:
     """Decode requests, add the refused ones to ``refused_requests`` and log their number."""
-    decoded, refusals = materialize_and_measure(
-        decode_requests(requests),
-        **{name: f"count_if(endpoint = '{name}' AND refusal IS NOT NULL)" for name in ANSWERS},
-        total="count(refusal)",
-    )
-    if refusals["total"]:
-        refused = decoded.where("refusal IS NOT NULL").selectExpr(*REFUSED_REQUESTS.columns)
-        store.commit(store.stage(REFUSED_REQUESTS, refused, layout=as_given))
-        logger.warning("refused requests: %s; see %s", refusals, REFUSED_REQUESTS.name)
+    decoded, refusals = _decode_once(requests)
+    _report_refusals(store, decoded, refusals)
     return decoded
 
 
@@ -49,8 +43,28 @@ def serve_requests(
     Answers come from the store, unless other ``tables`` are given.
     """
     answer = ANSWERS[endpoint]
-    decoded = check_requests(requests.where(f"endpoint = '{endpoint}'"), store)
-    return answer(decoded, store if tables is None else tables)
+    decoded, refusals = _decode_once(requests.where(f"endpoint = '{endpoint}'"))
+    jobs = [
+        partial(answer, decoded, store if tables is None else tables),
+        partial(_report_refusals, store, decoded, refusals),
+    ]
+    answers, _ = run_together(store.spark, jobs)
+    return answers
+
+
+def _decode_once(requests: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return materialize_and_measure(
+        decode_requests(requests),
+        **{name: f"count_if(endpoint = '{name}' AND refusal IS NOT NULL)" for name in ANSWERS},
+        total="count(refusal)",
+    )
+
+
+def _report_refusals(store: Store, decoded: DataFrame, refusals: dict[str, int]) -> None:
+    if refusals["total"]:
+        refused = decoded.where("refusal IS NOT NULL").selectExpr(*REFUSED_REQUESTS.columns)
+        store.commit(store.stage(REFUSED_REQUESTS, refused, layout=as_given))
+        logger.warning("refused requests: %s; see %s", refusals, REFUSED_REQUESTS.name)
 
 
 def refusals_per_endpoint(store: Store) -> DataFrame:

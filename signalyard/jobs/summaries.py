@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import HOUR, time_literal
+from signalyard.operators.filters import within
 from signalyard.operators.rollups import coarsen
 from signalyard.scaling.skew import broadcast_if_small
 from signalyard.schemas import TEXT_MAP
@@ -28,9 +29,13 @@ def rebuild(
     Summaries outlive their raw rows. Once those have begun to expire, pass ``since``: rows
     timed before it are then kept as they are.
     """
+    if since and not table.keys_stay_in_period:
+        raise ValueError(f"a row of {table.name} may cover any time, so rebuild it whole")
     snapshot = store.snapshot()
     if source_rows is None:
         source_rows = store.scan(table.source, snapshot.parts_of(table.source.name))
+    if since and table.increment:
+        source_rows = within(source_rows, since)
     summaries = table.build(source_rows)
     store.commit(_replacement(store, table, snapshot.parts_of(table.name), summaries, since))
 

@@ -23,7 +23,7 @@ def items_per_service(parsed: DataFrame, signal: Signal) -> DataFrame:
     return senders.where("items > 0").groupBy("service_name").agg(*measures)
 
 
-def intake_over_time(judged: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
+def intake_over_time(checked: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Chart requests, records per second and batch sizes from parsed requests or receipts."""
     size = "nullif(record_count, 0)"
     bounds = f"CAST(array{BATCH_SIZE_BOUNDS} AS ARRAY<DOUBLE>)"
@@ -39,4 +39,4 @@ def intake_over_time(judged: DataFrame, seconds: int = FIVE_MINUTES) -> DataFram
         p95_batch_size=histograms.quantile(0.95, *shape),
     )
     bucket = named(bucket_start=floor_time("received_at", seconds))
-    return judged.groupBy("signal_type", *bucket).agg(*measures).select("*", *quantiles)
+    return checked.groupBy("signal_type", *bucket).agg(*measures).select("*", *quantiles)

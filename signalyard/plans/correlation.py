@@ -40,9 +40,8 @@ def logs_without_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every metric point to the last span its service started in the five minutes before."""
-    points = read(spark, data_dir, "metric_points").selectExpr(
-        "time_unix_nano", "metric_name", "service_name", "service_instance_id", "attributes", "value"
-    )
+    series = ("metric_name", "service_name", "service_instance_id", "attributes")
+    points = read(spark, data_dir, "metric_points").selectExpr("time_unix_nano", *series, "value")
     return shown(correlation.attach_exemplars(points, read(spark, data_dir, "spans")))
 
 

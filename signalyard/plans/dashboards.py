@@ -30,8 +30,8 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read(spark, data_dir, "metric_points").where("metric_type = 'counter'")
     return shown(
         counters.trailing_rates(points),
-        *("metric_name", "service_name", "service_instance_id", "attributes"),
-        *("time_unix_nano", "value", "increase", "rate_per_second"),
+        "metric_name", "service_name", "service_instance_id", "attributes",
+        "time_unix_nano", "value", "increase", "rate_per_second",
     )
 
 
@@ -62,7 +62,7 @@ def cumulative_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     usable = distributions.usable_histograms(points, "write_duration_seconds")
     merged = distributions.merge_histograms(distributions.histogram_increases(usable), _BY_TABLE)
     return distributions.with_quantiles(merged, {"p95": 0.95}).selectExpr(
-        *("bucket_start", "table_label", "explicit_bounds", "bucket_counts"),
+        "bucket_start", "table_label", "explicit_bounds", "bucket_counts",
         f"observation_count / {FIVE_MINUTES} AS writes_per_second",
         "p95",
     )

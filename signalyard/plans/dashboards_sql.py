@@ -104,7 +104,8 @@ _REQUEST_DURATIONS = _merged(
 )
 
 HISTOGRAM_QUANTILES = f"""
-    SELECT *, {bucket_quantile(0.5)} AS p50, {bucket_quantile(0.95)} AS p95, {bucket_quantile(0.99)} AS p99
+    SELECT *, {bucket_quantile(0.5)} AS p50, {bucket_quantile(0.95)} AS p95,
+           {bucket_quantile(0.99)} AS p99
     FROM ({_REQUEST_DURATIONS})
 """
 

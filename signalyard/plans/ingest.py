@@ -42,8 +42,8 @@ def ingest_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON trace exports into a span table, and read the stored spans back."""
     return shown(
         _loaded(spark, data_dir, TRACES),
-        *("export_id", "ts", "trace_id", "span_id", "parent_span_id", "span_name", "span_kind"),
-        *("start_unix_nano", "end_unix_nano", "duration_ns", "status_code", "status_message"),
+        "export_id", "ts", "trace_id", "span_id", "parent_span_id", "span_name", "span_kind",
+        "start_unix_nano", "end_unix_nano", "duration_ns", "status_code", "status_message",
         *_ORIGIN,
         "events.name AS event_names",
         "links.span_id AS link_span_ids",
@@ -54,8 +54,8 @@ def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON log exports into a log table, and read the stored records back."""
     return shown(
         _loaded(spark, data_dir, LOGS),
-        *("export_id", "ts", "time_unix_nano", "observed_ts", "severity_number", "severity_text"),
-        *("body", "body_type", "trace_id", "span_id", "trace_flags", "host_name"),
+        "export_id", "ts", "time_unix_nano", "observed_ts", "severity_number", "severity_text",
+        "body", "body_type", "trace_id", "span_id", "trace_flags", "host_name",
         *_ORIGIN,
     )
 
@@ -64,8 +64,8 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON metric exports into a table of points, and read the stored points back."""
     return shown(
         _loaded(spark, data_dir, METRICS),
-        *("export_id", "ts", "time_unix_nano", "metric_name", "metric_type", "value"),
-        *("bucket_counts", "explicit_bounds"),
+        "export_id", "ts", "time_unix_nano", "metric_name", "metric_type", "value",
+        "bucket_counts", "explicit_bounds",
         *_ORIGIN,
     )
 
@@ -169,8 +169,8 @@ def export_spans_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     export_records(read(spark, data_dir, "spans"), TRACES, location)
     return shown(
         flatten_exports(parse_exports(read_export_files(spark, location), TRACES), TRACES),
-        *("trace_id", "span_id", "parent_span_id", "span_name", "span_kind", "start_unix_nano"),
-        *("duration_ns", "status_code", *_MAPS),
+        "trace_id", "span_id", "parent_span_id", "span_name", "span_kind", "start_unix_nano",
+        "duration_ns", "status_code", *_MAPS,
         "events.name AS event_names",
         "links.span_id AS link_span_ids",
     )

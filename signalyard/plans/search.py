@@ -62,8 +62,8 @@ def count_spans_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed span with its status message."""
     return _spans(spark, data_dir, status_code="error").selectExpr(
-        *("ts", "trace_id", "span_id", "service_name", "span_name", "span_kind"),
-        *("status_message", "duration_ns"),
+        "ts", "trace_id", "span_id", "service_name", "span_name", "span_kind",
+        "status_message", "duration_ns",
     )
 
 
@@ -92,8 +92,8 @@ def find_traces_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
         failed_only=True,
     )
     return search.spans_of_traces(read(spark, data_dir, "spans"), traces).selectExpr(
-        *("trace_id", "trace_start", "span_count", "span_id", "parent_span_id", "ts"),
-        *("service_name", "span_name", "duration_ns", "status_code"),
+        "trace_id", "trace_start", "span_count", "span_id", "parent_span_id", "ts",
+        "service_name", "span_name", "duration_ns", "status_code",
     )
 
 

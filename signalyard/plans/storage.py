@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions import named
 from signalyard.functions.times import time_literal
-from signalyard.jobs import footprint, retention
+from signalyard.jobs import compaction, footprint, retention
 from signalyard.jobs.backup import back_up, restore
 from signalyard.jobs.signals import append_signals, set_up, truncate
 from signalyard.operators.filters import stacked
@@ -114,7 +114,7 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         return footprint.partition_sizes(store, SPANS).selectExpr("day", f"file_count AS {name}")
 
     before = file_counts("files_before")
-    footprint.compact(store, SPANS, footprint.finished_periods(store, SPANS, NOW))
+    compaction.compact(store, SPANS, compaction.finished_periods(store, SPANS, NOW))
     contents = named(
         is_finished=f"day < DATE '{NOW.date()}'",
         row_count="count(*)",

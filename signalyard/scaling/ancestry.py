@@ -110,7 +110,8 @@ def climb_by_joins(spans: DataFrame, top_columns: Sequence[str]) -> DataFrame:
     done, climbing_before = moved.limit(0), None
     while True:
         moved, seen = materialize_and_measure(moved, climbing="count_if(top IS NULL)")
-        done, climbing = done.unionByName(moved.where("top IS NOT NULL")), moved.where("top IS NULL")
+        done = done.unionByName(moved.where("top IS NOT NULL"))
+        climbing = moved.where("top IS NULL")
         state = done.unionByName(climbing)
         if seen["climbing"] in (0, climbing_before):
             break

@@ -125,7 +125,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     partners = table.join(split.crowded_keys, keys, "left_semi")
     is_handful = split.crowded_key_count <= _UNMEASURED_BROADCAST_ROWS
     partners = F.broadcast(partners) if is_handful else broadcast_if_small(partners)
-    return split.ordinary.join(table, keys, how).unionByName(split.crowded.join(partners, keys, how))
+    ordinary = split.ordinary.join(table, keys, how)
+    return ordinary.unionByName(split.crowded.join(partners, keys, how))
 
 
 def top_rows(

@@ -1,4 +1,4 @@
-"""Judge OTLP JSON export requests and flatten them into signal rows, without a shuffle."""
+"""Check OTLP JSON export requests and flatten them into signal rows, without a shuffle."""
 
 from collections.abc import Sequence
 

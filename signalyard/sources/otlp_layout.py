@@ -146,7 +146,7 @@ MESSAGES: dict[str, dict[str, Field]] = {
     },
 }
 
-# These nest without end, so they are kept as JSON text and their inside is not judged.
+# These nest without end, so they are kept as JSON text and their inside is not checked.
 FREE_FORM_MESSAGES = ("value list", "pair list")
 
 

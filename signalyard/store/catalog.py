@@ -16,6 +16,8 @@ from signalyard.operators import (
 )
 from signalyard.store.table import LINEAGE_COLUMNS, DerivedTable, Table
 
+REVERSED_SPANS = "reversed_spans"
+
 # Signals. A row that came in an export request remembers which one.
 
 SPANS = Table(
@@ -23,9 +25,10 @@ SPANS = Table(
     columns={**schemas.SPANS, "export_id": "bigint"},
     time_column="ts",
     split_by="day",
-    order=("trace_id", "span_id", "start_unix_nano"),
+    order=("trace_id", "span_id", "ts"),
     indexed=("trace_id",),
     labels={"span_kind": schemas.SPAN_KINDS, "status_code": schemas.STATUS_CODES},
+    counted={REVERSED_SPANS: "end_unix_nano < start_unix_nano"},
     optional=("export_id",),
 )
 
@@ -34,7 +37,7 @@ LOG_RECORDS = Table(
     columns={**schemas.LOG_RECORDS, "export_id": "bigint"},
     time_column="ts",
     split_by="day",
-    order=("time_unix_nano", "severity_number", "service_name"),
+    order=("ts", "severity_number", "service_name"),
     indexed=("trace_id",),
     labels={"body_type": schemas.BODY_TYPES},
     optional=("export_id",),
@@ -45,7 +48,7 @@ METRIC_POINTS = Table(
     columns={**schemas.METRIC_POINTS, "export_id": "bigint"},
     time_column="ts",
     split_by="day",
-    order=("time_unix_nano", "metric_name", "service_name"),
+    order=("ts", "metric_name", "service_name"),
     labels={"metric_type": schemas.METRIC_TYPES},
     optional=("export_id",),
 )

@@ -85,20 +85,23 @@ class Store(Mapping[str, DataFrame]):
         rows = layout(table.conform(rows), table)
         options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.indexed}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        conditions = {table.name: "true", "misfits": "NOT fits", **table.counted}
+        counters = named(**{name: f"count_if({test})" for name, test in conditions.items()})
 
         folder = self._folder.reserve(f"{table.name}/write_id=")
         seen = Observation()
         (
             rows.selectExpr("*", f"{table.row_check} AS fits")
-            .observe(seen, *named(row_count="count(*)", misfits="count_if(NOT fits)"))
+            .observe(seen, *counters)
             .drop("fits")
             .sortWithinPartitions(table.split_by, *table.order)
             .write.options(compression="zstd", **options)
             .partitionBy(table.split_by)
             .parquet(f"{self.location}/{folder}")
         )
-        row_count, misfits = seen.get.values()
-        if misfits or not row_count:
+        counts = Counter(seen.get)
+        misfits = counts.pop("misfits")
+        if misfits or not counts[table.name]:
             self._folder.remove(folder)
         if misfits:
             raise BatchRefusedError(f"{misfits} rows have nulls or labels unknown to {table.name}")
@@ -108,7 +111,7 @@ class Store(Mapping[str, DataFrame]):
             Part(table.name, write_id, date.fromisoformat(name.partition("=")[2]), is_partial)
             for name in self._folder.children(folder, f"{table.split_by}=")
         )
-        return Change(frozenset([table.name]), parts, row_counts=Counter({table.name: row_count}))
+        return Change(frozenset([table.name]), parts, row_counts=counts)
 
     def commit(self, change: Change, load: Load | None = None) -> bool:
         """Publish a change whole. If its ``load`` was applied before, drop it and give false."""

@@ -26,6 +26,7 @@ class Table:
 
     Each file is sorted by ``order`` and has Bloom filters on the ``indexed`` columns. Columns
     in ``labels`` hold only the listed values, and only ``optional`` ones may be null or missing.
+    Each write reports how many of its rows meet the conditions in ``counted``.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     indexed: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     optional: Sequence[str] = ()
+    counted: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def pruning_columns(self) -> Columns:

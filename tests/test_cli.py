@@ -48,7 +48,7 @@ def test_streams_files_and_plans(spark, run, tmp_path):
     run("collect ./store ./inputs ./collector-state --once")
     run("follow metric_points ./store ./inputs ./writer-state --once")
     run("windows ./store ./inputs ./window-state --once")
-    run(f"rebuild ./store latest_gauges {NOW.date()}")
+    run("rebuild ./store latest_gauges all")
     store = Store(spark, tmp_path / "store")
     for name in ("span_stats_1h", "metrics_5m", "open_metric_windows", "latest_gauges"):
         assert store[name].count() == 1

@@ -99,7 +99,8 @@ def test_trace_ratios_at_their_borders(spark):
     ids = ["", "0" * 15, "0" * 16, "f19999999999999ff", "1999999999999a00", "f" * 32]
     spans = frame(spark, "spans", map(span, ids))
     for ratio, expected in ((0, []), (0.1, ids[2:4]), (1, ids[2:])):
-        assert [row.trace_id for row in sampling.traces_by_ratio(spans, ratio).collect()] == expected
+        kept = sampling.traces_by_ratio(spans, ratio).collect()
+        assert [row.trace_id for row in kept] == expected
     quiet = sampling.traces_by_target(spans, target=4).select("trace_id", "sample_ratio")
     assert_same_rows(quiet, [(trace_id, 1) for trace_id in ids[2:]])
     with pytest.raises(ValueError):

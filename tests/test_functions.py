@@ -100,10 +100,7 @@ def test_a_value_on_a_bound_counts_below_it(spark):
 )
 def test_search_patterns(spark, text, body, matches):
     text, body = F.lit(text), F.lit(body)
-    is_like, has_literal, literal_decides = (
-        spark.sql("SELECT 1")
-        .select(F.like(body, like_pattern(text)), body.contains(longest_literal(text)), is_plain(text))
-        .first()
-    )
+    tests = F.like(body, like_pattern(text)), body.contains(longest_literal(text)), is_plain(text)
+    is_like, has_literal, literal_decides = spark.sql("SELECT 1").select(*tests).first()
     assert is_like == matches
     assert has_literal == matches if literal_decides else has_literal >= matches

@@ -57,7 +57,10 @@ def test_checking_quarantines_but_loads_nothing(spark, store):
 
 
 def test_setting_attributes_changes_nothing_else(spark):
-    typed = [{"key": "pid", "value": {"intValue": 7}}, {"key": "Owner", "value": {"doubleValue": 1.0}}]
+    typed = [
+        {"key": "pid", "value": {"intValue": 7}},
+        {"key": "Owner", "value": {"doubleValue": 1.0}},
+    ]
     scopes = [{"spans": [{"name": "größe \"\n", "startTimeUnixNano": 2**64 - 1, "extra": [None]}]}]
 
     def export(first: list, others: dict) -> dict:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from signalyard.jobs import footprint
+from signalyard.jobs import compaction, footprint
 from signalyard.jobs.backup import back_up, restore
 from signalyard.jobs.retention import Lifetime, archive_cold_days, expire
 from signalyard.jobs.signals import append_signals
@@ -85,13 +85,13 @@ def test_compaction_merges_only_the_given_days(store):
         add_spans(store, ago(days=1), NOW)
     rows = store["spans"].collect()
     today = {part for part in store.parts(SPANS) if part.period == NOW.date()}
-    days = footprint.finished_periods(store, SPANS, NOW)
+    days = compaction.finished_periods(store, SPANS, NOW)
 
     with stopping_at_commit(store, 1), pytest.raises(Stopped):
-        footprint.compact(store, SPANS, days)
-    footprint.compact(store, SPANS, days)
+        compaction.compact(store, SPANS, days)
+    compaction.compact(store, SPANS, days)
     version = store.snapshot().version
-    footprint.compact(store, SPANS, days)
+    compaction.compact(store, SPANS, days)
 
     assert store.snapshot().version == version and today < set(store.parts(SPANS))
     assert_same_rows(store["spans"], rows)
@@ -102,7 +102,7 @@ def test_compaction_merges_only_the_given_days(store):
 def test_the_footprint_counts_live_files_only(store):
     for _ in range(2):
         add_spans(store, ago(days=1), NOW)
-    footprint.compact(store, SPANS, [NOW.date()])
+    compaction.compact(store, SPANS, [NOW.date()])
     unused = set(store.unused_folders())
     files = Path(store.location).glob("spans/*/*/*.parquet")
     live_bytes = sum(file.stat().st_size for file in files if str(file.parent) not in unused)

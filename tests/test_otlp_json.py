@@ -1,4 +1,4 @@
-"""Judging and flattening JSON exports. The broken payloads are made up for the tests."""
+"""Checking and flattening JSON exports. The broken payloads are made up for the tests."""
 
 import json
 import math
@@ -45,8 +45,8 @@ def test_verdicts(spark):
         (with_span(links=[[]]), "malformed", 0),
         (with_span(events=[{"attributes": [{"key": "k", "value": "bare"}]}]), "malformed", 0),
     ]
-    judged = parsed(spark, TRACES, *(payload for payload, _, _ in cases))
-    assert_same_rows(judged.select("payload", "verdict", "record_count"), cases)
+    checked = parsed(spark, TRACES, *(payload for payload, _, _ in cases))
+    assert_same_rows(checked.select("payload", "verdict", "record_count"), cases)
 
 
 def test_a_full_span(spark):
@@ -163,9 +163,9 @@ def test_metric_kinds(spark):
         metric("exponentialHistogram", {"sum": 1, "timeUnixNano": 3}),
         {"name": "bare"},
     )
-    judged = parsed(spark, METRICS, sent)
-    points = flatten_exports(judged, METRICS)
-    assert judged.first().record_count == 6
+    checked = parsed(spark, METRICS, sent)
+    points = flatten_exports(checked, METRICS)
+    assert checked.first().record_count == 6
     assert_same_rows(
         points.select("metric_type", "value", "bucket_counts", "explicit_bounds"),
         [
@@ -177,5 +177,5 @@ def test_metric_kinds(spark):
             ("summary", 8.0, [], []),
         ],
     )
-    entries = metric_entries(judged).select("metric_kind", "point_count", "last_unix_nano")
+    entries = metric_entries(checked).select("metric_kind", "point_count", "last_unix_nano")
     assert entries.collect()[-2:] == [("exponentialHistogram", 1, 3), ("", 0, None)]

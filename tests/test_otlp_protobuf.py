@@ -80,7 +80,8 @@ def in_brief(signal: str, service: str, record):
         for kind in (record.gauge, record.sum, record.histogram, record.summary):
             for point in kind.points:
                 value = point.real + getattr(point, "whole", 0)
-                yield signed(point.time), service, record.name, "", "", keys(point), None, None, value
+                shared = (signed(point.time), service, record.name, "", "", keys(point))
+                yield *shared, None, None, value
         return
     ids = (record.trace_id.hex(), record.span_id.hex())
     shared = (signed(record.time), service, record.name, *ids, keys(record))
@@ -144,7 +145,7 @@ SPAN = export_of(
 )
 
 
-def test_damage_is_judged_as_the_library_judges_it(spark, library_decode):
+def test_damage_is_found_wherever_the_library_finds_it(spark, library_decode):
     payloads = [SPAN[:size] for size in range(len(SPAN) + 1)]
     for flipped in (0x01, 0x04, 0x80):
         payloads += [SPAN[:i] + bytes([b ^ flipped]) + SPAN[i + 1 :] for i, b in enumerate(SPAN)]

@@ -54,7 +54,10 @@ def test_refusals_say_what_is_wrong(spark):
 
 
 def test_times_become_utc_and_defaults_are_filled_in(spark):
-    times = {"start_time": "2025-06-10T01:00:00.1234569+05:45", "end_time": "0001-01-01T23:45:00-00:30"}
+    times = {
+        "start_time": "2025-06-10T01:00:00.1234569+05:45",
+        "end_time": "0001-01-01T23:45:00-00:30",
+    }
     sent = requests(("logs", times | {"limit": 0}), ("metrics", RANGE | {"step": "02h"}))
     decoded = decode_requests(frame(spark, "api_requests", sent))
     columns = ("string(start_time)", "string(end_time)", "row_limit", "aggregation", "step_seconds")
@@ -81,7 +84,8 @@ def test_extreme_and_invalid_requests_stop_no_others(spark, store):
 
 
 @pytest.mark.parametrize(
-    "days, microseconds, tier", [(-1, 0, "raw"), (30, 0, "raw"), (30, 1, "5m"), (90, 0, "5m"), (90, 1, "1h")]
+    "days, microseconds, tier",
+    [(-1, 0, "raw"), (30, 0, "raw"), (30, 1, "5m"), (90, 0, "5m"), (90, 1, "1h")],
 )
 def test_tiers(days, microseconds, tier):
     assert choose_tier(ago(days=days, microseconds=microseconds), NOW) == tier
@@ -117,15 +121,18 @@ def test_span_ranges_include_their_ends_and_nanoseconds_decide_the_order(spark):
 def test_a_rate_window_leaves_out_its_start_and_allows_for_restarts(spark):
     readings = {0: 100, 100: 130, 200: 60, 400: 90, 1000: 93}
     rows = [point(value, second * SECOND) for second, value in readings.items()]
-    rates = trailing_rates(frame(spark, "metric_points", rows)).select("increase", "rate_per_second")
-    assert_same_rows(rates, [(0, 0), (30, 0.1), (60, 0.3), (30, 0.3), (3, 0.01)])
+    rates = trailing_rates(frame(spark, "metric_points", rows))
+    expected = [(0, 0), (30, 0.1), (60, 0.3), (30, 0.3), (3, 0.01)]
+    assert_same_rows(rates.select("increase", "rate_per_second"), expected)
 
 
 def test_searches_in_the_store_skip_days_row_groups_and_columns(spark, store, capsys):
-    append_signals(store, {"log_records": frame(spark, "log_records", [log(), log(at=ago(days=3))])})
+    logs = frame(spark, "log_records", [log(), log(at=ago(days=3))])
+    append_signals(store, {"log_records": logs})
     found = search.matching_logs(store["log_records"], ago(hours=1), NOW, service_name="shop")
     page = search.newest_logs(found).select(*search.LOG_RESULT)
-    scan = dict(line.split(": ", 1) for line in physical_plan(page, capsys).splitlines() if ": " in line)
+    lines = physical_plan(page, capsys).splitlines()
+    scan = dict(line.split(": ", 1) for line in lines if ": " in line)
 
     assert ">= 2025-06-10" in scan["PartitionFilters"]
     assert "GreaterThanOrEqual(unix_minute" in scan["PushedFilters"]

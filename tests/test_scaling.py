@@ -143,7 +143,8 @@ def test_components(spark, limit):
     with session_settings(spark, {skew.GROUP_ROWS_SETTING: limit}):
         leaders = connected_components(table(spark, "source target", edges)).collect()
 
-    assert sorted(node for node, _ in leaders) == sorted({n for e in edges for n in e if e[0] != e[1]})
+    tied_nodes = {node for edge in edges for node in edge if edge[0] != edge[1]}
+    assert sorted(node for node, _ in leaders) == sorted(tied_nodes)
     both_ways = edges + [edge[::-1] for edge in edges]
     for leader in {leader for _, leader in leaders}:
         assert {node for node, its in leaders if its == leader} == set(distances(both_ways, leader))

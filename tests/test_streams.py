@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from signalyard.jobs.summaries import settle
 from signalyard.operators.gauges import GAUGE_KEY
 from signalyard.plans import common, streams, streams_sql, summaries_sql
 from signalyard.plans.common import shown
@@ -29,7 +30,7 @@ MERGING_OFTEN = Pace(interval_seconds=None, batches_per_merge=2)
 
 
 class Feed:
-    """An input table that grows file by file, and a stream that is restarted for each file."""
+    """An input table that grows file by file, and a stream that is restarted to catch up."""
 
     def __init__(self, store: Store, folder: Path, table_name: str, start):
         self.store, self.folder, self.table_name, self.start = store, folder, table_name, start
@@ -37,11 +38,12 @@ class Feed:
         self.state.mkdir(parents=True)
 
     def catch_up(self) -> None:
-        stream = TableFolder(self.store.spark, str(self.folder)).stream(self.table_name)
+        stream = TableFolder(self.store.spark, self.folder).stream(self.table_name, batch_bytes=1)
         await_all([self.start(stream, store=self.store, state_location=str(self.state))])
 
-    def add(self, rows) -> None:
-        add_file(self.folder, self.table_name, rows)
+    def add(self, *batches) -> None:
+        for rows in batches:
+            add_file(self.folder, self.table_name, rows)
         self.catch_up()
 
     def add_and_replay(self, rows) -> None:
@@ -58,10 +60,12 @@ def feed_in_batches(store, folder, tables, rows) -> Feed:
         return keep_summaries_current(stream, tables, **target, pace=MERGING_OFTEN)
 
     feed = Feed(store, folder, tables[0].source.name, start)
-    feed.add(rows[0::3])
-    feed.add_and_replay(rows[1::3])
-    assert not any(part.is_partial for part in store.snapshot().parts)
-    feed.add(rows[2::3])
+    feed.add(*(rows[first::6] for first in range(4)))
+    assert len({(part.table, part.write_id) for part in store.snapshot().parts}) == len(tables)
+    feed.add_and_replay(rows[4::6])
+    for table in tables:
+        settle(store, table)
+    feed.add(rows[5::6])
     return feed
 
 
@@ -196,6 +200,15 @@ def test_the_writer_retries_and_reports_what_is_still_unwritten(store, tmp_path)
     assert (store["spans"].count(), store["write_outcomes"].count()) == (21, 11)
 
 
+def test_a_long_stream_keeps_its_files_few(store, tmp_path):
+    def start(stream, **target):
+        return writer.start_writer(stream, catalog.SPANS, **target, pace=MERGING_OFTEN)
+
+    Feed(store, tmp_path, "spans", start).add(*([span(lasting=n)] for n in range(5)))
+    assert_same_rows(store["spans"].select("duration_ns"), [(n,) for n in range(5)])
+    assert len(store["spans"].inputFiles()) == 2
+
+
 def test_waits_double_up_to_a_limit():
     assert [writer.Retry().wait_after(attempt) for attempt in (1, 2, 3, 6)] == [1, 2, 4, 30]
 
