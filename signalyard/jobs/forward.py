@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from signalyard.jobs.ingest import with_verdicts, stage_rejections
+from signalyard.scaling.skew import spread
 from signalyard.session import run_together
 from signalyard.sources.export_files import (
     AttributeValues,
@@ -38,7 +39,7 @@ def forward_exports(
     accepted = checked.where(f"NOT {IS_REJECTED}").select("payload")
     outgoing = set_resource_attributes(accepted, signal, attributes)
     if log_lines is not None:
-        records = lines_as_log_records(log_lines.drop("line_id", "line_number"))
+        records = lines_as_log_records(spread(log_lines, "line_id").drop("line_id", "line_number"))
         outgoing = outgoing.unionByName(records_as_exports(records, LOGS, attributes))
 
     rejections, _ = run_together(
@@ -52,5 +53,5 @@ def forward_exports(
 
 
 def export_records(records: DataFrame, signal: Signal, location: str) -> None:
-    """Write stored signal rows to a new folder of JSON lines that any OTLP receiver can load."""
-    write_export_files(records_as_exports(records, signal), location)
+    """Write stored signal rows to a new folder of gzipped OTLP JSON lines."""
+    write_export_files(records_as_exports(spread(records, "ts"), signal), location, "gzip")

@@ -17,7 +17,7 @@ from signalyard.session import run_together
 from signalyard.sources.otlp_json import IS_REJECTED, flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import SIGNALS, Signal
 from signalyard.sources.otlp_protobuf import protobuf_as_json
-from signalyard.store import Change, Store
+from signalyard.store import Change, Store, Table
 from signalyard.store.catalog import EXPORT_RECEIPTS, REJECTED_EXPORTS, REVERSED_SPANS, TABLES
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def load_exports(store: Store, exports: DataFrame, signal: Signal) -> LoadReport
     again. Missing and malformed ones go to ``rejected_exports`` unchanged. Derived tables that
     the store has are updated, and all of this becomes visible at once.
     """
-    change = stage_exports(store, exports, signal, skip_loaded=True)
+    change = stage_exports(store, exports, signal, skip_known=True)
     store.commit(change)
     report = LoadReport(
         signal.name,
@@ -64,17 +64,20 @@ def load_mixed_exports(store: Store, exports: DataFrame) -> list[LoadReport]:
     return run_together(store.spark, jobs)
 
 
-def stage_exports(store: Store, exports: DataFrame, signal: Signal, skip_loaded: bool) -> Change:
-    """Stage the records, receipts and rejections of a batch, parsing each payload once."""
+def stage_exports(store: Store, exports: DataFrame, signal: Signal, skip_known: bool) -> Change:
+    """Stage the records, receipts and rejections of a batch, parsing each payload once.
+
+    A stream never hands in a request twice, so it needn't pay for ``skip_known``.
+    """
     requests = _labelled(exports, signal)
-    if skip_loaded:
-        requests = _without_receipt(store, requests)
+    if skip_known:
+        requests = _not_yet_in(store, EXPORT_RECEIPTS, requests)
     with _parsed_once(requests, signal) as checked:
         records = inserted_now(flatten_exports(checked, signal, keep=["export_id"]))
         jobs = [
             partial(stage_signal, store, TABLES[signal.record_table], records),
             partial(_stage_receipts, store, checked),
-            partial(stage_rejections, store, checked),
+            partial(stage_rejections, store, checked, skip_known),
         ]
         return Change.of(run_together(store.spark, jobs))
 
@@ -95,10 +98,14 @@ def with_verdicts(exports: DataFrame, signal: Signal) -> DataFrame:
     return materialize(_parsed(_labelled(exports, signal), signal).drop("message"))
 
 
-def stage_rejections(store: Store, checked: DataFrame) -> Change:
+def stage_rejections(store: Store, checked: DataFrame, skip_known: bool = True) -> Change:
+    """Stage missing and malformed requests for the quarantine, with their payload's bytes."""
     sender = ["sender"] if "sender" in checked.columns else []
     columns = (*_REQUEST, *sender, "binary(payload) AS payload")
-    staged = store.stage(REJECTED_EXPORTS, checked.where(IS_REJECTED).selectExpr(*columns))
+    rejected = checked.where(IS_REJECTED).selectExpr(*columns)
+    if skip_known:
+        rejected = _not_yet_in(store, REJECTED_EXPORTS, rejected)
+    staged = store.stage(REJECTED_EXPORTS, rejected)
     if staged.added:
         count = staged.row_counts[REJECTED_EXPORTS.name]
         logger.warning("rejected %d export requests; see %s", count, REJECTED_EXPORTS.name)
@@ -140,12 +147,12 @@ def _stage_receipts(store: Store, checked: DataFrame) -> Change:
     return store.stage(EXPORT_RECEIPTS, _receipts(checked))
 
 
-def _without_receipt(store: Store, requests: DataFrame) -> DataFrame:
-    """Drop requests loaded before. Only their ids are compared, so payloads are not shuffled."""
-    if not store.parts(EXPORT_RECEIPTS):
+def _not_yet_in(store: Store, table: Table, requests: DataFrame) -> DataFrame:
+    """Drop the requests that a table lists, reading only the ids of their days from it."""
+    if not store.parts(table):
         return requests
     key = ["signal_type", "encoding", "export_id"]
     first, last = requests.selectExpr("min(received_at)", "max(received_at)").first()
-    receipts = within(store[EXPORT_RECEIPTS.name], first, last, "received_at")
-    loaded = requests.select(*key).join(receipts, key, "left_semi")
-    return requests.join(broadcast_if_small(loaded), key, "left_anti")
+    listed = within(store[table.name], first, last, "received_at")
+    known = requests.select(*key).join(listed, key, "left_semi")
+    return requests.join(broadcast_if_small(known), key, "left_anti")

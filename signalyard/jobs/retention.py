@@ -40,6 +40,7 @@ class Lifetime(NamedTuple):
 RAW_LIFETIME = Lifetime(days=30)
 HOURLY_LIFETIME = Lifetime(months=12)
 
+# Export receipts are kept for good: without its receipt, an old export would be loaded again.
 LIFETIMES = {
     "spans": RAW_LIFETIME,
     "log_records": RAW_LIFETIME,
@@ -50,6 +51,9 @@ LIFETIMES = {
     "log_errors_1h": HOURLY_LIFETIME,
     "span_stats_1h": HOURLY_LIFETIME,
     "service_dependencies_1h": HOURLY_LIFETIME,
+    "rejected_exports": RAW_LIFETIME,
+    "refused_requests": RAW_LIFETIME,
+    "write_outcomes": RAW_LIFETIME,
 }
 
 ARCHIVE_AGE = timedelta(days=90)

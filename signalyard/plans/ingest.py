@@ -178,4 +178,4 @@ def export_spans_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every log file line the time, severity, message and service that it states in JSON."""
-    return parse_json_lines(read(spark, data_dir, "log_file_lines"))
+    return parse_json_lines(spread(read(spark, data_dir, "log_file_lines"), "line_id"))

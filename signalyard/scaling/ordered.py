@@ -17,7 +17,7 @@ from signalyard.scratch import materialize_and_measure
 MAX_CUTS = 2**17
 
 # Cuts fall at random, so slices are made this much smaller than the limit on average.
-_SLICES_PER_LIMIT = 8
+_SLICES_PER_LIMIT = 64
 _COMBINED = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
     "max": "greatest({0}, {1})",
@@ -81,7 +81,7 @@ def running_in_slices(
     """
     rows, seen = materialize_and_measure(rows, row_count="count(*)")
     sliced = _with_slice(rows, order, _cut_points(rows, order, seen["row_count"]))
-    slice_keys = [*keys, "slice", "slice_tie"]
+    slice_keys = ["slice", "slice_tie", *keys]
 
     totals = sliced.groupBy(*slice_keys).agg(
         *named(**{name: f"{m.function}({m.value})" for name, m in measures.items()})

@@ -16,13 +16,14 @@ from signalyard.scratch import materialize, materialize_and_measure
 
 GROUP_ROWS_SETTING = "spark.signalyard.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastBytes"
-DEFAULT_GROUP_ROWS = 500_000
+DEFAULT_GROUP_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A group at the limit has this many rows in the sample on average, and is found with half as
 # many. That misses it about once in 10**8 times.
 _SAMPLED_ROWS_AT_LIMIT = 100
-_STORED_BYTES_PER_ROW = 16
+_FEWEST_STORED_BYTES_PER_ROW = 4
+_ROW_GROUP_BYTES = 128 * 2**20
 _HASHED_BYTES_PER_ROW = 64
 _UNMEASURED_BROADCAST_ROWS = 1000
 _TOP_ROWS_SALTS = 256
@@ -33,12 +34,16 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def _largest_input_bytes(rows: DataFrame) -> int:
+    """Give the size of the largest table that rows are made from; an unknown one is huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Tell from file sizes alone that no input of ``rows`` is more than one task's work."""
-    limit = group_row_limit(rows.sparkSession) * _STORED_BYTES_PER_ROW
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return all(int(str(size)) <= limit for size in sizes)
+    limit = group_row_limit(rows.sparkSession) * _FEWEST_STORED_BYTES_PER_ROW
+    return _largest_input_bytes(rows) <= limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -46,10 +51,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_tiny(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process but came in few files."""
+def spread(rows: DataFrame, *near_unique_key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but fill few row groups."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() < cores else rows
+    is_spread = _largest_input_bytes(rows) >= cores * _ROW_GROUP_BYTES
+    return rows if is_spread else rows.repartition(cores, *near_unique_key)
 
 
 def checked_join_side(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -86,13 +92,21 @@ class Split(NamedTuple):
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> Split | None:
-    """Set apart the groups that come near the row limit or pass it; None if there are none."""
+    """Set apart the crowded groups; None if there are none.
+
+    A group is crowded from half the row limit on, and from a quarter of it if it would also
+    keep one core busy twice as long as the others.
+    """
     if is_tiny(rows):
         return None
-    limit = group_row_limit(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    found, seen = checked_join_side(sampled.where(f"count > {limit * fraction / 2}").drop("count"))
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / group_row_limit(spark))
+    at_limit = group_row_limit(spark) * fraction
+    groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    per_core = groups.select(F.sum("count")).scalar() / spark.sparkContext.defaultParallelism
+    size = F.col("count")
+    is_crowded = (size > at_limit / 2) | ((size > at_limit / 4) & (size > 2 * per_core))
+    found, seen = checked_join_side(groups.where(is_crowded).drop("count"))
     if not seen["row_count"]:
         return None
     ordinary, crowded = (rows.join(found, list(keys), how) for how in ("left_anti", "left_semi"))

@@ -16,9 +16,10 @@ from signalyard.sources.otlp_layout import LOGS, METRICS, TRACES, Signal
 AttributeValues = Mapping[str, str | bool | int | float]
 
 
-def write_export_files(exports: DataFrame, location: str) -> None:
+def write_export_files(exports: DataFrame, location: str, compression: str = "none") -> None:
     """Write well-formed payloads to a new folder. Their line breaks are mere white space."""
-    exports.selectExpr(r"replace(replace(payload, '\r', ' '), '\n', ' ')").write.text(location)
+    lines = exports.selectExpr(r"replace(replace(payload, '\r', ' '), '\n', ' ')")
+    lines.write.text(location, compression=compression)
 
 
 def read_export_files(spark: SparkSession, location: str) -> DataFrame:

@@ -44,7 +44,7 @@ def start_collector(
 
     def start(signal: Signal) -> StreamingQuery:
         def stage(batch: DataFrame, _: Load) -> Change:
-            return stage_exports(store, batch, signal, skip_loaded=False)
+            return stage_exports(store, batch, signal, skip_known=False)
 
         return start_stream(exports[signal], store, f"{state_location}/{signal.name}", stage, pace)
 

@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,16 +11,20 @@ from signalyard.session import build_session
 from signalyard.store import Store
 from tests.support import session_settings
 
+# The jobs are too short to gain from the optimizing compiler, and start a chmod per local file.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+if sys.platform == "linux":
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # An odd time zone shows up any result that depends on the session's. The jobs are too
-    # short to gain from the JVM's optimizing compiler.
+    # An odd time zone shows up any result that depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

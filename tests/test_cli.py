@@ -56,7 +56,7 @@ def test_streams_files_and_plans(spark, run, tmp_path):
     run('forward traces ./store ./inputs ./forwarded --set {"port":443}')
     assert '"intValue":"443"' in spark.read.text(str(tmp_path / "forwarded")).first().value
     run("export metrics ./store ./exported")
-    run("tail ./store ./exported ./tail-state --text --pattern *.txt --once")
+    run("tail ./store ./exported ./tail-state --text --pattern *.txt.gz --once")
     assert "resourceMetrics" in store["log_records"].first().body
 
     run("plan top_services ./inputs --output ./top")

@@ -51,9 +51,10 @@ def test_only_new_exports_are_loaded_and_summaries_follow(spark, store):
 
 def test_checking_quarantines_but_loads_nothing(spark, store):
     sent = frame(spark, "log_exports", exports(message(LOGS, {}), "é"))
-    verdicts = check_exports(store, {LOGS: sent}).where("export_id = 2")
+    for _ in range(2):
+        verdicts = check_exports(store, {LOGS: sent}).where("export_id = 2")
     assert_same_rows(verdicts.select("verdict", "payload_bytes"), [("malformed", 2)])
-    assert list(store) == ["rejected_exports"]
+    assert {name: rows.count() for name, rows in store.items()} == {"rejected_exports": 1}
 
 
 def test_setting_attributes_changes_nothing_else(spark):

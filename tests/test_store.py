@@ -88,6 +88,16 @@ def test_concurrent_writers_lose_nothing_and_a_load_counts_once(spark, store):
     assert store["spans"].count() == 1000
 
 
+def test_a_long_history_reads_the_same_from_any_starting_point(spark, store):
+    append_signals(store, {"spans": spans(spark, span(), span(at=ago(days=1)))})
+    early_reader = Store(spark, store.location)
+    first, second = early_reader.parts(SPANS)
+    for number in range(70):
+        store.commit(Change.retiring([first] if number == 9 else []), Load("ticks", number))
+    for reader in (early_reader, Store(spark, store.location)):
+        assert (reader.parts(SPANS), reader.snapshot().marks) == ([second], {"ticks": 69})
+
+
 def test_two_rewrites_of_the_same_rows_conflict(spark, store):
     append_signals(store, {"spans": spans(spark, span())})
     old = Change.retiring(store.parts(SPANS))
