@@ -20,6 +20,8 @@ REVERSED_SPANS = "reversed_spans"
 
 # Signals. A row that came in an export request remembers which one.
 
+_SPAN_TIMES = ("ts", "start_time", "end_time", "start_unix_nano", "end_unix_nano", "duration_ns")
+
 SPANS = Table(
     name="spans",
     columns={**schemas.SPANS, "export_id": "bigint"},
@@ -27,6 +29,7 @@ SPANS = Table(
     split_by="day",
     order=("trace_id", "span_id", "ts"),
     indexed=("trace_id",),
+    unrepeated=(*_SPAN_TIMES, "span_id", "parent_span_id"),
     labels={"span_kind": schemas.SPAN_KINDS, "status_code": schemas.STATUS_CODES},
     counted={REVERSED_SPANS: "end_unix_nano < start_unix_nano"},
     optional=("export_id",),
@@ -39,6 +42,7 @@ LOG_RECORDS = Table(
     split_by="day",
     order=("ts", "severity_number", "service_name"),
     indexed=("trace_id",),
+    unrepeated=("ts", "time_unix_nano", "observed_ts", "span_id"),
     labels={"body_type": schemas.BODY_TYPES},
     optional=("export_id",),
 )

@@ -83,8 +83,6 @@ class Store(Mapping[str, DataFrame]):
         If any row doesn't fit the table, all are refused.
         """
         rows = layout(table.conform(rows), table)
-        options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.indexed}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
         conditions = {table.name: "true", "misfits": "NOT fits", **table.counted}
         counters = named(**{name: f"count_if({test})" for name, test in conditions.items()})
 
@@ -95,7 +93,7 @@ class Store(Mapping[str, DataFrame]):
             .observe(seen, *counters)
             .drop("fits")
             .sortWithinPartitions(table.split_by, *table.order)
-            .write.options(compression="zstd", **options)
+            .write.options(**table.parquet_options)
             .partitionBy(table.split_by)
             .parquet(f"{self.location}/{folder}")
         )

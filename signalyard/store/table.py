@@ -26,6 +26,7 @@ class Table:
 
     Each file is sorted by ``order`` and has Bloom filters on the ``indexed`` columns. Columns
     in ``labels`` hold only the listed values, and only ``optional`` ones may be null or missing.
+    Values of ``unrepeated`` columns recur too seldom to be worth a dictionary.
     Each write reports how many of its rows meet the conditions in ``counted``.
     """
 
@@ -35,6 +36,7 @@ class Table:
     split_by: Literal["day", "month"]
     order: Sequence[str]
     indexed: Sequence[str] = ()
+    unrepeated: Sequence[str] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     optional: Sequence[str] = ()
     counted: Mapping[str, str] = field(default_factory=dict)
@@ -44,6 +46,15 @@ class Table:
         """What is stored beside the time so that scans can skip partitions and row groups."""
         return {"unix_minute": "bigint", self.split_by: "date"}
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        return {
+            "compression": "zstd",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            **{f"parquet.bloom.filter.enabled#{name}": "true" for name in self.indexed},
+            **{f"parquet.enable.dictionary#{name}": "false" for name in self.unrepeated},
+        }
+
     def period_of(self, time: datetime) -> date:
         day = as_utc(time).date()
         return day if self.split_by == "day" else day.replace(day=1)
