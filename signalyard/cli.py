@@ -124,13 +124,14 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     STORE,
     INPUTS,
     *STREAM,
-    _argument("--batch-records", "rough batch size", type=int, default=collector.BATCH_RECORDS),
+    _argument("--batch-records", "records per file", type=int, default=collector.BATCH_RECORDS),
+    _argument("--batch-bytes", "input to take at a time; by default all", type=int),
 )
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Run the collector on the three streams of JSON exports."""
-    exports = collector.export_streams(TableFolder(spark, args.inputs), args.batch_records)
-    store = Store(spark, args.store)
-    _run_streams(collector.start_collector(exports, store, args.state, _pace(args)), args)
+    exports = collector.export_streams(TableFolder(spark, args.inputs), args.batch_bytes)
+    target = (Store(spark, args.store), args.state, _pace(args))
+    _run_streams(collector.start_collector(exports, *target, args.batch_records), args)
 
 
 @_command(

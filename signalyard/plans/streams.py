@@ -31,7 +31,7 @@ from signalyard.streaming.writer import start_log_tail, start_writer, write_repo
 TAIL_START = datetime(2025, 6, 10, 9)
 
 # A backlog is worked off in far larger batches than live traffic.
-_BACKLOG_BATCH_RECORDS = 1_000_000_000
+_BACKLOG_BATCH_RECORDS = 1_000_000
 
 # How many records one row of a derived table stands for.
 _RECORDS_PER_ROW = {
@@ -56,8 +56,8 @@ def _caught_up(spark: SparkSession, data_dir: str, *tables: DerivedTable) -> Sto
 def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector on all exports, and count rows and records per table and day."""
     store = scratch_store(spark)
-    exports = export_streams(TableFolder(spark, data_dir), _BACKLOG_BATCH_RECORDS)
-    await_all(start_collector(exports, store, _state(spark), CATCH_UP))
+    exports = export_streams(TableFolder(spark, data_dir))
+    await_all(start_collector(exports, store, _state(spark), CATCH_UP, _BACKLOG_BATCH_RECORDS))
 
     def records(name: str) -> DataFrame:
         day = day_of(catalog.TABLES[name].time_column)

@@ -158,7 +158,6 @@ TRACE_INDEX = DerivedTable(
     time_column="min_timestamp",
     split_by="day",
     order=("trace_id",),
-    indexed=("trace_id",),
     optional=("root_start_unix_nano", "root_span_id"),
     source=SPANS,
     reads=(*_CALL_FACTS, "span_name", "start_time", "end_time"),

@@ -15,6 +15,9 @@ from signalyard.schemas import Columns
 # The numbers of the first and last load that added to a derived row; a full build is load 0.
 LINEAGE_COLUMNS = {"first_load": "bigint", "last_load": "bigint"}
 
+# Each is half the one before, so a small file gets a filter of bytes instead of a megabyte.
+_BLOOM_FILTER_SIZES = 12
+
 
 class BatchRefusedError(ValueError):
     """Rows don't fit the table that they were meant for; none of them was stored."""
@@ -48,12 +51,11 @@ class Table:
 
     @property
     def parquet_options(self) -> dict[str, str]:
-        return {
-            "compression": "zstd",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-            **{f"parquet.bloom.filter.enabled#{name}": "true" for name in self.indexed},
-            **{f"parquet.enable.dictionary#{name}": "false" for name in self.unrepeated},
-        }
+        options = {"compression": "zstd", "parquet.bloom.filter.adaptive.enabled": "true"}
+        for name in self.indexed:
+            options[f"parquet.bloom.filter.enabled#{name}"] = "true"
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = str(_BLOOM_FILTER_SIZES)
+        return options | {f"parquet.enable.dictionary#{name}": "false" for name in self.unrepeated}
 
     def period_of(self, time: datetime) -> date:
         day = as_utc(time).date()

@@ -16,34 +16,33 @@ from signalyard.streaming.runner import Pace, start_stream
 BATCH_RECORDS = 10_000
 COLLECTED_SUMMARIES = tuple(table for table in STANDARD_SUMMARIES if table.increment)
 
-# What one record takes, on average, in a compressed file of requests.
-_STORED_BYTES_PER_RECORD = 64
 
-
-def export_streams(
-    inputs: TableFolder, batch_records: int | None = BATCH_RECORDS
-) -> dict[Signal, DataFrame]:
-    """Follow the three export tables in batches of about ``batch_records``, or without a limit.
-
-    A file is never split, and its records are unknown until it is parsed, so its size decides.
-    """
-    batch_bytes = batch_records and batch_records * _STORED_BYTES_PER_RECORD
+def export_streams(inputs: TableFolder, batch_bytes: int | None = None) -> dict[Signal, DataFrame]:
+    """Follow the three export tables, taking about ``batch_bytes`` of a backlog at a time."""
     return {signal: inputs.stream(signal.export_table, batch_bytes) for signal in SIGNALS.values()}
 
 
 def start_collector(
-    exports: Mapping[Signal, DataFrame], store: Store, state_location: str, pace: Pace = Pace()
+    exports: Mapping[Signal, DataFrame],
+    store: Store,
+    state_location: str,
+    pace: Pace = Pace(),
+    batch_records: int = BATCH_RECORDS,
 ) -> list[StreamingQuery]:
     """Start one stream per signal.
 
-    A batch's records, summaries, receipts and rejected requests are committed as one. End the
-    streams with ``stop_cleanly`` to store what is still waiting.
+    At each interval, all that has arrived is written in batches of up to ``batch_records``, a
+    file each, so a burst never queues up behind that limit. Records, summaries, receipts and
+    rejected requests are committed as one. End the streams with ``stop_cleanly`` to store what
+    is still waiting.
     """
     store.create(*SIGNAL_TABLES)
     add_summaries(store, COLLECTED_SUMMARIES)
 
     def start(signal: Signal) -> StreamingQuery:
         def stage(batch: DataFrame, _: Load) -> Change:
+            # A batch has the stream's own copy of the session, so this affects nobody else.
+            batch.sparkSession.conf.set("spark.sql.files.maxRecordsPerFile", batch_records)
             return stage_exports(store, batch, signal, skip_known=False)
 
         return start_stream(exports[signal], store, f"{state_location}/{signal.name}", stage, pace)

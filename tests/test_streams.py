@@ -236,7 +236,7 @@ def test_the_collector_stores_pending_records_on_a_stop_and_resumes(spark, store
             add_file(tmp_path, signal.export_table, sent)
 
     def start(pace: Pace):
-        inputs = export_streams(TableFolder(spark, str(tmp_path)), batch_records=1)
+        inputs = export_streams(TableFolder(spark, str(tmp_path)), batch_bytes=1)
         return start_collector(inputs, store, str(tmp_path / "state"), pace)
 
     running = start(Pace(interval_seconds=0.2))
@@ -254,6 +254,15 @@ def test_the_collector_stores_pending_records_on_a_stop_and_resumes(spark, store
     assert store["rejected_exports"].count() == 6
 
 
+def test_the_collector_cuts_a_burst_into_batches(spark, store, tmp_path):
+    add_file(tmp_path, "log_exports", exports(message(LOGS, *[{}] * 25)))
+    burst = {LOGS: TableFolder(spark, tmp_path).stream("log_exports")}
+    await_all(start_collector(burst, store, str(tmp_path / "state"), CATCH_UP, batch_records=10))
+    sizes = store["log_records"].groupBy("_metadata.file_path").count().select("count")
+    assert_same_rows(sizes, [(10,), (10,), (5,)])
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
 def test_shipped_text_files_are_read_once(spark, store, tmp_path):
     def catch_up() -> None:
         lines = stream_text_files(spark, str(tmp_path / "logs"))
