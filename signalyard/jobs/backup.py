@@ -5,7 +5,6 @@ from functools import partial
 from signalyard.session import run_together
 from signalyard.store import Change, Load, Store
 from signalyard.store.catalog import TABLES
-from signalyard.store.layout import as_given, by_period
 
 _FINISHED = Load("finished backup")
 
@@ -26,12 +25,10 @@ def _stage_copy(source: Store, target: Store) -> Change:
     if target.snapshot().version:
         raise ValueError(f"{target.location} already holds a store")
     snapshot = source.snapshot()
-
-    def copy(name: str) -> Change:
-        parts = snapshot.parts_of(name)
-        layout = by_period if any(part.is_partial for part in parts) else as_given
-        return target.stage(TABLES[name], source.read(TABLES[name], parts), layout=layout)
-
-    copies = run_together(source.spark, (partial(copy, name) for name in snapshot.tables))
+    jobs = (
+        partial(target.stage_copy, TABLES[name], source, snapshot.parts_of(name))
+        for name in snapshot.tables
+    )
+    copies = run_together(source.spark, jobs)
     marks = {name: number for name, number in snapshot.marks.items() if name != _FINISHED.name}
     return Change.of(copies) + Change(marks=marks)

@@ -15,7 +15,6 @@ from signalyard.operators.filters import stacked
 from signalyard.session import run_together
 from signalyard.store import Change, DerivedTable, Load, Part, Store, Table
 from signalyard.store.catalog import SIGNAL_TABLES, TABLES
-from signalyard.store.layout import as_given
 
 
 class Lifetime(NamedTuple):
@@ -88,7 +87,7 @@ def expire(store: Store, now: datetime, lifetimes: Mapping[str, Lifetime] = LIFE
 
 
 def _expire_table(store: Store, table: Table, lifetime: Lifetime, now: datetime) -> None:
-    if isinstance(table, DerivedTable):
+    if isinstance(table, DerivedTable) and not table.keys_stay_in_period:
         settle(store, table)
     period_length = Lifetime(days=1) if table.split_by == "day" else Lifetime(months=1)
     dropped, borderline = [], []
@@ -108,8 +107,8 @@ def _expire_table(store: Store, table: Table, lifetime: Lifetime, now: datetime)
         expired = store.scan(table, borderline).where(is_expired)
         periods = expired.selectExpr(f"collect_set({table.split_by})").first()[0]
         if cut := [part for part in borderline if part.period in periods]:
-            live_rows = store.scan(table, cut).where(f"NOT ({is_expired})")
-            change += store.stage(table, live_rows, layout=as_given) + Change.retiring(cut)
+            live_rows = store.stage_copy(table, store, cut, f"NOT ({is_expired})")
+            change += live_rows + Change.retiring(cut)
     store.commit(change)
 
 
@@ -135,7 +134,7 @@ def archive_cold_days(
         cold = [part for part in store.parts(table) if part.period < table.period_of(now - age)]
         archived = archive.snapshot()
         if to_copy := [part for part in cold if not archived.has(origin(part))]:
-            copy = archive.stage(table, store.scan(table, to_copy))
+            copy = archive.stage_copy(table, store, to_copy)
             archive.commit(copy + Change(marks=dict(map(origin, to_copy))))
         archive.create(table)
         store.commit(Change.retiring(cold))

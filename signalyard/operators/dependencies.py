@@ -34,18 +34,21 @@ def as_children(spans: DataFrame) -> DataFrame:
     )
 
 
-def calls_between_services(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Keep the children whose parent is known and belongs to another service."""
-    return lookup(children, parents, PARENT_KEY, "inner").where("parent_service != child_service")
+def calls_between_services(
+    children: DataFrame, parents: DataFrame, include_self: bool = False
+) -> DataFrame:
+    """Keep the children whose parent is known and, unless asked otherwise, in another service."""
+    calls = lookup(children, parents, PARENT_KEY, "inner")
+    return calls if include_self else calls.where("parent_service != child_service")
 
 
 def summarize_dependencies(calls: DataFrame, exact: bool = True) -> DataFrame:
     return summarize_calls(calls, DEPENDENCY_KEY, TAIL_PERCENTILES, exact)
 
 
-def hourly_dependencies(spans: DataFrame) -> DataFrame:
+def hourly_dependencies(spans: DataFrame, include_self: bool = False) -> DataFrame:
     """Give calls, errors and latency per edge and hour of the child; parents may be of any age."""
-    calls = calls_between_services(as_children(spans), as_parents(spans))
+    calls = calls_between_services(as_children(spans), as_parents(spans), include_self)
     return summarize_dependencies(reusable(calls.drop(*PARENT_KEY)))
 
 

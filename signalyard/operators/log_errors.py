@@ -12,6 +12,7 @@ LOG_ERRORS_KEY = ("bucket_start", "service_name", "severity_text")
 SAMPLE_SIZE = 10
 WILDCARD = "<*>"
 
+# A key has one row per unmerged write, so few lists of samples are ever gathered.
 LOG_ERRORS_MERGES = {
     "error_count": "sum(error_count)",
     "sample_messages": (
@@ -43,11 +44,12 @@ def hourly_error_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
     """Count error logs per hour, service and message template, with one example each.
 
     A template is a body with ``<*>`` for what varies. Numbers and ids always vary. A word
-    varies if at least ``min_variants`` different ones were seen in its place.
+    varies if at least ``min_variants`` different ones were seen in its place. Successive lines
+    that come out alike count as one, so stack traces of any depth share a template.
     """
     masked = F.regexp_replace("body", _NUMBER_OR_ID, WILDCARD)
     masked = F.regexp_replace(masked, _OTHER_PARTS, "")
-    shape = F.trim(F.regexp_replace(masked, r"\s+", " ")).alias("shape")
+    shape = F.regexp_replace(masked, r"[^\S\n]+", " ").alias("shape")
     key = ("bucket_start", "service_name")
 
     by_shape = reusable(
@@ -66,31 +68,34 @@ def hourly_error_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
 def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     """Give each distinct ``shape`` of message its ``template``.
 
-    Two words have the same place if their messages are equally long, begin alike and have the
+    Two words have the same place if their lines are equally long, begin alike and have the
     same words on both sides at that position. Counting words per place needs no comparison
     between messages.
     """
-    messages = shapes.selectExpr("shape", "md5(shape) AS shape_id", "split(shape, ' ') AS words")
-    place = """xxhash64(
-        size(words), i, if(i > 0, words[0], ''), get(words, i - 1), get(words, i + 1)
+    place = """if(size(line) = 1, NULL, xxhash64(
+        size(line), i, if(i > 0, line[0], ''), get(line, i - 1), get(line, i + 1)
+    ))"""
+    lines = f"""transform(
+        transform(split(shape, '\\n'), text -> split(trim(text), ' ')),
+        line -> transform(line, (text, i) -> named_struct('text', text, 'place', {place}))
     )"""
-    placed = f"transform(words, (word, i) -> named_struct('word', word, 'place', {place}))"
-    words = (
-        messages.where("size(words) > 1")
-        .selectExpr("shape_id", f"posexplode({placed}) AS (position, placed)")
-        .selectExpr("shape_id", "position", "placed.*")
-    )
+    messages = shapes.select("shape", *named(shape_id="md5(shape)", lines=lines))
+    words = messages.selectExpr("shape_id", "inline(flatten(lines))").where("place IS NOT NULL")
     varying_places = (
         words.groupBy("place")
-        .agg(*named(variants="count(DISTINCT word)"))
+        .agg(*named(variants="count(DISTINCT text)"))
         .where(f"variants >= {min_variants:d}")
     )
     varying = (
         lookup(words, varying_places, ["place"], "left_semi")
         .groupBy("shape_id")
-        .agg(*named(positions="collect_list(position)"))
+        .agg(*named(places="collect_set(place)"))
     )
-    blanked = f"transform(words, (word, i) -> if(array_contains(positions, i), '{WILDCARD}', word))"
-    return messages.join(varying, "shape_id", "left").selectExpr(
-        "shape", f"array_join({blanked}, ' ') AS template"
+    word = f"if(array_contains(places, word.place), '{WILDCARD}', word.text)"
+    blanked = f"transform(lines, line -> array_join(transform(line, word -> {word}), ' '))"
+    unrepeated = "filter(blanked, (line, i) -> NOT line <=> get(blanked, i - 1))"
+    return (
+        messages.join(varying, "shape_id", "left")
+        .select("shape", *named(blanked=blanked))
+        .select("shape", *named(template=f"array_join({unrepeated}, '\\n')"))
     )

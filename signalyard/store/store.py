@@ -1,17 +1,18 @@
 """Read and write the tables under one location."""
 
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Collection, Iterator, Mapping
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from signalyard.filesystem import Folder
 from signalyard.functions import named
+from signalyard.functions.times import utc_now
 from signalyard.schemas import ddl
 from signalyard.store.catalog import TABLES
 from signalyard.store.commits import Change, CommitLog, Load, Part, Snapshot
-from signalyard.store.layout import Layout, by_period
+from signalyard.store.layout import Layout, as_given, by_period
 from signalyard.store.table import BatchRefusedError, Table
 
 
@@ -27,7 +28,7 @@ class Store(Mapping[str, DataFrame]):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._log = CommitLog(self._folder)
-        self._own_retired: dict[str, list[Part]] = {}
+        self._own_retired: dict[str, deque[tuple[datetime, Part]]] = defaultdict(deque)
 
     @property
     def location(self) -> str:
@@ -111,26 +112,38 @@ class Store(Mapping[str, DataFrame]):
         )
         return Change(frozenset([table.name]), parts, row_counts=counts)
 
+    def stage_copy(
+        self, table: Table, source: "Store", parts: Collection[Part], condition: str = "true"
+    ) -> Change:
+        """Stage the rows of stored parts that meet a condition, shuffling only what is merged."""
+        layout = by_period if any(part.is_partial for part in parts) else as_given
+        return self.stage(table, source.read(table, parts).where(condition), layout=layout)
+
     def commit(self, change: Change, load: Load | None = None) -> bool:
         """Publish a change whole. If its ``load`` was applied before, drop it and give false."""
         if not self._log.append(change, load):
             return False
         for part in change.retired:
             if self._folder.owns(_part_folder(part)):
-                self._own_retired.setdefault(part.table, []).append(part)
+                self._own_retired[part.table].append((utc_now(), part))
         return True
 
     def create(self, *tables: Table) -> None:
         """Add empty tables, unless they exist."""
         self.commit(Change(tables=frozenset(table.name for table in tables)))
 
-    def sweep(self, table: Table) -> None:
-        """Delete the files of a table that this very object wrote and has since retired.
+    def sweep(self, table: Table, grace: timedelta) -> None:
+        """Delete a table's files that this very object wrote, and retired over ``grace`` ago.
 
-        DataFrames read before those files were retired stop working.
+        A DataFrame read before they were retired stops working then.
         """
-        for part in self._own_retired.pop(table.name, ()):
-            self._folder.remove(_part_folder(part))
+        retired = self._own_retired[table.name]
+        due = []
+        while retired and retired[0][0] <= utc_now() - grace:
+            due.append(retired.popleft()[1])
+        needed = {part.write_id for part in (*self.parts(table), *(part for _, part in retired))}
+        for folder in {(_part_folder if p.write_id in needed else _write_folder)(p) for p in due}:
+            self._folder.remove(folder)
 
     def unused_folders(self) -> list[str]:
         """List data folders that belong to no table: retired, abandoned, or being written.
@@ -147,5 +160,9 @@ class Store(Mapping[str, DataFrame]):
         return sorted(f"{self.location}/{name}" for name in found if name not in live)
 
 
+def _write_folder(part: Part) -> str:
+    return f"{part.table}/write_id={part.write_id}"
+
+
 def _part_folder(part: Part) -> str:
-    return f"{part.table}/write_id={part.write_id}/{TABLES[part.table].split_by}={part.period}"
+    return f"{_write_folder(part)}/{TABLES[part.table].split_by}={part.period}"

@@ -26,7 +26,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -136,6 +136,14 @@ def test_templates_are_recovered_from_their_messages(spark, either_plan):
     )
 
 
+def test_stack_traces_of_any_depth_share_a_template(spark):
+    # The stack traces are made up for the test.
+    frames = [f"\n\tat shop.{name}(line 7)" for name in ("pay", "ship", "tax", "mail", "find")]
+    rows = [log("fault" + "".join(frames[:n]), severity_number=17) for n in range(1, 6)]
+    learned = hourly_error_templates(frame(spark, "log_records", rows))
+    assert_same_rows(learned.select("template", "error_count"), [("fault\nat <*> <*>)", 5)])
+
+
 def test_templates_of_the_sample_data_are_few_and_cover_every_error(spark, medium_data):
     patterns = correlation.log_message_patterns(spark, medium_data)
     totals = patterns.groupBy("bucket_start", "service_name").sum("error_count")
@@ -144,4 +152,4 @@ def test_templates_of_the_sample_data_are_few_and_cover_every_error(spark, mediu
         FROM log_records WHERE severity_number >= 17 GROUP BY ALL
     """
     assert_matches_sql(totals.toDF("hour", "service_name", "n"), expected, medium_data)
-    assert patterns.select("template").distinct().count() < 25
+    assert patterns.select("template").distinct().count() < 10

@@ -1,9 +1,11 @@
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalyard.filesystem import Folder
@@ -15,6 +17,7 @@ from signalyard.session import run_together
 from signalyard.sources.folder import TableFolder
 from signalyard.store import BatchRefusedError, Change, ConcurrentChangeError, Load, Store
 from signalyard.store.catalog import METRICS_1H, METRICS_5M, SIGNAL_TABLES, SPANS, TRACE_INDEX
+from signalyard.store.layout import as_given
 from tests.rows import NOW, ago, frame, log, point, span
 from tests.support import Stopped, assert_same_rows, session_settings, stopping_at_commit
 
@@ -79,6 +82,20 @@ def test_an_empty_batch_writes_nothing(spark, store):
     assert store["spans"].isEmpty()
 
 
+def test_tasks_that_die_and_run_again_store_each_row_once(spark, store):
+    def die_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spans(spark, *(span(lasting=n) for n in range(50)))
+    flaky = rows.mapInArrow(die_after_first_attempt, rows.schema)
+    staged = store.stage(SPANS, flaky, layout=as_given)
+    store.commit(staged)
+    assert staged.row_counts["spans"] == 50
+    assert_same_rows(store["spans"].select(rows.columns), rows)
+
+
 def test_concurrent_writers_lose_nothing_and_a_load_counts_once(spark, store):
     def write(number: int) -> None:
         batch = spans(spark, *(span(f"{number:02x}", f"{n:02x}") for n in range(100)))
@@ -121,9 +138,10 @@ def test_only_files_of_the_same_run_are_ever_deleted(spark, store):
     later_run = Store(spark, store.location)
     append_signals(later_run, {"spans": spans(spark, span(at=ago(days=1)))})
     truncate(later_run, "spans")
-    assert len(later_run.unused_folders()) == 2
 
-    later_run.sweep(SPANS)
+    later_run.sweep(SPANS, grace=timedelta(hours=1))
+    assert len(later_run.unused_folders()) == 2
+    later_run.sweep(SPANS, grace=timedelta(0))
     assert [Path(left).name for left in later_run.unused_folders()] == [f"day={NOW.date()}"]
     with pytest.raises(PermissionError):
         Folder(spark, store.location).remove("spans")
