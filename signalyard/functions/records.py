@@ -6,6 +6,7 @@ SEVERITY_NUMBERS = {"TRACE": 1, "DEBUG": 5, "INFO": 9, "WARN": 13, "ERROR": 17,
 IS_ERROR_LOG = f"severity_number >= {SEVERITY_NUMBERS['ERROR']}"
 IS_FAILED_SPAN = "status_code = 'error'"
 IS_SERVER_SPAN = "span_kind = 'server'"
+IS_REVERSED_SPAN = "end_unix_nano < start_unix_nano"
 HAS_IDS = "(trace_id != '' AND span_id != '')"
 
 SPAN_IDS = ("trace_id", "span_id")

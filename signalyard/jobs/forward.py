@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from signalyard.jobs.ingest import with_verdicts, stage_rejections
-from signalyard.scaling.skew import spread
+from signalyard.scaling.sizes import spread
 from signalyard.session import run_together
 from signalyard.sources.export_files import (
     AttributeValues,

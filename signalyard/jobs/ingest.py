@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from signalyard.jobs.signals import inserted_now, stage_signal
 from signalyard.operators.filters import union_all, within
-from signalyard.scaling.skew import broadcast_if_small, spread
+from signalyard.scaling.sizes import broadcast_if_small, spread
 from signalyard.scratch import materialize
 from signalyard.session import run_together
 from signalyard.sources.otlp_json import IS_REJECTED, flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import SIGNALS, Signal
 from signalyard.sources.otlp_protobuf import protobuf_as_json
-from signalyard.store import Change, Store, Table
+from signalyard.store import Change, ConcurrentChangeError, Store, Table
 from signalyard.store.catalog import EXPORT_RECEIPTS, REJECTED_EXPORTS, REVERSED_SPANS, TABLES
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,10 @@ def load_exports(store: Store, exports: DataFrame, signal: Signal) -> LoadReport
     again. Missing and malformed ones go to ``rejected_exports`` unchanged. Derived tables that
     the store has are updated, and all of this becomes visible at once.
     """
+    load = store.snapshot().next_load(f"{_encoding(exports)} exports of {signal.name}")
     change = stage_exports(store, exports, signal, skip_known=True)
-    store.commit(change)
+    if not store.commit(change, load if change.added else None):
+        raise ConcurrentChangeError(f"another job has loaded {load.name} meanwhile")
     report = LoadReport(
         signal.name,
         new_exports=change.row_counts[EXPORT_RECEIPTS.name],
@@ -76,7 +78,7 @@ def stage_exports(store: Store, exports: DataFrame, signal: Signal, skip_known:
         records = inserted_now(flatten_exports(checked, signal, keep=["export_id"]))
         jobs = [
             partial(stage_signal, store, TABLES[signal.record_table], records),
-            partial(_stage_receipts, store, checked),
+            partial(store.stage, EXPORT_RECEIPTS, _receipts(checked)),
             partial(stage_rejections, store, checked, skip_known),
         ]
         return Change.of(run_together(store.spark, jobs))
@@ -112,18 +114,17 @@ def stage_rejections(store: Store, checked: DataFrame, skip_known: bool = True)
     return staged
 
 
-def _is_binary(exports: DataFrame) -> bool:
-    return dict(exports.dtypes)["payload"] == "binary"
+def _encoding(exports: DataFrame) -> str:
+    return "protobuf" if dict(exports.dtypes)["payload"] == "binary" else "json"
 
 
 def _labelled(exports: DataFrame, signal: Signal) -> DataFrame:
-    encoding = "protobuf" if _is_binary(exports) else "json"
-    labels = {"signal_type": F.lit(signal.name), "encoding": F.lit(encoding)}
+    labels = {"signal_type": F.lit(signal.name), "encoding": F.lit(_encoding(exports))}
     return spread(exports, "export_id").withColumns(labels)
 
 
 def _parsed(requests: DataFrame, signal: Signal) -> DataFrame:
-    if not _is_binary(requests):
+    if _encoding(requests) == "json":
         return parse_exports(requests, signal)
     as_json = requests.withColumn("json_text", protobuf_as_json("payload", signal))
     return parse_exports(as_json, signal, "json_text").drop("json_text")
@@ -143,10 +144,6 @@ def _receipts(checked: DataFrame) -> DataFrame:
     return checked.selectExpr(*_REQUEST, "record_count", "payload_bytes")
 
 
-def _stage_receipts(store: Store, checked: DataFrame) -> Change:
-    return store.stage(EXPORT_RECEIPTS, _receipts(checked))
-
-
 def _not_yet_in(store: Store, table: Table, requests: DataFrame) -> DataFrame:
     """Drop the requests that a table lists, reading only the ids of their days from it."""
     if not store.parts(table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.times import HOUR, time_literal
 from signalyard.operators.filters import within
 from signalyard.operators.rollups import coarsen
-from signalyard.scaling.skew import broadcast_if_small
+from signalyard.scaling.sizes import broadcast_if_small
 from signalyard.schemas import TEXT_MAP
 from signalyard.store import Change, DerivedTable, Load, Part, Store
 from signalyard.store.catalog import METRICS_1H, METRICS_5M
@@ -59,16 +59,15 @@ def _replacement(
     return store.stage(table, rows) + Change.retiring(old)
 
 
-def _latest_load(store: Store, table: DerivedTable) -> Load:
-    name = f"latest load of {table.name}"
-    return Load(name, store.snapshot().marks.get(name, 0))
+def _next_load(store: Store, table: DerivedTable) -> Load:
+    return store.snapshot().next_load(f"additions to {table.name}")
 
 
 def stage_partial(store: Store, table: DerivedTable, summaries: DataFrame) -> Change:
     """Stage summaries of new rows. Readers merge them in until ``settle`` does it for good."""
-    name, number = _latest_load(store, table)
-    staged = store.stage(table, from_load(summaries, number + 1), is_partial=True)
-    return staged + Change(marks={name: number + 1})
+    name, number = _next_load(store, table)
+    staged = store.stage(table, from_load(summaries, number), is_partial=True)
+    return staged + Change(marks={name: number})
 
 
 def settle(store: Store, table: DerivedTable) -> None:
@@ -112,7 +111,7 @@ def merge_load(store: Store, table: DerivedTable, new_rows: DataFrame, load_name
 
 def with_merge_action(store: Store, table: DerivedTable) -> DataFrame:
     """Read a derived table, telling which rows its latest load kept, inserted or updated."""
-    number = _latest_load(store, table).number
+    number = _next_load(store, table).number - 1
     action = f"""CASE
         WHEN last_load < {number} THEN 'kept'
         WHEN first_load = {number} THEN 'inserted'

@@ -18,7 +18,9 @@ from signalyard.functions.times import FIVE_MINUTES, NANOS_PER_SECOND
 from signalyard.operators.latency import P95, with_hour
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 from signalyard.scaling.percentiles import summarize_with_percentiles
-from signalyard.scaling.skew import first_by, lookup, reusable
+from signalyard.scaling.ranking import first_by
+from signalyard.scaling.sizes import reusable
+from signalyard.scaling.skew import lookup
 
 _SAME_TIME_LANES = 1024
 
@@ -49,7 +51,7 @@ def orphaned_logs(logs: DataFrame, spans: DataFrame, columns: Sequence[str]) ->
     """Give ``columns`` and ids of logs whose span is not stored, and whether their trace is."""
     with_context = logs.where(HAS_IDS).selectExpr(*columns, *SPAN_IDS)
     orphans = lookup(with_context, spans.select(*SPAN_KEY).distinct(), SPAN_KEY, "left_anti")
-    traces = spans.selectExpr("trace_id", "true AS trace_is_stored").distinct()
+    traces = spans.select("trace_id").distinct().withColumn("trace_is_stored", F.lit(True))
     return lookup(reusable(orphans), traces, ["trace_id"], "left").selectExpr(
         *columns, *SPAN_IDS, "trace_is_stored IS NOT NULL AS trace_is_stored"
     )

@@ -6,7 +6,9 @@ from signalyard.functions.records import HAS_IDS, SPAN_KEY
 from signalyard.functions.times import HOUR, floor_time
 from signalyard.operators.latency import TAIL_PERCENTILES, call_merges, summarize_calls
 from signalyard.scaling.graphs import shortest_paths
-from signalyard.scaling.skew import first_by, lookup, reusable
+from signalyard.scaling.ranking import first_by
+from signalyard.scaling.sizes import reusable
+from signalyard.scaling.skew import lookup
 
 PARENT_KEY = ("parent_span_id", "trace_id")
 DEPENDENCY_KEY = ("bucket_start", "parent_service", "child_service")

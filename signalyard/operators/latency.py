@@ -17,7 +17,7 @@ from signalyard.scaling.percentiles import (
     sketch_percentiles,
     summarize_with_percentiles,
 )
-from signalyard.scaling.skew import broadcast_if_small
+from signalyard.scaling.sizes import broadcast_if_small
 
 OPERATION = ("service_name", "span_name")
 SPAN_STATS_KEY = ("bucket_start", *OPERATION, "span_kind")

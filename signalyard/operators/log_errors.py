@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from signalyard.functions import named
 from signalyard.functions.records import IS_ERROR_LOG
 from signalyard.operators.latency import with_hour
-from signalyard.scaling.skew import lookup, reusable, top_rows
+from signalyard.scaling.ranking import top_rows
+from signalyard.scaling.sizes import reusable
+from signalyard.scaling.skew import lookup
 
 LOG_ERRORS_KEY = ("bucket_start", "service_name", "severity_text")
 SAMPLE_SIZE = 10

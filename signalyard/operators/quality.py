@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from signalyard.functions import named
-from signalyard.functions.records import HAS_IDS, SPAN_KEY
+from signalyard.functions.records import HAS_IDS, IS_REVERSED_SPAN
 from signalyard.functions.times import (
     DAY,
     EPOCH,
@@ -25,38 +25,38 @@ _DISTINCT_SKETCH_BITS = 14
 def span_integrity(spans: DataFrame) -> DataFrame:
     """Count each service's spans that are repeated, orphaned, without ids or badly timed.
 
-    Children are counted per parent before they look for it, so no parent skews the join.
+    Each span mentions its own id and its parent's. Mentions are counted per id and service
+    before they meet, so a parent of millions is as cheap as any other.
     """
-    counts = spans.groupBy("service_name").agg(
+    mentions = spans.selectExpr(
+        "trace_id",
+        "service_name",
+        f"{HAS_IDS} AS has_ids",
+        "start_unix_nano = 0 AS lacks_start",
+        f"{IS_REVERSED_SPAN} AS is_reversed",
+        "stack(2, true, span_id, false, parent_span_id) AS (own, id)",
+    ).where("own OR (has_ids AND id != '')")
+    per_id = mentions.groupBy("id", "trace_id", "service_name").agg(
         *named(
-            span_count="count(*)",
-            missing_id_count=f"count_if(NOT {HAS_IDS})",
-            missing_start_count="count_if(start_unix_nano = 0)",
-            reversed_count="count_if(end_unix_nano < start_unix_nano)",
+            spans="count_if(own)",
+            identified="count_if(own AND has_ids)",
+            children="count_if(NOT own)",
+            without_start="count_if(own AND lacks_start)",
+            reversed="count_if(own AND is_reversed)",
         )
     )
-    identified = spans.where(HAS_IDS)
-    copies = identified.groupBy(*SPAN_KEY, "service_name").count()
-    repeats = copies.groupBy("service_name").agg(*named(repeated_count="sum(count - 1)"))
-    orphans = (
-        identified.where("parent_span_id != ''")
-        .groupBy("trace_id", *named(span_id="parent_span_id"), "service_name")
-        .count()
-        .join(identified.select(*SPAN_KEY).distinct(), list(SPAN_KEY), "left_anti")
-        .groupBy("service_name")
-        .agg(*named(orphan_count="sum(count)"))
-    )
     return (
-        counts.join(repeats, "service_name", "left")
-        .join(orphans, "service_name", "left")
-        .selectExpr(
-            "service_name",
-            "span_count",
-            "missing_id_count",
-            "zeroifnull(repeated_count) AS repeated_count",
-            "zeroifnull(orphan_count) AS orphan_count",
-            "missing_start_count",
-            "reversed_count",
+        per_id.selectExpr("*", "max(spans) OVER (PARTITION BY id, trace_id) = 0 AS is_lost")
+        .groupBy("service_name")
+        .agg(
+            *named(
+                span_count="sum(spans)",
+                missing_id_count="sum(spans - identified)",
+                repeated_count="sum(greatest(identified - 1, 0L))",
+                orphan_count="sum(if(is_lost, children, 0L))",
+                missing_start_count="sum(without_start)",
+                reversed_count="sum(reversed)",
+            )
         )
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from signalyard.functions import named
 from signalyard.functions.records import IS_FAILED_SPAN
 from signalyard.operators.latency import with_hour
-from signalyard.scaling.skew import broadcast_if_small, lookup, reusable
+from signalyard.scaling.sizes import broadcast_if_small, reusable
+from signalyard.scaling.skew import lookup
 
 # The last 16 hex digits of a trace id are random, and serve as the trace's lot.
 _LOT_DIGITS = 16

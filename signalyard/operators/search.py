@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from signalyard.functions.attributes import sorted_pairs
 from signalyard.functions.wildcards import like_pattern, longest_literal
 from signalyard.operators.filters import where_equal, with_attributes, within
-from signalyard.scaling.skew import checked_join_side, top_rows
+from signalyard.scaling.ranking import top_rows
+from signalyard.scaling.sizes import checked_join_side
 
 DEFAULT_LIMIT = 100
 

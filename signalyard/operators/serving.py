@@ -27,7 +27,8 @@ from signalyard.operators.search import (
     newest_span_first,
 )
 from signalyard.operators.series import AGGREGATIONS, TIER_TABLES, tier_rows
-from signalyard.scaling.skew import broadcast_if_small, checked_join_side, top_rows
+from signalyard.scaling.ranking import top_rows
+from signalyard.scaling.sizes import broadcast_if_small, checked_join_side
 
 _IS_IN_SCOPE = """
     (request.start_time IS NULL OR ts >= request.start_time)

@@ -8,7 +8,8 @@ from signalyard.functions.records import SPAN_IDS
 from signalyard.functions.times import micros_between
 from signalyard.operators.dependencies import span_owners
 from signalyard.scaling.graphs import connected_components
-from signalyard.scaling.skew import lookup, reusable
+from signalyard.scaling.sizes import reusable
+from signalyard.scaling.skew import lookup
 
 
 def event_rows(spans: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from signalyard.functions import named
 from signalyard.functions.records import HAS_IDS, IS_FAILED_SPAN, SPAN_IDS, SPAN_KEY
 from signalyard.scaling.ancestry import Climb, per_trace
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
-from signalyard.scaling.skew import first_by, reusable, top_rows
+from signalyard.scaling.ranking import first_by, top_rows
+from signalyard.scaling.sizes import reusable
 
 # Rows that share both ids are one span: the first of them in this order.
 _COPY_ORDER = ("start_unix_nano", "end_unix_nano", "parent_span_id", "service_name")

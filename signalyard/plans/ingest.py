@@ -9,7 +9,7 @@ from signalyard.operators.filters import stacked
 from signalyard.operators.intake import intake_over_time, items_per_service
 from signalyard.operators.latency import recent_service_stats
 from signalyard.plans.common import NOW, read, scratch_store, shown
-from signalyard.scaling.skew import spread
+from signalyard.scaling.sizes import spread
 from signalyard.scratch import scratch_location
 from signalyard.sources.export_files import AttributeValues, read_export_files
 from signalyard.sources.log_files import followed_lines, parse_json_lines

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.scaling.skew import first_by, group_row_limit
+from signalyard.scaling.ranking import first_by
+from signalyard.scaling.sizes import group_row_limit
 from signalyard.scratch import materialize, materialize_and_measure
 
 # Tasks get this module's code with the job, so executors need not have the package installed.

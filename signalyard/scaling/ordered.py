@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import named
-from signalyard.scaling.skew import by_group_size, group_row_limit
+from signalyard.scaling.sizes import group_row_limit
+from signalyard.scaling.skew import by_group_size
 from signalyard.scratch import materialize_and_measure
 
 MAX_CUTS = 2**17

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import named
-from signalyard.scaling.skew import by_group_size, checked_join_side
+from signalyard.scaling.sizes import checked_join_side
+from signalyard.scaling.skew import by_group_size
 from signalyard.scratch import materialize
 
 Fractions = Mapping[str, float]

@@ -7,79 +7,19 @@ estimates made here decide speed only, never results.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.scratch import materialize, materialize_and_measure
-
-GROUP_ROWS_SETTING = "spark.signalyard.maxGroupRows"
-BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastBytes"
-DEFAULT_GROUP_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+from signalyard.scaling.sizes import broadcast_if_small, checked_join_side, group_row_limit, is_tiny
 
 # A group at the limit has this many rows in the sample on average, and is found with half as
 # many. That misses it about once in 10**8 times.
 _SAMPLED_ROWS_AT_LIMIT = 100
-_FEWEST_STORED_BYTES_PER_ROW = 4
-_ROW_GROUP_BYTES = 128 * 2**20
-_HASHED_BYTES_PER_ROW = 64
-_UNMEASURED_BROADCAST_ROWS = 1000
-_TOP_ROWS_SALTS = 256
-
-
-def group_row_limit(spark: SparkSession) -> int:
-    """Give the number of rows of one group that a single task may gather."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
-def _largest_input_bytes(rows: DataFrame) -> int:
-    """Give the size of the largest table that rows are made from; an unknown one is huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def is_tiny(rows: DataFrame) -> bool:
-    """Tell from file sizes alone that no input of ``rows`` is more than one task's work."""
-    limit = group_row_limit(rows.sparkSession) * _FEWEST_STORED_BYTES_PER_ROW
-    return _largest_input_bytes(rows) <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Materialize rows that several steps read, unless computing them again is cheaper."""
-    return rows if is_tiny(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame, *near_unique_key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process but fill few row groups."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_spread = _largest_input_bytes(rows) >= cores * _ROW_GROUP_BYTES
-    return rows if is_spread else rows.repartition(cores, *near_unique_key)
-
-
-def checked_join_side(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a join side, measure it, and mark it for broadcast only if it is small.
 
-    A larger one is left to a shuffle join, whose skewed partitions Spark splits adaptively.
-    Also gives the table's ``row_count`` and the other ``measures``.
-    """
-    sizes = [str(_HASHED_BYTES_PER_ROW + 8 * len(table.columns))]
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            sizes.append(f"zeroifnull(octet_length({name}))")
-        elif data_type.endswith(">"):
-            sizes.append(f"zeroifnull(octet_length(to_json({name})))")
-    stored, seen = materialize_and_measure(
-        table, row_count="count(*)", byte_count=f"sum({' + '.join(sizes)})", **measures
-    )
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (F.broadcast(stored) if (seen["byte_count"] or 0) <= limit else stored), seen
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Check a join side's size; one made from tiny files is left to Spark's own size check."""
-    return table if is_tiny(table) else checked_join_side(table)[0]
+# So few rows are broadcast on their count alone; more are measured in bytes first.
+_UNMEASURED_BROADCAST_ROWS = 1000
 
 
 class Split(NamedTuple):
@@ -141,28 +81,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     partners = F.broadcast(partners) if is_handful else broadcast_if_small(partners)
     ordinary = split.ordinary.join(table, keys, how)
     return ordinary.unionByName(split.crowded.join(partners, keys, how))
-
-
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
-    """Keep the first ``limit`` rows of each group and number them from 1 in ``place``.
-
-    Spark cuts each group down before the shuffle, but only for small limits. For larger ones
-    a salted pass does the same.
-    """
-
-    def first_of_each(frame: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return frame.withColumn("place", place).where(f"place <= {min(limit, 2**31 - 1):d}")
-
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("salt", F.spark_partition_id() % _TOP_ROWS_SALTS)
-        rows = first_of_each(salted, *keys, "salt").drop("salt")
-    return first_of_each(rows, *keys).withColumn("place", F.expr("bigint(place)"))
-
-
-def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Reduce each group to its keys and the ``order`` columns of its first row by them."""
-    first = F.expr(f"min(struct({', '.join(order)})) AS first_row")
-    return rows.groupBy(*keys).agg(first).selectExpr(*keys, "first_row.*")

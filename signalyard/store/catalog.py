@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 from signalyard import schemas
+from signalyard.functions.records import IS_REVERSED_SPAN
 from signalyard.functions.times import FIVE_MINUTES, HOUR
 from signalyard.operators import (
     dependencies,
@@ -31,7 +32,7 @@ SPANS = Table(
     indexed=("trace_id",),
     unrepeated=(*_SPAN_TIMES, "span_id", "parent_span_id"),
     labels={"span_kind": schemas.SPAN_KINDS, "status_code": schemas.STATUS_CODES},
-    counted={REVERSED_SPANS: "end_unix_nano < start_unix_nano"},
+    counted={REVERSED_SPANS: IS_REVERSED_SPAN},
     optional=("export_id",),
 )
 

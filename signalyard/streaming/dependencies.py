@@ -19,11 +19,12 @@ from signalyard.operators.dependencies import (
     calls_between_services,
     summarize_dependencies,
 )
-from signalyard.scaling.skew import broadcast_if_small, checked_join_side
+from signalyard.scaling.sizes import broadcast_if_small, checked_join_side
 from signalyard.scratch import materialize
 from signalyard.session import run_together
 from signalyard.store import Change, Load, Store
 from signalyard.store.catalog import DEPENDENCY_SPANS, SERVICE_DEPENDENCIES_1H
+from signalyard.store.layout import by_period_on_all_cores
 from signalyard.streaming.runner import Pace, start_stream
 
 _GRAPH = SERVICE_DEPENDENCIES_1H
@@ -40,7 +41,10 @@ def keep_dependencies_current(
     store.create(_GRAPH, DEPENDENCY_SPANS)
 
     def stage(batch: DataFrame, _: Load) -> Change:
-        jobs = [partial(store.stage, DEPENDENCY_SPANS, batch), partial(_stage_calls, store, batch)]
+        jobs = [
+            partial(store.stage, DEPENDENCY_SPANS, batch, layout=by_period_on_all_cores),
+            partial(_stage_calls, store, batch),
+        ]
         return Change.of(run_together(store.spark, jobs))
 
     return start_stream(spans.selectExpr(*_GRAPH.reads), store, state_location, stage, pace)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from signalyard.scaling.skew import GROUP_ROWS_SETTING
+from signalyard.scaling.sizes import GROUP_ROWS_SETTING
 from signalyard.session import build_session
 from signalyard.store import Store
 from tests.support import session_settings

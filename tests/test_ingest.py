@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from signalyard.sources.folder import TableFolder
 from signalyard.sources.log_files import followed_lines, parse_json_lines
 from signalyard.sources.otlp_json import flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import LOGS, METRICS, SIGNALS, TRACES
+from signalyard.store import ConcurrentChangeError, Store
 from signalyard.store.catalog import TRACE_INDEX
 from tests.rows import NOW, ago, exports, frame, message, pairs
 from tests.support import assert_same_rows
@@ -49,6 +51,19 @@ def test_only_new_exports_are_loaded_and_summaries_follow(spark, store):
     )
 
 
+def test_of_two_overlapping_loads_only_one_counts(spark, store):
+    sent = frame(spark, "trace_exports", exports(message(TRACES, BACKWARDS)))
+    commit = store.commit
+
+    def commit_after_a_rival(*args):
+        load_exports(Store(spark, store.location), sent, TRACES)
+        return commit(*args)
+
+    with patch.object(store, "commit", commit_after_a_rival), pytest.raises(ConcurrentChangeError):
+        load_exports(store, sent, TRACES)
+    assert store["spans"].count() == 1
+
+
 def test_checking_quarantines_but_loads_nothing(spark, store):
     sent = frame(spark, "log_exports", exports(message(LOGS, {}), "é"))
     for _ in range(2):

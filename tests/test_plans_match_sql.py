@@ -10,7 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from signalyard.plans.registry import PLANS
-from signalyard.scaling.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from signalyard.scaling.sizes import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from signalyard.sources.folder import INPUT_TABLES
 from tests.rows import add_file
 from tests.support import assert_matches_sql, session_settings

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from signalyard.scaling import ordered, skew
+from signalyard.scaling import ordered, ranking, sizes, skew
 from signalyard.scaling.ancestry import climb_by_joins, climb_in_tasks
 from signalyard.scaling.graphs import connected_components, shortest_paths
 from signalyard.scaling.ordered import Earlier, Order
@@ -23,14 +23,14 @@ def table(spark, names: str, rows):
 
 
 def largest_task_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
+    counts = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(counts.values()) / counts.total()
 
 
 @pytest.fixture
 def lopsided(spark):
     """Give 60,000 rows, half of them with key 0, and a limit of 1,000 rows per group."""
-    settings = {skew.GROUP_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {sizes.GROUP_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings | NO_COALESCING):
         yield spark.range(60_000, numPartitions=8).selectExpr("id", "id % 2 * (id % 999) AS key")
 
@@ -58,10 +58,10 @@ def test_a_running_sum_keeps_a_crowded_group_spread(lopsided, order):
 
 def test_a_side_is_broadcast_only_if_its_bytes_allow(spark):
     def is_marked(width: int) -> bool:
-        side, _ = skew.checked_join_side(spark.range(5).selectExpr(f"array(space({width})) AS a"))
+        side, _ = sizes.checked_join_side(spark.range(5).selectExpr(f"array(space({width})) AS a"))
         return "broadcast" in side._jdf.queryExecution().analyzed().toString()
 
-    with session_settings(spark, {skew.BROADCAST_BYTES_SETTING: "2000"}):
+    with session_settings(spark, {sizes.BROADCAST_BYTES_SETTING: "2000"}):
         assert is_marked(10) and not is_marked(1000)
 
 
@@ -69,7 +69,7 @@ def test_a_side_is_broadcast_only_if_its_bytes_allow(spark):
 def test_top_rows(spark, limit):
     rows = spark.range(4000, numPartitions=4).selectExpr("id", "id < 2 AS key")
     expected = [(1, True, 1), (0, True, 2), *((3999 - n, False, n + 1) for n in range(limit))]
-    assert_same_rows(skew.top_rows(rows, ["key"], [F.desc("id")], limit), expected)
+    assert_same_rows(ranking.top_rows(rows, ["key"], [F.desc("id")], limit), expected)
 
 
 @pytest.mark.parametrize("running", [ordered.running_in_place, ordered.running_in_slices])
@@ -140,7 +140,7 @@ def test_components(spark, limit):
         *(("hub", f"spoke {n}") for n in range(100)),
         *((f"n{rng.randrange(90)}", f"n{rng.randrange(90)}") for _ in range(60)),
     ]
-    with session_settings(spark, {skew.GROUP_ROWS_SETTING: limit}):
+    with session_settings(spark, {sizes.GROUP_ROWS_SETTING: limit}):
         leaders = connected_components(table(spark, "source target", edges)).collect()
 
     tied_nodes = {node for edge in edges for node in edge if edge[0] != edge[1]}
