@@ -2,7 +2,7 @@
 
 A stream-stream join would send all children of one span to one task, and could not take a call
 back. So the few facts needed of each span are kept in the table ``dependency_spans``. A batch
-filters that table for the spans it concerns, and only those are shuffled.
+scans that table once for the spans it concerns, and goes on with those alone.
 """
 
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.records import SPAN_KEY
+from signalyard.functions.times import month_of
 from signalyard.jobs.summaries import from_load, stage_partial
 from signalyard.operators.dependencies import (
     PARENT_KEY,
@@ -36,7 +37,8 @@ def keep_dependencies_current(
 ) -> StreamingQuery:
     """Start feeding ``service_dependencies_1h``; a child waits for its parent without limit.
 
-    Give ``dependency_spans`` a lifetime in the retention job to bound that wait and its cost.
+    The stream adds to what the table holds, so it must not be fed spans that a rebuild counted.
+    Give ``dependency_spans`` a lifetime in the retention job to bound the wait and its cost.
     """
     store.create(_GRAPH, DEPENDENCY_SPANS)
 
@@ -53,49 +55,63 @@ def keep_dependencies_current(
 def _stage_calls(store: Store, batch: DataFrame) -> Change:
     """Count the batch's own children, and the earlier ones whose parent it brings or changes."""
     if not store.parts(DEPENDENCY_SPANS):
-        calls = calls_between_services(as_children(batch), as_parents(batch))
-        return stage_partial(store, _GRAPH, summarize_dependencies(calls, exact=False))
+        return stage_partial(store, _GRAPH, _summarize(as_children(batch), batch))
 
-    earlier = store[DEPENDENCY_SPANS.name].drop(*DEPENDENCY_SPANS.pruning_columns)
-    known = earlier.unionByName(batch)
+    earlier = store[DEPENDENCY_SPANS.name].select(*batch.columns)
+    named_before, waiting = _relatives(earlier, batch)
+    candidates = named_before.unionByName(batch)
+    former = as_parents(named_before).withColumnRenamed("parent_service", "former_service")
     changed, seen = checked_join_side(
-        _changed_parents(earlier, batch), replaced="count(former_service)"
+        as_parents(candidates)
+        .join(former, list(PARENT_KEY), "left")
+        .where("NOT parent_service <=> former_service")
+        .drop("parent_service"),
+        corrected="count(former_service)",
     )
-    affected = as_children(earlier).join(changed, list(PARENT_KEY))
+    affected = as_children(waiting).join(changed, list(PARENT_KEY))
     uncounted = as_children(batch).unionByName(affected.drop("former_service"))
-    if not seen["replaced"]:
-        return stage_partial(store, _GRAPH, _summarize(uncounted, known))
+    additions = _summarize(uncounted, candidates)
+    if not seen["corrected"]:
+        return stage_partial(store, _GRAPH, additions)
+    miscounted = affected.where("former_service IS NOT NULL")
+    return _stage_recount(store, additions, miscounted, earlier.unionByName(batch))
 
-    # A sketch can't forget a call, so hours in which a service's caller changed are recounted.
-    cells, seen = checked_join_side(
-        affected.where("former_service IS NOT NULL").select(*_CELL).distinct(),
-        months="collect_set(trunc(date(bucket_start), 'MONTH'))",
+
+def _relatives(earlier: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Find the earlier spans whose ids the batch has or names, and those that name one of its."""
+    wanted = batch.selectExpr(
+        "trace_id", "stack(3, true, span_id, true, parent_span_id, false, span_id) AS (is_own, id)"
     )
-    to_count = uncounted.join(cells, _CELL, "left_anti").unionByName(
-        as_children(known).join(cells, _CELL, "left_semi")
+    offered = earlier.selectExpr(
+        "*", "stack(2, true, span_id, false, parent_span_id) AS (is_own, id)"
     )
-    stale = [part for part in store.parts(_GRAPH) if part.period in seen["months"]]
-    still_right = store.scan(_GRAPH, stale).join(cells, _CELL, "left_anti")
-    recounted = _GRAPH.conform(from_load(_summarize(to_count, known), 0))
-    rows = _GRAPH.merge(still_right.unionByName(recounted))
-    return store.stage(_GRAPH, rows, is_partial=True) + Change.retiring(stale)
+    ids = broadcast_if_small(wanted.where("trace_id != '' AND id != ''").distinct())
+    found = materialize(offered.join(ids, ["id", "trace_id", "is_own"], "left_semi"))
+    named, naming = (found.where(role).drop("is_own", "id") for role in ("is_own", "NOT is_own"))
+    return named, naming
 
 
-def _changed_parents(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """Find ids that are new, or now belong to another service than their ``former_service``."""
-    ids = broadcast_if_small(batch.select(*SPAN_KEY).distinct())
-    namesakes = materialize(earlier.join(ids, list(SPAN_KEY), "left_semi"))
-    former = as_parents(namesakes).withColumnRenamed("parent_service", "former_service")
-    return (
-        as_parents(namesakes.unionByName(batch))
-        .join(former, list(PARENT_KEY), "left")
-        .where("NOT parent_service <=> former_service")
-        .drop("parent_service")
+def _stage_recount(
+    store: Store, additions: DataFrame, miscounted: DataFrame, known: DataFrame
+) -> Change:
+    """Count anew each hour and service whose caller turned out another; a sketch can't forget."""
+    cells, seen = checked_join_side(
+        miscounted.select(*_CELL).distinct(), months=f"collect_set({month_of('bucket_start')})"
     )
+    if not seen["row_count"]:
+        return stage_partial(store, _GRAPH, additions)
+
+    children = materialize(as_children(known).join(cells, _CELL, "left_semi"))
+    parent_ids = broadcast_if_small(children.select(*PARENT_KEY).toDF(*SPAN_KEY).distinct())
+    recounted = _summarize(children, known.join(parent_ids, list(SPAN_KEY), "left_semi"))
+    fresh = additions.join(cells, _CELL, "left_anti").unionByName(recounted)
+
+    stale = [part for part in store.parts(_GRAPH) if part.period in seen["months"]]
+    still_right = store.scan(_GRAPH, stale).join(cells, _CELL, "left_anti")
+    rows = _GRAPH.merge(still_right.unionByName(_GRAPH.conform(from_load(fresh, 0))))
+    return store.stage(_GRAPH, rows, is_partial=True) + Change.retiring(stale)
 
 
-def _summarize(children: DataFrame, known: DataFrame) -> DataFrame:
-    children = materialize(children)
-    wanted = broadcast_if_small(children.select(*PARENT_KEY).toDF(*SPAN_KEY).distinct())
-    parents = as_parents(known.join(wanted, list(SPAN_KEY), "left_semi"))
-    return summarize_dependencies(calls_between_services(children, parents), exact=False)
+def _summarize(children: DataFrame, parent_spans: DataFrame) -> DataFrame:
+    calls = calls_between_services(children, as_parents(parent_spans))
+    return summarize_dependencies(calls, exact=False)
