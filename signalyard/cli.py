@@ -336,6 +336,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result if it has one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)

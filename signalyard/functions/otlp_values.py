@@ -22,10 +22,12 @@ def integer(field: str) -> str:
 
 
 def fraction(field: str) -> str:
+    """Read a double, which may be quoted like ``"NaN"``; an absent one is 0."""
     return f"coalesce(try_cast({field} AS DOUBLE), 0D)"
 
 
 def low_byte(field: str) -> str:
+    """Keep the low 8 bits of an integer."""
     return f"CAST({integer(field)} & 255 AS SMALLINT)"
 
 
@@ -67,6 +69,7 @@ def value_text(value: str) -> str:
 
 
 def value_type(value: str) -> str:
+    """Tell how to read a value's text: as ``json``, as base64 ``bytes`` or as a ``string``."""
     return f"""CASE
         WHEN coalesce({value}.arrayValue, {value}.kvlistValue) IS NOT NULL THEN 'json'
         WHEN {value}.bytesValue IS NOT NULL THEN 'bytes'

@@ -66,6 +66,7 @@ def clamped(time: str) -> str:
 
 
 def unix_minute(time: str) -> str:
+    """Count the whole minutes from 1970 to a time."""
     return floor_divide(to_unix_micros(time), MINUTE * MICROS_PER_SECOND)
 
 

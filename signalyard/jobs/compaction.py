@@ -14,7 +14,17 @@ from signalyard.store.layout import with_lane
 TARGET_FILE_BYTES = 256 * 2**20
 
 
+def _hold(table: Table) -> str:
+    return f"first day of {table.name} that may be compacted"
+
+
+def hold_periods_before(table: Table, first_free: date) -> Change:
+    """Keep compaction off earlier periods, while another job knows their parts by name."""
+    return Change(marks={_hold(table): first_free.toordinal()})
+
+
 def finished_periods(store: Store, table: Table, now: datetime) -> set[date]:
+    """List a table's days, or first days of months, that are over."""
     return {part.period for part in store.parts(table) if part.period < table.period_of(now)}
 
 
@@ -36,6 +46,8 @@ def stage_merged(
     Partial summaries are merged by key. Of other parts, periods that already have few enough
     files are left alone. Files are dealt out whole, so a huge trace can't pile up in one task.
     """
+    first_free = date.fromordinal(store.snapshot().marks.get(_hold(table), 1))
+    parts = [part for part in parts if part.period >= first_free]
     if any(part.is_partial for part in parts):
         merged = table.merge(store.scan(table, parts))
         return store.stage(table, merged, is_partial=True) + Change.retiring(parts)

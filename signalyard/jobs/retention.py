@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from signalyard.functions import named
 from signalyard.functions.times import as_utc, floor_time_by, time_literal
+from signalyard.jobs.compaction import hold_periods_before
 from signalyard.jobs.summaries import settle
 from signalyard.operators.filters import stacked
 from signalyard.session import run_together
@@ -131,12 +132,14 @@ def archive_cold_days(
         return Load(f"archived {part.table}/{part.write_id}/{part.period}")
 
     def move(table: Table) -> None:
-        cold = [part for part in store.parts(table) if part.period < table.period_of(now - age)]
+        first_warm = table.period_of(now - age)
+        store.commit(hold_periods_before(table, first_warm))
+        cold = [part for part in store.parts(table) if part.period < first_warm]
         archived = archive.snapshot()
         if to_copy := [part for part in cold if not archived.has(origin(part))]:
             copy = archive.stage_copy(table, store, to_copy)
             archive.commit(copy + Change(marks=dict(map(origin, to_copy))))
         archive.create(table)
-        store.commit(Change.retiring(cold))
+        store.commit(Change.retiring(cold) + hold_periods_before(table, date.min))
 
     run_together(store.spark, (partial(move, table) for table in tables))

@@ -15,6 +15,7 @@ from signalyard.store.layout import by_period_on_all_cores
 
 
 def inserted_now(records: DataFrame) -> DataFrame:
+    """Stamp records with the time of storing, as a constant that retried tasks repeat."""
     return records.withColumn("inserted_at", F.expr(time_literal(utc_now())))
 
 

@@ -15,6 +15,7 @@ from signalyard.store.catalog import METRICS_1H, METRICS_5M
 
 
 def from_load(summaries: DataFrame, number: int) -> DataFrame:
+    """Mark summaries as made by the load of that number alone."""
     return summaries.selectExpr("*", f"{number}L AS first_load", f"{number}L AS last_load")
 
 

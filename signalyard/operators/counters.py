@@ -24,6 +24,7 @@ def with_series(points: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_attribute_map(rows: DataFrame) -> DataFrame:
+    """Give rows narrowed by ``with_series`` their attribute map back."""
     return rows.withColumn("attributes", F.map_from_entries("attribute_list"))
 
 

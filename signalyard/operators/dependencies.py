@@ -21,12 +21,14 @@ def span_owners(spans: DataFrame) -> DataFrame:
 
 
 def as_parents(spans: DataFrame) -> DataFrame:
+    """Give each span's service under the key by which its children look for it."""
     return span_owners(spans).selectExpr(
         "trace_id", "span_id AS parent_span_id", "service_name AS parent_service"
     )
 
 
 def as_children(spans: DataFrame) -> DataFrame:
+    """Narrow the spans that name a parent to what is counted of a call."""
     return spans.where("trace_id != '' AND parent_span_id != ''").selectExpr(
         *PARENT_KEY,
         f"{floor_time('ts', HOUR)} AS bucket_start",
@@ -45,6 +47,7 @@ def calls_between_services(
 
 
 def summarize_dependencies(calls: DataFrame, exact: bool = True) -> DataFrame:
+    """Summarize calls per hour, caller and callee."""
     return summarize_calls(calls, DEPENDENCY_KEY, TAIL_PERCENTILES, exact)
 
 

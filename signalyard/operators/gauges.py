@@ -39,6 +39,7 @@ def latest_readings(points: DataFrame) -> DataFrame:
 
 
 def latest_gauge_readings(points: DataFrame) -> DataFrame:
+    """Give the newest point of every series of type gauge."""
     return latest_readings(points.where("metric_type = 'gauge'"))
 
 

@@ -80,6 +80,7 @@ SPAN_STATS_MERGES = {
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
+    """Add the start of each row's hour as ``bucket_start``."""
     return rows.withColumn("bucket_start", F.expr(floor_time("ts", HOUR)))
 
 

@@ -22,6 +22,7 @@ ROLLUP_AGES = {"1h": timedelta(days=90), "5m": timedelta(days=30)}
 
 
 def choose_tier(start: datetime, now: datetime) -> str:
+    """Name the finest tier that still reaches back to ``start``."""
     age = as_utc(now) - as_utc(start)
     return next((tier for tier, limit in ROLLUP_AGES.items() if age > limit), "raw")
 

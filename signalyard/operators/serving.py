@@ -1,7 +1,7 @@
 """Answer a whole table of decoded query requests at once, sharing the scans between them."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +86,19 @@ def _routed(requests: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def _matches(rows: DataFrame, wanted: DataFrame, period: str, condition: str) -> DataFrame:
-    offers = rows.selectExpr("*", f"{period} AS period").selectExpr(
+def _matches(
+    rows: DataFrame, wanted: DataFrame, time_keys: Sequence[str], condition: str, **measures: str
+) -> tuple[DataFrame, dict]:
+    """Pair rows with the requests that want them, reading only the days that any request wants.
+
+    Also gives ``measures`` of the wanted table.
+    """
+    wanted, seen = checked_join_side(wanted, days="collect_set(day)", **measures)
+    offers = rows.where(F.col("day").isin(seen["days"])).selectExpr(
         "*", "posexplode(array(trace_id, service_name, '')) AS (route, route_key)"
     )
-    candidates = offers.join(wanted, ["period", "route", "route_key"])
-    return candidates.where(f"{_IS_IN_SCOPE} AND {condition}")
+    candidates = offers.join(wanted, [*time_keys, "route", "route_key"])
+    return candidates.where(f"{_IS_IN_SCOPE} AND {condition}"), seen
 
 
 def _newest_matches(
@@ -106,49 +113,43 @@ def _newest_matches(
     A first pass only counts matches per minute, which shows the few newest minutes that fill
     each request. The second pass reads those, and ranks each minute on its own.
     """
+    if "day" not in rows.columns:
+        rows = rows.select("*", *named(day=day_of("ts")))
     minute = floor_divide("time_unix_nano", MINUTE * NANOS_PER_SECOND)
-    requested_days, seen = checked_join_side(
-        _per_day(routed, rows), first_day="min(period)", last_day="max(period)"
-    )
-    if seen["row_count"]:
-        start = datetime.combine(seen["first_day"], time.min)
-        rows = within(rows, start, datetime.combine(seen["last_day"], time.max))
-
-    counts = (
-        _matches(rows, requested_days, day_of("ts"), condition)
-        .groupBy("request.request_id", "request.row_limit", *named(period=minute))
-        .agg(*named(count="count(*)", first_ts="min(ts)"))
-    )
+    rows = rows.select("*", *named(minute=minute))
+
+    all_matches, _ = _matches(rows, _per_day(routed, rows), ["day"], condition)
     per_request = "PARTITION BY request_id"
-    filling = counts.selectExpr(
-        "request_id",
-        "period",
-        "first_ts",
-        f"sum(count) OVER ({per_request} ORDER BY period DESC) - count AS newer",
-        f"least(sum(count) OVER ({per_request}), row_limit) AS total",
-    ).where("newer < total")
-    wanted_minutes, seen = checked_join_side(
-        filling.join(routed, F.expr("request_id = request.request_id")),
-        first_ts="min(first_ts)",
-        largest_total="max(total)",
+    later_minutes = "ORDER BY minute DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    filling_minutes = (
+        all_matches.groupBy("request.request_id", "request.row_limit", "day", "minute")
+        .count()
+        .selectExpr(
+            "request_id",
+            "day",
+            "minute",
+            f"coalesce(sum(count) OVER ({per_request} {later_minutes}), 0) AS newer",
+            f"least(sum(count) OVER ({per_request}), row_limit) AS total",
+        )
+        .where("newer < total")
+        .join(routed, F.expr("request_id = request.request_id"))
     )
 
-    matches = _matches(within(rows, seen["first_ts"]), wanted_minutes, minute, condition)
-    ranked = top_rows(matches, ["request_id", "period"], order, seen["largest_total"] or 1)
+    newest, seen = _matches(rows, filling_minutes, ["day", "minute"], condition, most="max(total)")
+    ranked = top_rows(newest, ["request_id", "minute"], order, seen["most"] or 1)
     placed = ranked.selectExpr("request_id", "newer + place AS place", "total", *columns)
     return placed.where("place <= total")
 
 
 def _per_day(routed: DataFrame, rows: DataFrame) -> DataFrame:
     """Repeat each request for the days of its range that have rows, which bounds open ranges."""
-    day = "day" if "day" in rows.columns else day_of("ts")
-    stored_days = rows.selectExpr(f"{day} AS day").distinct().selectExpr("collect_list(day)")
+    stored_days = rows.select("day").distinct().selectExpr("collect_list(day)")
     in_range = f"""filter(stored_days, day ->
         coalesce(day >= {day_of("request.start_time")}, true)
         AND coalesce(day <= {day_of("request.end_time")}, true)
     )"""
     with_days = routed.withColumn("stored_days", stored_days.scalar())
-    return with_days.selectExpr(*routed.columns, f"explode({in_range}) AS period")
+    return with_days.selectExpr(*routed.columns, f"explode({in_range}) AS day")
 
 
 def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

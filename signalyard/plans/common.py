@@ -45,6 +45,7 @@ def read(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
 
 
 def scratch_store(spark: SparkSession) -> Store:
+    """Make an empty store that lasts as long as the application."""
     return Store(spark, scratch_location(spark, "store"))
 
 

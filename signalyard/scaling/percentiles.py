@@ -19,8 +19,13 @@ SKETCH_SIZE = 1000
 _BINS_PER_FACTOR_OF_E = 32
 _PIECES_PER_PASS = 4096
 
+_EXTENT = {"low": "min(value)", "high": "max(value)"}
+_HOLDS_RANK = "rank >= below AND rank < below + size"
+_UNDECIDED = {"undecided": "count_if(low < high)"}
+
 
 def sketch(value: str) -> str:
+    """Aggregate integers into a quantile sketch of bounded size."""
     return f"kll_sketch_agg_bigint({value}, {SKETCH_SIZE})"
 
 
@@ -29,6 +34,7 @@ def merged_sketch(sketches: str) -> str:
 
 
 def sketch_percentiles(of_sketch: str, fractions: Fractions) -> dict[str, str]:
+    """Give an expression per named fraction that reads its percentile off a sketch."""
     listed = f"kll_sketch_get_quantile_bigint({of_sketch}, {_as_array(fractions)})"
     return {name: f"double({listed}[{index}])" for index, name in enumerate(fractions)}
 
@@ -67,50 +73,52 @@ def _position(fraction: float) -> str:
 def _values_at_ranks(values: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
     """Find the values next to each percentile's position without sorting a group.
 
-    Counts per logarithmic bin show which bin holds each wanted rank. Only values in those bins
-    are read again, and the rank's range is cut into pieces until one value is left.
+    Each wanted ``rank`` is tracked as a range of values from ``low`` to ``high``, which has
+    ``size`` values in it and ``below`` values before it. Counts per logarithmic bin give the
+    first ranges. Only values in those bins are read again, to narrow each down to one value.
     """
-    group = ", ".join(keys)
-    binned = values.withColumn(
-        "bin", F.expr(f"floor(sign(value) * log1p(abs(double(value))) * {_BINS_PER_FACTOR_OF_E})")
-    )
-    ranks = ", ".join(f"floor({_position(q)}), ceil({_position(q)})" for q in fractions.values())
-    holds_rank = "rank >= below AND rank < below + size"
-    extent = {"low": "min(value)", "high": "max(value)"}
+    bin_of_value = f"floor(sign(value) * log1p(abs(double(value))) * {_BINS_PER_FACTOR_OF_E})"
+    binned, bin_keys = values.withColumn("bin", F.expr(bin_of_value)), [*keys, "bin"]
+    ranges, seen = checked_join_side(_first_ranges(binned, keys, fractions), **_UNDECIDED)
+    if not seen["undecided"]:
+        return ranges
+
+    in_wanted_bins = binned.join(ranges, bin_keys, "left_semi")
+    candidates = materialize(in_wanted_bins.groupBy(*bin_keys, "value").count())
+    while seen["undecided"]:
+        ranges, seen = checked_join_side(_narrowed(ranges, candidates, bin_keys), **_UNDECIDED)
+    return ranges
 
-    ranges, seen = checked_join_side(
+
+def _first_ranges(binned: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
+    per_group = f"PARTITION BY {', '.join(keys)}"
+    ranks = ", ".join(f"floor({_position(q)}), ceil({_position(q)})" for q in fractions.values())
+    return (
         binned.groupBy(*keys, "bin")
-        .agg(*named(size="count(*)", **extent))
+        .agg(*named(size="count(*)", **_EXTENT))
         .selectExpr(
             "*",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY bin) - size AS below",
-            f"sum(size) OVER (PARTITION BY {group}) AS group_size",
+            f"sum(size) OVER ({per_group} ORDER BY bin) - size AS below",
+            f"sum(size) OVER ({per_group}) AS group_size",
         )
         .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank")
-        .where(holds_rank),
-        undecided="count_if(low < high)",
+        .where(_HOLDS_RANK)
     )
-    if not seen["undecided"]:
-        return ranges
 
-    bin_keys = [*keys, "bin"]
-    candidates = materialize(
-        binned.join(ranges, bin_keys, "left_semi").groupBy(*bin_keys, "value").count()
+
+def _narrowed(ranges: DataFrame, candidates: DataFrame, bin_keys: list[str]) -> DataFrame:
+    """Cut each range into equal pieces, and keep the piece that holds its rank."""
+    piece = f"(value - low) div ((high - low) div {_PIECES_PER_PASS} + 1)"
+    per_rank = f"PARTITION BY {', '.join(bin_keys)}, rank"
+    return (
+        candidates.join(ranges, bin_keys)
+        .where("value BETWEEN low AND high")
+        .groupBy(*bin_keys, "group_size", "rank", "below", *named(piece=piece))
+        .agg(*named(size="sum(count)", **_EXTENT))
+        .withColumn("below", F.expr(f"below + sum(size) OVER ({per_rank} ORDER BY piece) - size"))
+        .where(_HOLDS_RANK)
+        .drop("piece")
     )
-    while seen["undecided"]:
-        piece = f"(value - low) div ((high - low) div {_PIECES_PER_PASS} + 1)"
-        in_earlier_pieces = f"sum(size) OVER (PARTITION BY {group}, rank ORDER BY piece) - size"
-        ranges, seen = checked_join_side(
-            candidates.join(ranges, bin_keys)
-            .where("value BETWEEN low AND high")
-            .groupBy(*bin_keys, "group_size", "rank", "below", *named(piece=piece))
-            .agg(*named(size="sum(count)", **extent))
-            .withColumn("below", F.expr(f"below + {in_earlier_pieces}"))
-            .where(holds_rank)
-            .drop("piece"),
-            undecided="count_if(low < high)",
-        )
-    return ranges
 
 
 def _interpolate(ranked: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:

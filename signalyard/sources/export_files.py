@@ -23,6 +23,7 @@ def write_export_files(exports: DataFrame, location: str, compression: str = "no
 
 
 def read_export_files(spark: SparkSession, location: str) -> DataFrame:
+    """Read each line of a folder of export files as one ``payload``."""
     return spark.read.text(location).toDF("payload")
 
 

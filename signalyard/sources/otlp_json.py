@@ -84,6 +84,7 @@ def _record_count(signal: Signal) -> str:
 
 
 def sender_attribute(key: str) -> str:
+    """Look up a resource attribute; a missing one gives ``''``."""
     return attribute(f"'{key}'", "resource_attributes")
 
 

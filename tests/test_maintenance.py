@@ -69,12 +69,14 @@ def test_lifetimes_follow_the_calendar():
 def test_archiving_survives_a_stop(store, other_store, stopped):
     cold, warm = [ago(days=200), datetime(2025, 3, 11, 23, 59, 59)], [datetime(2025, 3, 12), NOW]
     add_spans(store, *cold, *warm)
-    victim = other_store if stopped == "before the copy counts" else store
-    with stopping_at_commit(victim, 1), pytest.raises(Stopped):
+    stop = (other_store, 1) if stopped == "before the copy counts" else (store, 2)
+    with stopping_at_commit(*stop), pytest.raises(Stopped):
         archive_cold_days(store, other_store, NOW, tables=[SPANS])
     assert span_times(store) == cold + warm
+    assert ("spans" in other_store) == (stopped == "before the store lets go")
 
     add_spans(store, cold[0])
+    compaction.compact(store, SPANS, compaction.finished_periods(store, SPANS, NOW))
     for _ in range(2):
         archive_cold_days(store, other_store, NOW)
     assert (span_times(other_store), span_times(store)) == ([cold[0], *cold], warm)
