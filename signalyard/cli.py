@@ -21,7 +21,7 @@ from signalyard.session import build_session
 from signalyard.sources.folder import TableFolder
 from signalyard.sources.log_files import DEFAULT_FILE_PATTERN, followed_lines, stream_text_files
 from signalyard.sources.otlp_layout import SIGNALS
-from signalyard.store import Store
+from signalyard.store import Load, Store
 from signalyard.store.catalog import DERIVED_TABLES, SERVICE_DEPENDENCIES_1H, SIGNAL_TABLES, TABLES
 from signalyard.streaming import collector, windows, writer
 from signalyard.streaming.dependencies import keep_dependencies_current
@@ -111,12 +111,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "append", STORE, INPUTS, _argument("tables", "signal tables", nargs="+", choices=_SIGNAL_NAMES)
+    "append",
+    STORE,
+    INPUTS,
+    _argument("tables", "signal tables", nargs="+", choices=_SIGNAL_NAMES),
+    _argument("--load", "a name under which this append counts only once", type=Load),
 )
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append typed signal rows, all or nothing."""
     inputs = TableFolder(spark, args.inputs)
-    append_signals(Store(spark, args.store), {name: inputs[name] for name in args.tables})
+    batches = {name: inputs[name] for name in args.tables}
+    append_signals(Store(spark, args.store), batches, args.load)
 
 
 @_command(

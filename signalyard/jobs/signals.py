@@ -81,6 +81,9 @@ def set_up(store: Store, signals: Mapping[str, DataFrame] | None = None) -> None
 
 
 def truncate(store: Store, *table_names: str) -> None:
-    """Empty tables, which stay readable with their columns; a missing one is no error."""
+    """Empty tables, which stay readable with their columns; a missing one is no error.
+
+    To load the same exports again afterwards, empty ``export_receipts`` as well.
+    """
     snapshot = store.snapshot()
     store.commit(Change.retiring(part for part in snapshot.parts if part.table in table_names))

@@ -5,7 +5,7 @@ by sorting a whole group in one task.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,12 @@ class Order(NamedTuple):
     tie: str = "0"
 
 
-Running = Callable[..., DataFrame]
+class Running(Protocol):
+    """Adds a column per measure to rows grouped by ``keys``."""
+
+    def __call__(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, **measures: Earlier
+    ) -> DataFrame: ...
 
 
 def per_ordered_group(

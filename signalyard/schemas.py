@@ -10,6 +10,7 @@ Columns = Mapping[str, str]
 
 TEXT_MAP = "map<string,string>"
 
+# The labels that enum columns may hold. Kinds and codes are in the order of their OTLP numbers.
 SPAN_KINDS = ("internal", "server", "client", "producer", "consumer")
 STATUS_CODES = ("unset", "ok", "error")
 BODY_TYPES = ("string", "json", "bytes")

@@ -28,6 +28,9 @@ def test_the_life_of_a_store(spark, run, tmp_path):
         return sorted(row.trace_id for row in Store(spark, tmp_path / location)["spans"].collect())
 
     run("set-up ./store --inputs ./inputs")
+    for _ in range(2):
+        run("append ./store ./inputs log_records --load again")
+    assert Store(spark, tmp_path / "store")["log_records"].count() == 2
     assert "records=1" in run("ingest ./store ./inputs traces")
     assert "|bb" in run("serve traces ./store ./inputs")
     assert "|4 " in run("sql ./store", "SELECT count(*) FROM trace_index WHERE trace_id != ?", "x")

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from signalyard.operators import latency, quality, sampling
+from signalyard.operators.dependencies import DEPENDENCY_KEY
 from signalyard.operators.log_errors import hourly_error_templates
 from signalyard.plans import common, correlation, streams, summaries, summaries_sql, traces
 from signalyard.plans.common_sql import CALLS, FAILED_COUNT, HOUR, for_each_signal
@@ -16,11 +17,11 @@ from tests.support import assert_matches_sql, assert_near_ranks, assert_same_row
 
 def test_streamed_percentiles(spark, medium_data):
     stats = streams.stream_span_stats_1h(spark, medium_data)
-    spans = f"SELECT *, {HOUR} AS bucket_start FROM spans"
-    assert_near_ranks(stats, summaries_sql.SPAN_STATS_1H, spans, common.SPAN_STATS_KEY, medium_data)
+    spans, key = f"SELECT *, {HOUR} AS bucket_start FROM spans", latency.SPAN_STATS_KEY
+    assert_near_ranks(stats, summaries_sql.SPAN_STATS_1H, spans, key, medium_data)
 
     graph = streams.stream_service_dependencies_1h(spark, medium_data)
-    calls, key = f"SELECT *, {HOUR} AS bucket_start FROM ({CALLS})", common.DEPENDENCY_KEY
+    calls, key = f"SELECT *, {HOUR} AS bucket_start FROM ({CALLS})", DEPENDENCY_KEY
     assert_near_ranks(graph, summaries_sql.SERVICE_DEPENDENCIES_1H, calls, key, medium_data)
 
 

@@ -40,6 +40,7 @@ def test_set_up_keeps_every_column_and_runs_once(spark, store, small_data):
     assert (len(reopened), reopened.snapshot().version) == (9, version)
     for name in (table.name for table in SIGNAL_TABLES):
         assert_same_rows(reopened[name].select(inputs[name].columns), inputs[name])
+    # The parameter is made up to look like an injection.
     statement = "SELECT sum(span_count) FROM Trace_Index WHERE trace_id != ?"
     assert run_sql(spark, reopened, statement, ["' OR ''='"]).first()[0] == inputs["spans"].count()
 

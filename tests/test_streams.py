@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalyard.jobs.summaries import settle
+from signalyard.operators.dependencies import DEPENDENCY_KEY
 from signalyard.operators.gauges import GAUGE_KEY
 from signalyard.plans import common, streams, streams_sql, summaries_sql
 from signalyard.plans.common import shown
@@ -129,7 +130,7 @@ def test_dependencies_of_tangled_spans(store, tmp_path):
     for first in range(3):
         feed.add(rows[first::3])
     graph = shown(store["service_dependencies_1h"], *common.DEPENDENCY_RESULT)
-    calls, key = f"SELECT *, {HOUR} AS bucket_start FROM ({CALLS})", common.DEPENDENCY_KEY
+    calls, key = f"SELECT *, {HOUR} AS bucket_start FROM ({CALLS})", DEPENDENCY_KEY
     assert_near_ranks(graph, summaries_sql.SERVICE_DEPENDENCIES_1H, calls, key, tmp_path)
 
 
