@@ -5,6 +5,7 @@ by sorting a whole group in one task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -81,12 +82,25 @@ def running_in_place(
 def running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, **measures: Earlier
 ) -> DataFrame:
-    """Add each measure as a column, with groups cut into slices that are scanned in parallel.
+    """Add each measure as a column, with crowded groups cut into slices for parallel scans.
 
-    What came before a slice is added from a small table of one total per slice.
+    Groups are sized anew, since a job may have thinned them or may group them more finely.
     """
     rows, seen = materialize_and_measure(rows, row_count="count(*)")
-    sliced = _with_slice(rows, order, _cut_points(rows, order, seen["row_count"]))
+
+    def slice_by_slice(crowded: DataFrame) -> DataFrame:
+        cuts = _cut_points(crowded, order, seen["row_count"])
+        return _running_across(crowded, cuts, keys, order, measures)
+
+    in_place = partial(running_in_place, keys=keys, order=order, **measures)
+    return by_group_size(rows, keys, in_place, slice_by_slice, always_count=True)
+
+
+def _running_across(
+    rows: DataFrame, cuts: list[int], keys: Sequence[str], order: Order, measures: dict
+) -> DataFrame:
+    """Scan each slice alone, and add what came before it from a table of slice totals."""
+    sliced = _with_slice(rows, order, cuts)
     slice_keys = ["slice", "slice_tie", *keys]
 
     totals = sliced.groupBy(*slice_keys).agg(

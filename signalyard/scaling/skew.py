@@ -31,13 +31,14 @@ class Split(NamedTuple):
     crowded_key_count: int
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> Split | None:
+def split_crowded(rows: DataFrame, keys: Sequence[str], always_count: bool = False) -> Split | None:
     """Set apart the crowded groups; None if there are none.
 
     A group is crowded from half the row limit on, and from a quarter of it if it would also
-    keep one core busy twice as long as the others.
+    keep one core busy twice as long as the others. Tiny files are taken to hold no such group;
+    ``always_count`` is for rows that may be little but copies, which take almost no space.
     """
-    if is_tiny(rows):
+    if not always_count and is_tiny(rows):
         return None
     spark = rows.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / group_row_limit(spark))
@@ -58,9 +59,10 @@ def by_group_size(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
+    always_count: bool = False,
 ) -> DataFrame:
     """Send each group, whole, through one of two plans that compute the same thing."""
-    split = split_crowded(rows, keys)
+    split = split_crowded(rows, keys, always_count)
     if split is None:
         return ordinary(rows)
     return ordinary(split.ordinary).unionByName(crowded(split.crowded))
