@@ -33,6 +33,11 @@ def to_unix_micros(time: str) -> str:
     return micros_between(time_literal(EPOCH), time)
 
 
+def to_unix_nanos(time: str) -> str:
+    """Count nanoseconds since 1970; a time too far off for 64 bits gives 0, which is unknown."""
+    return f"coalesce(try_multiply({to_unix_micros(time)}, 1000), 0L)"
+
+
 def from_unix_micros(micros: str) -> str:
     return f"timestampadd(MICROSECOND, {micros}, {time_literal(EPOCH)})"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import named
 from signalyard.functions.json_text import edit_member, elements, list_of
-from signalyard.functions.times import to_unix_micros
+from signalyard.functions.times import to_unix_nanos
 from signalyard.schemas import SPAN_KINDS, STATUS_CODES
 from signalyard.sources.otlp_layout import LOGS, METRICS, TRACES, Signal
 
@@ -107,10 +107,6 @@ def _pairs(attributes: str) -> str:
     )"""
 
 
-def _nanos(time: str) -> str:
-    return f"string(try_multiply({to_unix_micros(time)}, 1000))"
-
-
 def _metric_kind(metric_type: str, point_fields: str, kind_fields: str = "") -> str:
     point = f"""named_struct(
         'timeUnixNano', string(time_unix_nano), 'attributes', {_pairs("attributes")}, {point_fields}
@@ -142,7 +138,7 @@ _RECORDS = {
         'endTimeUnixNano', string(end_unix_nano),
         'attributes', {_pairs("attributes")},
         'events', transform(events, event -> named_struct(
-            'timeUnixNano', {_nanos("event.ts")},
+            'timeUnixNano', string({to_unix_nanos("event.ts")}),
             'name', event.name,
             'attributes', {_pairs("event.attributes")}
         )),
@@ -159,7 +155,7 @@ _RECORDS = {
     )""",
     LOGS: f"""named_struct(
         'timeUnixNano', string(time_unix_nano),
-        'observedTimeUnixNano', {_nanos("observed_ts")},
+        'observedTimeUnixNano', string({to_unix_nanos("observed_ts")}),
         'severityNumber', severity_number,
         'severityText', severity_text,
         'body', {_LOG_BODY},

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions import named
 from signalyard.functions.histograms import count_by_bucket
-from signalyard.functions.times import time_literal, utc_now
+from signalyard.functions.times import time_literal, to_unix_nanos, utc_now
 from signalyard.jobs.signals import inserted_now, stage_signal
 from signalyard.operators.filters import union_all
 from signalyard.operators.intake import BATCH_SIZE_BOUNDS
@@ -124,11 +124,17 @@ def start_log_tail(
     start: datetime | None = None,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Start storing, as log records, the lines added to matching files from ``start`` on."""
+    """Start storing, as log records, the lines added to matching files from ``start`` on.
+
+    A record is timed when its line was written, so that searches find it and it doesn't expire
+    at once.
+    """
     store.create(LOG_RECORDS)
 
     def stage(batch: DataFrame, _: Load) -> Change:
         return stage_signal(store, LOG_RECORDS, inserted_now(batch))
 
     records = lines_as_log_records(followed_lines(lines, file_pattern, start))
-    return start_stream(records, store, state_location, stage, pace)
+    times = {"ts": "observed_ts", "time_unix_nano": to_unix_nanos("observed_ts")}
+    timed = records.drop(*times).select("*", *named(**times))
+    return start_stream(timed, store, state_location, stage, pace)

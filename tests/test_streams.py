@@ -277,3 +277,4 @@ def test_shipped_text_files_are_read_once(spark, store, tmp_path):
     catch_up()
     stored = store["log_records"].selectExpr("right(attributes['log.file.path'], 5)", "body")
     assert_same_rows(stored, [("a.log", "same")] * 2 + [("a.log", ""), ("b.log", " last ")])
+    assert store["log_records"].where("ts != observed_ts OR time_unix_nano = 0").isEmpty()
