@@ -68,31 +68,41 @@ def expire(store: Store, now: datetime, lifetimes: Mapping[str, Lifetime] = LIFE
     tables = [TABLES[name] for name in lifetimes if name in store]
     if not tables:
         raise ValueError(f"{store.location} has none of the tables {sorted(lifetimes)}")
-    before = store.snapshot()
-    jobs = (partial(_expire_table, store, t, lifetimes[t.name], as_utc(now)) for t in tables)
-    run_together(store.spark, jobs)
-
-    def counts(table: Table) -> DataFrame:
-        old = store.read(table, before.parts_of(table.name)).selectExpr("true AS is_old")
-        kept = store[table.name].selectExpr(f"{table.time_column} AS kept_time")
-        return old.unionByName(kept, allowMissingColumns=True).agg(
-            *named(
-                rows_before="count(is_old)",
-                rows_expired="count(is_old) - count(kept_time)",
-                rows_kept="count(kept_time)",
-                oldest_kept="min(kept_time)",
-            )
-        )
 
-    return stacked("table_name", {table.name: counts(table) for table in tables})
+    def expire_table(table: Table) -> DataFrame:
+        rows_can_move = isinstance(table, DerivedTable) and not table.keys_stay_in_period
+        if rows_can_move:
+            settle(store, table)
+        before = set(store.parts(table))
+        # What a stream has added to such a table since then doesn't know its final time yet.
+        timed = [part for part in before if not (rows_can_move and part.is_partial)]
+        change = _stage_expiry(store, table, timed, lifetimes[table.name], as_utc(now))
+        store.commit(change)
+        return _row_counts(store, table, before, (before - change.retired) | change.added)
+
+    counts = run_together(store.spark, (partial(expire_table, table) for table in tables))
+    return stacked("table_name", {table.name: rows for table, rows in zip(tables, counts)})
+
+
+def _row_counts(store: Store, table: Table, before: set[Part], after: set[Part]) -> DataFrame:
+    old = store.read(table, before).selectExpr("true AS is_old")
+    kept = store.read(table, after).selectExpr(f"{table.time_column} AS kept_time")
+    return old.unionByName(kept, allowMissingColumns=True).agg(
+        *named(
+            rows_before="count(is_old)",
+            rows_expired="count(is_old) - count(kept_time)",
+            rows_kept="count(kept_time)",
+            oldest_kept="min(kept_time)",
+        )
+    )
 
 
-def _expire_table(store: Store, table: Table, lifetime: Lifetime, now: datetime) -> None:
-    if isinstance(table, DerivedTable) and not table.keys_stay_in_period:
-        settle(store, table)
+def _stage_expiry(
+    store: Store, table: Table, parts: list[Part], lifetime: Lifetime, now: datetime
+) -> Change:
     period_length = Lifetime(days=1) if table.split_by == "day" else Lifetime(months=1)
     dropped, borderline = [], []
-    for part in store.parts(table):
+    for part in parts:
         first_second = datetime.combine(part.period, time.min)
         if lifetime.end(period_length.end(first_second) - timedelta(seconds=1)) <= now:
             dropped.append(part)
@@ -110,7 +120,7 @@ def _expire_table(store: Store, table: Table, lifetime: Lifetime, now: datetime)
         if cut := [part for part in borderline if part.period in periods]:
             live_rows = store.stage_copy(table, store, cut, f"NOT ({is_expired})")
             change += live_rows + Change.retiring(cut)
-    store.commit(change)
+    return change
 
 
 def archive_cold_days(

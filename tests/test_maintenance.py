@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -47,6 +48,19 @@ def test_expiry_cuts_to_whole_seconds_and_touches_only_what_it_must(store):
     assert_same_rows(all_gone, [("spans", 3, 3, 0, None)])
 
 
+def test_rows_appended_during_expiry_are_kept_and_not_counted(spark, store):
+    add_spans(store, ago(days=31), NOW)
+    commit = store.commit
+
+    def commit_after_an_append(*args):
+        add_spans(Store(spark, store.location), NOW, NOW)
+        return commit(*args)
+
+    with patch.object(store, "commit", commit_after_an_append):
+        assert_same_rows(expire(store, NOW), [("spans", 2, 1, 1, NOW)])
+    assert span_times(store) == [NOW] * 3
+
+
 def test_summaries_outlive_a_late_point(spark, store):
     store.create(METRICS_1H)
     rows = frame(spark, "metric_points", [point(at=ago(days=35)), point(at=ago(days=365)), point()])
