@@ -56,13 +56,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, shares: int, seed: int) -> DataFrame:
-    ranked = edges.repartition(shares, "source", "target").selectExpr(
+    node_type = edges.schema["source"].dataType.simpleString()
+    shared = edges.repartition(shares, "source", "target") if shares > 1 else edges.coalesce(1)
+    ranked = shared.selectExpr(
         "source",
         "target",
         f"xxhash64(source, {seed}) AS source_rank",
         f"xxhash64(target, {seed}) AS target_rank",
     )
-    offers = ranked.mapInArrow(_leaders_within_share, "node string, rank bigint, leader string")
+    offer_schema = f"node {node_type}, rank bigint, leader {node_type}"
+    offers = ranked.mapInArrow(_leaders_within_share, offer_schema)
     return first_by(offers, ["node"], ["rank", "leader"]).drop("rank")
 
 
@@ -82,11 +85,11 @@ def _leaders_within_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     by_rank = np.argsort(rank)
     place = np.argsort(by_rank)
 
-    leader = by_rank[_least_connected(len(nodes), *np.split(place[ends], 2))[place]]
+    leader = by_rank[least_connected(len(nodes), *np.split(place[ends], 2))[place]]
     yield pa.record_batch({"node": nodes, "rank": rank[leader], "leader": nodes.take(leader)})
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Give each of ``size`` numbered nodes the least number that it is connected to."""
     least = np.arange(size)
     while (least[left] != least[right]).any():

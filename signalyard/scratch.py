@@ -16,6 +16,7 @@ from signalyard.functions import named
 from signalyard.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,6 +60,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove(name)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, unless the session has a say in that."""
+    is_undecided = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives any executor.
 
@@ -67,7 +81,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
