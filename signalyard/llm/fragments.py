@@ -26,7 +26,7 @@ _REMEMBERED_FRAGMENTS = 400_000
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
-_PROBE = "It's 12, so  go.\n\n Né, à l'été...  \tend.x, y  z "
+_PROBE = "It's 12, so  go.\nOn.\n\n Né, à l'été...  \tend.x, y  z "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -52,7 +52,7 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 
 
 def fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that leads a word, and between a letter and a comma or full stop.
+    """Cut words, with the space before them, from commas, full stops and line breaks.
 
     Gives all fragments, and the offsets at which those of each text start and the last end.
     """
@@ -65,6 +65,8 @@ def fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
     marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    line_starts = np.flatnonzero((data[:-2] == ord(".")) & (data[1:-1] == ord("\n"))) + 2
+    is_cut[line_starts] |= ~_MAY_START_SPACE[data[line_starts]]
     is_cut[bounds] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32)

@@ -30,7 +30,7 @@ FEATURE_BITS = 18
 _EXAMPLE_SCHEMA = "lot long, target double, slots array<int>, values array<float>"
 _LOTS = 2**62
 _PENALTY = 1e-5
-_STEPS = 150
+_STEPS = 120
 
 
 class Features(NamedTuple):
@@ -55,7 +55,7 @@ def train_quality_model(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     sample_docs: int = 20_000,
-    sample_words: int = 3_000_000,
+    sample_words: int = 1_500_000,
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to a sample of them.
 

@@ -1,31 +1,17 @@
-"""Count byte-pair tokens by merging many pre-tokens at once.
+"""Count tokens as the symbols that survive rank-synchronous merging (see ``byte_pairs``)."""
 
-The pre-tokens of a batch lie in one ragged array of symbols. In each step, every pre-token merges
-its own pair of lowest rank, and those with no pair left retire with their number of symbols.
-The tokenizer's file supplies the merges and the rules for normalizing and pre-tokenizing.
-"""
-
-import json
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from signalyard.llm.arrays import offsets_of, ranges, runs, slices
+from signalyard.llm.arrays import offsets_of, slices
+from signalyard.llm.byte_pairs import PairMerger
 from signalyard.llm.fragments import LOOKUP_BYTES, FragmentCache, fragments_of, load_tokenizer
 
-# Byte-level alphabets have no space, so one can close each pre-token; it is in no pair.
-_CLOSER = " "
-_ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` under a byte-level BPE tokenizer.
@@ -34,105 +20,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     Null and empty texts have 0 tokens. Every row is counted by itself, without a shuffle, so
     repeated rows stay. Other columns pass through, but one named ``n_tokens`` is replaced.
     """
-    counter = PairMerger(load_tokenizer(tokenizer_path))
+    merger = PairMerger(load_tokenizer(tokenizer_path))
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts_of = FragmentCache(counter.count)
+        counts_of = FragmentCache(lambda new: merger.encode(new).value_lengths())
         for texts in batches:
             for part in slices(texts, LOOKUP_BYTES):
                 fragments, bounds = fragments_of(texts[part])
                 yield pa.array(np.diff(offsets_of(counts_of(fragments).to_numpy())[bounds]))
 
     return docs.withColumn("n_tokens", token_count("text"))
-
-
-class PairMerger:
-    """The alphabet and merges of a tokenizer, as arrays."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        settings = json.loads(tokenizer.to_str())
-        _require_plain_byte_pairs(settings)
-        model = settings["model"]
-        ids, merges = model["vocab"], model["merges"]
-
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
-        self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-
-        alphabet, closer = ByteLevel.alphabet(), max(ids.values()) + 1
-        self._inner_symbols = np.full(ord(max(alphabet)) + 1, closer)
-        self._final_symbols = self._inner_symbols.copy()
-        for letter in alphabet:
-            self._inner_symbols[ord(letter)] = ids[letter]
-            self._final_symbols[ord(letter)] = ids[letter + (model["end_of_word_suffix"] or "")]
-
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
-        self._merged = np.array([ids[left + right] for left, right in merges])
-        self._no_rank = len(merges)
-
-    def count(self, texts: list[str]) -> pa.Array:
-        """Give the number of tokens of each text."""
-        pre_tokens, bounds, added_counts = [], [0], []
-        for text in texts:
-            plain_parts = self._added.split(text)
-            for plain in plain_parts:
-                normal = self._normalizer.normalize_str(plain) if self._normalizer else plain
-                pre_tokens += [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-            bounds.append(len(pre_tokens))
-            added_counts.append(len(plain_parts) - 1)
-        survivors = self._surviving_symbols(*self._symbols_of(pre_tokens))
-        return pa.array(np.diff(offsets_of(survivors)[bounds]) + np.array(added_counts, np.int64))
-
-    def _symbols_of(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Give the symbols of all pre-tokens and the length of each, closers included."""
-        letters = np.frombuffer(_CLOSER.join([*pre_tokens, ""]).encode("utf-32-le"), "<u4")
-        closers = np.flatnonzero(letters == ord(_CLOSER))
-        symbols = self._inner_symbols[letters]
-        symbols[closers - 1] = self._final_symbols[letters[closers - 1]]
-        return symbols, np.diff(closers, prepend=-1)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = self._pairs.get_indexer(left << 32 | right)
-        return np.where(found < 0, self._no_rank, found).astype(np.int32)
-
-    def _surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        survivors, unfinished = lengths - 1, np.arange(len(lengths))
-        ranks = self._ranks(symbols, np.roll(symbols, -1))
-        while len(unfinished):
-            starts = offsets_of(lengths)[:-1]
-            lowest = np.minimum.reduceat(ranks, starts)
-            goes_on = lowest < self._no_rank
-            stays = np.repeat(goes_on, lengths)
-            places = np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths)))
-
-            # Where the pair overlaps itself, as in "aaaa", every other place is merged.
-            _, overlaps = runs(places - np.arange(len(places)))
-            places = places[ranges(0, overlaps) % 2 == 0]
-            symbols[places] = self._merged[ranks[places]]
-            ranks[places] = ranks[places - 1] = -1
-            stays[places + 1] = False
-
-            merge_counts = np.diff(np.searchsorted(places, starts), append=len(places))
-            lengths, unfinished = (lengths - merge_counts)[goes_on], unfinished[goes_on]
-            survivors[unfinished] = lengths - 1
-            symbols, ranks = symbols[stays], ranks[stays]
-            stale = np.flatnonzero(ranks < 0)
-            ranks[stale] = self._ranks(symbols[stale], symbols.take(stale + 1, mode="wrap"))
-        return survivors
-
-
-def _require_plain_byte_pairs(settings: dict) -> None:
-    model, added = settings["model"], settings["added_tokens"]
-    if model["type"] != "BPE" or '"ByteLevel"' not in json.dumps(settings["pre_tokenizer"]):
-        raise ValueError("only byte-level BPE tokenizers can be counted")
-    options = [name for name in _MODEL_OPTIONS if model.get(name)]
-    options += [name for name in _ADDED_TOKEN_OPTIONS if any(token[name] for token in added)]
-    if options:
-        raise ValueError(f"unsupported tokenizer options: {', '.join(options)}")
-
-    # Merging a pair in all its places at once is right only if that makes no pair of lower rank.
-    made_at = {left + right: rank for rank, (left, right) in enumerate(model["merges"])}
-    for rank, pair in enumerate(model["merges"]):
-        if any(made_at.get(symbol, -1) > rank for symbol in pair):
-            raise ValueError(f"the merge {pair} comes before one that makes its symbols")
