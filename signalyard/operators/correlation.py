@@ -19,8 +19,8 @@ from signalyard.operators.latency import P95, with_hour
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 from signalyard.scaling.percentiles import summarize_with_percentiles
 from signalyard.scaling.ranking import first_by
-from signalyard.scaling.sizes import reusable
 from signalyard.scaling.skew import lookup
+from signalyard.scratch import materialize
 
 _SAME_TIME_LANES = 1024
 
@@ -52,7 +52,7 @@ def orphaned_logs(logs: DataFrame, spans: DataFrame, columns: Sequence[str]) ->
     with_context = logs.where(HAS_IDS).selectExpr(*columns, *SPAN_IDS)
     orphans = lookup(with_context, spans.select(*SPAN_KEY).distinct(), SPAN_KEY, "left_anti")
     traces = spans.select("trace_id").distinct().withColumn("trace_is_stored", F.lit(True))
-    return lookup(reusable(orphans), traces, ["trace_id"], "left").selectExpr(
+    return lookup(materialize(orphans), traces, ["trace_id"], "left").selectExpr(
         *columns, *SPAN_IDS, "trace_is_stored IS NOT NULL AS trace_is_stored"
     )
 

@@ -7,8 +7,8 @@ from signalyard.functions.times import HOUR, floor_time
 from signalyard.operators.latency import TAIL_PERCENTILES, call_merges, summarize_calls
 from signalyard.scaling.graphs import shortest_paths
 from signalyard.scaling.ranking import first_by
-from signalyard.scaling.sizes import reusable
 from signalyard.scaling.skew import lookup
+from signalyard.scratch import materialize
 
 PARENT_KEY = ("parent_span_id", "trace_id")
 DEPENDENCY_KEY = ("bucket_start", "parent_service", "child_service")
@@ -54,7 +54,7 @@ def summarize_dependencies(calls: DataFrame, exact: bool = True) -> DataFrame:
 def hourly_dependencies(spans: DataFrame, include_self: bool = False) -> DataFrame:
     """Give calls, errors and latency per edge and hour of the child; parents may be of any age."""
     calls = calls_between_services(as_children(spans), as_parents(spans), include_self)
-    return summarize_dependencies(reusable(calls.drop(*PARENT_KEY)))
+    return summarize_dependencies(materialize(calls.drop(*PARENT_KEY)))
 
 
 def reachable_services(spans: DataFrame) -> DataFrame:

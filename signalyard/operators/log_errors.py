@@ -7,8 +7,8 @@ from signalyard.functions import named
 from signalyard.functions.records import IS_ERROR_LOG
 from signalyard.operators.latency import with_hour
 from signalyard.scaling.ranking import top_rows
-from signalyard.scaling.sizes import reusable
 from signalyard.scaling.skew import lookup
+from signalyard.scratch import materialize
 
 LOG_ERRORS_KEY = ("bucket_start", "service_name", "severity_text")
 SAMPLE_SIZE = 10
@@ -54,7 +54,7 @@ def hourly_error_templates(logs: DataFrame, min_variants: int = 5) -> DataFrame:
     shape = F.regexp_replace(masked, r"[^\S\n]+", " ").alias("shape")
     key = ("bucket_start", "service_name")
 
-    by_shape = reusable(
+    by_shape = materialize(
         with_hour(logs.where(IS_ERROR_LOG))
         .groupBy(*key, shape)
         .agg(*named(error_count="count(*)", example_message="min(body)"))

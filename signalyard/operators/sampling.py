@@ -1,12 +1,15 @@
 """Samples of spans and of whole traces, and estimates made from them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalyard.functions import named
 from signalyard.functions.records import IS_FAILED_SPAN
 from signalyard.operators.latency import with_hour
-from signalyard.scaling.sizes import broadcast_if_small, reusable
+from signalyard.scaling.sizes import broadcast_if_small
 from signalyard.scaling.skew import lookup
+from signalyard.scratch import materialize
 
 # The last 16 hex digits of a trace id are random, and serve as the trace's lot.
 _LOT_DIGITS = 16
@@ -21,9 +24,19 @@ def _require_share(share: float) -> None:
 
 
 def random_spans(spans: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row with the same chance; the same files and seed give the same rows."""
+    """Keep each row with the same chance; the same input and seed give the same rows.
+
+    A row's lot is a hash of its file and its place there, however the files are split among
+    tasks. Rows that come from no file are drawn by their values, so that copies share a lot.
+    """
     _require_share(fraction)
-    return spans.sample(fraction=float(fraction), seed=seed)
+    try:
+        origin = spans.metadataColumn("_metadata")
+        place = [origin["file_name"], origin["row_index"]]
+    except AnalysisException:
+        place = []
+    lot = F.xxhash64(F.lit(seed), "trace_id", "span_id", "start_unix_nano", *place)
+    return spans.where(F.shiftrightunsigned(lot, 2) < int(fraction * 2**62))
 
 
 def estimate_service_counts(spans: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
@@ -63,7 +76,7 @@ def traces_by_target(spans: DataFrame, target: int) -> DataFrame:
         .agg(*named(entry="min(struct(start_unix_nano, service_name, ts))"))
         .selectExpr("trace_id", "entry.service_name AS entry_service", "entry.ts")
     )
-    traces = reusable(with_hour(entries).drop("ts"))
+    traces = materialize(with_hour(entries).drop("ts"))
     stratum = ["entry_service", "bucket_start"]
     lot = f"CAST(conv({_LOT}, 16, 10) AS DECIMAL(20, 0))"
     kept = (

@@ -8,8 +8,8 @@ from signalyard.functions.records import SPAN_IDS
 from signalyard.functions.times import micros_between
 from signalyard.operators.dependencies import span_owners
 from signalyard.scaling.graphs import connected_components
-from signalyard.scaling.sizes import reusable
 from signalyard.scaling.skew import lookup
+from signalyard.scratch import materialize
 
 
 def event_rows(spans: DataFrame) -> DataFrame:
@@ -60,11 +60,11 @@ def trace_groups(spans: DataFrame) -> DataFrame:
     A group is named after its smallest trace id; a trace without ties is a group of one.
     """
     named_spans = spans.where("trace_id != ''")
-    traces = reusable(named_spans.select("trace_id").distinct())
+    traces = materialize(named_spans.select("trace_id").distinct())
     links = named_spans.selectExpr("trace_id AS source", "explode(links.trace_id) AS target")
     ties = lookup(links, traces.toDF("target"), ["target"], "left_semi")
 
-    components = reusable(connected_components(ties))
+    components = materialize(connected_components(ties))
     groups = components.groupBy("leader").agg(*named(group_id="min(node)", group_size="count(*)"))
     members = lookup(components, groups, ["leader"], "inner").withColumnRenamed("node", "trace_id")
     return traces.join(members, "trace_id", "left").selectExpr(

@@ -11,7 +11,7 @@ from signalyard.functions.records import HAS_IDS, IS_FAILED_SPAN, SPAN_IDS, SPAN
 from signalyard.scaling.ancestry import Climb, per_trace
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 from signalyard.scaling.ranking import first_by, top_rows
-from signalyard.scaling.sizes import reusable
+from signalyard.scratch import materialize
 
 # Rows that share both ids are one span: the first of them in this order.
 _COPY_ORDER = ("start_unix_nano", "end_unix_nano", "parent_span_id", "service_name")
@@ -72,7 +72,7 @@ def critical_paths(spans: DataFrame) -> DataFrame:
 def failure_origins(spans: DataFrame) -> DataFrame:
     """Find failed spans without a failed child, and how far up the failure spread from each."""
     distinct = _without_copies(_identified(spans, "status_code"))
-    failed = reusable(
+    failed = materialize(
         distinct.where(IS_FAILED_SPAN).selectExpr(*SPAN_KEY, "parent_span_id", "service_name")
     )
     climbed = per_trace(

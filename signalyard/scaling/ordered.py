@@ -93,7 +93,7 @@ def running_in_slices(
         return _running_across(crowded, cuts, keys, order, measures)
 
     in_place = partial(running_in_place, keys=keys, order=order, **measures)
-    return by_group_size(rows, keys, in_place, slice_by_slice, always_count=True)
+    return by_group_size(rows, keys, in_place, slice_by_slice)
 
 
 def _running_across(

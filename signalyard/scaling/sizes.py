@@ -2,17 +2,19 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.scratch import materialize, materialize_and_measure
+from signalyard.scratch import materialize_and_measure
 
 GROUP_ROWS_SETTING = "spark.signalyard.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastBytes"
 DEFAULT_GROUP_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_FEWEST_STORED_BYTES_PER_ROW = 4
+# So many keys are worth putting into a scan, where they skip files, row groups and pages.
+MAX_PUSHED_KEYS = 10_000
+
 _ROW_GROUP_BYTES = 128 * 2**20
 _HASHED_BYTES_PER_ROW = 64
 
@@ -22,27 +24,20 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def _largest_input_bytes(rows: DataFrame) -> int:
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
     """Give the size of the largest table that rows are made from; an unknown one is huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Tell from file sizes alone that no input of ``rows`` is more than one task's work."""
-    limit = group_row_limit(rows.sparkSession) * _FEWEST_STORED_BYTES_PER_ROW
-    return _largest_input_bytes(rows) <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Materialize rows that several steps read, unless computing them again is cheaper."""
-    return rows if is_tiny(rows) else materialize(rows)
-
-
 def spread(rows: DataFrame, *near_unique_key: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but fill few row groups."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_spread = _largest_input_bytes(rows) >= cores * _ROW_GROUP_BYTES
+    is_spread = largest_input_bytes(rows) >= cores * _ROW_GROUP_BYTES
     return rows if is_spread else rows.repartition(cores, *near_unique_key)
 
 
@@ -61,10 +56,23 @@ def checked_join_side(table: DataFrame, **measures: str) -> tuple[DataFrame, dic
     stored, seen = materialize_and_measure(
         table, row_count="count(*)", byte_count=f"sum({' + '.join(sizes)})", **measures
     )
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (F.broadcast(stored) if (seen["byte_count"] or 0) <= limit else stored), seen
+    is_small = (seen["byte_count"] or 0) <= broadcast_byte_limit(table.sparkSession)
+    return (F.broadcast(stored) if is_small else stored), seen
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Check a join side's size; one made from tiny files is left to Spark's own size check."""
-    return table if is_tiny(table) else checked_join_side(table)[0]
+    return checked_join_side(table)[0]
+
+
+def scan_conditions(keys: DataFrame) -> dict[str, Column]:
+    """Give per column a condition that a scan can use to find its values, nulls aside.
+
+    A join must still follow, since too many keys give conditions that every row meets.
+    """
+    listed = keys.take(MAX_PUSHED_KEYS + 1)
+    if len(listed) > MAX_PUSHED_KEYS:
+        return dict.fromkeys(keys.columns, F.lit(True))
+    return {
+        name: F.col(name).isin(sorted({row[name] for row in listed} - {None}))
+        for name in keys.columns
+    }

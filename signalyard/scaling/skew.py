@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.scaling.sizes import broadcast_if_small, checked_join_side, group_row_limit, is_tiny
+from signalyard.scaling.sizes import broadcast_byte_limit, broadcast_if_small, group_row_limit
 
 # A group at the limit has this many rows in the sample on average, and is found with half as
 # many. That misses it about once in 10**8 times.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
-# So few rows are broadcast on their count alone; more are measured in bytes first.
-_UNMEASURED_BROADCAST_ROWS = 1000
+# So few keys are fetched and measured directly; more go through a scratch table.
+_FEW_KEYS = 1000
 
 
 class Split(NamedTuple):
@@ -28,30 +28,23 @@ class Split(NamedTuple):
     ordinary: DataFrame
     crowded: DataFrame
     crowded_keys: DataFrame
-    crowded_key_count: int
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str], always_count: bool = False) -> Split | None:
-    """Set apart the crowded groups; None if there are none.
-
-    A group is crowded from half the row limit on, and from a quarter of it if it would also
-    keep one core busy twice as long as the others. Tiny files are taken to hold no such group;
-    ``always_count`` is for rows that may be little but copies, which take almost no space.
-    """
-    if not always_count and is_tiny(rows):
-        return None
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> Split | None:
+    """Set apart the groups that a sample shows to have half the row limit; None if none has."""
     spark = rows.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / group_row_limit(spark))
-    at_limit = group_row_limit(spark) * fraction
     groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    per_core = groups.select(F.sum("count")).scalar() / spark.sparkContext.defaultParallelism
-    size = F.col("count")
-    is_crowded = (size > at_limit / 2) | ((size > at_limit / 4) & (size > 2 * per_core))
-    found, seen = checked_join_side(groups.where(is_crowded).drop("count"))
-    if not seen["row_count"]:
+    found = groups.where(f"count > {group_row_limit(spark) * fraction / 2}D").drop("count")
+    first = found.limit(_FEW_KEYS + 1).toArrow()
+    if not len(first):
         return None
+    if len(first) <= _FEW_KEYS and first.nbytes <= broadcast_byte_limit(spark):
+        found = F.broadcast(spark.createDataFrame(first, found.schema))
+    else:
+        found = broadcast_if_small(found)
     ordinary, crowded = (rows.join(found, list(keys), how) for how in ("left_anti", "left_semi"))
-    return Split(ordinary, crowded, found, seen["row_count"])
+    return Split(ordinary, crowded, found)
 
 
 def by_group_size(
@@ -59,10 +52,9 @@ def by_group_size(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
-    always_count: bool = False,
 ) -> DataFrame:
     """Send each group, whole, through one of two plans that compute the same thing."""
-    split = split_crowded(rows, keys, always_count)
+    split = split_crowded(rows, keys)
     if split is None:
         return ordinary(rows)
     return ordinary(split.ordinary).unionByName(crowded(split.crowded))
@@ -78,8 +70,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     split = split_crowded(rows, keys)
     if split is None:
         return rows.join(table, keys, how)
-    partners = table.join(split.crowded_keys, keys, "left_semi")
-    is_handful = split.crowded_key_count <= _UNMEASURED_BROADCAST_ROWS
-    partners = F.broadcast(partners) if is_handful else broadcast_if_small(partners)
+    partners = broadcast_if_small(table.join(split.crowded_keys, keys, "left_semi"))
     ordinary = split.ordinary.join(table, keys, how)
     return ordinary.unionByName(split.crowded.join(partners, keys, how))

@@ -11,8 +11,14 @@ from signalyard.operators.dependencies import DEPENDENCY_KEY
 from signalyard.operators.log_errors import hourly_error_templates
 from signalyard.plans import common, correlation, streams, summaries, summaries_sql, traces
 from signalyard.plans.common_sql import CALLS, FAILED_COUNT, HOUR, for_each_signal
-from tests.rows import frame, log, span
-from tests.support import assert_matches_sql, assert_near_ranks, assert_same_rows, database
+from tests.rows import add_file, frame, log, span
+from tests.support import (
+    assert_matches_sql,
+    assert_near_ranks,
+    assert_same_rows,
+    database,
+    session_settings,
+)
 
 
 def test_streamed_percentiles(spark, medium_data):
@@ -154,3 +160,15 @@ def test_templates_of_the_sample_data_are_few_and_cover_every_error(spark, mediu
     """
     assert_matches_sql(totals.toDF("hour", "service_name", "n"), expected, medium_data)
     assert patterns.select("template").distinct().count() < 10
+
+
+def test_a_sample_draws_copies_apart_however_files_are_split(spark, tmp_path):
+    for number in range(8):
+        add_file(tmp_path, "spans", [span(lasting=number)] * 500)
+
+    def sample(tasks: int) -> Counter:
+        with session_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            return Counter(traces.sample_spans(spark, str(tmp_path)).collect())
+
+    drawn = sample(2)
+    assert drawn == sample(8) and list(drawn.values()) == pytest.approx([50] * 8, abs=25)

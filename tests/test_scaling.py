@@ -40,6 +40,12 @@ def test_only_crowded_groups_are_set_apart(lopsided):
     assert skew.split_crowded(lopsided, ["id"]) is None
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("'shop' AS key").write.parquet(str(tmp_path / "rows"))
+    split = skew.split_crowded(spark.read.parquet(str(tmp_path / "rows")), ["key"])
+    assert_same_rows(split.crowded_keys, [("shop",)])
+
+
 def test_a_lookup_keeps_a_crowded_key_spread(lopsided):
     totals = lopsided.groupBy("key").count()
     assert largest_task_share(lopsided.join(totals, "key")) > 0.5
