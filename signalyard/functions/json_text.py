@@ -1,12 +1,20 @@
 """Strict parsing of JSON text, and edits that leave the rest of a document alone."""
 
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Iterable, Sequence
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unreadable')"
 )
 
+# No sender can know this value, so no text can imitate the envelope that it is parsed in.
+_SEAL = secrets.token_hex(16)
+
+# A string, or what is left of one in a text that is cut off. The search never backtracks.
+_STRING = r"""r'(?s)"((?:[^"\\]++|\\.)*+"?)'"""
+_STRING_MARK = "_"
+
 
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate a costly ``value`` once and let ``body`` use it under ``name``."""
@@ -17,18 +25,68 @@ def parse_object(text: str, struct_type: str) -> str:
     """Parse text that is exactly one JSON object of the given type; anything else gives null.
 
     ``from_json`` alone stops at the end of the first value and keeps what it could read of a
-    misshapen one. Inside an envelope, trailing text and wrong shapes both become errors.
+    misshapen one. Between two sealed neighbours in a list, trailing text and wrong shapes both
+    become errors. The result has the further field ``seal``, which means nothing.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    schema = f"items array<{struct_type}>, closed boolean, unreadable string"
+    neighbour = f'{{"seal":"{_SEAL}"}}'
+    envelope = f"""concat('{{"items":[{neighbour},', {text}, ',{neighbour}]}}')"""
+    schema = f"items array<{struct_type.removesuffix('>')},seal:string>>, unreadable string"
+    is_intact = " AND ".join(f"get(envelope.items, {place}).seal = '{_SEAL}'" for place in (0, 2))
     return bind(
         "envelope",
         f"from_json({envelope}, '{schema}', {_STRICT})",
-        "if(envelope.closed AND envelope.unreadable IS NULL AND size(envelope.items) = 1,"
-        " envelope.items[0], NULL)",
+        f"if(envelope.unreadable IS NULL AND {is_intact}, envelope.items[1], NULL)",
+    )
+
+
+def parse_members(text: str, names: Iterable[str]) -> str:
+    """Parse one JSON object into members of any type, to be read with the ``as_`` functions.
+
+    Read as text, the string ``"7"`` and the number ``7`` look alike, so a mark is first put at
+    the start of every string. Unlike ``variant``, this accepts objects that repeat a key.
+    """
+    marked = f"""regexp_replace({text}, {_STRING}, '"{_STRING_MARK}$1')"""
+    return parse_object(marked, f"struct<{','.join(f'{_STRING_MARK}{n}:string' for n in names)}>")
+
+
+def member(members: str, name: str) -> str:
+    """Give one of the parsed members; it is null if it was missing or null."""
+    return f"{members}.{_STRING_MARK}{name}"
+
+
+def as_text(value: str) -> str:
+    """Read a member that is a string. Like its kin below, this gives null for any other."""
+    return f"if(startswith({value}, '{_STRING_MARK}'), substr({value}, 2), NULL)"
+
+
+def as_integer(value: str) -> str:
+    return f"try_cast({value} AS BIGINT)"
+
+
+def as_text_list(value: str) -> str:
+    items = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+    texts = f"transform({items}, item -> {as_text('item')})"
+    return bind("texts", texts, "if(forall(texts, item -> item IS NOT NULL), texts, NULL)")
+
+
+def as_text_map(value: str) -> str:
+    """Read an object of strings. Of a repeated key the last counts, and a null is missing."""
+    parsed = f"from_json(if(startswith({value}, '{{'), {value}, NULL), 'map<string,string>')"
+    given = f"filter({last_of_each_key('entries')}, entry -> entry.value IS NOT NULL)"
+    texts = f"transform({given}, entry -> ({as_text('entry.key')}, {as_text('entry.value')}))"
+    return bind(
+        "texts",
+        bind("entries", f"map_entries({parsed})", f"map_from_entries({texts})"),
+        "if(forall(map_values(texts), item -> item IS NOT NULL), texts, NULL)",
     )
 
 
+def last_of_each_key(entries: str) -> str:
+    """Keep the entries of a list whose ``key`` doesn't come again."""
+    later_keys = f"slice({entries}.key, i + 2, size({entries}))"
+    return f"filter({entries}, (entry, i) -> NOT array_contains({later_keys}, entry.key))"
+
+
 def quoted(text: str) -> str:
     """Write a string as JSON."""
     return f"to_json(CAST({text} AS VARIANT))"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from signalyard.functions.json_text import bind
+from signalyard.functions.json_text import bind, last_of_each_key
 
 # Enough decimal places for the smallest double.
 _PLAIN_DECIMAL = "concat('0.', repeat('#', 340))"
@@ -43,7 +43,7 @@ def enum_label(field: str, labels: Sequence[str], first_number: int, prefix: str
         for number, label in enumerate(labels, first_number)
         for spelling in (number, label, prefix + label)
     )
-    return f"coalesce(try_element_at(map({spellings}), lower({field})), '{labels[0]}')"
+    return f"coalesce(try_element_at(map({spellings}), lower(string({field}))), '{labels[0]}')"
 
 
 def _double_text(field: str) -> str:
@@ -59,7 +59,7 @@ def value_text(value: str) -> str:
     return f"""coalesce(
         {value}.stringValue,
         CAST(try_cast({value}.intValue AS BIGINT) AS STRING),
-        {value}.boolValue,
+        string({value}.boolValue),
         {_double_text(f"{value}.doubleValue")},
         {value}.bytesValue,
         {value}.arrayValue,
@@ -83,11 +83,7 @@ def attribute_map(pairs: str) -> str:
         {present(pairs)},
         pair -> named_struct('key', {text("pair.key")}, 'value', {value_text("pair.value")})
     )"""
-    last_of_each_key = """filter(
-        entries,
-        (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key)
-    )"""
-    tidied = bind("entries", entries, f"map_from_entries({last_of_each_key})")
+    tidied = bind("entries", entries, f"map_from_entries({last_of_each_key('entries')})")
     values = f"transform({pairs}.value, sent -> {value_text('sent')})"
     has_distinct_keys = f"size(array_union({pairs}.key, array(NULL))) = size({pairs}) + 1"
     return f"if({has_distinct_keys}, map_from_arrays({pairs}.key, {values}), {tidied})"

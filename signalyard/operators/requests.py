@@ -1,12 +1,12 @@
-"""Decode and check the JSON bodies of requests to the query service."""
+"""Decode and check the JSON bodies of requests to the query service, and chart how they fare."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions import named
-from signalyard.functions.json_text import parse_object
-from signalyard.functions.times import HOUR, MINUTE
+from signalyard.functions import json_text, named
+from signalyard.functions.times import FIVE_MINUTES, HOUR, MINUTE, floor_time
 from signalyard.operators.search import DEFAULT_LIMIT
 from signalyard.operators.series import AGGREGATIONS, DEFAULT_STEP_SECONDS, ROLLUP_AGES
 
@@ -17,26 +17,16 @@ _STEP = r"r'\A(\d+)([smh])\z'"
 
 
 class _Shape(NamedTuple):
-    """A JSON type: its name in a refusal, its Spark type, and a test of a value ``{0}``."""
+    """A JSON type: its name in a refusal, and its reader, which gives null for other types."""
 
     description: str
-    data_type: str
-    test: str
+    read: Callable[[str], str]
 
 
-_TEXT = _Shape("a string", "string", "schema_of_variant({0}) = 'STRING'")
-_INTEGER = _Shape("an integer", "bigint", "schema_of_variant({0}) = 'BIGINT'")
-_TEXT_LIST = _Shape(
-    "a list of strings",
-    "array<string>",
-    "forall(try_cast({0} AS array<variant>), item -> schema_of_variant(item) = 'STRING')",
-)
-_TEXT_OBJECT = _Shape(
-    "an object of strings",
-    "map<string,string>",
-    "forall(map_values(try_cast({0} AS map<string,variant>)),"
-    " item -> schema_of_variant(item) IN ('STRING', 'VOID'))",
-)
+_TEXT = _Shape("a string", json_text.as_text)
+_INTEGER = _Shape("an integer", json_text.as_integer)
+_TEXT_LIST = _Shape("a list of strings", json_text.as_text_list)
+_TEXT_OBJECT = _Shape("an object of strings", json_text.as_text_map)
 
 # Each field's type and the endpoints that know it; to the others it means nothing.
 _FIELDS = {
@@ -64,11 +54,11 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     refused request mean nothing. Times are UTC. ``row_limit`` is set for traces and logs, and
     ``aggregation``, ``step_seconds`` and ``tier`` for metrics.
     """
-    body_type = "struct<" + ",".join(f"`{name}`:variant" for name in _FIELDS) + ">"
-    own = requests.columns
-    typed = requests.select("*", *named(sent=parse_object("body", body_type))).select(
-        *own,
-        *named(misshapen=_shape_refusal(), **{f"sent_{name}": _typed(name) for name in _FIELDS}),
+    own, sent = requests.columns, {f"sent_{name}": _typed(name) for name in _FIELDS}
+    typed = (
+        requests.select("*", *named(sent=json_text.parse_members("body", _FIELDS)))
+        .select("*", *named(**sent))
+        .select(*own, *sent, *named(misshapen=_shape_refusal()))
     )
     texts = ("service_name", "trace_id", "severity", "search_text", "metric_name")
     fields = {
@@ -90,13 +80,26 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_rates(decoded: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """Chart requests, refusals and the share of successes per endpoint that takes a body."""
+    measures = named(
+        request_count="count(*)",
+        error_count="count(refusal)",
+        requests_per_second=f"count(*) / {seconds:d}",
+        errors_per_second=f"count(refusal) / {seconds:d}",
+        success_percent="100 * (count(*) - count(refusal)) / count(*)",
+    )
+    bucket = named(bucket_start=floor_time("received_at", seconds))
+    return decoded.where("endpoint != 'stats'").groupBy(*bucket, "endpoint").agg(*measures)
+
+
 def _is_known(name: str) -> str:
     endpoints = ", ".join(f"'{endpoint}'" for endpoint in _FIELDS[name][1])
     return f"endpoint IN ({endpoints})"
 
 
 def _typed(name: str) -> str:
-    return f"if({_is_known(name)}, try_cast(sent.`{name}` AS {_FIELDS[name][0].data_type}), NULL)"
+    return f"if({_is_known(name)}, {_FIELDS[name][0].read(json_text.member('sent', name))}, NULL)"
 
 
 def _for_metrics(value: str) -> str:
@@ -105,9 +108,8 @@ def _for_metrics(value: str) -> str:
 
 def _shape_refusal() -> str:
     cases = " ".join(
-        f"WHEN {_is_known(name)} AND schema_of_variant(sent.`{name}`) != 'VOID'"
-        f" AND ({shape.test.format(f'sent.`{name}`')}) IS NOT TRUE"
-        f" THEN '{name} must be {shape.description}'"
+        f"WHEN {_is_known(name)} AND {json_text.member('sent', name)} IS NOT NULL"
+        f" AND sent_{name} IS NULL THEN '{name} must be {shape.description}'"
         for name, (shape, _) in _FIELDS.items()
     )
     return f"CASE WHEN sent IS NULL THEN 'body must be one JSON object' {cases} END"

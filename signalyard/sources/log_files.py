@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from signalyard import schemas
 from signalyard.functions import named
-from signalyard.functions.json_text import parse_object
+from signalyard.functions.json_text import as_text, member, parse_members
 from signalyard.functions.records import severity_number
-from signalyard.functions.times import EPOCH, from_unix_micros, time_literal
+from signalyard.functions.times import EPOCH, from_unix_micros, time_literal, to_unix_nanos
 
 DEFAULT_FILE_PATTERN = "*.log"
 
@@ -23,6 +23,14 @@ ORIGIN_ATTRIBUTES = {
 
 _JSON_FIELDS = ("time", "level", "message", "service")
 _TIME_LAYOUT = r"r'\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'"
+_PARSED = {
+    "ts": f"if(`time` RLIKE {_TIME_LAYOUT}, try_cast(`time` AS TIMESTAMP_NTZ), NULL)",
+    "observed_ts": "written_at",
+    "severity_text": "coalesce(level, '')",
+    "severity_number": severity_number("level"),
+    "body": "coalesce(message, line)",
+    "service_name": "coalesce(service, '')",
+}
 
 
 def stream_text_files(spark: SparkSession, location: str) -> DataFrame:
@@ -54,8 +62,11 @@ def followed_lines(
     return lines.where(f"written_at >= {time_literal(start)}") if start else lines
 
 
-def lines_as_log_records(lines: DataFrame) -> DataFrame:
-    """Make each line, unparsed, the body of a log record that has no time of its own."""
+def lines_as_log_records(lines: DataFrame, **known: str) -> DataFrame:
+    """Make each line the body of a log record that has no time of its own.
+
+    ``known`` gives expressions for the record's columns about which more can be said.
+    """
     attributes = ", ".join(
         f"'{key}', string({column})"
         for key, column in ORIGIN_ATTRIBUTES.items()
@@ -64,7 +75,7 @@ def lines_as_log_records(lines: DataFrame) -> DataFrame:
     columns = {
         **{name: "''" for name, data_type in schemas.LOG_RECORDS.items() if data_type == "string"},
         "ts": time_literal(EPOCH),
-        "time_unix_nano": "0L",
+        "time_unix_nano": to_unix_nanos(known.get("ts", time_literal(EPOCH))),
         "observed_ts": "written_at",
         "severity_number": "0S",
         "body": "line",
@@ -74,7 +85,7 @@ def lines_as_log_records(lines: DataFrame) -> DataFrame:
         "attributes": f"map({attributes})",
         "resource_attributes": f"CAST(map() AS {schemas.TEXT_MAP})",
     }
-    return lines.select(*named(**columns))
+    return lines.select(*named(**columns | known))
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -83,24 +94,16 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     Only top-level strings count. A time must be real and laid out like ``2025-06-10 08:06:09``,
     and a line without a message is its own body.
     """
-    line_type = "struct<" + ",".join(f"`{name}`:variant" for name in _JSON_FIELDS) + ">"
-    strings = {
-        name: f"if(schema_of_variant(fields.`{name}`) = 'STRING', string(fields.`{name}`), NULL)"
-        for name in _JSON_FIELDS
-    }
-    return (
-        lines.select("*", *named(fields=parse_object("line", line_type)))
-        .select("*", *named(**strings))
-        .select(
-            "line_id",
-            *named(
-                is_json="fields IS NOT NULL",
-                ts=f"if(`time` RLIKE {_TIME_LAYOUT}, try_cast(`time` AS TIMESTAMP_NTZ), NULL)",
-                observed_ts="written_at",
-                severity_text="coalesce(level, '')",
-                severity_number=severity_number("level"),
-                body="coalesce(message, line)",
-                service_name="coalesce(service, '')",
-            ),
-        )
-    )
+    return _with_fields(lines).select("line_id", *named(is_json="fields IS NOT NULL", **_PARSED))
+
+
+def json_lines_as_log_records(lines: DataFrame) -> DataFrame:
+    """Make each line a whole log record, read as in ``parse_json_lines``; no time is 1970."""
+    time = f"coalesce({_PARSED['ts']}, {time_literal(EPOCH)})"
+    return lines_as_log_records(_with_fields(lines), **_PARSED | {"ts": time})
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    strings = {name: as_text(member("fields", name)) for name in _JSON_FIELDS}
+    parsed = lines.select("*", *named(fields=parse_members("line", _JSON_FIELDS)))
+    return parsed.select("*", *named(**strings))

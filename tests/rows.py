@@ -22,6 +22,9 @@ from signalyard.sources.otlp_layout import Signal
 NOW = datetime(2025, 6, 10, 12)
 SECOND = 10**9
 
+# After a JSON object, each of these tries to close a list around it and go on as valid JSON.
+FORGED_ENDINGS = ('],"x":[1', '],"closed":true} garbage', '],"items":[{},{}', ',{"seal":""}]}')
+
 
 def ago(**age: float) -> datetime:
     return NOW - timedelta(**age)

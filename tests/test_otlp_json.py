@@ -6,7 +6,7 @@ from datetime import datetime
 
 from signalyard.sources.otlp_json import flatten_exports, metric_entries, parse_exports
 from signalyard.sources.otlp_layout import LOGS, METRICS, TRACES
-from tests.rows import exports, frame, message, pairs
+from tests.rows import FORGED_ENDINGS, exports, frame, message, pairs
 from tests.support import assert_same_rows
 
 
@@ -39,6 +39,8 @@ def test_verdicts(spark):
         *((text, "malformed", 0) for text in (good[:-1], f"[{good}]", f"{good} x", f"{good}]}}")),
         (f"{good},{good}", "malformed", 0),
         (good + good, "malformed", 0),
+        *((good + ending, "malformed", 0) for ending in FORGED_ENDINGS),
+        ('{"seal": {"a": 1, "a": 2}, ' + good[1:], "ok", 2),
         ('{"resourceSpans": ""}', "malformed", 0),
         ('{"resourceSpans": {}}', "malformed", 0),
         (with_span(status="error"), "malformed", 0),
