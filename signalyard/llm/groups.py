@@ -16,7 +16,16 @@ _REPEATS_AT_ONCE = 65_536
 
 def dealt(rows: DataFrame, *columns: str) -> DataFrame:
     """Spread rows that are small but costly, which Spark would pack into few tasks by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *columns)
+
+
+def hashed_side(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, which grows with the corpus, to be hashed by partition.
+
+    It is then not broadcast on the strength of a small file, and the wide side needs no sort.
+    """
+    return rows.hint("shuffle_hash")
 
 
 def with_totals_before(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Words, as_lists, offsets_of, owners, ranges, runs, slices
 from signalyard.llm.documents import document_key, packed, unpacked
-from signalyard.llm.groups import dealt, with_component_first, with_parts
+from signalyard.llm.groups import dealt, hashed_side, with_component_first, with_parts
 from signalyard.scaling.graphs import least_connected
 from signalyard.scratch import materialize
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     """
     _, groups = _grouped(docs, shingle_words, max_distance, tile_size)
     firsts = groups.where("first = component_first").select(F.col("first").alias("key"))
-    kept = packed(docs, key=document_key()).join(firsts, "key", "left_semi")
+    kept = packed(docs, key=document_key()).join(hashed_side(firsts), "key", "left_semi")
     return unpacked(kept.dropDuplicates(["key"]))
 
 
@@ -91,6 +91,7 @@ def linking_edges(nodes: DataFrame, max_distance: int, tile_size: int) -> DataFr
     pairs = (
         _signatures(tiles, hidden_bit=0)
         .withColumnRenamed("members", "others")
+        .hint("merge")
         .join(_signatures(tiles, hidden_bit=1), ["variant", "wildcard", "low"])
         .where(
             f"size(members) > {_COMPARISONS_IN_JOIN} / size(others)"
