@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.functions.times import utc_now
 from signalyard.jobs import backup, compaction, footprint, ingest, retention, serve, summaries
 from signalyard.jobs.forward import export_records, forward_exports
+from signalyard.jobs.repair import repair_summaries
 from signalyard.jobs.signals import append_signals, set_up, truncate
 from signalyard.plans.registry import PLANS
 from signalyard.session import build_session
@@ -65,11 +66,17 @@ INPUTS = _argument("inputs", "folder of input tables, each at <name>.parquet")
 SIGNAL = _argument("signal", "the signal", choices=SIGNALS)
 OUTPUT = _argument("--output", f"new Parquet folder for the result; else {_SHOWN_ROWS} rows show")
 NOW = _argument("--now", "the present, in UTC; by default the clock's", type=datetime.fromisoformat)
+KEEP = _argument("--keep", "a lifetime as TABLE=DAYS", type=_lifetime, action="append", default=[])
 STREAM = (
     _argument("state", "shared folder in which the stream keeps its progress"),
     _argument("--interval", "seconds between batches", type=float, default=Pace().interval_seconds),
     _argument("--once", "work off what has arrived, then end", action="store_true"),
 )
+LOG_LINES = (
+    _argument("--pattern", "paths to read", default=DEFAULT_FILE_PATTERN),
+    _argument("--start", "skip lines written before this time", type=datetime.fromisoformat),
+    _argument("--json", "parse lines, and count their errors per hour", action="store_true"),
+)
 
 
 def _pace(args: Namespace) -> Pace:
@@ -129,14 +136,18 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     STORE,
     INPUTS,
     *STREAM,
-    _argument("--batch-records", "records per file", type=int, default=collector.BATCH_RECORDS),
-    _argument("--batch-bytes", "input to take at a time; by default all", type=int),
+    _argument("--protobuf", "read binary exports instead of JSON ones", action="store_true"),
+    _argument("--batch-records", "records per write", type=int, default=collector.BATCH_RECORDS),
 )
 def _collect(spark: SparkSession, args: Namespace) -> None:
-    """Run the collector on the three streams of JSON exports."""
-    exports = collector.export_streams(TableFolder(spark, args.inputs), args.batch_bytes)
-    target = (Store(spark, args.store), args.state, _pace(args))
-    _run_streams(collector.start_collector(exports, *target, args.batch_records), args)
+    """Run the collector on the three streams of JSON exports, or on the binary ones."""
+    source = (TableFolder(spark, args.inputs), args.batch_records * collector.RECORD_BYTES)
+    target = (Store(spark, args.store), args.state, _pace(args), args.batch_records)
+    if args.protobuf:
+        queries = [collector.start_protobuf_collector(collector.protobuf_stream(*source), *target)]
+    else:
+        queries = collector.start_collector(collector.export_streams(*source), *target)
+    _run_streams(queries, args)
 
 
 @_command(
@@ -173,26 +184,24 @@ def _windows(spark: SparkSession, args: Namespace) -> None:
     _run_streams([windows.start_metric_windows(points, store, args.state, wait, _pace(args))], args)
 
 
-@_command(
-    "tail",
-    STORE,
-    INPUTS,
-    *STREAM,
-    _argument("--text", "read plain text files at INPUTS, not a table", action="store_true"),
-    _argument("--pattern", "paths to follow", default=DEFAULT_FILE_PATTERN),
-    _argument("--start", "skip lines written before this time", type=datetime.fromisoformat),
-)
-def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Store the lines of application log files as log records."""
-    if args.text:
-        lines = stream_text_files(spark, args.inputs)
-    else:
-        lines = TableFolder(spark, args.inputs).stream("log_file_lines")
-    store = Store(spark, args.store)
-    query = writer.start_log_tail(lines, store, args.state, args.pattern, args.start, _pace(args))
+def _store_lines(lines: DataFrame, args: Namespace) -> None:
+    target = (Store(lines.sparkSession, args.store), args.state)
+    query = writer.start_log_tail(lines, *target, args.pattern, args.start, _pace(args), args.json)
     _run_streams([query], args)
 
 
+@_command("tail", STORE, INPUTS, *STREAM, *LOG_LINES)
+def _tail(spark: SparkSession, args: Namespace) -> None:
+    """Store as log records the lines that agents add to the table log_file_lines."""
+    _store_lines(TableFolder(spark, args.inputs).stream("log_file_lines"), args)
+
+
+@_command("import-logs", STORE, _argument("files", "folder of text files"), *STREAM, *LOG_LINES)
+def _import_logs(spark: SparkSession, args: Namespace) -> None:
+    """Store finished log files as they are shipped; each is read once and must not grow."""
+    _store_lines(stream_text_files(spark, args.files), args)
+
+
 @_command(
     "forward",
     SIGNAL,
@@ -218,7 +227,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "serve", _argument("endpoint", "the endpoint", choices=serve.ANSWERS), STORE, INPUTS, OUTPUT
+    "serve", _argument("endpoint", "the endpoint", choices=serve.ENDPOINTS), STORE, INPUTS, OUTPUT
 )
 def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer one endpoint's requests in the table api_requests."""
@@ -231,11 +240,14 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
     STORE,
     _argument("statement", "Spark SQL, with ? for each parameter"),
     _argument("parameters", "values, as text", nargs="*"),
+    _argument("--since", "see only rows from this time on", type=datetime.fromisoformat),
+    _argument("--until", "see only rows up to this time", type=datetime.fromisoformat),
     OUTPUT,
 )
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement against the store's tables."""
-    return serve.run_sql(spark, Store(spark, args.store), args.statement, args.parameters)
+    tables = Store(spark, args.store).during(args.since, args.until)
+    return serve.run_sql(spark, tables, args.statement, args.parameters)
 
 
 @_command(
@@ -249,13 +261,16 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     summaries.rebuild(Store(spark, args.store), TABLES[args.table], since=args.since)
 
 
-@_command(
-    "expire",
-    STORE,
-    NOW,
-    _argument("--keep", "a lifetime as TABLE=DAYS", type=_lifetime, action="append", default=[]),
-    OUTPUT,
-)
+@_command("repair", STORE, NOW, KEEP)
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Mend the days on which summaries disagree with the stored signals, and list them."""
+    lifetimes = retention.LIFETIMES | dict(args.keep)
+    mended = repair_summaries(Store(spark, args.store), args.now or utc_now(), lifetimes)
+    for name, days in mended.items():
+        print(name, *days)
+
+
+@_command("expire", STORE, NOW, KEEP, OUTPUT)
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove the rows that have outlived their table's lifetime."""
     lifetimes = retention.LIFETIMES | dict(args.keep)

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+import os
 from contextlib import closing
 from uuid import uuid4
 
@@ -27,6 +28,10 @@ class Folder:
         found = self._files.globStatus(self._path(f"{name}/{prefix}*"))
         return [status.getPath().getName() for status in found or ()]
 
+    def file_sizes(self, name: str, suffix: str) -> list[int]:
+        found = self._files.globStatus(self._path(f"{name}/*{suffix}"))
+        return [status.getLen() for status in found or ()]
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -36,11 +41,21 @@ class Folder:
         draft = self.reserve(f"{name}.draft-")
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        if not self.exists(name) and self._files.rename(self._path(draft), self._path(name)):
-            self._own.discard(draft)
-            return True
-        self.remove(draft)
-        return False
+        try:
+            return self._claim(draft, name) and self.read_text(name) == text
+        finally:
+            self.remove(draft)
+
+    def _claim(self, draft: str, name: str) -> bool:
+        """Give a draft its name. A local rename would overwrite a rival's file; a link fails."""
+        if self._files.getScheme() != "file":
+            return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
+        paths = (self._files.makeQualified(self._path(each)) for each in (draft, name))
+        try:
+            os.link(*(path.toUri().getPath() for path in paths))
+        except FileExistsError:
+            return False
+        return True
 
     def reserve(self, prefix: str) -> str:
         """Invent a name that nobody else uses; what is written there may be removed again."""

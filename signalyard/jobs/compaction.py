@@ -1,17 +1,19 @@
 """Merge the many small files that appends leave behind."""
 
 import math
+from collections import defaultdict
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from signalyard.jobs.footprint import partition_sizes
 from signalyard.jobs.summaries import settle
+from signalyard.operators.filters import is_among, union_all
 from signalyard.store import Change, DerivedTable, Part, Store, Table
-from signalyard.store.layout import with_lane
+from signalyard.store.layout import in_order
 
 TARGET_FILE_BYTES = 256 * 2**20
+_SMALL_PART_BYTES = TARGET_FILE_BYTES // 4
 
 
 def _hold(table: Table) -> str:
@@ -29,22 +31,34 @@ def finished_periods(store: Store, table: Table, now: datetime) -> set[date]:
 
 
 def compact(
-    store: Store, table: Table, periods: Collection[date], file_bytes: int = TARGET_FILE_BYTES
+    store: Store,
+    table: Table,
+    periods: Collection[date],
+    file_bytes: int = TARGET_FILE_BYTES,
+    reader_grace: timedelta = timedelta(0),
 ) -> None:
     """Merge the files of some days or months into few sorted ones of about ``file_bytes``."""
     if isinstance(table, DerivedTable):
         settle(store, table)
     parts = [part for part in store.parts(table) if part.period in periods and not part.is_partial]
-    store.commit(stage_merged(store, table, parts, file_bytes))
+    store.commit_and_free(_stage_merged(store, table, parts, file_bytes), reader_grace)
 
 
-def stage_merged(
-    store: Store, table: Table, parts: Collection[Part], file_bytes: int = TARGET_FILE_BYTES
-) -> Change:
+def compact_small_writes(store: Store, table: Table, reader_grace: timedelta) -> None:
+    """Merge only the parts that are small, which costs little enough to do between batches."""
+    parts = store.parts(table)
+    if isinstance(table, DerivedTable):
+        parts = [part for part in parts if part.is_partial]
+    small = [part for part in parts if sum(store.file_sizes(part)) < _SMALL_PART_BYTES]
+    store.commit(_stage_merged(store, table, small, TARGET_FILE_BYTES))
+    store.sweep(table, reader_grace)
+
+
+def _stage_merged(store: Store, table: Table, parts: Collection[Part], file_bytes: int) -> Change:
     """Stage one write in place of many parts, without changing what the table reads as.
 
     Partial summaries are merged by key. Of other parts, periods that already have few enough
-    files are left alone. Files are dealt out whole, so a huge trace can't pile up in one task.
+    files are left alone, and the files of the others come to hold disjoint ranges of their order.
     """
     first_free = date.fromordinal(store.snapshot().marks.get(_hold(table), 1))
     parts = [part for part in parts if part.period >= first_free]
@@ -52,17 +66,24 @@ def stage_merged(
         merged = table.merge(store.scan(table, parts))
         return store.stage(table, merged, is_partial=True) + Change.retiring(parts)
 
+    file_sizes = defaultdict(list)
+    for part in parts:
+        file_sizes[part.period] += store.file_sizes(part)
     files_wanted = {
         period: wanted
-        for period, _, file_count, size in partition_sizes(store, table, parts).take(len(parts))
-        if (wanted := math.ceil(size / file_bytes)) < file_count
+        for period, sizes in file_sizes.items()
+        if (wanted := math.ceil(sum(sizes) / file_bytes)) < len(sizes)
     }
     if not files_wanted:
         return Change()
 
     def into_wanted_files(rows: DataFrame, _: Table) -> DataFrame:
-        laned = with_lane(rows, table, files_wanted, by="_metadata.file_path")
-        return laned.repartition(sum(files_wanted.values()), table.split_by, "lane").drop("lane")
+        def of(*periods: date) -> DataFrame:
+            return rows.where(is_among(table.split_by, periods))
+
+        quiet = [period for period, count in files_wanted.items() if count == 1]
+        busy = (in_order(of(each), table, n) for each, n in files_wanted.items() if n > 1)
+        return union_all([of(*quiet).repartition(max(len(quiet), 1), table.split_by), *busy])
 
     scattered = [part for part in parts if part.period in files_wanted]
     staged = store.stage(table, store.scan(table, scattered), layout=into_wanted_files)

@@ -1,27 +1,35 @@
 """Load export requests into the store: check them, flatten the good ones, set aside the rest."""
 
 import logging
-from collections.abc import Iterator, Mapping
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.jobs.dependencies import with_calls
 from signalyard.jobs.signals import inserted_now, stage_signal
 from signalyard.operators.filters import union_all, within
-from signalyard.scaling.sizes import broadcast_if_small, spread
+from signalyard.scaling.sizes import broadcast_if_small, largest_input_bytes, spread
 from signalyard.scratch import materialize
 from signalyard.session import run_together
-from signalyard.sources.otlp_json import IS_REJECTED, flatten_exports, parse_exports
+from signalyard.sources.otlp_json import IS_REJECTED, encoding_of, flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import SIGNALS, Signal
-from signalyard.sources.otlp_protobuf import protobuf_as_json
 from signalyard.store import Change, ConcurrentChangeError, Store, Table
 from signalyard.store.catalog import EXPORT_RECEIPTS, REJECTED_EXPORTS, REVERSED_SPANS, TABLES
 
 logger = logging.getLogger(__name__)
 
+StageRecords = Callable[[Table, DataFrame], Change]
+
+# The stored input that one commit of a load takes, which bounds what is cached at a time.
+LOAD_BYTES_PER_CORE = 256 * 2**20
+
 _REQUEST = ("signal_type", "encoding", "export_id", "received_at", "verdict")
 
 
@@ -35,51 +43,64 @@ class LoadReport(NamedTuple):
     reversed_spans: int
 
 
-def load_exports(store: Store, exports: DataFrame, signal: Signal) -> LoadReport:
+def load_exports(
+    store: Store, exports: DataFrame, signal: Signal, bytes_per_core: int = LOAD_BYTES_PER_CORE
+) -> LoadReport:
     """Append the records of one signal's JSON or protobuf requests to the store.
 
     Every request gets a row in ``export_receipts``, and one that has a receipt is not loaded
     again. Missing and malformed ones go to ``rejected_exports`` unchanged. Derived tables that
-    the store has are updated, and all of this becomes visible at once.
+    the store has are updated. All of this becomes visible at once for each range of export ids
+    that a large input is cut into, and a rerun after a stop goes on with the rest.
     """
-    load = store.snapshot().next_load(f"{_encoding(exports)} exports of {signal.name}")
-    change = stage_exports(store, exports, signal, skip_known=True)
-    if not store.commit(change, load if change.added else None):
-        raise ConcurrentChangeError(f"another job has loaded {load.name} meanwhile")
-    report = LoadReport(
-        signal.name,
-        new_exports=change.row_counts[EXPORT_RECEIPTS.name],
-        rejected_exports=change.row_counts[REJECTED_EXPORTS.name],
-        records=change.row_counts[signal.record_table],
-        reversed_spans=change.row_counts[REVERSED_SPANS],
-    )
-    logger.info("loaded %s", report)
-    return report
+    batches = _id_ranges(exports, bytes_per_core)
+    return _report(signal, sum((_load(store, batch, signal) for batch in batches), Counter()))
 
 
-def load_mixed_exports(store: Store, exports: DataFrame) -> list[LoadReport]:
+def load_mixed_exports(
+    store: Store, exports: DataFrame, bytes_per_core: int = LOAD_BYTES_PER_CORE
+) -> list[LoadReport]:
     """Load requests that name their signal in ``signal_type`` into the three signal tables."""
-    jobs = (
-        partial(load_exports, store, exports.where(f"signal_type = '{name}'"), signal)
-        for name, signal in SIGNALS.items()
-    )
-    return run_together(store.spark, jobs)
+    totals = {signal: Counter() for signal in SIGNALS.values()}
+    for batch in _id_ranges(exports, bytes_per_core):
+        with by_signal(batch) as parted:
+            jobs = (partial(_load, store, own, signal) for signal, own in parted.items())
+            for signal, counts in zip(parted, run_together(store.spark, jobs)):
+                totals[signal] += counts
+    return [_report(signal, counts) for signal, counts in totals.items()]
+
+
+@contextmanager
+def by_signal(exports: DataFrame) -> Iterator[dict[Signal, DataFrame]]:
+    """Part a batch of requests by their ``signal_type``, reading it only once."""
+    with _cached(exports) as read:
+        yield {signal: read.where(f"signal_type = '{name}'") for name, signal in SIGNALS.items()}
 
 
-def stage_exports(store: Store, exports: DataFrame, signal: Signal, skip_known: bool) -> Change:
-    """Stage the records, receipts and rejections of a batch, parsing each payload once.
+def stage_exports(
+    store: Store,
+    exports: DataFrame,
+    signal: Signal,
+    stage_records: StageRecords,
+    skip_known: bool = False,
+) -> Change:
+    """Stage the records, receipts and rejections of a batch, from one pass over its payloads.
 
     A stream never hands in a request twice, so it needn't pay for ``skip_known``.
     """
     requests = _labelled(exports, signal)
     if skip_known:
         requests = _not_yet_in(store, EXPORT_RECEIPTS, requests)
-    with _parsed_once(requests, signal) as checked:
-        records = inserted_now(flatten_exports(checked, signal, keep=["export_id"]))
+    rejected_payload = F.expr(f"if({IS_REJECTED}, payload, NULL)")
+    parsed = parse_exports(requests, signal).withColumn("payload", rejected_payload)
+    about_request = [name for name in parsed.columns if name not in ("message", "export_id")]
+    flat = flatten_exports(parsed, signal, ["export_id", *about_request], with_requests=True)
+    with _cached(flat) as rows:
+        records = inserted_now(rows.where("NOT is_request").drop("is_request", *about_request))
         jobs = [
-            partial(stage_signal, store, TABLES[signal.record_table], records),
-            partial(store.stage, EXPORT_RECEIPTS, _receipts(checked)),
-            partial(stage_rejections, store, checked, skip_known),
+            partial(stage_records, TABLES[signal.record_table], records),
+            partial(store.stage, EXPORT_RECEIPTS, _receipts(rows.where("is_request"))),
+            partial(stage_rejections, store, rows, skip_known),
         ]
         return Change.of(run_together(store.spark, jobs))
 
@@ -97,7 +118,7 @@ def check_exports(store: Store, exports: Mapping[Signal, DataFrame]) -> DataFram
 
 def with_verdicts(exports: DataFrame, signal: Signal) -> DataFrame:
     """Give the requests, payloads included, with their verdicts worked out once."""
-    return materialize(_parsed(_labelled(exports, signal), signal).drop("message"))
+    return materialize(parse_exports(_labelled(exports, signal), signal).drop("message"))
 
 
 def stage_rejections(store: Store, checked: DataFrame, skip_known: bool = True) -> Change:
@@ -114,30 +135,49 @@ def stage_rejections(store: Store, checked: DataFrame, skip_known: bool = True)
     return staged
 
 
-def _encoding(exports: DataFrame) -> str:
-    return "protobuf" if dict(exports.dtypes)["payload"] == "binary" else "json"
+def _id_ranges(exports: DataFrame, bytes_per_core: int) -> list[DataFrame]:
+    """Cut requests into batches. Ids are given on receipt, so a batch skips the others' files."""
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    count = math.ceil(largest_input_bytes(exports) / (cores * bytes_per_core))
+    if count <= 1 or not exports.inputFiles():
+        return [exports]
+    shares = [number / count for number in range(1, count)]
+    (cuts,) = exports.select(F.percentile_approx("export_id", shares)).first()
+    bounds = pairwise([-(2**63), *sorted(set(cuts or [])), 2**63])
+    return [exports.where(F.col("export_id").between(low, high - 1)) for low, high in bounds]
 
 
-def _labelled(exports: DataFrame, signal: Signal) -> DataFrame:
-    labels = {"signal_type": F.lit(signal.name), "encoding": F.lit(_encoding(exports))}
-    return spread(exports, "export_id").withColumns(labels)
+def _load(store: Store, exports: DataFrame, signal: Signal) -> Counter[str]:
+    load = store.snapshot().next_load(f"{encoding_of(exports)} exports of {signal.name}")
+    change = stage_exports(store, exports, signal, partial(stage_signal, store), skip_known=True)
+    if not store.commit(with_calls(store, change), load if change.added else None):
+        raise ConcurrentChangeError(f"another job has loaded {load.name} meanwhile")
+    return change.row_counts
 
 
-def _parsed(requests: DataFrame, signal: Signal) -> DataFrame:
-    if _encoding(requests) == "json":
-        return parse_exports(requests, signal)
-    as_json = requests.withColumn("json_text", protobuf_as_json("payload", signal))
-    return parse_exports(as_json, signal, "json_text").drop("json_text")
+def _report(signal: Signal, counts: Counter[str]) -> LoadReport:
+    report = LoadReport(
+        signal.name,
+        new_exports=counts[EXPORT_RECEIPTS.name],
+        rejected_exports=counts[REJECTED_EXPORTS.name],
+        records=counts[signal.record_table],
+        reversed_spans=counts[REVERSED_SPANS],
+    )
+    logger.info("loaded %s", report)
+    return report
+
+
+def _labelled(exports: DataFrame, signal: Signal) -> DataFrame:
+    labels = {"signal_type": F.lit(signal.name), "encoding": F.lit(encoding_of(exports))}
+    return spread(exports, "export_id").withColumns(labels)
 
 
 @contextmanager
-def _parsed_once(requests: DataFrame, signal: Signal) -> Iterator[DataFrame]:
-    rejected_payload = F.expr(f"if({IS_REJECTED}, payload, NULL)")
-    checked = _parsed(requests, signal).withColumn("payload", rejected_payload).persist()
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        yield checked
+        yield rows.persist()
     finally:
-        checked.unpersist()
+        rows.unpersist()
 
 
 def _receipts(checked: DataFrame) -> DataFrame:

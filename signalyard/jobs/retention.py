@@ -29,6 +29,11 @@ class Lifetime(NamedTuple):
         day = min(start.day, calendar.monthrange(year, month + 1)[1])
         return start.replace(year, month + 1, day) + timedelta(days=self.days)
 
+    def is_over(self, start: str, now: datetime) -> str:
+        """Tell in SQL whether a time, cut to seconds, plus this lifetime has come."""
+        lifetime = f"make_interval(0, {self.months:d}, 0, {self.days:d})"
+        return f"{floor_time_by(start, '1')} + {lifetime} <= {time_literal(now)}"
+
     def first_whole_day(self, now: datetime) -> date:
         """Give the earliest day of which no row has expired."""
         midnight = datetime.combine(as_utc(now).date(), time.min)
@@ -59,11 +64,17 @@ LIFETIMES = {
 ARCHIVE_AGE = timedelta(days=90)
 
 
-def expire(store: Store, now: datetime, lifetimes: Mapping[str, Lifetime] = LIFETIMES) -> DataFrame:
+def expire(
+    store: Store,
+    now: datetime,
+    lifetimes: Mapping[str, Lifetime] = LIFETIMES,
+    reader_grace: timedelta = timedelta(0),
+) -> DataFrame:
     """Remove each listed table's rows whose time, cut to seconds, plus lifetime has come.
 
     Wholly expired days and months are dropped unread, and only files that the limit runs
     through are rewritten. Gives each table's rows before and after, read from the store.
+    Expired files of this run are deleted after ``reader_grace``; the bytes of others are logged.
     """
     tables = [TABLES[name] for name in lifetimes if name in store]
     if not tables:
@@ -77,8 +88,10 @@ def expire(store: Store, now: datetime, lifetimes: Mapping[str, Lifetime] = LIFE
         # What a stream has added to such a table since then doesn't know its final time yet.
         timed = [part for part in before if not (rows_can_move and part.is_partial)]
         change = _stage_expiry(store, table, timed, lifetimes[table.name], as_utc(now))
-        store.commit(change)
-        return _row_counts(store, table, before, (before - change.retired) | change.added)
+        counts = _row_counts(store, table, before, (before - change.retired) | change.added)
+        report = store.spark.createDataFrame(counts.toArrow(), counts.schema)
+        store.commit_and_free(change, reader_grace)
+        return report
 
     counts = run_together(store.spark, (partial(expire_table, table) for table in tables))
     return stacked("table_name", {table.name: rows for table, rows in zip(tables, counts)})
@@ -111,10 +124,7 @@ def _stage_expiry(
 
     change = Change.retiring(dropped)
     if borderline:
-        is_expired = (
-            f"{floor_time_by(table.time_column, '1')}"
-            f" + make_interval(0, {lifetime.months:d}, 0, {lifetime.days:d}) <= {time_literal(now)}"
-        )
+        is_expired = lifetime.is_over(table.time_column, now)
         expired = store.scan(table, borderline).where(is_expired)
         periods = expired.selectExpr(f"collect_set({table.split_by})").first()[0]
         if cut := [part for part in borderline if part.period in periods]:
@@ -129,6 +139,7 @@ def archive_cold_days(
     now: datetime,
     age: timedelta = ARCHIVE_AGE,
     tables: Iterable[Table] = SIGNAL_TABLES,
+    reader_grace: timedelta = timedelta(0),
 ) -> None:
     """Move the days that ended at least ``age`` ago to the archive, which is a store as well.
 
@@ -150,6 +161,7 @@ def archive_cold_days(
             copy = archive.stage_copy(table, store, to_copy)
             archive.commit(copy + Change(marks=dict(map(origin, to_copy))))
         archive.create(table)
-        store.commit(Change.retiring(cold) + hold_periods_before(table, date.min))
+        release = Change.retiring(cold) + hold_periods_before(table, date.min)
+        store.commit_and_free(release, reader_grace)
 
     run_together(store.spark, (partial(move, table) for table in tables))

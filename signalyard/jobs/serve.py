@@ -2,18 +2,21 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions import named
+from signalyard.functions.times import clamped, time_literal
 from signalyard.operators import serving
+from signalyard.operators.latency import STATS_LOOKBACK
 from signalyard.operators.requests import decode_requests
 from signalyard.scratch import materialize_and_measure
 from signalyard.session import run_together
-from signalyard.store import Store
+from signalyard.store import Store, TimeSlice
 from signalyard.store.catalog import REFUSED_REQUESTS
 from signalyard.store.layout import as_given
 
@@ -21,18 +24,13 @@ logger = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
-ANSWERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
-    "traces": lambda asked, tables: serving.answer_trace_requests(asked, tables["spans"]),
-    "logs": lambda asked, tables: serving.answer_log_requests(asked, tables["log_records"]),
-    "metrics": serving.answer_metric_requests,
-    "stats": lambda asked, tables: serving.answer_stats_requests(asked, tables["spans"]),
-}
+ENDPOINTS = ("traces", "logs", "metrics", "stats")
 
 
 def check_requests(requests: DataFrame, store: Store) -> DataFrame:
     """Decode requests, add the refused ones to ``refused_requests`` and log their number."""
-    decoded, refusals = _decode_once(requests)
-    _report_refusals(store, decoded, refusals)
+    decoded, seen = _decode_once(requests)
+    _report_refusals(store, decoded, seen["refused"])
     return decoded
 
 
@@ -43,29 +41,54 @@ def serve_requests(
 
     Answers come from the store, unless other ``tables`` are given.
     """
-    answer = ANSWERS[endpoint]
-    decoded, refusals = _decode_once(requests.where(f"endpoint = '{endpoint}'"))
+    if endpoint not in ENDPOINTS:
+        raise ValueError(f"the endpoint must be one of {ENDPOINTS}, not {endpoint}")
+    decoded, seen = _decode_once(requests.where(f"endpoint = '{endpoint}'"))
+    if tables is None:
+        tables = store.during(seen["first_asked"], seen["last_asked"])
     jobs = [
-        partial(answer, decoded, store if tables is None else tables),
-        partial(_report_refusals, store, decoded, refusals),
+        partial(_answer, decoded, endpoint, tables),
+        partial(_report_refusals, store, decoded, seen["refused"]),
     ]
     answers, _ = run_together(store.spark, jobs)
     return answers
 
 
-def _decode_once(requests: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+def _answer(requests: DataFrame, endpoint: str, tables: Tables) -> DataFrame:
+    def searched(name: str) -> tuple[DataFrame, set[date] | None]:
+        return tables[name], tables.periods(name) if isinstance(tables, TimeSlice) else None
+
+    match endpoint:
+        case "traces":
+            return serving.answer_trace_requests(requests, *searched("spans"))
+        case "logs":
+            return serving.answer_log_requests(requests, *searched("log_records"))
+        case "metrics":
+            return serving.answer_metric_requests(requests, tables)
+    return serving.answer_stats_requests(requests, tables["spans"])
+
+
+def _decode_once(requests: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Also count the refused requests, and find the times that the others ask about."""
+
+    def asked(bound: str, for_stats: str, if_open: datetime) -> str:
+        time = f"if(endpoint = 'stats', {for_stats}, coalesce({bound}, {time_literal(if_open)}))"
+        return f"if(refusal IS NULL, {time}, NULL)"
+
+    since = f"received_at - INTERVAL {STATS_LOOKBACK.seconds} SECONDS"
     return materialize_and_measure(
         decode_requests(requests),
-        **{name: f"count_if(endpoint = '{name}' AND refusal IS NOT NULL)" for name in ANSWERS},
-        total="count(refusal)",
+        refused="count(refusal)",
+        first_asked=clamped(f"min({asked('start_time', since, datetime.min)})"),
+        last_asked=clamped(f"max({asked('end_time', 'received_at', datetime.max)})"),
     )
 
 
-def _report_refusals(store: Store, decoded: DataFrame, refusals: dict[str, int]) -> None:
-    if refusals["total"]:
+def _report_refusals(store: Store, decoded: DataFrame, count: int) -> None:
+    if count:
         refused = decoded.where("refusal IS NOT NULL").selectExpr(*REFUSED_REQUESTS.columns)
         store.commit(store.stage(REFUSED_REQUESTS, refused, layout=as_given))
-        logger.warning("refused requests: %s; see %s", refusals, REFUSED_REQUESTS.name)
+        logger.warning("refused %d requests; see %s", count, REFUSED_REQUESTS.name)
 
 
 def refusals_per_endpoint(store: Store) -> DataFrame:
@@ -80,7 +103,8 @@ def run_sql(
     """Run a statement in which tables go by their names and each ``?`` is a parameter.
 
     Spark binds parameters as values, so they can never change the statement. The tables that
-    it mentions become temporary views of the session.
+    it mentions become temporary views of the session. Spark can't tell days from a condition on
+    a time, so pass ``store.during(start, end)`` to keep a statement to the days that it needs.
     """
     words = set(re.findall(r"\w+", statement.lower()))
     for name in words.intersection(tables):

@@ -1,17 +1,19 @@
 """Set up a store, add typed signal rows to it, and empty its tables."""
 
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import time_literal, utc_now
+from signalyard.jobs.dependencies import with_calls
 from signalyard.jobs.summaries import rebuild, stage_partial
 from signalyard.session import run_together
 from signalyard.store import Change, DerivedTable, Load, Store, Table
 from signalyard.store.catalog import DERIVED_TABLES, SIGNAL_TABLES, STANDARD_SUMMARIES, TABLES
-from signalyard.store.layout import by_period_on_all_cores
+from signalyard.store.layout import Layout, in_order
 
 
 def inserted_now(records: DataFrame) -> DataFrame:
@@ -28,12 +30,12 @@ def followers(store: Store, table: Table) -> list[DerivedTable]:
     ]
 
 
-def stage_signal(store: Store, table: Table, rows: DataFrame) -> Change:
+def stage_signal(store: Store, table: Table, rows: DataFrame, layout: Layout = in_order) -> Change:
     """Stage signal rows together with their share of every derived table that follows them.
 
     The summaries are made from the files just written, so the rows are computed only once.
     """
-    staged = store.stage(table, rows, layout=by_period_on_all_cores)
+    staged = store.stage(table, rows, layout=layout)
     following = followers(store, table)
     if not staged.added or not following:
         return staged
@@ -57,7 +59,7 @@ def append_signals(
     if load and store.snapshot().has(load):
         return
     jobs = (partial(stage_signal, store, TABLES[name], rows) for name, rows in batches.items())
-    store.commit(Change.of(run_together(store.spark, jobs)), load)
+    store.commit(with_calls(store, Change.of(run_together(store.spark, jobs))), load)
 
 
 def add_summaries(store: Store, tables: Iterable[DerivedTable]) -> None:
@@ -80,10 +82,10 @@ def set_up(store: Store, signals: Mapping[str, DataFrame] | None = None) -> None
     add_summaries(store, STANDARD_SUMMARIES)
 
 
-def truncate(store: Store, *table_names: str) -> None:
+def truncate(store: Store, *table_names: str, reader_grace: timedelta = timedelta(0)) -> None:
     """Empty tables, which stay readable with their columns; a missing one is no error.
 
     To load the same exports again afterwards, empty ``export_receipts`` as well.
     """
-    snapshot = store.snapshot()
-    store.commit(Change.retiring(part for part in snapshot.parts if part.table in table_names))
+    parts = (part for part in store.snapshot().parts if part.table in table_names)
+    store.commit_and_free(Change.retiring(parts), reader_grace)

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions import named
 from signalyard.functions.times import HOUR, time_literal
 from signalyard.operators.filters import within
 from signalyard.operators.rollups import coarsen
 from signalyard.scaling.sizes import broadcast_if_small
-from signalyard.schemas import TEXT_MAP
 from signalyard.store import Change, DerivedTable, Load, Part, Store
 from signalyard.store.catalog import METRICS_1H, METRICS_5M
 
@@ -42,10 +42,24 @@ def rebuild(
 
 
 def rebuild_hourly_from_five_minutes(store: Store, since: datetime | None = None) -> None:
-    """Replace the hourly rollup from ``since`` on, when raw points are no longer there."""
+    """Rebuild the hourly rollup from the five-minute one, when raw points are no longer there.
+
+    Hourly rows live longer. So by default, hours of which the five-minute rollup has fewer points
+    than the hourly one are kept as they are. With ``since``, all hours from then on are replaced.
+    """
     snapshot = store.snapshot()
+    old = snapshot.parts_of(METRICS_1H.name)
     hourly = coarsen(store.read(METRICS_5M, snapshot.parts_of(METRICS_5M.name)), HOUR)
-    store.commit(_replacement(store, METRICS_1H, snapshot.parts_of(METRICS_1H.name), hourly, since))
+    if old and not since:
+        stored = store.read(METRICS_1H, old).select(*hourly.columns)
+        balance = stored.select("bucket_start", "value_count").union(
+            hourly.selectExpr("bucket_start", "-value_count")
+        )
+        lost = balance.groupBy("bucket_start").agg(*named(points="sum(value_count)"))
+        outlived = broadcast_if_small(lost.where("points > 0"))
+        kept = stored.join(outlived, "bucket_start", "left_semi")
+        hourly = kept.unionByName(hourly.join(outlived, "bucket_start", "left_anti"))
+    store.commit(_replacement(store, METRICS_1H, old, hourly, since))
 
 
 def _replacement(
@@ -90,13 +104,9 @@ def _periods_with_keys(
     store: Store, table: DerivedTable, parts: list[Part], keys_from: list[Part]
 ) -> set[date]:
     """Find the periods among ``parts`` that hold a key of the other parts, by keys alone."""
-    key = [
-        f"sort_array(map_entries({name})) AS {name}" if table.columns[name] == TEXT_MAP else name
-        for name in table.key
-    ]
-    wanted = broadcast_if_small(store.scan(table, keys_from).selectExpr(*key))
-    stored = store.scan(table, parts).selectExpr(*key, table.split_by)
-    found = stored.join(wanted, list(table.key), "left_semi")
+    key = f"{table.comparable_key} AS key"
+    wanted = broadcast_if_small(store.scan(table, keys_from).selectExpr(key))
+    found = store.scan(table, parts).selectExpr(key, table.split_by).join(wanted, "key", "left_semi")
     return set(found.selectExpr(f"collect_set({table.split_by})").first()[0])
 
 

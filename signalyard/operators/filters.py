@@ -1,7 +1,7 @@
 """Conditions that searches and charts share, written so that Spark can skip files with them."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,15 @@ def after(rows: DataFrame, start: datetime) -> DataFrame:
     return within(rows, start + ONE_MICROSECOND)
 
 
+def is_among(day: str, days: Iterable[date]) -> str:
+    listed = ", ".join(f"DATE '{each}'" for each in sorted(days))
+    return f"{day} IN ({listed})" if listed else "false"
+
+
+def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+    return rows.where(is_among("day", days))
+
+
 def where_equal(rows: DataFrame, **wanted: str | None) -> DataFrame:
     """Require exact column values; an empty one sets no condition."""
     for column, value in wanted.items():

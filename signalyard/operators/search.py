@@ -10,7 +10,7 @@ from signalyard.functions.attributes import sorted_pairs
 from signalyard.functions.wildcards import like_pattern, longest_literal
 from signalyard.operators.filters import where_equal, with_attributes, within
 from signalyard.scaling.ranking import top_rows
-from signalyard.scaling.sizes import checked_join_side
+from signalyard.scaling.sizes import checked_join_side, scan_conditions
 
 DEFAULT_LIMIT = 100
 
@@ -145,9 +145,10 @@ def newest_traces(
 
 
 def spans_of_traces(spans: DataFrame, traces: DataFrame) -> DataFrame:
-    """Fetch all spans of some indexed traces, skipping the days before the first began."""
+    """Fetch all spans of some indexed traces by id, skipping the days before the first began."""
     chosen, seen = checked_join_side(
         traces.selectExpr("trace_id", "min_timestamp AS trace_start", "span_count"),
         first_start="min(trace_start)",
     )
-    return within(spans, seen["first_start"]).join(chosen, "trace_id")
+    (is_chosen,) = scan_conditions(chosen.select("trace_id")).values()
+    return within(spans, seen["first_start"]).where(is_chosen).join(chosen, "trace_id")

@@ -1,7 +1,7 @@
 """Answer a whole table of decoded query requests at once, sharing the scans between them."""
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute, holds_all
 from signalyard.functions.times import (
+    HOUR,
     MINUTE,
     NANOS_PER_SECOND,
     clamped,
@@ -17,7 +18,7 @@ from signalyard.functions.times import (
     floor_time_by,
 )
 from signalyard.functions.wildcards import is_plain, like_pattern, longest_literal
-from signalyard.operators.filters import stacked, within
+from signalyard.operators.filters import on_days, stacked, within
 from signalyard.operators.latency import STATS_LOOKBACK, service_stats_by, with_hour
 from signalyard.operators.rollups import ROLLUP_MERGES
 from signalyard.operators.search import (
@@ -28,7 +29,7 @@ from signalyard.operators.search import (
 )
 from signalyard.operators.series import AGGREGATIONS, TIER_TABLES, tier_rows
 from signalyard.scaling.ranking import top_rows
-from signalyard.scaling.sizes import broadcast_if_small, checked_join_side
+from signalyard.scaling.sizes import checked_join_side, scan_conditions
 
 _IS_IN_SCOPE = """
     (request.start_time IS NULL OR ts >= request.start_time)
@@ -37,23 +38,35 @@ _IS_IN_SCOPE = """
 """
 _HAS_ATTRIBUTES = f"(size(request.filters) = 0 OR {holds_all('request.filters')})"
 
+# A search is keyed by its most selective equality: the trace, else the service, else none.
+_ROUTE = "CASE WHEN trace_id != '' THEN 'trace_id' WHEN service_name != '' THEN 'service_name' END"
+_KEYED_ROUTES = ("trace_id", "service_name")
+_OPEN_ROUTE = "open"
+
 
 def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
     return requests.where(f"endpoint = '{endpoint}' AND refusal IS NULL")
 
 
-def answer_trace_requests(requests: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each valid traces request its newest matching spans, with ``place`` and ``total``."""
+def answer_trace_requests(
+    requests: DataFrame, spans: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
+    """Give each valid traces request its newest matching spans, with ``place`` and ``total``.
+
+    Knowing the ``days`` that have spans saves a scan.
+    """
     lasts_as_asked = """
         duration_ns >= request.min_duration
         AND (request.max_duration <= 0 OR duration_ns <= request.max_duration)
     """
     routed = _routed(_valid(requests, "traces"), "min_duration", "max_duration")
-    by_start = spans.withColumns({"ts": spans.start_time, "time_unix_nano": spans.start_unix_nano})
-    return _newest_matches(routed, by_start, lasts_as_asked, newest_span_first(), SPAN_RESULT)
+    by_start = spans.withColumn("time_unix_nano", spans.start_unix_nano)
+    return _newest_matches(routed, by_start, days, lasts_as_asked, newest_span_first(), SPAN_RESULT)
 
 
-def answer_log_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
+def answer_log_requests(
+    requests: DataFrame, logs: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
     """Give each valid logs request its newest matching logs, with ``place`` and ``total``."""
     # A pattern that is no constant is compiled anew for each row, so LIKE is the last resort.
     reads_as_asked = f"""
@@ -70,40 +83,51 @@ def answer_log_requests(requests: DataFrame, logs: DataFrame) -> DataFrame:
         is_plain(text).alias("is_plain"),
     )
     routed = _routed(searches, "severity", "filters", "pattern", "literal", "is_plain")
-    return _newest_matches(routed, logs, reads_as_asked, newest_log_first(), LOG_RESULT)
+    return _newest_matches(routed, logs, days, reads_as_asked, newest_log_first(), LOG_RESULT)
 
 
 def _routed(requests: DataFrame, *fields: str) -> DataFrame:
-    """Key each request by its most selective equality: the trace, else the service, else none.
-
-    Every row offers all three keys, so requests find their rows by an equi-join.
-    """
     shared = ("request_id", "row_limit", "start_time", "end_time", "service_name")
     return requests.selectExpr(
-        "CASE WHEN trace_id != '' THEN 0 WHEN service_name != '' THEN 1 ELSE 2 END AS route",
+        f"coalesce({_ROUTE}, '{_OPEN_ROUTE}') AS route",
         "if(trace_id != '', trace_id, service_name) AS route_key",
         f"struct({', '.join((*shared, *fields))}) AS request",
     )
 
 
+def _offers(routed: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+    """Give each route a scan of its own, into which the keys of its requests are pushed."""
+    keys = named(**{route: f"if(route = '{route}', route_key, NULL)" for route in _KEYED_ROUTES})
+    offers = {
+        route: rows.where(is_wanted).withColumn("route_key", F.col(route))
+        for route, is_wanted in scan_conditions(routed.select(*keys)).items()
+    }
+    return offers | {_OPEN_ROUTE: rows.withColumn("route_key", F.lit(""))}
+
+
 def _matches(
-    rows: DataFrame, wanted: DataFrame, time_keys: Sequence[str], condition: str, **measures: str
+    offers: Mapping[str, DataFrame],
+    wanted: DataFrame,
+    time_keys: Sequence[str],
+    condition: str,
+    **measures: str,
 ) -> tuple[DataFrame, dict]:
-    """Pair rows with the requests that want them, reading only the days that any request wants.
+    """Pair rows with the requests that want them; a route reads only the days wanted of it.
 
     Also gives ``measures`` of the wanted table.
     """
-    wanted, seen = checked_join_side(wanted, days="collect_set(day)", **measures)
-    offers = rows.where(F.col("day").isin(seen["days"])).selectExpr(
-        "*", "posexplode(array(trace_id, service_name, '')) AS (route, route_key)"
-    )
-    candidates = offers.join(wanted, [*time_keys, "route", "route_key"])
+    days = {route: f"collect_set(if(route = '{route}', day, NULL))" for route in offers}
+    wanted, seen = checked_join_side(wanted, **days, **measures)
+    used = [route for route in offers if seen[route]] or [_OPEN_ROUTE]
+    rows = stacked("route", {route: on_days(offers[route], seen[route]) for route in used})
+    candidates = rows.join(wanted, [*time_keys, "route", "route_key"])
     return candidates.where(f"{_IS_IN_SCOPE} AND {condition}"), seen
 
 
 def _newest_matches(
     routed: DataFrame,
     rows: DataFrame,
+    days: Collection[date] | None,
     condition: str,
     order: Sequence[Column | str],
     columns: Sequence[str],
@@ -116,12 +140,12 @@ def _newest_matches(
     if "day" not in rows.columns:
         rows = rows.select("*", *named(day=day_of("ts")))
     minute = floor_divide("time_unix_nano", MINUTE * NANOS_PER_SECOND)
-    rows = rows.select("*", *named(minute=minute))
+    offers = _offers(routed, rows.select("*", *named(minute=minute)))
 
-    all_matches, _ = _matches(rows, _per_day(routed, rows), ["day"], condition)
+    all_matches, _ = _matches(offers, _per_day(routed, rows, days), ["day"], condition)
     per_request = "PARTITION BY request_id"
     later_minutes = "ORDER BY minute DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    filling_minutes = (
+    filling = (
         all_matches.groupBy("request.request_id", "request.row_limit", "day", "minute")
         .count()
         .selectExpr(
@@ -135,28 +159,31 @@ def _newest_matches(
         .join(routed, F.expr("request_id = request.request_id"))
     )
 
-    newest, seen = _matches(rows, filling_minutes, ["day", "minute"], condition, most="max(total)")
+    newest, seen = _matches(offers, filling, ["day", "minute"], condition, most="max(total)")
     ranked = top_rows(newest, ["request_id", "minute"], order, seen["most"] or 1)
     placed = ranked.selectExpr("request_id", "newer + place AS place", "total", *columns)
     return placed.where("place <= total")
 
 
-def _per_day(routed: DataFrame, rows: DataFrame) -> DataFrame:
+def _per_day(routed: DataFrame, rows: DataFrame, days: Collection[date] | None) -> DataFrame:
     """Repeat each request for the days of its range that have rows, which bounds open ranges."""
-    stored_days = rows.select("day").distinct().selectExpr("collect_list(day)")
+    if days is None:
+        stored_days = rows.select("day").distinct().selectExpr("collect_list(day)").scalar()
+    else:
+        stored_days = F.lit(sorted(days)).cast("array<date>")
     in_range = f"""filter(stored_days, day ->
         coalesce(day >= {day_of("request.start_time")}, true)
         AND coalesce(day <= {day_of("request.end_time")}, true)
     )"""
-    with_days = routed.withColumn("stored_days", stored_days.scalar())
+    with_days = routed.withColumn("stored_days", stored_days)
     return with_days.selectExpr(*routed.columns, f"explode({in_range}) AS day")
 
 
 def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give each valid metrics request its series, one ``value`` per step and list of labels.
 
-    Each tier is read once, and only over the times asked of it. On rollups ``avg`` is the
-    plain mean of the rows' means.
+    Each tier is read once, and only for the metrics and times asked of it. On rollups ``avg``
+    is the plain mean of the rows' means.
     """
     fields = "request_id, start_time, end_time, service_name, filters, group_by, step_seconds"
     wanted, seen = checked_join_side(
@@ -174,6 +201,7 @@ def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame])
         tier: tier_rows(tables, tier, seen[f"start_time_{tier}"], seen[f"end_time_{tier}"])
         for tier in asked_tiers
     }
+    (is_asked,) = scan_conditions(wanted.select("metric_name")).values()
 
     keys = named(
         request_id="request.request_id",
@@ -185,6 +213,7 @@ def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame])
     cases = " ".join(f"WHEN '{name}' THEN double({value})" for name, value in measures.items())
     return (
         stacked("tier", rows)
+        .where(is_asked)
         .join(wanted, ["tier", "metric_name"])
         .where(f"{_IS_IN_SCOPE} AND {_HAS_ATTRIBUTES}")
         .groupBy(*keys, "tier", "aggregation")
@@ -194,22 +223,18 @@ def answer_metric_requests(requests: DataFrame, tables: Mapping[str, DataFrame])
 
 
 def answer_stats_requests(requests: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each stats request the service statistics from an hour before it was received.
+    """Give each stats request the service statistics of the hour up to when it was received.
 
     Requests of one moment share one answer, which finds its spans by their hour.
     """
-    asked = _valid(requests, "stats").selectExpr(
-        "request_id", f"received_at - INTERVAL {STATS_LOOKBACK.seconds} SECONDS AS since"
-    )
-    earliest = asked.selectExpr("min(since)").first()[0]
-    recent = with_hour(within(spans, earliest or datetime.max))
-    stored_hours = recent.select("bucket_start").distinct().selectExpr("collect_list(bucket_start)")
-    covered = "filter(hours, hour -> hour > since - INTERVAL 1 HOUR)"
-    moments = (
-        asked.select("since")
-        .distinct()
-        .withColumn("hours", stored_hours.scalar())
-        .selectExpr("since", f"explode({covered}) AS bucket_start")
+    asked = _valid(requests, "stats").select("request_id", "received_at")
+    since = f"received_at - INTERVAL {STATS_LOOKBACK.seconds} SECONDS"
+    hours = ", ".join(floor_time_by(end, str(HOUR)) for end in (since, "received_at"))
+    moments, seen = checked_join_side(
+        asked.select("received_at").distinct().selectExpr("*", f"stack(2, {hours}) AS bucket_start"),
+        first=f"min({since})",
+        last="max(received_at)",
     )
-    counted = recent.join(broadcast_if_small(moments), "bucket_start").where("ts >= since")
-    return asked.join(service_stats_by(counted, ["since"]), "since").drop("since")
+    recent = with_hour(within(spans, seen["first"] or datetime.max, seen["last"]))
+    counted = recent.join(moments, "bucket_start").where(f"ts BETWEEN {since} AND received_at")
+    return asked.join(service_stats_by(counted, ["received_at"]), "received_at").drop("received_at")

@@ -10,6 +10,7 @@ from signalyard.jobs.serve import check_requests, run_sql, serve_requests
 from signalyard.jobs.signals import append_signals
 from signalyard.operators.filters import union_all
 from signalyard.operators.latency import recent_service_stats
+from signalyard.operators.requests import decode_requests, request_rates
 from signalyard.operators.rollups import POINT_MEASURES
 from signalyard.operators.series import AGGREGATIONS, TIER_TABLES, daily_history, query_series
 from signalyard.plans.common import NOW, read, scratch_store, shown, store_with_summaries
@@ -33,6 +34,11 @@ def validate_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def api_request_rates_5m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each endpoint's request rate, error rate and success percentage per five minutes."""
+    return request_rates(decode_requests(read(spark, data_dir, "api_requests")))
+
+
 def _served(store: Store, data_dir: str, endpoint: str) -> DataFrame:
     inputs = TableFolder(store.spark, data_dir)
     return shown(serve_requests(inputs["api_requests"], endpoint, store, ChainMap(store, inputs)))

@@ -73,6 +73,15 @@ VALIDATE_API_REQUESTS = f"""
     FROM api_requests LEFT JOIN ({_VALID_REQUESTS}) USING (request_id, endpoint)
 """
 
+API_REQUEST_RATES_5M = f"""
+    SELECT time_bucket(INTERVAL 5 MINUTE, received_at) AS bucket_start, endpoint,
+           count(*) AS request_count, count(*) FILTER (doc IS NULL) AS error_count,
+           request_count / 300 AS requests_per_second, error_count / 300 AS errors_per_second,
+           100 * (request_count - error_count) / request_count AS success_percent
+    FROM api_requests LEFT JOIN ({_VALID_REQUESTS}) USING (request_id, endpoint)
+    WHERE endpoint <> 'stats' GROUP BY 1, 2
+"""
+
 
 def _requests(endpoint: str) -> str:
     texts = ("trace_id", "service_name", "severity", "search_text", "metric_name")
@@ -112,7 +121,7 @@ def _pages(endpoint: str, table: str, condition: str, order: str, columns: str)
 
 SERVE_TRACE_REQUESTS = _pages(
     "traces",
-    "(SELECT * REPLACE (start_time AS ts) FROM spans)",
+    "spans",
     "duration_ns >= min_duration AND (max_duration <= 0 OR duration_ns <= max_duration)",
     SPAN_ORDER,
     SPAN_COLUMNS,
@@ -153,7 +162,7 @@ SERVE_METRIC_REQUESTS = f"""
 SERVE_STATS_REQUESTS = f"""
     SELECT request_id, service_name, count(*) AS span_count, avg(duration_ns) AS avg_duration_ns,
            quantile_cont(duration_ns, 0.95) AS p95_duration_ns, {FAILED_COUNT} AS error_count
-    FROM api_requests JOIN spans ON ts >= received_at - INTERVAL 1 HOUR
+    FROM api_requests JOIN spans ON ts BETWEEN received_at - INTERVAL 1 HOUR AND received_at
     WHERE endpoint = 'stats' GROUP BY 1, 2
 """
 

@@ -1,5 +1,6 @@
 """What all plans share: their clock, their scratch stores and the form of their results."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -9,6 +10,7 @@ from signalyard.functions.attributes import sorted_pairs
 from signalyard.functions.times import time_literal
 from signalyard.jobs.summaries import rebuild
 from signalyard.operators.dependencies import DEPENDENCY_KEY
+from signalyard.operators.filters import stacked
 from signalyard.operators.latency import PERCENTILES, SPAN_STATS_KEY, TAIL_PERCENTILES
 from signalyard.operators.log_errors import LOG_ERRORS_KEY
 from signalyard.operators.rollups import POINT_MEASURES, ROLLUP_KEY
@@ -18,8 +20,10 @@ from signalyard.scratch import scratch_location
 from signalyard.session import run_together
 from signalyard.sources.folder import TableFolder
 from signalyard.store import DerivedTable, Store
+from signalyard.store.catalog import TABLES
 
 NOW = datetime(2025, 6, 10, 12)
+SECOND_LOAD_START = datetime(2025, 6, 10, 11, 30)
 
 ROLLUP_RESULT = (*ROLLUP_KEY, *POINT_MEASURES)
 LOG_ERRORS_RESULT = (*LOG_ERRORS_KEY, "error_count", "sample_messages")
@@ -39,6 +43,16 @@ _CALLS = ("call_count", "error_count", "avg_duration_ns")
 SPAN_STATS_RESULT = (*SPAN_STATS_KEY, *_CALLS, "min_duration_ns", "max_duration_ns", *PERCENTILES)
 DEPENDENCY_RESULT = (*DEPENDENCY_KEY, *_CALLS, *TAIL_PERCENTILES)
 
+# How many records one row of a derived table stands for.
+_RECORDS_PER_ROW = {
+    "metrics_5m": "value_count",
+    "metrics_1h": "value_count",
+    "log_errors_1h": "error_count",
+    "trace_index": "span_count",
+    "span_stats_1h": "call_count",
+    "service_dependencies_1h": "call_count",
+}
+
 
 def read(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
     return TableFolder(spark, data_dir)[table_name]
@@ -66,6 +80,16 @@ def split_by_arrival(rows: DataFrame, moment: datetime) -> tuple[DataFrame, Data
     return rows.where(is_earlier), rows.where(f"NOT {is_earlier}")
 
 
+def timed_records(store: Store, table_names: Iterable[str]) -> DataFrame:
+    """List each row of some tables by its time, ``ts``, and the ``records`` that it stands for."""
+
+    def rows(name: str) -> DataFrame:
+        time, records = TABLES[name].time_column, _RECORDS_PER_ROW.get(name, "1L")
+        return store[name].selectExpr(f"{time} AS ts", f"{records} AS records")
+
+    return stacked("table_name", {name: rows(name) for name in table_names})
+
+
 def shown(rows: DataFrame, *columns: str) -> DataFrame:
     """Select columns or expressions, with attribute maps as sorted ``key=value`` strings."""
     types = dict(rows.dtypes)

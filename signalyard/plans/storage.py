@@ -8,19 +8,30 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions import named
-from signalyard.functions.times import time_literal
+from signalyard.functions.times import day_of, time_literal
 from signalyard.jobs import compaction, footprint, retention
 from signalyard.jobs.backup import back_up, restore
+from signalyard.jobs.repair import repair_summaries
 from signalyard.jobs.signals import append_signals, set_up, truncate
 from signalyard.operators.filters import stacked
-from signalyard.plans.common import NOW, read, scratch_store, split_by_arrival
+from signalyard.plans.common import (
+    NOW,
+    SECOND_LOAD_START,
+    read,
+    scratch_store,
+    split_by_arrival,
+    timed_records,
+)
 from signalyard.session import run_together
 from signalyard.sources.folder import TableFolder
-from signalyard.store import Store, Table
-from signalyard.store.catalog import SIGNAL_TABLES, SPANS, TABLES
+from signalyard.store import Change, Store, Table
+from signalyard.store.catalog import SIGNAL_TABLES, SPANS, STANDARD_SUMMARIES, TABLES
 
 _SIGNAL_NAMES = [table.name for table in SIGNAL_TABLES]
 
+# For plans whose result still reads a table as it was before it was changed.
+_READER_GRACE = timedelta(hours=6)
+
 
 def _store_with(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> Store:
     store = scratch_store(spark)
@@ -88,6 +99,28 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.expire(store, NOW)
 
 
+def repair_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair summaries that missed a load and outlived raw rows; count each day before and after."""
+    store = scratch_store(spark)
+    earlier, later = _signals_split_at(spark, data_dir, SECOND_LOAD_START)
+    set_up(store, earlier)
+    unsummarized = (partial(store.stage, TABLES[name], rows) for name, rows in later.items())
+    store.commit(Change.of(run_together(spark, unsummarized)))
+    retention.expire(store, NOW, {name: retention.LIFETIMES[name] for name in _SIGNAL_NAMES})
+
+    names = [table.name for table in STANDARD_SUMMARIES]
+    before = timed_records(store, names)
+    repair_summaries(store, NOW, reader_grace=_READER_GRACE)
+    measures = named(
+        rows_before="count_if(stage = 'before')",
+        rows_after="count_if(stage = 'after')",
+        records_before="sum(if(stage = 'before', records, 0))",
+        records_after="sum(if(stage = 'after', records, 0))",
+    )
+    stages = stacked("stage", {"before": before, "after": timed_records(store, names)})
+    return stages.groupBy("table_name", *named(day=day_of("ts"))).agg(*measures)
+
+
 def archive_cold_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move days older than 90 days to an archive, and tell where each day is afterwards."""
     store, archive = _store_with(spark, data_dir, SIGNAL_TABLES), scratch_store(spark)
@@ -114,7 +147,8 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         return footprint.partition_sizes(store, SPANS).selectExpr("day", f"file_count AS {name}")
 
     before = file_counts("files_before")
-    compaction.compact(store, SPANS, compaction.finished_periods(store, SPANS, NOW))
+    finished = compaction.finished_periods(store, SPANS, NOW)
+    compaction.compact(store, SPANS, finished, reader_grace=_READER_GRACE)
     contents = named(
         is_finished=f"day < DATE '{NOW.date()}'",
         row_count="count(*)",
@@ -129,7 +163,7 @@ def truncate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the signal tables, reload the last hour's arrivals, and count rows at each stage."""
     store = _store_with(spark, data_dir, SIGNAL_TABLES)
     stages = {"full": dict(store)}
-    truncate(store, *_SIGNAL_NAMES)
+    truncate(store, *_SIGNAL_NAMES, reader_grace=_READER_GRACE)
     stages["emptied"] = dict(store)
     append_signals(store, _signals_split_at(spark, data_dir, NOW - timedelta(hours=1))[1])
     stages["reloaded"] = dict(store)

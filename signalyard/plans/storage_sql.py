@@ -29,6 +29,30 @@ APPLY_RETENTION = f"""
     GROUP BY 1
 """
 
+_UNEXPIRED_SIGNALS = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE date_trunc('second', ts) + INTERVAL 30 DAY > {NOW})"
+    for table in ("spans", "log_records", "metric_points")
+)
+_FIRST_LOAD = ", ".join(
+    f"{table} AS (FROM main.{table} WHERE inserted_at < '2025-06-10 11:30')"
+    for table in ("spans", "log_records", "metric_points")
+)
+
+REPAIR_DERIVED_TABLES = f"""
+    WITH summaries AS (
+        SELECT *, true AS is_before FROM (WITH {_FIRST_LOAD} {_ALL_STORED_ROWS})
+        UNION ALL SELECT *, false FROM (WITH {_UNEXPIRED_SIGNALS} {_ALL_STORED_ROWS}))
+    SELECT table_name, ts::DATE AS day,
+           count(*) FILTER (is_before) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+           sum(if(is_before, records, 0))::BIGINT AS records_before,
+           sum(if(is_after, records, 0))::BIGINT AS records_after
+    FROM (
+        SELECT *, is_before <> (table_name = 'trace_index' OR ts > {NOW} - INTERVAL 30 DAY)
+                  AS is_after
+        FROM summaries WHERE table_name NOT IN ('spans', 'log_records', 'metric_points'))
+    GROUP BY 1, 2 HAVING rows_before + rows_after > 0
+"""
+
 APPEND_SIGNAL_BATCHES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, ts::DATE AS day, service_name, count(*) AS row_count,

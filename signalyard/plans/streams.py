@@ -8,6 +8,8 @@ from signalyard.functions import named
 from signalyard.functions.times import day_of
 from signalyard.operators.filters import stacked
 from signalyard.operators.gauges import GAUGE_KEY
+from signalyard.operators.latency import with_hour
+from signalyard.operators.log_errors import LOG_ERRORS_KEY
 from signalyard.plans.common import (
     DEPENDENCY_RESULT,
     LOG_ERRORS_RESULT,
@@ -17,12 +19,12 @@ from signalyard.plans.common import (
     TRACE_INDEX_RESULT,
     scratch_store,
     shown,
+    timed_records,
 )
 from signalyard.scratch import scratch_location
 from signalyard.sources.folder import TableFolder
 from signalyard.store import DerivedTable, Store, catalog
-from signalyard.streaming import windows
-from signalyard.streaming.collector import export_streams, start_collector
+from signalyard.streaming import collector, windows
 from signalyard.streaming.dependencies import keep_dependencies_current
 from signalyard.streaming.runner import CATCH_UP, await_all
 from signalyard.streaming.summaries import keep_summaries_current
@@ -30,17 +32,7 @@ from signalyard.streaming.writer import start_log_tail, start_writer, write_repo
 
 TAIL_START = datetime(2025, 6, 10, 9)
 
-# A backlog is worked off in far larger batches than live traffic.
-_BACKLOG_BATCH_RECORDS = 1_000_000
-
-# How many records one row of a derived table stands for.
-_RECORDS_PER_ROW = {
-    "metrics_5m": "value_count",
-    "metrics_1h": "value_count",
-    "log_errors_1h": "error_count",
-    "trace_index": "span_count",
-    "span_stats_1h": "call_count",
-}
+_COLLECTED = tuple(each.name for each in (*catalog.SIGNAL_TABLES, *collector.COLLECTED_SUMMARIES))
 
 
 def _state(spark: SparkSession) -> str:
@@ -54,21 +46,28 @@ def _caught_up(spark: SparkSession, data_dir: str, *tables: DerivedTable) -> Sto
 
 
 def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the collector on all exports, and count rows and records per table and day."""
-    store = scratch_store(spark)
-    exports = export_streams(TableFolder(spark, data_dir))
-    await_all(start_collector(exports, store, _state(spark), CATCH_UP, _BACKLOG_BATCH_RECORDS))
-
-    def records(name: str) -> DataFrame:
-        day = day_of(catalog.TABLES[name].time_column)
-        return store[name].select(*named(day=day, records=_RECORDS_PER_ROW.get(name, "1L")))
-
-    names = [*(table.name for table in catalog.SIGNAL_TABLES), *_RECORDS_PER_ROW]
-    return (
-        stacked("table_name", {name: records(name) for name in names})
-        .groupBy("table_name", "day")
-        .agg(*named(row_count="count(*)", record_count="sum(records)"))
+    """Run the collector on all JSON exports, and count rows and records per table and day."""
+    store, exports = scratch_store(spark), collector.export_streams(TableFolder(spark, data_dir))
+    await_all(collector.start_collector(exports, store, _state(spark), CATCH_UP))
+    days = timed_records(store, _COLLECTED).groupBy("table_name", *named(day=day_of("ts")))
+    return days.agg(*named(row_count="count(*)", record_count="sum(records)"))
+
+
+def stream_protobuf_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collector on all binary exports; report each table's rows, rejections and writes."""
+    store, exports = scratch_store(spark), collector.protobuf_stream(TableFolder(spark, data_dir))
+    await_all([collector.start_protobuf_collector(exports, store, _state(spark), CATCH_UP)])
+
+    contents = named(
+        row_count="count(ts)",
+        record_count="zeroifnull(sum(records))",
+        min_ts="min(ts)",
+        max_ts="max(ts)",
     )
+    every = spark.range(1, numPartitions=1).selectExpr(f"explode(array{_COLLECTED}) AS table_name")
+    rows = timed_records(store, _COLLECTED).unionByName(every, allowMissingColumns=True)
+    tables = rows.groupBy("table_name").agg(*contents)
+    return tables.join(collector.intake_report(store), "table_name", "left")
 
 
 def stream_write_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +94,19 @@ def tail_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_log_files_to_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all lines of ``*.log`` files as parsed logs; set their counts beside the errors'."""
+    store, lines = scratch_store(spark), TableFolder(spark, data_dir).stream("log_file_lines")
+    await_all([start_log_tail(lines, store, _state(spark), pace=CATCH_UP, parse_json=True)])
+    logged = with_hour(store["log_records"]).groupBy(*LOG_ERRORS_KEY)
+    logged = logged.agg(*named(log_count="count(*)", last_observed_ts="max(observed_ts)"))
+    return logged.join(store["log_errors_1h"], list(LOG_ERRORS_KEY), "left").selectExpr(
+        *logged.columns,
+        "zeroifnull(error_count) AS error_count",
+        "coalesce(sample_messages, array()) AS sample_messages",
+    )
+
+
 def stream_metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five-minute and hourly metric rollups current as points arrive."""
     store = _caught_up(spark, data_dir, catalog.METRICS_5M, catalog.METRICS_1H)
@@ -147,7 +159,7 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the five-minute windows that the newest point has left ten minutes behind."""
+    """Give all five-minute windows; those that the points left ten minutes behind are closed."""
     store, points = scratch_store(spark), TableFolder(spark, data_dir).stream("metric_points")
     await_all([windows.start_watermarked_windows(points, store, _state(spark), pace=CATCH_UP)])
-    return shown(store["closed_metric_windows"], *ROLLUP_RESULT)
+    return shown(windows.all_windows(store), *ROLLUP_RESULT, "is_closed")

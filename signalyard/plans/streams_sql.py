@@ -1,8 +1,13 @@
 """The final results of the stream plans in DuckDB SQL."""
 
 from signalyard.plans import dashboards_sql, summaries_sql
-from signalyard.plans.common_sql import FIVE_MINUTES, rollup, stored_rows
-from signalyard.plans.ingest_sql import EXPORTED_LOGS, EXPORTED_POINTS, EXPORTED_SPANS
+from signalyard.plans.common_sql import FIVE_MINUTES, HOUR, rollup, stored_rows
+from signalyard.plans.ingest_sql import (
+    EXPORTED_LOGS,
+    EXPORTED_POINTS,
+    EXPORTED_SPANS,
+    PARSE_JSON_LOG_LINES,
+)
 
 STREAM_COLLECTOR = f"""
     WITH new_spans AS MATERIALIZED ({EXPORTED_SPANS}),
@@ -37,6 +42,16 @@ STREAM_METRIC_WINDOWS = rollup(
 )
 
 STREAM_WATERMARKED_WINDOWS = f"""
-    SELECT * FROM ({rollup(FIVE_MINUTES)})
-    WHERE bucket_start + INTERVAL 15 MINUTE <= (SELECT max(ts) FROM metric_points)
+    SELECT *, bucket_start + INTERVAL 15 MINUTE
+              <= (SELECT max(least(ts, inserted_at)) FROM metric_points) AS is_closed
+    FROM ({rollup(FIVE_MINUTES)})
+"""
+
+# All of the result of ``stream_log_files_to_errors`` but its samples, which batches decide.
+PARSED_LOG_COUNTS = f"""
+    SELECT coalesce({HOUR}, '1970-01-01') AS bucket_start, service_name, severity_text,
+           count(*) AS log_count, max(observed_ts) AS last_observed_ts,
+           count(*) FILTER (severity_number >= 17) AS error_count
+    FROM ({PARSE_JSON_LOG_LINES}) JOIN log_file_lines USING (line_id)
+    WHERE ends_with(file_path, '.log') GROUP BY 1, 2, 3
 """

@@ -1,8 +1,9 @@
-"""Check OTLP JSON export requests and flatten them into signal rows, without a shuffle."""
+"""Check OTLP export requests and flatten them into signal rows, without a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalyard.functions import named
 from signalyard.functions.attributes import attribute
@@ -30,6 +31,7 @@ from signalyard.sources.otlp_layout import (
     Signal,
     json_type,
 )
+from signalyard.sources.otlp_protobuf import decode_protobuf
 
 IS_REJECTED = "verdict IN ('missing', 'malformed')"
 
@@ -42,13 +44,20 @@ SENDER_ATTRIBUTES = {
 }
 
 
-def parse_exports(exports: DataFrame, signal: Signal, json_column: str = "payload") -> DataFrame:
-    """Add to each request its parsed ``message``, a ``verdict`` and its sizes.
+def encoding_of(exports: DataFrame) -> str:
+    return "protobuf" if dict(exports.dtypes)["payload"] == "binary" else "json"
+
+
+def parse_exports(exports: DataFrame, signal: Signal) -> DataFrame:
+    """Add to each JSON or binary request its parsed ``message``, a ``verdict`` and its sizes.
 
     The verdict is ``missing`` without a payload, ``malformed`` if any place in it has the wrong
     shape, ``empty`` without records, else ``ok``. A rejected request has no message at all.
     """
-    message = parse_object(json_column, json_type(signal.message))
+    if encoding_of(exports) == "json":
+        message = F.expr(parse_object("payload", json_type(signal.message)))
+    else:
+        message = decode_protobuf("payload", signal)
     verdict = """CASE
         WHEN payload IS NULL THEN 'missing'
         WHEN message IS NULL THEN 'malformed'
@@ -56,7 +65,7 @@ def parse_exports(exports: DataFrame, signal: Signal, json_column: str = "payloa
         ELSE 'ok'
     END"""
     return (
-        exports.select("*", *named(message=message))
+        exports.withColumn("message", message)
         .select("*", *named(record_count=_record_count(signal)))
         .select("*", *named(verdict=verdict, payload_bytes="bigint(octet_length(payload))"))
     )
@@ -88,43 +97,52 @@ def sender_attribute(key: str) -> str:
     return attribute(f"'{key}'", "resource_attributes")
 
 
-def resource_groups(parsed: DataFrame, signal: Signal, keep: Sequence[str] = ()) -> DataFrame:
-    """Give one row per resource of each accepted request, with its attributes as a map."""
-    groups = parsed.selectExpr(
-        *keep, f"explode({present(f'message.{signal.resources}')}) AS by_resource"
-    )
+def resource_groups(
+    parsed: DataFrame, signal: Signal, keep: Sequence[str] = (), with_requests: bool = False
+) -> DataFrame:
+    """Give one row per resource of each accepted request, with its attributes as a map.
+
+    ``with_requests`` adds a row without a resource for every request.
+    """
+    resources = present(f"message.{signal.resources}")
+    if with_requests:
+        resources = f"array_prepend({resources}, NULL)"
+    groups = parsed.selectExpr(*keep, f"explode({resources}) AS by_resource")
     resource_attributes = attribute_map("by_resource.resource.attributes")
     return groups.select("*", *named(resource_attributes=resource_attributes))
 
 
-def _items(parsed: DataFrame, signal: Signal, keep: Sequence[str]) -> DataFrame:
+def _items(groups: DataFrame, signal: Signal, keep: Sequence[str]) -> DataFrame:
+    """Give each ``item`` of the resources, and a null one where there is none."""
     kept = [*keep, "resource_attributes"]
-    return (
-        resource_groups(parsed, signal, keep)
-        .selectExpr(*kept, f"explode({present(f'by_resource.{signal.scopes}')}) AS by_scope")
-        .selectExpr(
-            *kept, "by_scope.scope", f"explode({present(f'by_scope.{signal.records}')}) AS item"
-        )
-    )
+    scopes, items = present(f"by_resource.{signal.scopes}"), present(f"by_scope.{signal.records}")
+    by_scope = groups.selectExpr(*kept, f"explode_outer({scopes}) AS by_scope")
+    return by_scope.selectExpr(*kept, "by_scope.scope", f"explode_outer({items}) AS item")
 
 
-def flatten_exports(parsed: DataFrame, signal: Signal, keep: Sequence[str] = ()) -> DataFrame:
+def flatten_exports(
+    parsed: DataFrame, signal: Signal, keep: Sequence[str] = (), with_requests: bool = False
+) -> DataFrame:
     """Give one signal row per record of the accepted requests, plus their ``keep`` columns.
 
-    The rows have all columns of the signal's table but ``inserted_at``.
+    The rows have all columns of the signal's table but ``inserted_at``. So that one pass can
+    also serve receipts, ``with_requests`` adds a row marked ``is_request`` for every request.
     """
-    items = _items(parsed, signal, keep)
+    groups = resource_groups(parsed, signal, keep, with_requests)
+    marked = [*keep, "is_request"]
+    items = _items(groups.withColumn("is_request", F.isnull("by_resource")), signal, marked)
     if signal == METRICS:
-        items = items.selectExpr(
-            *keep, "resource_attributes", "scope", "item.name", f"inline({_metric_points()})"
-        )
+        points = f"inline_outer({_metric_points()})"
+        items = items.selectExpr(*marked, "resource_attributes", "scope", "item.name", points)
+    items = items.where(f"is_request OR {'metric_type' if signal == METRICS else 'item'} IS NOT NULL")
     columns = {
         **_OWN_COLUMNS[signal],
         **{column: sender_attribute(key) for column, key in SENDER_ATTRIBUTES.items()},
         "instrumentation_scope_name": text("scope.name"),
         "instrumentation_scope_version": text("scope.version"),
     }
-    return items.select(*keep, *named(**columns), "resource_attributes")
+    kept = marked if with_requests else keep
+    return items.select(*kept, *named(**columns), "resource_attributes")
 
 
 def metric_entries(parsed: DataFrame) -> DataFrame:
@@ -134,7 +152,8 @@ def metric_entries(parsed: DataFrame) -> DataFrame:
         f"transform({present(f'item.{kind}.dataPoints')}, p -> {integer('p.timeUnixNano')})"
         for kind in METRIC_KINDS
     )
-    return _items(parsed, METRICS, ()).select(
+    entries = _items(resource_groups(parsed, METRICS), METRICS, ()).where("item IS NOT NULL")
+    return entries.select(
         *named(
             metric_name=text("item.name"),
             metric_kind=f"CASE {kinds} ELSE '' END",

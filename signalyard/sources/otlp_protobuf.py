@@ -1,140 +1,223 @@
-"""Rewrite binary export requests as OTLP JSON, so that both encodings share one set of rules.
+"""Decode binary export requests into typed structs, which are flattened like parsed JSON.
 
-Spark's own protobuf functions need a jar that plain installations lack, and they cut off
-values that nest. So the wire format is read here, in Arrow batches inside the tasks.
+Spark's own protobuf functions need a jar that plain installations lack, and they cut off values
+that nest. So the wire format is read here, column by column: all messages of one type in an Arrow
+batch are split into their fields together, and each field becomes one array.
 """
 
 import base64
 import json
 import math
-import struct
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from signalyard.sources.otlp_layout import MESSAGES, Signal
+from signalyard.sources.otlp_layout import FREE_FORM_MESSAGES, MESSAGES, Signal
 
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VARINT, _EIGHT_BYTES, _SIZED, _GROUP_START, _GROUP_END, _FOUR_BYTES = range(6)
-_FIXED_FORMATS = {"fixed64": "<Q", "sfixed64": "<q", "double": "<d", "fixed32": "<I"}
-_WIRE_TYPES = {
-    "varint": _VARINT,
-    "bool": _VARINT,
-    "fixed64": _EIGHT_BYTES,
-    "sfixed64": _EIGHT_BYTES,
-    "double": _EIGHT_BYTES,
-    "fixed32": _FOUR_BYTES,
+_WIRE_BYTES = np.array([0, 8, 0, 0, 0, 4, 0, 0])
+_FIXED_FORMATS = {"fixed64": "<i8", "sfixed64": "<i8", "double": "<f8", "fixed32": "<u4"}
+
+# Each number's wire type and Arrow type. All other kinds are sized, and their scalars are text.
+_NUMBERS = {
+    "varint": (_VARINT, pa.int64()),
+    "bool": (_VARINT, pa.bool_()),
+    "fixed64": (_EIGHT_BYTES, pa.int64()),
+    "sfixed64": (_EIGHT_BYTES, pa.int64()),
+    "double": (_EIGHT_BYTES, pa.float64()),
+    "fixed32": (_FOUR_BYTES, pa.int64()),
 }
-_FIELDS_BY_NUMBER = {
-    message: {
-        field.number: (name, field.kind, field.is_list, _WIRE_TYPES.get(field.kind, _SIZED))
-        for name, field in fields.items()
-    }
-    for message, fields in MESSAGES.items()
+_LAYOUT = {
+    kind: [(name, *field) for name, field in fields.items()] for kind, fields in MESSAGES.items()
 }
+_MAX_DEPTH = 100
 
 
-def protobuf_as_json(payload: str, signal: Signal) -> Column:
-    """Give a binary payload as JSON text, or null if it can't be decoded to its end."""
-    message = signal.message
+class _Fields(NamedTuple):
+    """Fields found in some messages: their tag, their varint, and where their bytes lie."""
 
-    @F.arrow_udf("string")
+    message: np.ndarray
+    tag: np.ndarray
+    varint: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Fields":
+        return _Fields(*(column[chosen] for column in self))
+
+
+def decode_protobuf(payload: str, signal: Signal) -> Column:
+    """Give a binary payload as a struct, or null if it can't be decoded to its end."""
+    kind = signal.message
+
+    @F.arrow_udf(from_arrow_type(_arrow_type(kind)))
     def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array([_json_text(data, message) for data in payloads.to_pylist()], pa.string())
+        return _decode_all(payloads, kind)
 
     return decode(payload)
 
 
-def _json_text(data: bytes | None, message: str) -> str | None:
-    if data is None:
-        return None
-    try:
-        return json.dumps(_read_message(data, message), ensure_ascii=False, separators=(",", ":"))
-    except (ValueError, IndexError, RecursionError, struct.error):
-        return None
-
-
-def _read_message(data: bytes, message: str) -> dict:
-    known = _FIELDS_BY_NUMBER[message]
-    found: dict = {}
-    for number, wire_type, raw in _read_fields(data):
-        if number not in known:
-            continue
-        name, kind, is_list, expected_type = known[number]
-        if wire_type == expected_type:
-            value = _read_message(raw, kind) if kind in _FIELDS_BY_NUMBER else _scalar(raw, kind)
-            if is_list:
-                found.setdefault(name, []).append(value)
-            else:
-                found[name] = value
-        elif is_list and wire_type == _SIZED:
-            packed = struct.iter_unpack(_FIXED_FORMATS[kind], raw)
-            found.setdefault(name, []).extend(_json_number(value) for (value,) in packed)
-    return found
-
-
-def _read_fields(data: bytes) -> Iterator[tuple[int, int, int | bytes]]:
-    """Yield the number, wire type and raw value of each field; old-style groups are skipped."""
-    position, end, open_groups = 0, len(data), []
-    while position < end:
-        tag, position = _read_varint(data, position)
-        number, wire_type = tag >> 3, tag & 7
-        if not 0 < number < 1 << 29:
-            raise ValueError("field number out of range")
-        if wire_type == _VARINT:
-            raw, position = _read_varint(data, position)
-        elif wire_type == _SIZED:
-            size, start = _read_varint(data, position)
-            raw, position = data[start : start + size], start + size
-        elif wire_type in (_EIGHT_BYTES, _FOUR_BYTES):
-            size = 8 if wire_type == _EIGHT_BYTES else 4
-            raw, position = data[position : position + size], position + size
-        elif wire_type == _GROUP_START:
-            open_groups.append(number)
-            continue
-        elif wire_type == _GROUP_END and open_groups.pop() == number:
-            continue
+def _arrow_type(kind: str) -> pa.DataType:
+    if kind in _NUMBERS:
+        return _NUMBERS[kind][1]
+    if kind not in _LAYOUT or kind in FREE_FORM_MESSAGES:
+        return pa.string()
+    return pa.struct(
+        (name, pa.list_(_arrow_type(inner)) if is_list else _arrow_type(inner))
+        for name, _, inner, is_list in _LAYOUT[kind]
+    )
+
+
+def _decode_all(payloads: pa.Array, kind: str) -> pa.Array:
+    # The closing byte ends any varint that runs past the last payload.
+    padded = pa.concat_arrays([payloads.cast(pa.binary()).fill_null(b""), pa.array([b"\0"])])
+    bounds = np.frombuffer(padded.buffers()[1], np.int32, len(padded)).astype(np.int64)
+    data = np.frombuffer(padded.buffers()[2], np.uint8, bounds[-1] + 1)
+    messages, is_broken = _messages(data, bounds[:-1], bounds[1:], kind, depth=0)
+    is_broken |= payloads.is_null().to_numpy(zero_copy_only=False)
+    return messages.take(pa.array(np.arange(len(payloads)), mask=is_broken))
+
+
+def _messages(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, kind: str, depth: int
+) -> tuple[pa.Array, np.ndarray]:
+    """Decode messages of one kind, and tell which of them are broken anywhere inside."""
+    if not len(starts) or depth > _MAX_DEPTH:
+        return pa.nulls(len(starts), _arrow_type(kind)), np.ones(len(starts), bool)
+    fields, is_broken = _split(data, starts, stops)
+    columns = {}
+    for name, number, inner, is_list in _LAYOUT[kind]:
+        wire_type = _NUMBERS[inner][0] if inner in _NUMBERS else _SIZED
+        tags = [number << 3 | each for each in (wire_type, _SIZED if is_list else wire_type)]
+        own = fields.take(np.isin(fields.tag, tags))
+        if inner in _LAYOUT:
+            values, is_bad = _messages(data, own.start, own.stop, inner, depth + 1)
+        elif inner in _NUMBERS:
+            own = _unpacked(own, _WIRE_BYTES[wire_type]) if is_list else own
+            values, is_bad = _numbers(data, own, inner)
         else:
-            raise ValueError("unknown wire type")
-        if not open_groups and position <= end:
-            yield number, wire_type, raw
-    if position > end or open_groups:
-        raise ValueError("message is cut off")
-
-
-def _read_varint(data: bytes, position: int) -> tuple[int, int]:
-    value = data[position]
-    if value < 0x80:
-        return value, position + 1
-    value = 0
-    for index in range(10):
-        byte = data[position + index]
-        value |= (byte & 0x7F) << (7 * index)
-        if byte < 0x80:
-            return value % 2**64, position + index + 1
-    raise ValueError("varint is too long")
-
-
-def _scalar(raw: int | bytes, kind: str) -> str | int | float | bool:
-    if kind == "text":
-        return raw.decode()
+            values, is_bad = _texts(data, own, inner)
+        is_broken[own.message[is_bad]] = True
+
+        offsets = np.searchsorted(own.message, np.arange(len(starts) + 1))
+        if is_list:
+            columns[name] = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+        else:
+            columns[name] = values.take(pa.array(offsets[1:] - 1, mask=np.diff(offsets) == 0))
+    structs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return (_as_json(structs) if kind in FREE_FORM_MESSAGES else structs), is_broken
+
+
+def _split(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[_Fields, np.ndarray]:
+    """Step through all messages at once, a field at a time; old-style groups are skipped."""
+    is_broken, is_in_group = np.zeros((2, len(starts)), bool)
+    open_groups = defaultdict(list)
+    reading = np.flatnonzero(starts < stops)
+    position, found = starts[reading], [_Fields(*np.empty((5, 0), np.int64))]
+    while len(reading):
+        tag, after_tag = _varints(data, position)
+        varint, after_varint = _varints(data, after_tag)
+        wire_type = tag & 7
+        start = np.where((wire_type == _VARINT) | (wire_type == _SIZED), after_varint, after_tag)
+        stop = start + np.where(wire_type == _SIZED, varint, _WIRE_BYTES[wire_type])
+        is_sound = (tag >= 8) & (tag < 2**32) & (wire_type <= _FOUR_BYTES)
+        is_sound &= (start <= stop) & (stop <= stops[reading])
+
+        for place in np.flatnonzero((wire_type == _GROUP_START) | (wire_type == _GROUP_END)):
+            closing_tags = open_groups[reading[place]]
+            if wire_type[place] == _GROUP_START:
+                closing_tags.append(tag[place] + 1)
+            elif not closing_tags or closing_tags.pop() != tag[place]:
+                is_sound[place] = False
+            is_in_group[reading[place]] = bool(closing_tags)
+
+        fields = _Fields(reading, tag, varint, start, stop)
+        found.append(fields.take(is_sound & ~is_in_group[reading]))
+        is_broken[reading] = ~is_sound
+        goes_on = is_sound & (stop < stops[reading])
+        reading, position = reading[goes_on], stop[goes_on]
+    fields = _Fields(*map(np.concatenate, zip(*found)))
+    return fields.take(np.argsort(fields.message, kind="stable")), is_broken | is_in_group
+
+
+def _varints(data: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Read a signed 64-bit varint at each position. One of over ten bytes ends beyond all data."""
+    values, ends = np.zeros(len(positions), np.int64), positions.copy()
+    unfinished, shift = np.arange(len(positions)), 0
+    while len(unfinished) and shift < 64:
+        byte = data.take(ends[unfinished], mode="clip").astype(np.int64)
+        values[unfinished] |= (byte & 0x7F) << shift
+        ends[unfinished] += 1
+        unfinished, shift = unfinished[byte >= 0x80], shift + 7
+    ends[unfinished] = len(data)
+    return values, ends
+
+
+def _steps(starts: np.ndarray, counts: np.ndarray, step: int) -> np.ndarray:
+    """Give so many positions from each start, ``step`` apart."""
+    firsts = np.cumsum(counts) - counts
+    return np.repeat(starts - firsts * step, counts) + np.arange(counts.sum()) * step
+
+
+def _unpacked(fields: _Fields, width: int) -> _Fields:
+    """Make a field of each number in packed lists; the last of a list may be cut short."""
+    counts = -((fields.start - fields.stop) // width)
+    items = fields.take(np.repeat(np.arange(len(counts)), counts))
+    return items._replace(start=_steps(fields.start, counts, width))
+
+
+def _numbers(data: np.ndarray, fields: _Fields, kind: str) -> tuple[pa.Array, np.ndarray]:
+    wire_type, arrow_type = _NUMBERS[kind]
+    values, width = fields.varint, _WIRE_BYTES[wire_type]
+    if width:
+        raw = data.take(fields.start[:, None] + np.arange(width), mode="clip")
+        values = raw.view(_FIXED_FORMATS[kind]).ravel()
+    is_too_large = values < 0 if kind == "fixed64" else None
+    return pa.array(values, mask=is_too_large).cast(arrow_type), fields.start + width > fields.stop
+
+
+def _texts(data: np.ndarray, fields: _Fields, kind: str) -> tuple[pa.Array, np.ndarray]:
+    """Give ids in hex, other bytes in base64 and strings as they are, and mark invalid UTF-8."""
+    sizes = fields.stop - fields.start
+    joined = data[_steps(fields.start, sizes, 1)].tobytes()
     if kind == "id":
-        return raw.hex()
-    if kind == "varint":
-        return str(raw - 2**64 if raw >= 2**63 else raw)
-    if kind == "bool":
-        return raw != 0
+        joined, sizes = joined.hex().encode(), 2 * sizes
+    buffers = map(pa.py_buffer, (np.cumsum(np.pad(sizes, (1, 0)), dtype=np.int32), joined))
+    raw = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
     if kind == "bytes":
-        return base64.b64encode(raw).decode()
-    return _json_number(struct.unpack(_FIXED_FORMATS[kind], raw)[0])
-
-
-def _json_number(number: int | float) -> int | float | str:
-    """Quote NaN and the infinities, for which JSON has no number."""
-    return number if math.isfinite(number) else json.dumps(number)
+        raw = pa.array(map(base64.b64encode, raw.to_pylist()), pa.binary())
+    try:
+        return raw.cast(pa.string()), np.zeros(len(raw), bool)
+    except pa.ArrowInvalid:
+        sent = raw.to_numpy(zero_copy_only=False)
+        texts = [each.decode(errors="replace") for each in sent]
+        return pa.array(texts), np.array([text.encode() != each for text, each in zip(texts, sent)])
+
+
+def _as_json(structs: pa.StructArray) -> pa.Array:
+    """Write nested values as OTLP JSON does, with integers, NaN and the infinities quoted."""
+
+    def plain(value: Any, name: str = "") -> Any:
+        match value:
+            case dict():
+                return {key: plain(it, key) for key, it in value.items() if it not in (None, [])}
+            case list():
+                return [plain(item) for item in value]
+            case str() if name in ("arrayValue", "kvlistValue"):
+                return json.loads(value)
+            case int() | float() if name == "intValue" or not math.isfinite(value):
+                return json.dumps(value)
+        return value
+
+    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"))
+    return pa.array([compact.encode(plain(each)) for each in structs.to_pylist()])

@@ -1,7 +1,7 @@
 """The telemetry store: partitioned Parquet tables whose changes become visible all at once."""
 
 from signalyard.store.commits import Change, ConcurrentChangeError, Load, Part
-from signalyard.store.store import Store
+from signalyard.store.store import Store, TimeSlice
 from signalyard.store.table import BatchRefusedError, DerivedTable, Table
 
 __all__ = [
@@ -13,4 +13,5 @@ __all__ = [
     "Part",
     "Store",
     "Table",
+    "TimeSlice",
 ]

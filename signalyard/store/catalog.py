@@ -192,7 +192,7 @@ SPAN_STATS_1H = DerivedTable(
     merges=latency.SPAN_STATS_MERGES,
 )
 
-# New spans alone don't tell who called them, so this table has a stream of its own.
+# New spans alone don't tell who called them, so this table is fed by a job of its own.
 SERVICE_DEPENDENCIES_1H = DerivedTable(
     name="service_dependencies_1h",
     columns={
@@ -333,6 +333,7 @@ DEPENDENCY_SPANS = Table(
     time_column="ts",
     split_by="day",
     order=("trace_id", "span_id"),
+    indexed=("trace_id",),
 )
 
 OPEN_METRIC_WINDOWS = Table(

@@ -1,8 +1,6 @@
 """Ways to deal rows to the tasks that write them, which decides the number and size of files."""
 
-import math
-from collections.abc import Callable, Mapping
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,6 @@ from signalyard.store.table import Table
 
 Layout = Callable[[DataFrame, Table], DataFrame]
 
-_MIN_ROWS_PER_LANE = 10_000
-_PARTITIONS_PER_CORE = 4
-
 
 def as_given(rows: DataFrame, table: Table) -> DataFrame:
     """Don't shuffle rows that are few, or that come from files already split by period."""
@@ -25,26 +20,12 @@ def by_period(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", table.split_by)
 
 
-def by_period_on_all_cores(rows: DataFrame, table: Table) -> DataFrame:
-    """Like ``by_period``, but give a busy day its share of the cores even in a modest batch.
+def in_order(rows: DataFrame, table: Table, tasks: int | None = None) -> DataFrame:
+    """Give each task one range of the table's order, so that a search can skip the other files.
 
-    Most of a batch belongs to one day. Finding it takes an extra pass over the time column.
+    Spark reads the rows once more to choose the ranges. Rows that tie are parted by where they
+    come from, so even a third of all rows with one time or trace is spread.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    counts = dict(rows.groupBy(table.split_by).count().orderBy(F.desc("count")).take(cores))
-    lane_rows = max(sum(counts.values()) / cores, _MIN_ROWS_PER_LANE)
-    lanes = {period: math.ceil(n / lane_rows) for period, n in counts.items() if n > lane_rows}
-    if not lanes:
-        return by_period(rows, table)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, _PARTITIONS_PER_CORE * cores)
-    laned = with_lane(rows, table, lanes, ", ".join(table.order))
-    return laned.hint("rebalance", partitions, table.split_by, "lane").drop("lane")
-
-
-def with_lane(rows: DataFrame, table: Table, lanes: Mapping[date, int], by: str) -> DataFrame:
-    """Hash the rows of each listed period into its number of lanes; others all get lane 0."""
-    by_period_lanes = ", ".join(f"DATE '{period}', {count}" for period, count in lanes.items())
-    lane_count = f"coalesce(try_element_at(map({by_period_lanes}), {table.split_by}), 1)"
-    return rows.withColumn("lane", F.expr(f"pmod(hash({by}), {lane_count})"))
+    order = (table.split_by, *table.order, "origin")
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    return marked.repartitionByRange(*([tasks] if tasks else []), *order).drop("origin")

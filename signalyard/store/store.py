@@ -1,19 +1,24 @@
 """Read and write the tables under one location."""
 
+import logging
 from collections import Counter, defaultdict, deque
 from collections.abc import Collection, Iterator, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from signalyard.filesystem import Folder
 from signalyard.functions import named
 from signalyard.functions.times import utc_now
+from signalyard.operators.filters import within
 from signalyard.schemas import ddl
 from signalyard.store.catalog import TABLES
 from signalyard.store.commits import Change, CommitLog, Load, Part, Snapshot
 from signalyard.store.layout import Layout, as_given, by_period
-from signalyard.store.table import BatchRefusedError, Table
+from signalyard.store.table import BatchRefusedError, DerivedTable, Table
+
+logger = logging.getLogger(__name__)
 
 
 class Store(Mapping[str, DataFrame]):
@@ -54,6 +59,13 @@ class Store(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.snapshot().tables)
 
+    def during(self, start: datetime | None, end: datetime | None) -> "TimeSlice":
+        """See only the rows timed from ``start`` to ``end``; other days are not even listed."""
+        return TimeSlice(self, start, end)
+
+    def file_sizes(self, part: Part) -> list[int]:
+        return self._folder.file_sizes(_part_folder(part), ".parquet")
+
     def scan(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """Read the rows of some parts just as they are stored."""
         columns = {**table.columns, **table.pruning_columns}
@@ -69,12 +81,18 @@ class Store(Mapping[str, DataFrame]):
 
     def read(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """Read some parts, merging partial summaries so that each key has one row."""
-        unmerged = {part.period for part in parts if part.is_partial}
-        if not unmerged or len({part.write_id for part in parts}) == 1:
+        if not any(part.is_partial for part in parts) or len({p.write_id for p in parts}) == 1:
             return self.scan(table, parts)
-        final = {p for p in parts if table.keys_stay_in_period and p.period not in unmerged}
-        merged = table.merge(self.scan(table, set(parts) - final))
-        return merged.unionByName(self.scan(table, final)) if final else merged
+        final = {part for part in parts if not part.is_partial}
+        additions = self.scan(table, set(parts) - final)
+        if not final:
+            return table.merge(additions)
+
+        # Only the keys that have additions are shuffled; conditions reach the scan of the others.
+        settled, key = self.scan(table, final), table.comparable_key
+        added, is_added = additions.selectExpr(f"{key} AS added"), F.expr(f"{key} = added")
+        merged = table.merge(additions.unionByName(settled.join(added, is_added, "left_semi")))
+        return merged.unionByName(settled.join(added, is_added, "left_anti"))
 
     def stage(
         self, table: Table, rows: DataFrame, *, is_partial: bool = False, layout: Layout = by_period
@@ -128,6 +146,15 @@ class Store(Mapping[str, DataFrame]):
                 self._own_retired[part.table].append((utc_now(), part))
         return True
 
+    def commit_and_free(self, change: Change, reader_grace: timedelta) -> int:
+        """Commit, ``sweep`` the tables concerned, and give the retired bytes still on disk."""
+        self.commit(change)
+        for name in {part.table for part in change.retired}:
+            self.sweep(TABLES[name], reader_grace)
+        if left := sum(size for part in change.retired for size in self.file_sizes(part)):
+            logger.warning("%d bytes of retired files are left to purge in %s", left, self.location)
+        return left
+
     def create(self, *tables: Table) -> None:
         """Add empty tables, unless they exist."""
         self.commit(Change(tables=frozenset(table.name for table in tables)))
@@ -160,6 +187,34 @@ class Store(Mapping[str, DataFrame]):
         return sorted(f"{self.location}/{name}" for name in found if name not in live)
 
 
+class TimeSlice(Mapping[str, DataFrame]):
+    """A store's tables as of one moment, cut to a time range whose ends count and may be open."""
+
+    def __init__(self, store: Store, start: datetime | None, end: datetime | None):
+        self._store, self._snapshot = store, store.snapshot()
+        self._range = (start or datetime.min, end or datetime.max)
+
+    def periods(self, name: str) -> set[date]:
+        """List a table's days or months in the range."""
+        first, last = map(TABLES[name].period_of, self._range)
+        return {part.period for part in self._snapshot.parts_of(name) if first <= part.period <= last}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._snapshot.tables:
+            raise KeyError(f"no table {name} in {self._store.location}")
+        table, parts, periods = TABLES[name], self._snapshot.parts_of(name), self.periods(name)
+        rows_can_move = isinstance(table, DerivedTable) and not table.keys_stay_in_period
+        if not (rows_can_move and any(part.is_partial for part in parts)):
+            parts = [part for part in parts if part.period in periods]
+        return within(self._store.read(table, parts), *self._range, table.time_column)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._snapshot.tables))
+
+    def __len__(self) -> int:
+        return len(self._snapshot.tables)
+
+
 def _write_folder(part: Part) -> str:
     return f"{part.table}/write_id={part.write_id}"
 

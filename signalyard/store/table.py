@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from signalyard.functions import named
 from signalyard.functions.times import as_utc
 from signalyard.operators.filters import PRUNING_COLUMNS
-from signalyard.schemas import Columns
+from signalyard.schemas import TEXT_MAP, Columns
 
 # The numbers of the first and last load that added to a derived row; a full build is load 0.
 LINEAGE_COLUMNS = {"first_load": "bigint", "last_load": "bigint"}
@@ -106,6 +106,15 @@ class DerivedTable(Table):
         """False if merging can move a row to another day, as an earlier span moves its trace."""
         return self.time_column in self.key
 
+    @property
+    def comparable_key(self) -> str:
+        """The key as one value that rows can be joined on, which a map can't be."""
+        columns = (
+            f"sort_array(map_entries({name}))" if self.columns[name] == TEXT_MAP else name
+            for name in self.key
+        )
+        return f"({', '.join(columns)})"
+
     def merge(self, summaries: DataFrame) -> DataFrame:
         """Fold stored rows into one per key."""
         measures = named(**self.merges, first_load="min(first_load)", last_load="max(last_load)")

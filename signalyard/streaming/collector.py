@@ -1,50 +1,133 @@
-"""The collector: streams of export requests in, signal tables and their summaries out."""
+"""The collector: streams of export requests in, signal tables and their summaries out.
 
-from collections.abc import Mapping
+Size is bounded twice. A stream takes only as many files of a backlog as should hold one batch of
+records. A file can't be taken in part, so what turns out to be more is cut into several batches,
+each written, retried and recorded by itself. All that one intake stored, with its summaries,
+receipts and rejected requests, is committed as one.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.jobs.ingest import stage_exports
+from signalyard.functions import named
+from signalyard.jobs.dependencies import with_calls
+from signalyard.jobs.ingest import StageRecords, by_signal, stage_exports
 from signalyard.jobs.signals import add_summaries
+from signalyard.operators.filters import stacked, where_equal
+from signalyard.session import run_together
 from signalyard.sources.folder import TableFolder
 from signalyard.sources.otlp_layout import SIGNALS, Signal
 from signalyard.store import Change, Load, Store
-from signalyard.store.catalog import SIGNAL_TABLES, STANDARD_SUMMARIES
+from signalyard.store.catalog import (
+    REJECTED_EXPORTS,
+    SIGNAL_TABLES,
+    STANDARD_SUMMARIES,
+    WRITE_OUTCOMES,
+)
 from signalyard.streaming.runner import Pace, start_stream
+from signalyard.streaming.writer import Retry, stage_in_batches
 
 BATCH_RECORDS = 10_000
+
+# What a record takes in a compressed table of exports, roughly.
+RECORD_BYTES = 200
+
 COLLECTED_SUMMARIES = tuple(table for table in STANDARD_SUMMARIES if table.increment)
 
 
-def export_streams(inputs: TableFolder, batch_bytes: int | None = None) -> dict[Signal, DataFrame]:
-    """Follow the three export tables, taking about ``batch_bytes`` of a backlog at a time."""
+def export_streams(
+    inputs: TableFolder, batch_bytes: int = BATCH_RECORDS * RECORD_BYTES
+) -> dict[Signal, DataFrame]:
+    """Follow the three tables of JSON exports, about ``batch_bytes`` of a backlog at a time."""
     return {signal: inputs.stream(signal.export_table, batch_bytes) for signal in SIGNALS.values()}
 
 
+def protobuf_stream(
+    inputs: TableFolder, batch_bytes: int = BATCH_RECORDS * RECORD_BYTES
+) -> DataFrame:
+    return inputs.stream("proto_exports", batch_bytes)
+
+
 def start_collector(
     exports: Mapping[Signal, DataFrame],
     store: Store,
     state_location: str,
     pace: Pace = Pace(),
     batch_records: int = BATCH_RECORDS,
+    retry: Retry = Retry(),
 ) -> list[StreamingQuery]:
-    """Start one stream per signal.
-
-    At each interval, all that has arrived is written in batches of up to ``batch_records``, a
-    file each, so a burst never queues up behind that limit. Records, summaries, receipts and
-    rejected requests are committed as one. End the streams with ``stop_cleanly`` to store what
-    is still waiting.
-    """
-    store.create(*SIGNAL_TABLES)
-    add_summaries(store, COLLECTED_SUMMARIES)
+    """Start one stream per signal. End them with ``stop_cleanly`` to store what is waiting."""
 
     def start(signal: Signal) -> StreamingQuery:
-        def stage(batch: DataFrame, _: Load) -> Change:
-            # A batch has the stream's own copy of the session, so this affects nobody else.
-            batch.sparkSession.conf.set("spark.sql.files.maxRecordsPerFile", batch_records)
-            return stage_exports(store, batch, signal, skip_known=False)
+        def stage(requests: DataFrame, stage_records: StageRecords) -> Change:
+            return stage_exports(store, requests, signal, stage_records)
 
-        return start_stream(exports[signal], store, f"{state_location}/{signal.name}", stage, pace)
+        state = f"{state_location}/{signal.name}"
+        return _start(exports[signal], stage, store, state, pace, batch_records, retry)
 
+    _create_tables(store)
     return [start(signal) for signal in exports]
+
+
+def start_protobuf_collector(
+    exports: DataFrame,
+    store: Store,
+    state_location: str,
+    pace: Pace = Pace(),
+    batch_records: int = BATCH_RECORDS,
+    retry: Retry = Retry(),
+) -> StreamingQuery:
+    """Start one stream for binary requests, which name their signal in ``signal_type``."""
+
+    def stage(requests: DataFrame, stage_records: StageRecords) -> Change:
+        with by_signal(requests) as parted:
+            jobs = (
+                partial(stage_exports, store, own, signal, stage_records)
+                for signal, own in parted.items()
+            )
+            return Change.of(run_together(store.spark, jobs))
+
+    _create_tables(store)
+    return _start(exports, stage, store, f"{state_location}/protobuf", pace, batch_records, retry)
+
+
+def intake_report(store: Store) -> DataFrame:
+    """Count for each signal table the rejected requests, and the rows and batches written."""
+    measures = named(
+        rejected_count="count(export_id)",
+        rows_written="zeroifnull(sum(row_count))",
+        batch_count="count(row_count)",
+        largest_batch="zeroifnull(max(row_count))",
+    )
+
+    def report(signal: Signal) -> DataFrame:
+        rejected = where_equal(store[REJECTED_EXPORTS.name], signal_type=signal.name)
+        writes = where_equal(store[WRITE_OUTCOMES.name], table_name=signal.record_table)
+        both = rejected.unionByName(writes.where("status = 'success'"), allowMissingColumns=True)
+        return both.agg(*measures)
+
+    return stacked("table_name", {each.record_table: report(each) for each in SIGNALS.values()})
+
+
+def _create_tables(store: Store) -> None:
+    store.create(*SIGNAL_TABLES, REJECTED_EXPORTS, WRITE_OUTCOMES)
+    add_summaries(store, COLLECTED_SUMMARIES)
+
+
+def _start(
+    exports: DataFrame,
+    stage_requests: Callable[[DataFrame, StageRecords], Change],
+    store: Store,
+    state_location: str,
+    pace: Pace,
+    batch_records: int,
+    retry: Retry,
+) -> StreamingQuery:
+    def stage(requests: DataFrame, load: Load) -> Change:
+        write = partial(stage_in_batches, store, load=load, max_rows=batch_records, retry=retry)
+        return with_calls(store, stage_requests(requests, write))
+
+    return start_stream(exports, store, state_location, stage, pace)

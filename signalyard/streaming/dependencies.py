@@ -1,8 +1,7 @@
-"""Keep the dependency graph current although parents and children arrive in different batches.
+"""Keep the dependency graph current from a stream of spans that need not be stored.
 
 A stream-stream join would send all children of one span to one task, and could not take a call
-back. So the few facts needed of each span are kept in the table ``dependency_spans``. A batch
-scans that table once for the spans it concerns, and goes on with those alone.
+back. So the few facts needed of each span are kept in the table ``dependency_spans``.
 """
 
 from functools import partial
@@ -10,27 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.records import SPAN_KEY
-from signalyard.functions.times import month_of
-from signalyard.jobs.summaries import from_load, stage_partial
-from signalyard.operators.dependencies import (
-    PARENT_KEY,
-    as_children,
-    as_parents,
-    calls_between_services,
-    summarize_dependencies,
-)
-from signalyard.scaling.sizes import broadcast_if_small, checked_join_side
-from signalyard.scratch import materialize
+from signalyard.jobs.dependencies import stage_calls
 from signalyard.session import run_together
 from signalyard.store import Change, Load, Store
 from signalyard.store.catalog import DEPENDENCY_SPANS, SERVICE_DEPENDENCIES_1H
-from signalyard.store.layout import by_period_on_all_cores
+from signalyard.store.layout import in_order
 from signalyard.streaming.runner import Pace, start_stream
 
-_GRAPH = SERVICE_DEPENDENCIES_1H
-_CELL = ["bucket_start", "child_service"]
-
 
 def keep_dependencies_current(
     spans: DataFrame, store: Store, state_location: str, pace: Pace = Pace()
@@ -40,78 +25,13 @@ def keep_dependencies_current(
     The stream adds to what the table holds, so it must not be fed spans that a rebuild counted.
     Give ``dependency_spans`` a lifetime in the retention job to bound the wait and its cost.
     """
-    store.create(_GRAPH, DEPENDENCY_SPANS)
+    store.create(SERVICE_DEPENDENCIES_1H, DEPENDENCY_SPANS)
 
     def stage(batch: DataFrame, _: Load) -> Change:
         jobs = [
-            partial(store.stage, DEPENDENCY_SPANS, batch, layout=by_period_on_all_cores),
-            partial(_stage_calls, store, batch),
+            partial(store.stage, DEPENDENCY_SPANS, batch, layout=in_order),
+            partial(stage_calls, store, DEPENDENCY_SPANS, batch),
         ]
         return Change.of(run_together(store.spark, jobs))
 
-    return start_stream(spans.selectExpr(*_GRAPH.reads), store, state_location, stage, pace)
-
-
-def _stage_calls(store: Store, batch: DataFrame) -> Change:
-    """Count the batch's own children, and the earlier ones whose parent it brings or changes."""
-    if not store.parts(DEPENDENCY_SPANS):
-        return stage_partial(store, _GRAPH, _summarize(as_children(batch), batch))
-
-    earlier = store[DEPENDENCY_SPANS.name].select(*batch.columns)
-    named_before, waiting = _relatives(earlier, batch)
-    candidates = named_before.unionByName(batch)
-    former = as_parents(named_before).withColumnRenamed("parent_service", "former_service")
-    changed, seen = checked_join_side(
-        as_parents(candidates)
-        .join(former, list(PARENT_KEY), "left")
-        .where("NOT parent_service <=> former_service")
-        .drop("parent_service"),
-        corrected="count(former_service)",
-    )
-    affected = as_children(waiting).join(changed, list(PARENT_KEY))
-    uncounted = as_children(batch).unionByName(affected.drop("former_service"))
-    additions = _summarize(uncounted, candidates)
-    if not seen["corrected"]:
-        return stage_partial(store, _GRAPH, additions)
-    miscounted = affected.where("former_service IS NOT NULL")
-    return _stage_recount(store, additions, miscounted, earlier.unionByName(batch))
-
-
-def _relatives(earlier: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Find the earlier spans whose ids the batch has or names, and those that name one of its."""
-    wanted = batch.selectExpr(
-        "trace_id", "stack(3, true, span_id, true, parent_span_id, false, span_id) AS (is_own, id)"
-    )
-    offered = earlier.selectExpr(
-        "*", "stack(2, true, span_id, false, parent_span_id) AS (is_own, id)"
-    )
-    ids = broadcast_if_small(wanted.where("trace_id != '' AND id != ''").distinct())
-    found = materialize(offered.join(ids, ["id", "trace_id", "is_own"], "left_semi"))
-    named, naming = (found.where(role).drop("is_own", "id") for role in ("is_own", "NOT is_own"))
-    return named, naming
-
-
-def _stage_recount(
-    store: Store, additions: DataFrame, miscounted: DataFrame, known: DataFrame
-) -> Change:
-    """Count anew each hour and service whose caller turned out another; a sketch can't forget."""
-    cells, seen = checked_join_side(
-        miscounted.select(*_CELL).distinct(), months=f"collect_set({month_of('bucket_start')})"
-    )
-    if not seen["row_count"]:
-        return stage_partial(store, _GRAPH, additions)
-
-    children = materialize(as_children(known).join(cells, _CELL, "left_semi"))
-    parent_ids = broadcast_if_small(children.select(*PARENT_KEY).toDF(*SPAN_KEY).distinct())
-    recounted = _summarize(children, known.join(parent_ids, list(SPAN_KEY), "left_semi"))
-    fresh = additions.join(cells, _CELL, "left_anti").unionByName(recounted)
-
-    stale = [part for part in store.parts(_GRAPH) if part.period in seen["months"]]
-    still_right = store.scan(_GRAPH, stale).join(cells, _CELL, "left_anti")
-    rows = _GRAPH.merge(still_right.unionByName(_GRAPH.conform(from_load(fresh, 0))))
-    return store.stage(_GRAPH, rows, is_partial=True) + Change.retiring(stale)
-
-
-def _summarize(children: DataFrame, parent_spans: DataFrame) -> DataFrame:
-    calls = calls_between_services(children, as_parents(parent_spans))
-    return summarize_dependencies(calls, exact=False)
+    return start_stream(spans.select(*DEPENDENCY_SPANS.columns), store, state_location, stage, pace)

@@ -4,6 +4,8 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions import named
 from signalyard.functions.histograms import count_by_bucket
-from signalyard.functions.times import time_literal, to_unix_nanos, utc_now
-from signalyard.jobs.signals import inserted_now, stage_signal
+from signalyard.functions.times import time_literal, utc_now
+from signalyard.jobs.dependencies import with_calls
+from signalyard.jobs.signals import add_summaries, inserted_now, stage_signal
 from signalyard.operators.filters import union_all
 from signalyard.operators.intake import BATCH_SIZE_BOUNDS
-from signalyard.sources.log_files import DEFAULT_FILE_PATTERN, followed_lines, lines_as_log_records
+from signalyard.scratch import materialize_in_batches
+from signalyard.session import run_together
+from signalyard.sources.log_files import (
+    DEFAULT_FILE_PATTERN,
+    followed_lines,
+    json_lines_as_log_records,
+    lines_as_log_records,
+)
 from signalyard.store import BatchRefusedError, Change, Load, Store, Table
-from signalyard.store.catalog import LOG_RECORDS, SIGNAL_TABLES, WRITE_OUTCOMES
+from signalyard.store.catalog import LOG_ERRORS_1H, LOG_RECORDS, SIGNAL_TABLES, WRITE_OUTCOMES
 from signalyard.store.layout import as_given
 from signalyard.streaming.runner import Pace, start_stream
 
 logger = logging.getLogger(__name__)
 
+_BATCHES_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -52,11 +64,27 @@ def start_writer(
     store.create(table, WRITE_OUTCOMES)
 
     def stage(batch: DataFrame, load: Load) -> Change:
-        return _stage_with_retries(store, table, batch, load, retry)
+        return with_calls(store, _stage_with_retries(store, table, batch, load, retry))
 
     return start_stream(stream, store, state_location, stage, pace)
 
 
+def stage_in_batches(
+    store: Store, table: Table, rows: DataFrame, load: Load, max_rows: int, retry: Retry
+) -> Change:
+    """Stage signal rows in writes of at most ``max_rows``, each retried and recorded by itself."""
+    if max_rows < 1:
+        raise ValueError(f"a batch must be allowed a row, not {max_rows}")
+    batches = [rows] if rows.count() <= max_rows else materialize_in_batches(rows, max_rows)
+    intake = f"{load.name}/{load.number}"
+    jobs = (
+        partial(_stage_with_retries, store, table, batch, Load(intake, number), retry)
+        for number, batch in enumerate(batches)
+    )
+    waves = batched(jobs, _BATCHES_AT_ONCE)
+    return Change.of(change for wave in waves for change in run_together(store.spark, wave))
+
+
 def _stage_with_retries(
     store: Store, table: Table, batch: DataFrame, load: Load, retry: Retry
 ) -> Change:
@@ -123,18 +151,24 @@ def start_log_tail(
     file_pattern: str = DEFAULT_FILE_PATTERN,
     start: datetime | None = None,
     pace: Pace = Pace(),
+    parse_json: bool = False,
+    retry: Retry = Retry(),
 ) -> StreamingQuery:
     """Start storing, as log records, the lines added to matching files from ``start`` on.
 
-    A record is timed when its line was written, so that searches find it and it doesn't expire
-    at once.
+    A plain line is timed when it was written, so that searches find it and it doesn't expire at
+    once. With ``parse_json``, lines give their own time, severity, message and service, and
+    their errors keep ``log_errors_1h`` current.
     """
-    store.create(LOG_RECORDS)
+    store.create(LOG_RECORDS, WRITE_OUTCOMES)
+    followed = followed_lines(lines, file_pattern, start)
+    if parse_json:
+        add_summaries(store, [LOG_ERRORS_1H])
+        records = json_lines_as_log_records(followed)
+    else:
+        records = lines_as_log_records(followed, ts="written_at")
 
-    def stage(batch: DataFrame, _: Load) -> Change:
-        return stage_signal(store, LOG_RECORDS, inserted_now(batch))
+    def stage(batch: DataFrame, load: Load) -> Change:
+        return _stage_with_retries(store, LOG_RECORDS, inserted_now(batch), load, retry)
 
-    records = lines_as_log_records(followed_lines(lines, file_pattern, start))
-    times = {"ts": "observed_ts", "time_unix_nano": to_unix_nanos("observed_ts")}
-    timed = records.drop(*times).select("*", *named(**times))
-    return start_stream(timed, store, state_location, stage, pace)
+    return start_stream(records, store, state_location, stage, pace)

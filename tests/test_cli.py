@@ -51,6 +51,7 @@ def test_streams_files_and_plans(spark, run, tmp_path):
     run("collect ./store ./inputs ./collector-state --once")
     run("follow metric_points ./store ./inputs ./writer-state --once")
     run("windows ./store ./inputs ./window-state --once")
+    run("collect ./store ./inputs ./collector-state --protobuf --once")
     run("rebuild ./store latest_gauges all")
     store = Store(spark, tmp_path / "store")
     for name in ("span_stats_1h", "metrics_5m", "open_metric_windows", "latest_gauges"):
@@ -59,7 +60,7 @@ def test_streams_files_and_plans(spark, run, tmp_path):
     run('forward traces ./store ./inputs ./forwarded --set {"port":443}')
     assert '"intValue":"443"' in spark.read.text(str(tmp_path / "forwarded")).first().value
     run("export metrics ./store ./exported")
-    run("tail ./store ./exported ./tail-state --text --pattern *.txt.gz --once")
+    run("import-logs ./store ./exported ./import-state --pattern *.txt.gz --once")
     assert "resourceMetrics" in store["log_records"].first().body
 
     run("plan top_services ./inputs --output ./top")

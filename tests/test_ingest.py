@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from signalyard.jobs.forward import export_records, forward_exports
 from signalyard.jobs.ingest import LoadReport, check_exports, load_exports
+from signalyard.jobs.signals import append_signals, set_up
 from signalyard.sources.export_files import read_export_files, set_resource_attributes
 from signalyard.sources.folder import TableFolder
 from signalyard.sources.log_files import followed_lines, parse_json_lines
@@ -16,7 +17,7 @@ from signalyard.sources.otlp_json import flatten_exports, parse_exports
 from signalyard.sources.otlp_layout import LOGS, METRICS, SIGNALS, TRACES
 from signalyard.store import ConcurrentChangeError, Store
 from signalyard.store.catalog import TRACE_INDEX
-from tests.rows import NOW, ago, exports, frame, message, pairs
+from tests.rows import FORGED_ENDINGS, NOW, add_file, ago, exports, frame, message, pairs, span
 from tests.support import assert_same_rows
 
 BACKWARDS = {"traceId": "aa", "startTimeUnixNano": 9, "endTimeUnixNano": 1}
@@ -51,6 +52,25 @@ def test_only_new_exports_are_loaded_and_summaries_follow(spark, store):
     )
 
 
+def test_loads_keep_the_dependency_graph_current(spark, store):
+    set_up(store)
+    append_signals(store, {"spans": frame(spark, "spans", [span("aa", "02", "01")])})
+    parent = message(TRACES, {"traceId": "aa", "spanId": "01"}, resource=pairs(service_name="web"))
+    child = message(TRACES, {"traceId": "aa", "spanId": "03", "parentSpanId": "01"})
+    load_exports(store, frame(spark, "trace_exports", exports(parent, child)), TRACES)
+    edges = store["service_dependencies_1h"].groupBy("parent_service", "child_service")
+    assert_same_rows(edges.sum("call_count"), [("web", "shop", 2)])
+
+
+def test_a_large_load_is_committed_in_ranges_of_ids(spark, store, tmp_path):
+    add_file(tmp_path, "log_exports", exports(*[message(LOGS, {})] * 10))
+    (file,) = tmp_path.glob("log_exports.parquet/*")
+    half_per_core = file.stat().st_size // (2 * spark.sparkContext.defaultParallelism) + 1
+    report = load_exports(store, TableFolder(spark, tmp_path)["log_exports"], LOGS, half_per_core)
+    assert (report.records, store.snapshot().version) == (10, 2)
+    assert_same_rows(store["log_records"].select("export_id"), [(n,) for n in range(1, 11)])
+
+
 def test_of_two_overlapping_loads_only_one_counts(spark, store):
     sent = frame(spark, "trace_exports", exports(message(TRACES, BACKWARDS)))
     commit = store.commit
@@ -123,9 +143,14 @@ def test_json_lines(spark):
         '{"time":"2025-06-10 08:06:09\\n","nested":{"level":"WARN"}}',
     ]
     broken = ["", "null", f"[{full}]", full[:-1], f"{full} and more"]
-    rows = parse_json_lines(lines(spark, full, *others, *broken)).drop("line_id", "observed_ts")
-    assert rows.collect() == [
+    broken += [*(full + ending for ending in FORGED_ENDINGS), '{"message":"' + '\\"' * 100_000]
+    repeating = '{"message":{"a":1,"a":2},"level":"ERROR"}'
+    escaping = json.dumps({"message": '_"é\\', "service": "{}"})
+    rows = parse_json_lines(lines(spark, full, repeating, escaping, *others, *broken))
+    assert rows.drop("line_id", "observed_ts").collect() == [
         (True, datetime(2025, 6, 10, 8, 6, 9), "ERROR", 17, "", "shop"),
+        (True, None, "ERROR", 17, repeating, ""),
+        (True, None, "", 9, '_"é\\', "{}"),
         *((True, None, level, 9, line, "") for level, line in zip(["error", "", ""], others)),
         *((False, None, "", 9, line, "") for line in broken),
     ]

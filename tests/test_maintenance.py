@@ -2,16 +2,19 @@ from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from signalyard.jobs import compaction, footprint
 from signalyard.jobs.backup import back_up, restore
+from signalyard.jobs.repair import repair_summaries
 from signalyard.jobs.retention import Lifetime, archive_cold_days, expire
-from signalyard.jobs.signals import append_signals
+from signalyard.jobs.signals import append_signals, truncate
+from signalyard.jobs.summaries import rebuild
 from signalyard.plans import storage
 from signalyard.plans.common_sql import for_each_signal
 from signalyard.store import Load, Store
-from signalyard.store.catalog import LOG_RECORDS, METRICS_1H, SPANS
+from signalyard.store.catalog import LOG_RECORDS, METRIC_POINTS, METRICS_1H, SPANS
 from tests.rows import NOW, ago, frame, log, point, span
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping_at_commit
 
@@ -71,6 +74,45 @@ def test_summaries_outlive_a_late_point(spark, store):
     )
 
 
+def test_maintenance_frees_the_files_of_its_own_run(spark, store, other_store, caplog):
+    def rows_on_disk() -> int:
+        files = Path(store.location).glob("spans/*/*/*.parquet")
+        return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+    add_spans(Store(spark, store.location), ago(days=50))
+    for _ in range(2):
+        add_spans(store, ago(days=100), ago(days=40), ago(days=1))
+    archive_cold_days(store, other_store, NOW, tables=[SPANS])
+    assert rows_on_disk() == 5 and "left to purge" not in caplog.text
+    assert_same_rows(expire(store, NOW), [("spans", 5, 3, 2, ago(days=1))])
+    assert rows_on_disk() == 3 and "left to purge" in caplog.text
+    compaction.compact(store, SPANS, [ago(days=1).date()])
+    assert rows_on_disk() == 3
+    truncate(store, "spans")
+    assert rows_on_disk() == 1
+
+
+def test_a_repair_mends_only_wrong_days_and_spares_expired_history(spark, store):
+    history, sound = [point(at=ago(days=200)), point(at=ago(days=30))], point(at=ago(days=-30))
+    summarized = [*history, sound, point(1, ago(days=29)), point(1, ago(days=2)), point(1)]
+    rebuild(store, METRICS_1H, frame(spark, "metric_points", summarized))
+    stored = [sound, point(7, ago(days=29)), point(1), point(2), point(9, ago(days=1))]
+    store.commit(store.stage(METRIC_POINTS, frame(spark, "metric_points", stored)))
+    untouched = {part for part in store.parts(METRICS_1H) if part.period.month in (7, 11)}
+
+    with stopping_at_commit(store, 1), pytest.raises(Stopped):
+        repair_summaries(store, NOW)
+    assert repair_summaries(store, NOW) == {"metrics_1h": [ago(days=n).date() for n in (29, 2, 1, 0)]}
+    version = store.snapshot().version
+    assert repair_summaries(store, NOW) == {"metrics_1h": []}
+    assert store.snapshot().version == version and untouched < set(store.parts(METRICS_1H))
+    sums = {200: 1, 30: 1, 29: 7, 1: 9, 0: 3, -30: 1}
+    assert_same_rows(
+        store["metrics_1h"].select("bucket_start", "value_sum"),
+        [(ago(days=age), total) for age, total in sums.items()],
+    )
+
+
 def test_lifetimes_follow_the_calendar():
     year = Lifetime(months=12)
     assert year.end(datetime(2024, 2, 29, 1)) == datetime(2025, 2, 28, 1)
@@ -115,6 +157,17 @@ def test_compaction_merges_only_the_given_days(store):
     assert_same_rows(files, [(ago(days=1).date(), 1), (NOW.date(), 3)])
 
 
+def test_compaction_gives_a_large_day_files_of_disjoint_times(spark, store):
+    for first in range(4):
+        logs = (log(at=ago(seconds=age)) for age in range(first, 400, 4))
+        append_signals(store, {"log_records": frame(spark, "log_records", logs)})
+    size = sum(sum(store.file_sizes(part)) for part in store.parts(LOG_RECORDS))
+    compaction.compact(store, LOG_RECORDS, [NOW.date()], file_bytes=size // 2 + 1)
+    files = store["log_records"].inputFiles()
+    early, late = sorted(pq.read_table(file)["ts"].to_pylist() for file in files)
+    assert early + late == [ago(seconds=age) for age in reversed(range(400))]
+
+
 def test_the_footprint_counts_live_files_only(store):
     for _ in range(2):
         add_spans(store, ago(days=1), NOW)

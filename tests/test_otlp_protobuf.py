@@ -7,8 +7,9 @@ import pytest
 
 from signalyard.jobs.ingest import load_mixed_exports
 from signalyard.plans.ingest import ingest_protobuf_exports
-from signalyard.sources.otlp_layout import TRACES
-from signalyard.sources.otlp_protobuf import protobuf_as_json
+from signalyard.plans.streams import stream_protobuf_collector
+from signalyard.sources.otlp_layout import SIGNALS, TRACES
+from signalyard.sources.otlp_protobuf import decode_protobuf
 from tests.rows import NOW, frame
 from tests.support import assert_same_rows, database
 
@@ -104,6 +105,15 @@ def test_sample_exports_give_what_the_library_decodes(spark, medium_data, librar
     assert len(expected) > 500
     assert_same_rows(ingest_protobuf_exports(spark, medium_data), expected)
 
+    collected = {row.table_name: row for row in stream_protobuf_collector(spark, medium_data).collect()}
+    assert len(collected) == 8 and collected["trace_index"].rows_written is None
+    assert collected["trace_index"].record_count == collected["spans"].row_count
+    every = database(medium_data).sql("SELECT signal_type, payload FROM proto_exports").fetchall()
+    for name, signal in SIGNALS.items():
+        row, own = collected[signal.record_table], [data for kind, data in every if kind == name]
+        assert row.row_count == row.rows_written == sum(record[1] == name for record in expected)
+        assert row.rejected_count == sum(d is None or library_decode(name, d) is None for d in own)
+
 
 def varint(value: int) -> bytes:
     value %= 2**64
@@ -150,11 +160,24 @@ def test_damage_is_found_wherever_the_library_finds_it(spark, library_decode):
     for flipped in (0x01, 0x04, 0x80):
         payloads += [SPAN[:i] + bytes([b ^ flipped]) + SPAN[i + 1 :] for i, b in enumerate(SPAN)]
     rows = frame(spark, "proto_exports", ({"payload": payload} for payload in payloads))
-    decoded = rows.select(protobuf_as_json("payload", TRACES)).collect()
-    refused = [payload for payload, (text,) in zip(payloads, decoded) if text is None]
+    decoded = rows.select(decode_protobuf("payload", TRACES)).collect()
+    refused = [payload for payload, (message,) in zip(payloads, decoded) if message is None]
     assert refused == [data for data in payloads if library_decode("traces", data) is None]
 
 
+def test_values_may_nest_but_not_without_end(spark):
+    def nested(depth: int) -> bytes:
+        return sized(6, pair(1, "k", nested(depth - 1))) if depth else whole(3, 0)
+
+    payloads = [export_of(pair(9, "deep", nested(depth))) for depth in (2, 60)]
+    rows = frame(spark, "proto_exports", ({"payload": payload} for payload in payloads))
+    value = "message.resourceSpans[0].scopeSpans[0].spans[0].attributes[0].value.kvlistValue"
+    decoded = rows.select(decode_protobuf("payload", TRACES).alias("message")).selectExpr(value)
+    inner = '{"values":[{"key":"k","value":{"intValue":"0"}}]}'
+    outer = f'{{"values":[{{"key":"k","value":{{"kvlistValue":{inner}}}}}]}}'
+    assert decoded.collect() == [(outer,), (None,)]
+
+
 def test_binary_exports_fill_the_same_columns_as_json(spark, store):
     histogram = sized(6, struct.pack("<2Q", 1, 2)) + fixed(6, "Q", 3) + fixed(7, "d", math.inf)
     sent = [

@@ -36,7 +36,7 @@ BORDER_PLANS = """
     upsert_trace_index merge_late_metric_points find_traces_by_index ingestion_rate top_services
     storage_write_rate histogram_quantiles capacity_utilization span_duration_histogram
     log_text_search failed_trace_report span_integrity_report arrival_lateness
-    service_reachability sample_traces stream_metric_windows
+    service_reachability sample_traces stream_metric_windows repair_derived_tables
 """.split()
 
 EAGER_PLANS = """

@@ -1,10 +1,11 @@
 """Searches, series and requests at their borders, and the plans that Spark makes of them."""
 
+import json
 from datetime import datetime
 
 import pytest
 
-from signalyard.jobs.serve import refusals_per_endpoint, serve_requests
+from signalyard.jobs.serve import refusals_per_endpoint, run_sql, serve_requests
 from signalyard.jobs.signals import append_signals
 from signalyard.operators import search
 from signalyard.operators.counters import trailing_rates
@@ -12,7 +13,7 @@ from signalyard.operators.requests import decode_requests
 from signalyard.operators.series import choose_tier, query_series
 from signalyard.plans.registry import PLANS
 from signalyard.store.catalog import METRICS_5M
-from tests.rows import NOW, SECOND, ago, frame, log, nanos, point, requests, span
+from tests.rows import FORGED_ENDINGS, NOW, SECOND, ago, frame, log, nanos, point, requests, span
 from tests.support import assert_same_rows
 
 RANGE = {"start_time": "2025-06-10T00:00:00Z", "end_time": "2025-06-10T12:00:00Z"}
@@ -32,6 +33,9 @@ def test_refusals_say_what_is_wrong(spark):
         ("traces", None, "body must be one JSON object"),
         ("traces", "null", "body must be one JSON object"),
         ("traces", "{} {}", "body must be one JSON object"),
+        *(("traces", '{"limit":5}' + ending, "body must be one") for ending in FORGED_ENDINGS),
+        ("traces", '{"filters": {"a": 1, "a": 2}, "limit": 5}', None),
+        ("logs", json.dumps(RANGE)[:-1] + ', "filters": {"a": "x", "a": "y", "b": null}}', None),
         ("traces", {"limit": "5"}, "limit must be an integer"),
         ("traces", {"limit": 1.0}, "limit must be an integer"),
         ("traces", {"max_duration": 2**63}, "max_duration must be an integer"),
@@ -141,6 +145,34 @@ def test_searches_in_the_store_skip_days_row_groups_and_columns(spark, store, ca
     assert page.count() == 1
 
 
+def test_the_keys_of_requests_are_pushed_into_the_scans(spark, store, capsys):
+    spans = [span("aa"), span("bb", at=ago(days=3), service_name="web"), span("cc")]
+    signals = {"spans": spans, "metric_points": [point(3), point(metric_name="other")]}
+    append_signals(store, {name: frame(spark, name, rows) for name, rows in signals.items()})
+    asked = requests(
+        ("traces", {"trace_id": "aa"}),
+        ("traces", {"service_name": "web"}),
+        ("metrics", {"metric_name": "cpu_utilization", **RANGE}),
+    )
+
+    def pushed_filters(endpoint: str, answer_count: int) -> str:
+        answers = serve_requests(frame(spark, "api_requests", asked), endpoint, store)
+        assert answers.count() == answer_count
+        lines = physical_plan(answers, capsys).splitlines()
+        return "".join(line for line in lines if line.startswith("PushedFilters"))
+
+    of_spans = pushed_filters("traces", 2)
+    assert "EqualTo(trace_id,aa)" in of_spans and "EqualTo(service_name,web)" in of_spans
+    assert "EqualTo(metric_name,cpu_utilization)" in pushed_filters("metrics", 1)
+
+
+def test_sql_can_be_held_to_the_wanted_days(spark, store):
+    logs = [log("new"), log("just before", ago(hours=2)), log("old", ago(days=3))]
+    append_signals(store, {"log_records": frame(spark, "log_records", logs)})
+    found = run_sql(spark, store.during(ago(hours=1), None), "SELECT body FROM log_records")
+    assert found.collect() == [("new",)] and len(found.inputFiles()) == 1
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     [

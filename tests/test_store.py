@@ -1,7 +1,9 @@
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.filesystem import Folder
 from signalyard.jobs import summaries
+from signalyard.jobs.retention import expire
 from signalyard.jobs.serve import run_sql
 from signalyard.jobs.signals import append_signals, set_up, truncate
 from signalyard.scratch import materialize, scratch_scope, shared_folder
@@ -54,6 +57,15 @@ def test_files_are_sorted_and_compressed(spark, store):
     assert file.metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_the_files_of_a_busy_day_hold_disjoint_times(spark, store):
+    logs = frame(spark, "log_records", (log(at=ago(seconds=n * 7 % 4000)) for n in range(4000)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        append_signals(store, {"log_records": logs})
+    files = store["log_records"].groupBy("_metadata.file_path").agg(F.min("ts"), F.max("ts"))
+    extents = sorted(row[1:] for row in files.collect())
+    assert len(extents) > 4 and all(one[1] < following[0] for one, following in pairwise(extents))
+
+
 @pytest.mark.parametrize(
     "spoil",
     [
@@ -106,6 +118,22 @@ def test_concurrent_writers_lose_nothing_and_a_load_counts_once(spark, store):
     assert store["spans"].count() == 1000
 
 
+def test_a_rival_that_saw_no_commit_cannot_overwrite_it(spark, tmp_path):
+    first, second = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
+    assert first.publish_text("commit", "first")
+    with patch.object(second, "exists", return_value=False):
+        assert not second.publish_text("commit", "second")
+    assert first.read_text("commit") == "first"
+
+
+def test_a_commit_that_was_overwritten_all_the_same_stops_its_writer(store):
+    store.create(SPANS)
+    (commit,) = Path(store.location).glob("_commits/*.json")
+    commit.write_text(Change(frozenset([METRICS_5M.name])).to_json())
+    with pytest.raises(ConcurrentChangeError, match="overwritten"):
+        store.create(METRICS_1H)
+
+
 def test_a_long_history_reads_the_same_from_any_starting_point(spark, store):
     append_signals(store, {"spans": spans(spark, span(), span(at=ago(days=1)))})
     early_reader = Store(spark, store.location)
@@ -129,7 +157,7 @@ def test_two_rewrites_of_the_same_rows_conflict(spark, store):
 def test_truncating_spares_readers_and_other_tables(spark, store):
     append_signals(store, {"spans": spans(spark, span()), "metric_points": points(spark, point())})
     being_read = store["spans"]
-    truncate(store, "spans", "no_such_table")
+    truncate(store, "spans", "no_such_table", reader_grace=timedelta(hours=1))
     assert store["spans"].dtypes == being_read.dtypes
     assert (store["spans"].count(), being_read.count(), store["metric_points"].count()) == (0, 1, 1)
 
@@ -138,7 +166,7 @@ def test_only_files_of_the_same_run_are_ever_deleted(spark, store):
     append_signals(store, {"spans": spans(spark, span())})
     later_run = Store(spark, store.location)
     append_signals(later_run, {"spans": spans(spark, span(at=ago(days=1)))})
-    truncate(later_run, "spans")
+    truncate(later_run, "spans", reader_grace=timedelta(hours=1))
 
     later_run.sweep(SPANS, grace=timedelta(hours=1))
     assert len(later_run.unused_folders()) == 2
@@ -174,6 +202,28 @@ def test_a_rebuild_replaces_and_can_spare_older_rows(spark, store):
     )
 
 
+def test_an_hourly_rebuild_keeps_the_hours_that_outlived_their_five_minutes(spark, store):
+    moments = [ago(days=200), ago(days=90), ago(days=90, minutes=-10), NOW]
+    summaries.rebuild(store, METRICS_1H, points(spark, *(point(1, at) for at in moments)))
+    summaries.rebuild(store, METRICS_5M, points(spark, *(point(5, at) for at in moments)))
+    expire(store, NOW)
+    summaries.rebuild_hourly_from_five_minutes(store)
+    assert_same_rows(
+        store["metrics_1h"].select("bucket_start", "value_sum"),
+        [(ago(days=200), 1), (ago(days=90), 2), (NOW, 5)],
+    )
+
+
+def test_reading_the_index_merges_only_the_traces_with_partial_rows(spark, store):
+    summaries.rebuild(store, TRACE_INDEX, spans(spark, *(span(f"{n:02x}") for n in range(200))))
+    append_signals(store, {"spans": spans(spark, span("07", "02", at=ago(days=1)))})
+    merge = type(TRACE_INDEX).merge
+    with patch.object(type(TRACE_INDEX), "merge", autospec=True, side_effect=merge) as merging:
+        index = store["trace_index"]
+    assert_same_rows(merging.call_args.args[1].select("trace_id"), [("07",), ("07",)])
+    assert_same_rows(index.groupBy("span_count").count(), [(1, 199), (2, 1)])
+
+
 @pytest.mark.parametrize("stop", [1, 2])
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, store, stop):
     summaries.rebuild(store, METRICS_1H, points(spark, point(1), point(5, ago(days=70))))

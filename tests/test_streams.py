@@ -19,7 +19,7 @@ from signalyard.sources.log_files import stream_text_files
 from signalyard.sources.otlp_layout import LOGS, METRICS, TRACES
 from signalyard.store import Store, catalog
 from signalyard.streaming import windows, writer
-from signalyard.streaming.collector import export_streams, start_collector
+from signalyard.streaming.collector import RECORD_BYTES, export_streams, start_collector
 from signalyard.streaming.dependencies import keep_dependencies_current
 from signalyard.streaming.runner import CATCH_UP, Pace, await_all, stop_cleanly
 from signalyard.streaming.summaries import keep_summaries_current
@@ -159,15 +159,30 @@ def test_windows_close_by_arrival_and_are_never_revised(store, tmp_path):
     assert windows.dropped_points(store) == 2
 
 
-def test_watermarked_windows_drop_late_points(store, tmp_path):
+def test_watermarked_windows_count_late_points_and_ignore_a_clock_ahead(store, tmp_path):
     def start(stream, **target):
         return windows.start_watermarked_windows(stream, **target, pace=CATCH_UP)
 
     feed = Feed(store, tmp_path, "metric_points", start)
-    feed.add([point(at=ago(minutes=30)), point(at=ago(minutes=15))])
+    from_the_future = point(at=ago(days=-365), inserted_at=ago(minutes=20))
+    feed.add([point(at=ago(minutes=30)), point(at=ago(minutes=15)), from_the_future])
     feed.add([point(at=ago(minutes=30)), point(at=ago(minutes=15)), point()])
     closed = store["closed_metric_windows"].select("bucket_start", "value_count")
     assert_same_rows(closed, [(ago(minutes=30), 1), (ago(minutes=15), 2)])
+    assert_same_rows(store["open_metric_windows"].select("bucket_start"), [(NOW,), (ago(days=-365),)])
+    assert windows.dropped_points(store) == 1
+
+
+def failing(times: int):
+    """Let the first writes of signal rows fail."""
+    outcomes, stage = iter([OSError("disk is full")] * times), writer.stage_signal
+
+    def flaky(*args):
+        if error := next(outcomes, None):
+            raise error
+        return stage(*args)
+
+    return patch.object(writer, "stage_signal", flaky)
 
 
 def test_the_writer_retries_and_reports_what_is_still_unwritten(store, tmp_path):
@@ -175,16 +190,6 @@ def test_the_writer_retries_and_reports_what_is_still_unwritten(store, tmp_path)
         retry = writer.Retry(first_wait_seconds=0)
         return writer.start_writer(stream, catalog.SPANS, **target, pace=CATCH_UP, retry=retry)
 
-    def failing(times: int):
-        outcomes, stage = iter([OSError("disk is full")] * times), writer.stage_signal
-
-        def flaky(*args):
-            if error := next(outcomes, None):
-                raise error
-            return stage(*args)
-
-        return patch.object(writer, "stage_signal", flaky)
-
     def report():
         return writer.write_report(store).drop("write_seconds")
 
@@ -255,13 +260,25 @@ def test_the_collector_stores_pending_records_on_a_stop_and_resumes(spark, store
     assert store["rejected_exports"].count() == 6
 
 
-def test_the_collector_cuts_a_burst_into_batches(spark, store, tmp_path):
-    add_file(tmp_path, "log_exports", exports(message(LOGS, *[{}] * 25)))
-    burst = {LOGS: TableFolder(spark, tmp_path).stream("log_exports")}
-    await_all(start_collector(burst, store, str(tmp_path / "state"), CATCH_UP, batch_records=10))
-    sizes = store["log_records"].groupBy("_metadata.file_path").count().select("count")
-    assert_same_rows(sizes, [(10,), (10,), (5,)])
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+def test_the_collector_works_off_a_backlog_in_bounded_batches(spark, store, tmp_path):
+    add_file(tmp_path, "log_exports", exports(message(LOGS, *[{"severityNumber": 17}] * 25)))
+    add_file(tmp_path, "log_exports", exports(message(LOGS, *[{}] * 3), first_id=2))
+    backlog = {LOGS: export_streams(TableFolder(spark, tmp_path), 10 * RECORD_BYTES)[LOGS]}
+    state, retry = str(tmp_path / "state"), writer.Retry(first_wait_seconds=0)
+    with failing(1):
+        await_all(start_collector(backlog, store, state, CATCH_UP, batch_records=10, retry=retry))
+
+    outcomes = store["write_outcomes"].collect()
+    assert sorted(row.row_count for row in outcomes if row.status == "success") == [3, 5, 10, 10]
+    assert len(outcomes) == 5 and len(store.parts(catalog.EXPORT_RECEIPTS)) == 2
+    assert store["log_records"].count() == 28
+    assert_same_rows(store["log_errors_1h"].select("error_count"), [(25,)])
+
+
+def test_parsed_log_lines_feed_the_error_table(spark, medium_data):
+    report = streams.stream_log_files_to_errors(spark, medium_data)
+    assert_matches_sql(report.drop("sample_messages"), streams_sql.PARSED_LOG_COUNTS, medium_data)
+    assert report.where("size(sample_messages) != least(error_count, 10)").isEmpty()
 
 
 def test_shipped_text_files_are_read_once(spark, store, tmp_path):
