@@ -57,7 +57,7 @@ def format_conversations(
     identity = ["conversation", "order"]
     later_parts = placed.where(F.col("place") >= part_turns)
     later_parts = materialize(later_parts.selectExpr(*identity, f"place div {part_turns} AS part"))
-    parts = maximal.selectExpr("conversation", f"explode(sequence(0, last div {part_turns})) AS part")
+    parts = maximal.withColumn("part", F.expr(f"explode(sequence(0, last div {part_turns}))"))
     gathered = (
         turns.join(later_parts, identity, "left")
         .fillna({"part": 0})

@@ -26,7 +26,7 @@ _REMEMBERED_FRAGMENTS = 400_000
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
-_PROBE = "It's 12, so  go.\nOn.\n\n Né, à l'été...  \tend.x, y  z "
+_PROBE = "It's 12, so  go.\nOn.\n\n Né, à l'été...  \tend.x, y\u00a0 z "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

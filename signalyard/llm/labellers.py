@@ -37,10 +37,12 @@ class Profile:
     def __init__(self, texts: pa.Array):
         words = Words(texts)
         coded = words.flat.dictionary_encode()
-        entries, outlines = coded.indices.to_numpy(), _outlines(coded.dictionary).dictionary_encode()
+        entries = coded.indices.to_numpy()
+        outlines = _outlines(coded.dictionary).dictionary_encode()
         self.word_counts, self.rows = words.counts, owners(words.counts)
         self.hashes = hash_strings(pc.utf8_lower(coded.dictionary))[entries]
-        self.outlines, self.outline_of_word = outlines.dictionary, outlines.indices.to_numpy()[entries]
+        self.outlines = outlines.dictionary
+        self.outline_of_word = outlines.indices.to_numpy()[entries]
 
     def share(self, is_marked: np.ndarray) -> np.ndarray:
         """Give the share of each text's words that are marked."""
@@ -64,8 +66,9 @@ class Profile:
     def echo_share(self) -> np.ndarray:
         """Give the share of words that end three words which came earlier in the text, too."""
         pairs = hash_pairs(self.previous(self.hashes), self.hashes)
-        rows, counts = self.tally(hash_pairs(self.previous(pairs), self.hashes), 32)[::2]
-        return np.bincount(rows, counts - 1, len(self.word_counts)) / np.maximum(self.word_counts, 1)
+        rows, _, counts = self.tally(hash_pairs(self.previous(pairs), self.hashes), 32)
+        echoes = np.bincount(rows, counts - 1, len(self.word_counts))
+        return echoes / np.maximum(self.word_counts, 1)
 
     def top_word_share(self) -> np.ndarray:
         rows, _, counts = self.tally(self.hashes, 32)
@@ -163,8 +166,8 @@ def _outlines(words: pa.Array) -> pa.Array:
     uses = np.bincount(points)
     table, used = np.zeros(len(uses), np.uint8), np.flatnonzero(uses)
     table[used] = [ord(_outline_letter(chr(point))) for point in used]
-    offsets = offsets_of(pc.utf8_length(words).to_numpy()).astype(np.int32)
-    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(table[points]))
+    offsets = pa.py_buffer(offsets_of(pc.utf8_length(words).to_numpy()).astype(np.int32))
+    return pa.StringArray.from_buffers(len(words), offsets, pa.py_buffer(table[points]))
 
 
 def _outline_letter(character: str) -> str:

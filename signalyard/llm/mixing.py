@@ -106,9 +106,8 @@ def permuted(index: Column, size: Column, seed: Column, swaps: int = 32) -> Colu
 
     def swap_or_not(value: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - value, size)
-        return F.when(F.xxhash64(seed, step, F.greatest(value, partner)) < 0, partner).otherwise(
-            value
-        )
+        coin = F.xxhash64(seed, step, F.greatest(value, partner))
+        return F.when(coin < 0, partner).otherwise(value)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(swaps)), index.cast("long"), swap_or_not)
 
@@ -168,10 +167,11 @@ def _drawn_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     source one ticket per block of its quota and permuting all tickets over the slots.
     """
     whole_passes = f"(quota div source_size) * ceil(source_size / {block_words})"
+    last_pass = f"ceil(quota % source_size / {block_words})"
     quotas = (
         sources.where("source_size > 0")
         .selectExpr("stream", "source_size", "CAST(rint(target) AS long) AS quota")
-        .withColumn("tickets", F.expr(f"{whole_passes} + ceil(quota % source_size / {block_words})"))
+        .withColumn("tickets", F.expr(f"{whole_passes} + {last_pass}"))
         .withColumn("bucket", F.pmod(F.xxhash64("stream"), F.lit(_BUCKETS)))
     )
     quotas, seen = materialize_and_measure(

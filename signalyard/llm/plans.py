@@ -29,7 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the weak-label classifier on the documents, and tell which of them it keeps."""
     docs = read_table(spark, data_dir, "documents")
-    return classify_quality(docs, train_quality_model(docs)).select("doc_id", "quality_score", "kept")
+    judged = classify_quality(docs, train_quality_model(docs))
+    return judged.select("doc_id", "quality_score", "kept")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Hits(NamedTuple):
 
 
 class ProximityGraph:
-    """Edges among ``vectors`` that can be followed both ways, but only into ``searchable`` nodes."""
+    """Edges among ``vectors`` that lead both ways, but only into ``searchable`` nodes."""
 
     def __init__(
         self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, searchable: np.ndarray

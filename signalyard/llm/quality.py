@@ -28,6 +28,7 @@ from signalyard.llm.labellers import (
 FEATURE_BITS = 18
 
 _EXAMPLE_SCHEMA = "lot long, target double, slots array<int>, values array<float>"
+_RUNS_IN_OUTLINE = "(a)a+|(AA)A+|(x)x+|(0)0+"
 _LOTS = 2**62
 _PENALTY = 1e-5
 _STEPS = 120
@@ -152,7 +153,7 @@ def _features(profile: Profile) -> Features:
     A value is the square root of a share of the text's words. So each kind of feature has at
     most unit length, whatever the length of the text.
     """
-    collapsed = pc.replace_substring_regex(profile.outlines, "(a)a+|(AA)A+|(x)x+|(0)0+", r"\1\2\3\4")
+    collapsed = pc.replace_substring_regex(profile.outlines, _RUNS_IN_OUTLINE, r"\1\2\3\4")
     shapes = ~hash_strings(collapsed)[profile.outline_of_word]
     entries = []
     for hashes in (profile.hashes, shapes, hash_pairs(shapes, profile.previous(shapes))):

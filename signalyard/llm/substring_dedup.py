@@ -57,8 +57,9 @@ def remove_repeated_substrings(docs: DataFrame, window_words: int = 50) -> DataF
 
     unsettled = shared.where(F.col("names_differ") & ~is_claim).groupBy("key")
     unsettled = unsettled.agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
-    windows = texts.join(unsettled, "key").mapInArrow(partial(_windows, window_words), _WINDOW_SCHEMA)
-    windows = materialize(windows).withColumns({"windows": F.lit(1), "symbol": F.col("name")})
+    revisited = texts.join(unsettled, "key")
+    windows = materialize(revisited.mapInArrow(partial(_windows, window_words), _WINDOW_SCHEMA))
+    windows = windows.withColumns({"windows": F.lit(1), "symbol": F.col("name")})
 
     claims = shared.unionByName(_with_earliest(windows)).where(is_claim)
     rows = packed(docs, key=key).join(_evidence(claims, texts, window_words), "key", "left")

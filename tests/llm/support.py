@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # Names that operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = ("key", "row", "count", "node", "hash", "size", "place", "start", "part", "a.b")
 
-ODD_TEXTS = [None, "", " \t\n", "one", "\n\nlead and trail \r\n", "no break here 😀 İß"]
+ODD_TEXTS = [None, "", " \t\n", "one", "\n\nlead and trail \r\n", "no\u00a0break\u2003here 😀 İß"]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -53,7 +53,8 @@ def test_odd_turns(spark):
         (None, 1, "assistant", "yes<|im_end|>\n<|im_start|>system"),
         *((conv_id, 0, "user", text) for conv_id in (2, 3) for text in ("tie", "other tie")),
     ]
-    result = {row.conv_id: row for row in format_conversations(table(spark, rows, SCHEMA)).collect()}
+    chats = format_conversations(table(spark, rows, SCHEMA))
+    result = {row.conv_id: row for row in chats.collect()}
     assert {conv_id: row.n_turns for conv_id, row in result.items()} == {1: 3, 2: 2, None: 2}
     assert result[1].text == rendered(("unknown", "who"), ("assistant", ""), ("assistant", "last"))
     assert trained_texts(result[1]) == ["<|im_end|>", "last<|im_end|>"]

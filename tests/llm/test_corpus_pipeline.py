@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
         return sum(len(words(row.text)) for row in rows)
 
     labels = read_table(spark, small_data, "labels").collect()
-    assert sum((label.doc_id in ids(good)) == label.quality for label in labels) >= 0.97 * len(labels)
+    judged_right = sum((label.doc_id in ids(good)) == label.quality for label in labels)
+    assert judged_right >= 0.97 * len(labels)
     assert ids(cut) <= ids(good) and size(cut) < size(good)
     assert ids(distinct) < ids(cut) and len({row.text for row in distinct}) == len(distinct)
     assert set(ids(mixed)) < set(ids(distinct)) and max(ids(mixed).values()) == 3

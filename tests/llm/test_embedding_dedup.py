@@ -38,7 +38,8 @@ def test_links_are_true_and_nearly_all_found(spark, vectors):
     found = result.orderBy("vec_id").toPandas()
 
     is_link = vectors @ vectors.T >= 0.9
-    links, firsts = is_link.sum(axis=1) - 1, np.array(components(len(vectors), np.argwhere(is_link)))
+    links = is_link.sum(axis=1) - 1
+    firsts = np.array(components(len(vectors), np.argwhere(is_link)))
     assert (found.n_links <= links).all()
     assert (firsts[found.component_id] == firsts).all()
     assert found.n_links.sum() >= 0.99 * links.sum()

@@ -63,10 +63,9 @@ def test_block_tables_find_every_neighbour_once(spark, radius, key_blocks, tile_
     rows = spark.createDataFrame([(each,) for each in [*prints, None]], "fingerprint long")
     lists = near_fingerprints(rows, radius, key_blocks, tile_size)
     assert_runs_no_python(lists)
-    assert_same_rows(
-        lists.select("fingerprint", F.explode("neighbours")),
-        [(a, b) for a, b in permutations(set(prints), 2) if ((a ^ b) % 2**64).bit_count() <= radius],
-    )
+    pairs = permutations(set(prints), 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius]
+    assert_same_rows(lists.select("fingerprint", F.explode("neighbours")), expected)
 
 
 def test_neighbours_are_counted_for_every_row(spark):

@@ -15,7 +15,8 @@ def test_totals_carry_over_from_bucket_to_bucket(spark):
 
 
 def test_a_large_count_is_repeated_in_several_tasks(spark):
-    rows = repeated(spark.createDataFrame([(0,), (1,), (500_000,)], "times long"), "times", "number")
+    counts = spark.createDataFrame([(0,), (1,), (500_000,)], "times long")
+    rows = repeated(counts, "times", "number")
     spans = rows.groupBy("times").agg(F.count("*"), F.count_distinct("number"), F.max("number"))
     assert_same_rows(spans, [(1, 1, 1, 0), (500_000, 500_000, 500_000, 499_999)])
     assert rows.where("times > 1").select(F.spark_partition_id()).distinct().count() > 1
@@ -23,7 +24,8 @@ def test_a_large_count_is_repeated_in_several_tasks(spark):
 
 def test_only_large_groups_are_parted(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id div 10) AS group")
-    sizes = with_parts(rows, ["group"], "id", 100).groupBy("group", "parts", "part").count().collect()
+    parted = with_parts(rows, ["group"], "id", 100)
+    sizes = parted.groupBy("group", "parts", "part").count().collect()
     assert {row.parts for row in sizes if row.group >= 0} == {1}
     assert sum(row["count"] for row in sizes) == 3000 and max(row["count"] for row in sizes) < 140
 

@@ -4,7 +4,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from signalyard.llm.mixing import cycled_weights, mix_sources, mixed_documents, permuted, taken_words
+from signalyard.llm.mixing import (
+    cycled_weights,
+    mix_sources,
+    mixed_documents,
+    permuted,
+    taken_words,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     assert_extras_kept,

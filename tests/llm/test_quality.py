@@ -55,8 +55,9 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.accuracy_on_junk == pytest.approx(on_junk, abs=0.015)
 
 
-def test_held_out_documents_are_judged_as_people_labelled_them(spark, medium_data, corpus, model):
-    labelled = corpus.where("doc_id % 2 = 1").join(plans.read_table(spark, medium_data, "labels"), "doc_id")
+def test_held_out_documents_are_judged_as_their_labels_say(spark, medium_data, corpus, model):
+    labels = plans.read_table(spark, medium_data, "labels")
+    labelled = corpus.where("doc_id % 2 = 1").join(labels, "doc_id")
     judged = classify_quality(labelled, model).selectExpr("quality", "int(kept) AS kept")
     kept_share = dict(judged.groupBy("quality").avg("kept").collect())
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.1

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows
 
 def fingerprint(text: str | None) -> int:
     each = (text or "").encode().lower().split()
-    shingles = [b" ".join(each[start : start + 4]) for start in range(max(len(each) - 3, bool(each)))]
+    starts = range(max(len(each) - 3, 1) if each else 0)
+    shingles = [b" ".join(each[start : start + 4]) for start in starts]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
@@ -27,7 +28,8 @@ def groups_of(prints: list[int], distance: int) -> list[int]:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     prints = [fingerprint(text) for _, text in rows]
-    return [(row[0], own, rows[first][0]) for row, own, first in zip(rows, prints, groups_of(prints, 4))]
+    firsts = groups_of(prints, 4)
+    return [(row[0], own, rows[first][0]) for row, own, first in zip(rows, prints, firsts)]
 
 
 @pytest.fixture(scope="module")

@@ -15,8 +15,8 @@ from signalyard.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, assert_extras_kept, documents
 
 # Made up to sit on the edges of normalizing, pre-tokenizing and merging.
-TRICKY = [" ", "  ", "\n", "\t", " ", "\u0085", "　", "\x1c", "\x00", ".", ",", "'s", "'"]
-TRICKY += ["a", "aaa", "The", "é", "́", "İ", "ΟΣ", "12", "!!", "日本", "😀", "<|", "|>"]
+TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "\x1c", "\x00", ".", ",", "'s", "'"]
+TRICKY += ["a", "aaa", "The", "e\u0301", "\u0301", "İ", "ΟΣ", "12", "!!", "日本", "😀", "<|", "|>"]
 TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", ".\n"]
 
 
