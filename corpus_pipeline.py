@@ -2,6 +2,10 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the input
 folder. All but the last return the columns of ``documents``.
+
+Every stage takes null values, empty and very long texts, repeated rows and empty tables, and treats
+them as its operator describes. Extra columns pass through until packing, whatever their names,
+except that line dedup uses up one called ``n_removed_chunks``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +22,14 @@ from signalyard.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on their weak labels rejects, or that are blank."""
+    """Drop blank documents, and those that a classifier trained on weak labels rejects."""
     return keep_good_documents(docs, train_quality_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated blocks of lines, and drop the documents of which this leaves nothing."""
     cleaned = remove_repeated_chunks(docs)
-    return cleaned.where("n_removed_chunks = 0 OR text != ''").to(docs.schema)
+    return cleaned.where("n_removed_chunks = 0 OR text != ''").drop("n_removed_chunks")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
