@@ -22,7 +22,8 @@ from signalyard.store.table import LINEAGE_COLUMNS
 logger = logging.getLogger(__name__)
 
 # These depend on the batches in which rows arrived, so they may differ in a sound table.
-_NOT_COMPARED = (*LINEAGE_COLUMNS, *PERCENTILES, "duration_sketch", "sample_messages", "source_rows")
+_ESTIMATES = (*PERCENTILES, "duration_sketch", "sample_messages")
+_NOT_COMPARED = (*_ESTIMATES, *LINEAGE_COLUMNS, "source_rows")
 
 # Sums of doubles depend on their order.
 _TOLERANCE = 1e-9
@@ -41,7 +42,7 @@ def repair_summaries(
     partitions that hold them are rewritten. Each table changes in one commit, so a stopped run
     can be repeated.
     """
-    tables = [each for each in STANDARD_SUMMARIES if each.name in store and each.source.name in store]
+    tables = [each for each in STANDARD_SUMMARIES if {each.name, each.source.name} <= set(store)]
 
     def repair(table: DerivedTable) -> list[date]:
         is_history = "false"

@@ -106,7 +106,8 @@ def _periods_with_keys(
     """Find the periods among ``parts`` that hold a key of the other parts, by keys alone."""
     key = f"{table.comparable_key} AS key"
     wanted = broadcast_if_small(store.scan(table, keys_from).selectExpr(key))
-    found = store.scan(table, parts).selectExpr(key, table.split_by).join(wanted, "key", "left_semi")
+    stored = store.scan(table, parts).selectExpr(key, table.split_by)
+    found = stored.join(wanted, "key", "left_semi")
     return set(found.selectExpr(f"collect_set({table.split_by})").first()[0])
 
 

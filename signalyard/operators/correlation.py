@@ -14,7 +14,7 @@ from signalyard.functions.records import (
     SPAN_IDS,
     SPAN_KEY,
 )
-from signalyard.functions.times import FIVE_MINUTES, NANOS_PER_SECOND
+from signalyard.functions.times import FIVE_MINUTES, NANOS_PER_SECOND, floor_divide
 from signalyard.operators.latency import P95, with_hour
 from signalyard.scaling.ordered import Earlier, Order, Running, per_ordered_group
 from signalyard.scaling.percentiles import summarize_with_percentiles
@@ -62,30 +62,38 @@ def attach_exemplars(
 ) -> DataFrame:
     """Add to each point the last span that its service started, at most the tolerance before.
 
-    This as-of join pairs nothing up: points and spans are put on one timeline per service, and
-    each point takes the best span before it. Ties go to the smallest trace id, then span id.
+    This as-of join pairs nothing up: points and spans are put on one timeline per service and
+    block of time, and each point takes the best span before it. A block is as long as the
+    tolerance, so of earlier spans it needs only the last of the block before. Ties go to the
+    smallest trace id, then span id.
     """
+    tolerance_ns, keys = tolerance_seconds * NANOS_PER_SECOND, ["service_name", "time_block"]
+    block = F.expr(floor_divide("time_unix_nano", max(tolerance_ns, 1)))
     starts = spans.where(f"service_name != '' AND {HAS_IDS}").selectExpr(
         "service_name",
         "start_unix_nano AS time_unix_nano",
         "struct(~start_unix_nano AS inverted_start, trace_id, span_id) AS span",
     )
+    carried = starts.groupBy("service_name", (block + 1).alias("time_block")).agg(
+        *named(time_unix_nano="max(time_unix_nano)", span="min(span)")
+    )
 
     def take_latest_span(timeline: DataFrame, running: Running) -> DataFrame:
         # At one instant spans come before points, and either kind may be spread over lanes.
         lane = f"if(span IS NULL, 1, -1) * (1 + spark_partition_id() % {_SAME_TIME_LANES})"
         return running(
             timeline.withColumn("lane", F.expr(lane)),
-            ["service_name"],
+            keys,
             Order("time_unix_nano", "lane"),
             latest=Earlier("min", "span"),
         )
 
-    timeline = points.unionByName(starts, allowMissingColumns=True)
+    timeline = points.unionByName(starts, allowMissingColumns=True).withColumn("time_block", block)
+    timeline = timeline.unionByName(carried, allowMissingColumns=True)
     lag = "try_subtract(time_unix_nano, ~latest.inverted_start)"
-    is_near = f"{lag} <= {tolerance_seconds * NANOS_PER_SECOND:d}"
+    is_near = f"{lag} <= {tolerance_ns:d}"
     return (
-        per_ordered_group(timeline, ["service_name"], take_latest_span)
+        per_ordered_group(timeline, keys, take_latest_span)
         .where("span IS NULL")
         .selectExpr(
             *points.columns,

@@ -14,6 +14,9 @@ from signalyard.scaling.sizes import checked_join_side, scan_conditions
 
 DEFAULT_LIMIT = 100
 
+# A page is put in order by one task. For more rows, use the matches themselves.
+MAX_LIMIT = 1_000_000
+
 SPAN_RESULT = (
     "trace_id",
     "span_id",
@@ -102,14 +105,20 @@ def matching_logs(
     return matches
 
 
+def _page_size(limit: int) -> int:
+    if not 0 <= limit <= MAX_LIMIT:
+        raise ValueError(f"the limit must lie from 0 to {MAX_LIMIT}, not {limit}")
+    return limit or DEFAULT_LIMIT
+
+
 def newest_spans(spans: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Give the spans that started last, newest first; a limit of 0 means the default."""
-    return spans.orderBy(*newest_span_first()).limit(limit or DEFAULT_LIMIT)
+    return spans.orderBy(*newest_span_first()).limit(_page_size(limit))
 
 
 def newest_logs(logs: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Give the latest logs, newest first; a limit of 0 means the default."""
-    return logs.orderBy(*newest_log_first()).limit(limit or DEFAULT_LIMIT)
+    return logs.orderBy(*newest_log_first()).limit(_page_size(limit))
 
 
 def with_match_count(page: DataFrame, matches: DataFrame) -> DataFrame:
@@ -141,7 +150,7 @@ def newest_traces(
         traces = traces.where(F.array_contains("service_names", service_name))
     if failed_only:
         traces = traces.where("has_errors")
-    return traces.orderBy(F.desc("min_timestamp"), "trace_id").limit(limit or DEFAULT_LIMIT)
+    return traces.orderBy(F.desc("min_timestamp"), "trace_id").limit(_page_size(limit))
 
 
 def spans_of_traces(spans: DataFrame, traces: DataFrame) -> DataFrame:

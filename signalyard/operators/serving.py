@@ -230,8 +230,9 @@ def answer_stats_requests(requests: DataFrame, spans: DataFrame) -> DataFrame:
     asked = _valid(requests, "stats").select("request_id", "received_at")
     since = f"received_at - INTERVAL {STATS_LOOKBACK.seconds} SECONDS"
     hours = ", ".join(floor_time_by(end, str(HOUR)) for end in (since, "received_at"))
+    moments = asked.select("received_at").distinct()
     moments, seen = checked_join_side(
-        asked.select("received_at").distinct().selectExpr("*", f"stack(2, {hours}) AS bucket_start"),
+        moments.selectExpr("received_at", f"stack(2, {hours}) AS bucket_start"),
         first=f"min({since})",
         last="max(received_at)",
     )

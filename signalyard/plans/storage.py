@@ -100,7 +100,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair summaries that missed a load and outlived raw rows; count each day before and after."""
+    """Repair summaries that missed a load and outlived raw rows; count days before and after."""
     store = scratch_store(spark)
     earlier, later = _signals_split_at(spark, data_dir, SECOND_LOAD_START)
     set_up(store, earlier)

@@ -131,10 +131,11 @@ def flatten_exports(
     groups = resource_groups(parsed, signal, keep, with_requests)
     marked = [*keep, "is_request"]
     items = _items(groups.withColumn("is_request", F.isnull("by_resource")), signal, marked)
+    items = items.where("is_request OR item IS NOT NULL")
     if signal == METRICS:
         points = f"inline_outer({_metric_points()})"
         items = items.selectExpr(*marked, "resource_attributes", "scope", "item.name", points)
-    items = items.where(f"is_request OR {'metric_type' if signal == METRICS else 'item'} IS NOT NULL")
+        items = items.where("is_request OR metric_type IS NOT NULL")
     columns = {
         **_OWN_COLUMNS[signal],
         **{column: sender_attribute(key) for column, key in SENDER_ATTRIBUTES.items()},

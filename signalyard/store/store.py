@@ -197,7 +197,8 @@ class TimeSlice(Mapping[str, DataFrame]):
     def periods(self, name: str) -> set[date]:
         """List a table's days or months in the range."""
         first, last = map(TABLES[name].period_of, self._range)
-        return {part.period for part in self._snapshot.parts_of(name) if first <= part.period <= last}
+        stored = (part.period for part in self._snapshot.parts_of(name))
+        return {period for period in stored if first <= period <= last}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._snapshot.tables:

@@ -102,7 +102,8 @@ def test_a_repair_mends_only_wrong_days_and_spares_expired_history(spark, store)
 
     with stopping_at_commit(store, 1), pytest.raises(Stopped):
         repair_summaries(store, NOW)
-    assert repair_summaries(store, NOW) == {"metrics_1h": [ago(days=n).date() for n in (29, 2, 1, 0)]}
+    wrong_days = [ago(days=age).date() for age in (29, 2, 1, 0)]
+    assert repair_summaries(store, NOW) == {"metrics_1h": wrong_days}
     version = store.snapshot().version
     assert repair_summaries(store, NOW) == {"metrics_1h": []}
     assert store.snapshot().version == version and untouched < set(store.parts(METRICS_1H))

@@ -105,7 +105,8 @@ def test_sample_exports_give_what_the_library_decodes(spark, medium_data, librar
     assert len(expected) > 500
     assert_same_rows(ingest_protobuf_exports(spark, medium_data), expected)
 
-    collected = {row.table_name: row for row in stream_protobuf_collector(spark, medium_data).collect()}
+    report = stream_protobuf_collector(spark, medium_data).collect()
+    collected = {row.table_name: row for row in report}
     assert len(collected) == 8 and collected["trace_index"].rows_written is None
     assert collected["trace_index"].record_count == collected["spans"].row_count
     every = database(medium_data).sql("SELECT signal_type, payload FROM proto_exports").fetchall()

@@ -111,6 +111,8 @@ def test_bad_arguments_are_refused_before_any_job(spark):
         query_series({}, "cpu_utilization", NOW, NOW, NOW, aggregations=["median"])
     with pytest.raises(ValueError, match="both ends"):
         search.matching_logs(frame(spark, "log_records", []), NOW, None)
+    with pytest.raises(ValueError, match="limit"):
+        search.newest_spans(frame(spark, "spans", []), search.MAX_LIMIT + 1)
 
 
 def test_span_ranges_include_their_ends_and_nanoseconds_decide_the_order(spark):
@@ -181,7 +183,8 @@ def test_sql_can_be_held_to_the_wanted_days(spark, store):
         ("sample_traces", 0),
         ("slowest_spans_per_service", 1),
         ("counter_rate", 1),
-        ("metric_exemplars", 1),
+        # Its second shuffle carries one span per service and block of time.
+        ("metric_exemplars", 2),
         ("span_tree_depths", 1),
         ("trace_critical_paths", 1),
         ("span_self_time", 1),

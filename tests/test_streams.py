@@ -169,7 +169,8 @@ def test_watermarked_windows_count_late_points_and_ignore_a_clock_ahead(store, t
     feed.add([point(at=ago(minutes=30)), point(at=ago(minutes=15)), point()])
     closed = store["closed_metric_windows"].select("bucket_start", "value_count")
     assert_same_rows(closed, [(ago(minutes=30), 1), (ago(minutes=15), 2)])
-    assert_same_rows(store["open_metric_windows"].select("bucket_start"), [(NOW,), (ago(days=-365),)])
+    still_open = store["open_metric_windows"].select("bucket_start")
+    assert_same_rows(still_open, [(NOW,), (ago(days=-365),)])
     assert windows.dropped_points(store) == 1
 
 

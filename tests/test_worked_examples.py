@@ -22,11 +22,11 @@ def result_of(spark, tmp_path):
 def test_each_stats_request_sees_the_hour_before_it(result_of):
     moments = [ago(minutes=90), ago(minutes=30), ago(minutes=30), ago(days=5)]
     asked = requests(*[("stats", None)] * len(moments))
-    ages = {151: 1, 150: 100, 90: 300, 60: 500, 29: 9000}
+    timings = [(151, 1), (150, 100), (90, 300), (60, 500), (29, 9000)]
     answers = result_of(
         api.serve_stats_requests,
         api_requests=[row | {"received_at": at} for row, at in zip(asked, moments)],
-        spans=[span(at=ago(minutes=age), lasting=ns, status_code="error") for age, ns in ages.items()],
+        spans=[span(at=ago(minutes=age), lasting=ns, status_code="error") for age, ns in timings],
     )
     later = ("shop", 2, 400, 490, 2)
     assert_same_rows(answers, [(0, "shop", 2, 200, 290, 2), (1, *later), (2, *later)])
@@ -85,9 +85,9 @@ def test_an_anomaly_lies_three_deviations_above_its_history(result_of):
 
 
 def test_a_cumulative_histogram_counts_increases_and_restarts(result_of):
-    shape = {"metric_type": "histogram", "explicit_bounds": [1.0, 3.0]}
+    shape = {"metric_name": "write_duration_seconds", "explicit_bounds": [1.0, 3.0]}
     points = [
-        point(0, ago(seconds=-n), metric_name="write_duration_seconds", bucket_counts=counts, **shape)
+        point(0, ago(seconds=-n), metric_type="histogram", bucket_counts=counts, **shape)
         for n, counts in enumerate([[50, 50, 50], [58, 55, 50], [2, 5]])
     ]
     assert_same_rows(
