@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from signalyard.jobs.dependencies import with_calls
 from signalyard.jobs.signals import inserted_now, stage_signal
 from signalyard.operators.filters import union_all, within
-from signalyard.scaling.sizes import broadcast_if_small, largest_input_bytes, spread
+from signalyard.scaling.sizes import UNKNOWN_BYTES, broadcast_if_small, largest_input_bytes, spread
 from signalyard.scratch import materialize
 from signalyard.session import run_together
 from signalyard.sources.otlp_json import IS_REJECTED, encoding_of, flatten_exports, parse_exports
@@ -138,8 +138,9 @@ def stage_rejections(store: Store, checked: DataFrame, skip_known: bool = True)
 def _id_ranges(exports: DataFrame, bytes_per_core: int) -> list[DataFrame]:
     """Cut requests into batches. Ids are given on receipt, so a batch skips the others' files."""
     cores = exports.sparkSession.sparkContext.defaultParallelism
-    count = math.ceil(largest_input_bytes(exports) / (cores * bytes_per_core))
-    if count <= 1 or not exports.inputFiles():
+    size = largest_input_bytes(exports)
+    count = math.ceil(size / (cores * bytes_per_core))
+    if count <= 1 or size == UNKNOWN_BYTES:
         return [exports]
     shares = [number / count for number in range(1, count)]
     (cuts,) = exports.select(F.percentile_approx("export_id", shares)).first()

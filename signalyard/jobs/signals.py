@@ -85,7 +85,8 @@ def set_up(store: Store, signals: Mapping[str, DataFrame] | None = None) -> None
 def truncate(store: Store, *table_names: str, reader_grace: timedelta = timedelta(0)) -> None:
     """Empty tables, which stay readable with their columns; a missing one is no error.
 
-    To load the same exports again afterwards, empty ``export_receipts`` as well.
+    Files of this run are deleted after ``reader_grace``. To load the same exports again
+    afterwards, empty ``export_receipts`` as well.
     """
     parts = (part for part in store.snapshot().parts if part.table in table_names)
     store.commit_and_free(Change.retiring(parts), reader_grace)

@@ -11,6 +11,7 @@ GROUP_ROWS_SETTING = "spark.signalyard.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.signalyard.maxBroadcastBytes"
 DEFAULT_GROUP_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+UNKNOWN_BYTES = 2**63 - 1
 
 # So many keys are worth putting into a scan, where they skip files, row groups and pages.
 MAX_PUSHED_KEYS = 10_000
@@ -29,7 +30,7 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
-    """Give the size of the largest table that rows are made from; an unknown one is huge."""
+    """Give the size of the largest table that rows are made from, or ``UNKNOWN_BYTES``."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 

@@ -81,15 +81,20 @@ class Store(Mapping[str, DataFrame]):
 
     def read(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """Read some parts, merging partial summaries so that each key has one row."""
-        if not any(part.is_partial for part in parts) or len({p.write_id for p in parts}) == 1:
+        partial = {part for part in parts if part.is_partial}
+        if not partial or len({part.write_id for part in parts}) == 1:
             return self.scan(table, parts)
-        final = {part for part in parts if not part.is_partial}
-        additions = self.scan(table, set(parts) - final)
-        if not final:
+        unmerged = {part.period for part in partial}
+        final = {p for p in parts if table.keys_stay_in_period and p.period not in unmerged}
+        merged = self._merged(table, partial, set(parts) - partial - final)
+        return merged.unionByName(self.scan(table, final)) if final else merged
+
+    def _merged(self, table: DerivedTable, partial: set[Part], others: set[Part]) -> DataFrame:
+        """Regroup only the keys that have partial rows; conditions reach the scan of the rest."""
+        additions, key = self.scan(table, partial), table.comparable_key
+        if not others:
             return table.merge(additions)
-
-        # Only the keys that have additions are shuffled; conditions reach the scan of the others.
-        settled, key = self.scan(table, final), table.comparable_key
+        settled = self.scan(table, others)
         added, is_added = additions.selectExpr(f"{key} AS added"), F.expr(f"{key} = added")
         merged = table.merge(additions.unionByName(settled.join(added, is_added, "left_semi")))
         return merged.unionByName(settled.join(added, is_added, "left_anti"))
@@ -192,11 +197,12 @@ class TimeSlice(Mapping[str, DataFrame]):
 
     def __init__(self, store: Store, start: datetime | None, end: datetime | None):
         self._store, self._snapshot = store, store.snapshot()
-        self._range = (start or datetime.min, end or datetime.max)
+        self._start, self._end = start, end
 
     def periods(self, name: str) -> set[date]:
         """List a table's days or months in the range."""
-        first, last = map(TABLES[name].period_of, self._range)
+        first = TABLES[name].period_of(self._start or datetime.min)
+        last = TABLES[name].period_of(self._end or datetime.max)
         stored = (part.period for part in self._snapshot.parts_of(name))
         return {period for period in stored if first <= period <= last}
 
@@ -207,7 +213,7 @@ class TimeSlice(Mapping[str, DataFrame]):
         rows_can_move = isinstance(table, DerivedTable) and not table.keys_stay_in_period
         if not (rows_can_move and any(part.is_partial for part in parts)):
             parts = [part for part in parts if part.period in periods]
-        return within(self._store.read(table, parts), *self._range, table.time_column)
+        return within(self._store.read(table, parts), self._start, self._end, table.time_column)
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._snapshot.tables))

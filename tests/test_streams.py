@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from signalyard.jobs import dependencies
 from signalyard.jobs.summaries import settle
 from signalyard.operators.dependencies import DEPENDENCY_KEY
 from signalyard.operators.gauges import GAUGE_KEY
@@ -23,7 +24,7 @@ from signalyard.streaming.collector import RECORD_BYTES, export_streams, start_c
 from signalyard.streaming.dependencies import keep_dependencies_current
 from signalyard.streaming.runner import CATCH_UP, Pace, await_all, stop_cleanly
 from signalyard.streaming.summaries import keep_summaries_current
-from tests.rows import NOW, add_file, ago, exports, message, nanos, point, span
+from tests.rows import NOW, add_file, ago, exports, frame, message, nanos, point, span
 from tests.support import assert_matches_sql, assert_near_ranks, assert_same_rows, database
 from tests.tangled import tangled_logs, tangled_points, tangled_spans
 
@@ -125,6 +126,16 @@ def test_a_child_waits_for_its_parent_and_follows_a_corrected_one(store, tmp_pat
     assert_same_rows(edges(), [("web", "shop", 1, 1), ("app", "shop", 1, 9)])
 
 
+def test_a_batch_asks_the_history_only_for_its_own_traces(spark, store, capsys):
+    history = catalog.DEPENDENCY_SPANS
+    known = frame(spark, "spans", [span("aa"), span("bb")]).select(*history.columns)
+    store.commit(store.stage(history, known))
+    with patch.object(dependencies, "materialize", wraps=dependencies.materialize) as looked_up:
+        dependencies.stage_calls(store, history, frame(spark, "spans", [span("bb", "02", "01")]))
+    looked_up.call_args.args[0].explain("formatted")
+    assert "EqualTo(trace_id,bb)" in capsys.readouterr().out
+
+
 def test_dependencies_of_tangled_spans(store, tmp_path):
     feed, rows = dependency_feed(store, tmp_path), tangled_spans(count=900)
     for first in range(3):
