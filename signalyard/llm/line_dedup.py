@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.documents import bind, document_key, packed, unpacked
+from signalyard.llm.groups import hashed_side
 from signalyard.scratch import materialize
 
 # Blank lines stay with the line before them, so that they neither count nor are lost.
@@ -51,7 +52,7 @@ def remove_repeated_chunks(
 
     text = F.col("row.text")
     return unpacked(
-        packed(docs, key=document_key()).join(materialize(removals), "key", "left"),
+        packed(docs, key=document_key()).join(hashed_side(removals), "key", "left"),
         text=F.when(F.isnull("places"), text).otherwise(bind(chunks_of(text), remainder)),
         n_removed_chunks=F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),
     )
@@ -111,6 +112,6 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     """
     hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
     frequent = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = materialize(hashed.join(frequent, "hash", "left_semi"))
+    suspects = materialize(hashed.join(hashed_side(frequent), "hash", "left_semi"))
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(F.struct("key", "place")).alias("first"))
     return suspects.select("key", "place").join(firsts.select("first.*"), ["key", "place"], "anti")
