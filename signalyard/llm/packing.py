@@ -9,8 +9,6 @@ of all pools by attention cost, so that the workers of one training step finish
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from signalyard.llm.arrays import as_lists, lengths_of, offsets_of, slices
+from signalyard.llm.byte_pairs import PairMerger
 from signalyard.llm.fragments import LOOKUP_BYTES, FragmentCache, fragments_of, load_tokenizer
-from signalyard.llm.groups import with_rank
+from signalyard.llm.groups import hashed_side, with_rank
 from signalyard.scratch import materialize
 
 PIECE_SCHEMA = (
@@ -30,8 +28,7 @@ PIECE_SCHEMA = (
     " sequence_id long, offset long, window long"
 )
 
-_ID_TYPE = np.dtype("<u4")
-_FRAGMENTS_PER_CALL = 512
+_ID_BYTES = 4
 
 
 class Piece(NamedTuple):
@@ -50,7 +47,7 @@ def pack_documents(
 ) -> DataFrame:
     """Give one row per piece of a document, with its place in a sequence (``PIECE_SCHEMA``).
 
-    A document is its token ids and then ``end_id``; ``ids`` holds a piece's share of them as
+    A document is its byte-pair ids and then ``end_id``; ``ids`` holds a piece's share of them as
     little-endian 32-bit integers. Every sequence fills its ``window`` exactly, but for the last
     of each pool. Pools follow the partitions of ``docs``, which so decide what shares a sequence.
 
@@ -60,11 +57,11 @@ def pack_documents(
     """
     if not windows or min(windows) < 1:
         raise ValueError("windows must be positive lengths")
-    definition = load_tokenizer(tokenizer_path).to_str()
+    merger = PairMerger(load_tokenizer(tokenizer_path))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_count = 0
-        for pool in _pools(_tokenized(batches, definition, end_id), pool_tokens):
+        for pool in _pools(_tokenized(batches, merger, end_id), pool_tokens):
             sequences = list(pack_tiers(lengths_of(pool["ids"]).tolist(), sorted(set(windows))))
             yield _piece_rows(pool, sequences, (pool["task"][0].as_py() << 32) + sequence_count)
             sequence_count += len(sequences)
@@ -90,7 +87,7 @@ def balance_steps(pieces: DataFrame, workers: int = 8, worker_tokens: int = 8192
         f"rank div {step_sequences} AS step",
         f"least({turn}, {2 * workers - 1} - {turn}) AS worker",
     )
-    return pieces.join(schedule, "sequence_id").select(pieces["*"], "step", "worker")
+    return pieces.join(hashed_side(schedule), "sequence_id").select(pieces["*"], "step", "worker")
 
 
 def pack_tiers(lengths: list[int], windows: list[int]) -> Iterator[tuple[int, list[Piece]]]:
@@ -128,9 +125,9 @@ def pack_tiers(lengths: list[int], windows: list[int]) -> Iterator[tuple[int, li
 
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], merger: PairMerger, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    ids_of = FragmentCache(partial(_encode, Tokenizer.from_str(definition)))
+    ids_of = FragmentCache(merger.encode)
     for batch in batches:
         for part in slices(batch["text"], LOOKUP_BYTES):
             fragments, bounds = fragments_of(batch["text"][part])
@@ -140,15 +137,6 @@ def _tokenized(
             yield batch[part].drop_columns("text").append_column("ids", ids)
 
 
-def _encode(tokenizer: Tokenizer, fragments: list[str]) -> pa.ListArray:
-    ids, lengths = [np.empty(0, _ID_TYPE)], [np.empty(0, np.int64)]
-    for some in batched(fragments, _FRAGMENTS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID_TYPE))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return as_lists(np.concatenate(ids), np.concatenate(lengths))
-
-
 def _pools(batches: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -172,7 +160,7 @@ def _piece_rows(
     positions, lengths, sequence_ids, offsets, windows = np.array(sorted(placed)).T
 
     # In the order of their positions the pieces tile the pool's ids, which need no copy.
-    byte_offsets = pa.py_buffer(offsets_of(lengths) * _ID_TYPE.itemsize)
+    byte_offsets = pa.py_buffer(offsets_of(lengths) * _ID_BYTES)
     buffers = [None, byte_offsets, pool["ids"].values.buffers()[1]]
     doc_starts = pool["ids"].offsets.to_numpy().astype(np.int64)
     rows = np.searchsorted(doc_starts, positions, side="right") - 1
