@@ -80,7 +80,3 @@ class Words:
     def hashes(self) -> np.ndarray:
         coded = self.flat.dictionary_encode()
         return hash_strings(coded.dictionary)[coded.indices.to_numpy()]
-
-    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """Join each stretch of ``flat`` with single spaces."""
-        return pc.binary_join(as_lists(self.flat.take(ranges(starts, lengths)), lengths), " ")

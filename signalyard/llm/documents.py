@@ -24,16 +24,23 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def joined(items: Column, start: Column, stop: Column, separator: str) -> Column:
+    """Join one or more strings of an array, from ``start`` up to ``stop``.
+
+    Inside a lambda, ``slice`` would copy the whole array on every call.
+    """
+    places = F.sequence(start, stop - 1)
+    return F.array_join(F.transform(places, lambda place: F.get(items, place)), separator)
+
+
 def excerpt(text: Column, spans: Column) -> Column:
     """Keep the words from each span's ``start`` up to its ``stop``, spaced as they were."""
 
-    def joined(words: Column) -> Column:
-        parts = F.transform(
-            spans, lambda span: F.slice(words, span["start"] + 1, span["stop"] - span["start"])
-        )
-        return F.concat_ws("", F.flatten(parts))
+    def kept(words: Column) -> Column:
+        parts = F.transform(spans, lambda span: joined(words, span["start"], span["stop"], ""))
+        return F.array_join(parts, "")
 
-    return bind(F.regexp_extract_all(text, F.lit(_WORD_WITH_SPACING), 0), joined)
+    return bind(F.regexp_extract_all(text, F.lit(_WORD_WITH_SPACING), 0), kept)
 
 
 def document_key() -> Column:

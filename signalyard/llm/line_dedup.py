@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.documents import bind, document_key, packed, unpacked
+from signalyard.llm.documents import bind, document_key, joined, packed, unpacked
 from signalyard.llm.groups import hashed_side
 from signalyard.scratch import materialize
 
@@ -41,9 +41,12 @@ def remove_repeated_chunks(
     def chunks_of(text: Column) -> Column:
         return line_chunks(text, min_lines, rolling_lines)
 
-    chunks = docs.select(
-        document_key().alias("key"), F.posexplode(chunks_of(F.col("text"))).alias("place", "chunk")
-    ).where(F.contains(F.btrim("chunk", F.lit(_WHITE_SPACE)), F.lit("\n")))
+    # The key comes first, or else every chunk would carry and hash its whole text.
+    chunks = (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.posexplode(chunks_of(F.col("text"))).alias("place", "chunk"))
+        .where(F.contains(F.btrim("chunk", F.lit(_WHITE_SPACE)), F.lit("\n")))
+    )
     removals = _later_copies(chunks).groupBy("key").agg(F.collect_set("place").alias("places"))
 
     def remainder(every: Column) -> Column:
@@ -99,7 +102,7 @@ def _chunk_starts(rolling: Column, min_lines: int) -> Column:
 def _joined_from(lines: Column, starts: Column) -> Column:
     def chunk(start: Column, number: Column) -> Column:
         stop = F.coalesce(F.get(starts, number + 1), F.size(lines))
-        return F.concat_ws("\n", F.slice(lines, start + 1, stop - start))
+        return joined(lines, start, stop, "\n")
 
     return F.transform(starts, chunk)
 

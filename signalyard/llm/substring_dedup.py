@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Words, as_lists, lengths_of, owners, ranges, runs, slices
-from signalyard.llm.documents import bind, excerpt, packed, unpacked, words_of
+from signalyard.llm.documents import bind, excerpt, joined, packed, unpacked, words_of
 from signalyard.llm.recompression import window_symbols
 from signalyard.scratch import materialize
 
@@ -107,8 +107,8 @@ def _evidence(claims: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
     def wanted_blocks(words: Column) -> Column:
         def numbered(number: Column) -> Column:
-            joined = F.concat_ws(" ", F.slice(words, number * size + 1, reach))
-            return F.struct(number.alias("block"), joined.alias("words"))
+            text = joined(words, number * size, F.least(number * size + reach, F.size(words)), " ")
+            return F.struct(number.alias("block"), text.alias("words"))
 
         return F.transform("blocks", numbered)
 

@@ -61,7 +61,7 @@ def test_equal_hashes_remove_nothing_without_equal_bytes(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    block, long_text = "first\n\n  \nsecond\r\n", "\n".join(lines(0, 40_000))
+    block, long_text = "first\n\n  \nsecond\r\n", "\n".join(lines(0, 150_000))
     unchanged = [*enumerate(ODD_TEXTS * 2), (20, block), (20, block), (20, "x\ny"), (30, long_text)]
     emptied = [(21, block), (None, block), (31, long_text)]
     docs = documents(spark, unchanged + emptied).selectExpr("*", "-1L AS n_chars")
