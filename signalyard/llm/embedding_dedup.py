@@ -109,8 +109,8 @@ def _audited_search(
 
         # Large groups hold most links, so the recall of the average linked node counts as well.
         audit = exact.join(link_counts, "node", "left").fillna({"links": 0})
-        recalls = audit.selectExpr("sum(links) / sum(exact)", "avg(links / exact)").first()
-        recall = 1.0 if None in recalls else min(recalls)
+        pooled, average = audit.selectExpr("sum(links) / sum(exact)", "avg(links / exact)").first()
+        recall = 1.0 if pooled is None else min(pooled, average)
         if recall >= settings.min_recall:
             return found, link_counts, recall
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)

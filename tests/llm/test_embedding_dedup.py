@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from signalyard.llm import embedding_dedup
+from signalyard.llm import embedding_dedup, plans
 from signalyard.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from signalyard.llm.proximity_graph import Hits, ProximityGraph, build_edges, robust_prune
 from tests.llm.support import components, table
@@ -73,6 +73,13 @@ def test_no_vectors(spark):
     assert near_duplicate_vectors(table(spark, [], SCHEMA)).isEmpty()
 
 
+def test_the_plan_matches_brute_force(spark, small_data):
+    rows = plans.read_table(spark, small_data, "embeddings").orderBy("vec_id").collect()
+    points = unit(np.array([row.embedding for row in rows]))
+    found = plans.embedding_groups(spark, small_data).orderBy("vec_id").collect()
+    assert [row.n_links for row in found] == ((points @ points.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_pruning_drops_what_a_nearer_neighbour_leads_to():
     angles = np.radians([0, 10, 20, -30])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
