@@ -1,11 +1,14 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+import logging
 import os
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A location and the names below it. It can remove only what it has made itself."""
@@ -48,14 +51,16 @@ class Folder:
 
     def _claim(self, draft: str, name: str) -> bool:
         """Give a draft its name. A local rename would overwrite a rival's file; a link fails."""
-        if self._files.getScheme() != "file":
-            return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
-        paths = (self._files.makeQualified(self._path(each)) for each in (draft, name))
-        try:
-            os.link(*(path.toUri().getPath() for path in paths))
-        except FileExistsError:
-            return False
-        return True
+        paths = self._path(draft), self._path(name)
+        if self._files.getScheme() == "file":
+            try:
+                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in paths))
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                logger.debug("%s has no hard links", self.location)
+        return not self.exists(name) and self._files.rename(*paths)
 
     def reserve(self, prefix: str) -> str:
         """Invent a name that nobody else uses; what is written there may be removed again."""
