@@ -73,12 +73,14 @@ def format_conversations(
 def _normalized(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
     digest = F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256))
-    return turns.select(
+    rows = turns.select(
         F.struct(F.isnull("conv_id").alias("lacks_id"), "conv_id").alias("conversation"),
         F.struct(F.isnull("turn").alias("is_last"), "turn", digest.alias("digest")).alias("order"),
         role.alias("role"),
         text.alias("text"),
     )
+    # Stored keys are nullable throughout. A join would cast any others, and then shuffle again.
+    return rows.select(*(F.col(each.name).cast(each.dataType) for each in rows.schema.toNullable()))
 
 
 def _placed(turns: DataFrame) -> DataFrame:
