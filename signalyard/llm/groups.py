@@ -43,7 +43,7 @@ def with_totals_before(
     place = [*keys, bucket]
     totals = rows.groupBy(*place).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
     carried = totals.withColumns({name: before(F.col(name), keys, [bucket]) for name in amounts})
-    return rows.join(carried, place).withColumns(
+    return rows.join(hashed_side(carried), place).withColumns(
         {name: F.col(name) + before(amount, place, order) for name, amount in amounts.items()}
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.documents import document_key, excerpt, packed, unpacked, words_of
-from signalyard.llm.groups import repeated, with_rank, with_totals_before
+from signalyard.llm.groups import hashed_side, repeated, with_rank, with_totals_before
 from signalyard.scaling.sizes import checked_join_side
 from signalyard.scratch import materialize, materialize_and_measure
 
@@ -72,7 +72,7 @@ def taken_words(mix: Mix) -> DataFrame:
     identity = ["stream", "key", "copy"]
     taken = mix.pieces.groupBy(*identity).agg(F.expr("sum(stop - start) AS taken"))
     return (
-        mix.documents.join(taken, identity, "left")
+        mix.documents.join(hashed_side(taken), identity, "left")
         .join(mix.sources, "stream")
         .select("key.doc_id", "size", "source_size", "target", "taken", "stream.source")
         .fillna({"taken": 0})
@@ -92,7 +92,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     rows = packed(docs, stream=_stream(), key=document_key()).dropDuplicates(["key", "stream"])
     text = F.col("row.text")
     return unpacked(
-        rows.join(takes, ["key", "stream"]),
+        rows.join(hashed_side(takes), ["key", "stream"]),
         text=F.when(F.col("is_whole"), text).otherwise(excerpt(text, F.col("spans"))),
     )
 
@@ -212,7 +212,7 @@ def _pieces(documents: DataFrame, blocks: DataFrame, block_words: int) -> DataFr
     return (
         documents.where("size > 0")
         .withColumn("block", F.explode(touched))
-        .join(blocks, ["stream", "block"])
+        .join(hashed_side(blocks), ["stream", "block"])
         .selectExpr(
             "shard",
             "slot",
