@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 WORD = r"\S+"
 _WORD_WITH_SPACING = r"\s*\S+\s*"
 
+# A key has this type once it is stored. With any other, a join would cast it and shuffle again.
+_KEY_TYPE = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
+
 
 def words_of(text: Column) -> Column:
     """Split a text at ASCII white space; a null text has no words."""
@@ -45,9 +48,7 @@ def excerpt(text: Column, spans: Column) -> Column:
 
 def document_key() -> Column:
     """Identify a document. Keys are never null, and sort by id with null ids last."""
-    return F.struct(
-        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -31,6 +31,14 @@ def assert_runs_no_python(frame: DataFrame) -> None:
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
+def text_shuffles(frame: DataFrame) -> int:
+    """Count the shuffles that lie between the result and its first, leftmost input."""
+    node, count = frame._jdf.queryExecution().executedPlan().initialPlan(), 0
+    while node.children().size():
+        node, count = node.children().apply(0), count + (node.nodeName() == "Exchange")
+    return count
+
+
 def words(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 

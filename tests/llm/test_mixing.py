@@ -16,9 +16,10 @@ from tests.llm.support import (
     assert_extras_kept,
     assert_runs_no_python,
     table,
+    text_shuffles,
     words,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -88,8 +89,10 @@ def test_slots_are_whole_blocks_and_every_shard_has_the_mix(mix):
     assert hot_counts[:-1] == pytest.approx([expected] * (len(shards) - 1), abs=18)
 
 
-def test_mixed_documents_hold_just_the_words_taken(docs, mix):
+def test_mixed_documents_hold_just_the_words_taken(spark, docs, mix):
     mixed = mixed_documents(docs, mix)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert text_shuffles(mixed) == 1
     assert mixed.columns == docs.columns
     assert_runs_no_python(mixed)
     rows, texts = mixed.collect(), {doc_id: text for doc_id, text, _ in corpus()}

@@ -7,7 +7,14 @@ import xxhash
 
 from signalyard.llm import plans
 from signalyard.llm.simhash_dedup import drop_near_duplicates, linking_edges, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, assert_extras_kept, components, documents, random_words
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_extras_kept,
+    components,
+    documents,
+    random_words,
+    text_shuffles,
+)
 from tests.support import assert_same_rows
 
 
@@ -68,7 +75,9 @@ def test_groups_of_odd_rows_match_brute_force(spark, rows):
 
 
 def test_exactly_one_row_of_each_group_stays(spark, rows):
-    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    distinct = drop_near_duplicates(documents(spark, rows))
+    assert text_shuffles(distinct) == 1
+    kept = distinct.collect()
     assert_same_rows([row.doc_id for row in kept], {first for *_, first in brute_force(rows)})
     assert all((row.doc_id, row.text) in rows for row in kept)
     assert_extras_kept(kept)
