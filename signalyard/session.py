@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Only bounded batches are cached, and too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

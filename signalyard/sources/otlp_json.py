@@ -113,9 +113,9 @@ def resource_groups(
 
 
 def _items(groups: DataFrame, signal: Signal, keep: Sequence[str]) -> DataFrame:
-    """Give each ``item`` of the resources, and a null one where there is none."""
+    """Give each ``item`` of the resources, and a null one for a null element or an empty list."""
     kept = [*keep, "resource_attributes"]
-    scopes, items = present(f"by_resource.{signal.scopes}"), present(f"by_scope.{signal.records}")
+    scopes, items = f"by_resource.{signal.scopes}", f"by_scope.{signal.records}"
     by_scope = groups.selectExpr(*kept, f"explode_outer({scopes}) AS by_scope")
     return by_scope.selectExpr(*kept, "by_scope.scope", f"explode_outer({items}) AS item")
 

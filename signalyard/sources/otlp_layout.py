@@ -154,7 +154,11 @@ def json_type(kind: str) -> str:
     """Give the Spark type that a message is parsed into.
 
     Scalars are read as text, since senders write 64-bit integers and enums both quoted and bare.
+    A value has just one of its many fields. It is read as a map, whose entries go by the same dot
+    notation, since Spark's parser pays for every field of a struct, also an absent one.
     """
+    if kind == "value":
+        return "map<string,string>"
     if kind not in MESSAGES or kind in FREE_FORM_MESSAGES:
         return "string"
     fields = (
