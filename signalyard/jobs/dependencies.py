@@ -1,7 +1,8 @@
 """Add new spans to the dependency graph, although parents and children arrive apart.
 
 A batch looks up the earlier spans of its own traces, and goes on with those alone. Their ids are
-pushed into the scan, where sorted files and Bloom filters skip the rest of the history.
+pushed into the scan, where sorted files and Bloom filters skip the rest of the history. A batch
+with too many traces for that sends their hashes to the scan, so other traces are not shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from signalyard.operators.dependencies import (
     calls_between_services,
     summarize_dependencies,
 )
-from signalyard.scaling.sizes import broadcast_if_small, checked_join_side, scan_conditions
+from signalyard.scaling.sizes import broadcast_if_small, checked_join_side, narrowed_to
 from signalyard.scratch import materialize
 from signalyard.store import Change, Store, Table
 from signalyard.store.catalog import DEPENDENCY_SPANS, SERVICE_DEPENDENCIES_1H, SPANS
@@ -64,8 +65,7 @@ def _relatives(earlier: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
     wanted = batch.selectExpr(
         "trace_id", "stack(3, true, span_id, true, parent_span_id, false, span_id) AS (is_own, id)"
     )
-    traces = batch.where("trace_id != ''").select("trace_id").distinct()
-    offered = earlier.where(scan_conditions(traces)["trace_id"]).selectExpr(
+    offered = narrowed_to(earlier, batch.where("trace_id != ''"), "trace_id").selectExpr(
         "*", "stack(2, true, span_id, false, parent_span_id) AS (is_own, id)"
     )
     ids = broadcast_if_small(wanted.where("trace_id != '' AND id != ''").distinct())

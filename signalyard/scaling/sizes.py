@@ -70,9 +70,25 @@ def scan_conditions(keys: DataFrame) -> dict[str, Column]:
 
     A join must still follow, since too many keys give conditions that every row meets.
     """
+    return _listing(keys) or dict.fromkeys(keys.columns, F.lit(True))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop nearly all rows whose key is not wanted, where they are read. A join must follow.
+
+    Few keys are pushed into the scan. Many are matched by their hashes, of which several times
+    more fit into a broadcast than of the rows that the later join needs.
+    """
+    if conditions := _listing(wanted.select(key).distinct()):
+        return rows.where(conditions[key])
+    hashes = broadcast_if_small(wanted.select(F.xxhash64(key).alias("key_hash")).distinct())
+    return rows.join(hashes, F.xxhash64(key) == hashes.key_hash, "left_semi")
+
+
+def _listing(keys: DataFrame) -> dict[str, Column] | None:
     listed = keys.take(MAX_PUSHED_KEYS + 1)
     if len(listed) > MAX_PUSHED_KEYS:
-        return dict.fromkeys(keys.columns, F.lit(True))
+        return None
     return {
         name: F.col(name).isin(sorted({row[name] for row in listed} - {None}))
         for name in keys.columns

@@ -71,6 +71,15 @@ def test_a_side_is_broadcast_only_if_its_bytes_allow(spark):
         assert is_marked(10) and not is_marked(1000)
 
 
+def test_too_many_keys_to_push_still_narrow_rows_without_a_shuffle(spark):
+    rows = spark.range(10 * sizes.MAX_PUSHED_KEYS).selectExpr("id", "md5(string(id)) AS key")
+    wanted = rows.where("id % 5 = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = sizes.narrowed_to(rows, wanted, "key")
+        assert "hashpartitioning" not in narrowed._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(narrowed, wanted)
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_rows(spark, limit):
     rows = spark.range(4000, numPartitions=4).selectExpr("id", "id < 2 AS key")

@@ -15,6 +15,7 @@ from signalyard.operators.gauges import GAUGE_KEY
 from signalyard.plans import common, streams, streams_sql, summaries_sql
 from signalyard.plans.common import shown
 from signalyard.plans.common_sql import CALLS, HOUR
+from signalyard.scaling import sizes
 from signalyard.sources.folder import TableFolder
 from signalyard.sources.log_files import stream_text_files
 from signalyard.sources.otlp_layout import LOGS, METRICS, TRACES
@@ -136,7 +137,9 @@ def test_a_batch_asks_the_history_only_for_its_own_traces(spark, store, capsys):
     assert "EqualTo(trace_id,bb)" in capsys.readouterr().out
 
 
-def test_dependencies_of_tangled_spans(store, tmp_path):
+@pytest.mark.parametrize("pushed_keys", [sizes.MAX_PUSHED_KEYS, 1], ids=["listed", "hashed"])
+def test_dependencies_of_tangled_spans(store, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(sizes, "MAX_PUSHED_KEYS", pushed_keys)
     feed, rows = dependency_feed(store, tmp_path), tangled_spans(count=900)
     for first in range(3):
         feed.add(rows[first::3])
