@@ -4,15 +4,14 @@ Each stage is a function of a session, the documents that the stage before it ke
 folder. All but the last return the columns of ``documents``.
 
 Every stage takes null values, empty and very long texts, repeated rows and empty tables, and treats
-them as its operator describes. Extra columns pass through until packing, whatever their names,
-except that line dedup uses up one called ``n_removed_chunks``.
+them as its operator describes. Extra columns pass through until packing, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.fragments import tokenizer_file
-from signalyard.llm.line_dedup import remove_repeated_chunks
+from signalyard.llm.line_dedup import keep_first_chunks
 from signalyard.llm.mixing import cycled_weights, mix_sources, mixed_documents
 from signalyard.llm.packing import balance_steps, pack_documents
 from signalyard.llm.plans import PACKING_TOKENIZER, WEIGHT_CYCLE, read_table
@@ -28,8 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated blocks of lines, and drop the documents of which this leaves nothing."""
-    cleaned = remove_repeated_chunks(docs)
-    return cleaned.where("n_removed_chunks = 0 OR text != ''").drop("n_removed_chunks")
+    return keep_first_chunks(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

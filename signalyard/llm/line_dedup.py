@@ -35,6 +35,24 @@ def remove_repeated_chunks(
     becomes empty. Rows with equal id and text are one document and get the same result, and a
     tie between different texts of one id is settled by their hashes.
     """
+    rows = _with_remainders(docs, min_lines, rolling_lines)
+    n_removed = F.coalesce(F.array_size("places"), F.lit(0)).cast("long")
+    return unpacked(rows, text=F.col("remainder"), n_removed_chunks=n_removed)
+
+
+def keep_first_chunks(docs: DataFrame, min_lines: int = 2, rolling_lines: int = 2) -> DataFrame:
+    """Cut texts as ``remove_repeated_chunks`` does, and drop the rows that lose all their chunks.
+
+    Texts that were null or empty before stay. No column is added, so none can clash.
+    """
+    rows = _with_remainders(docs, min_lines, rolling_lines)
+    # As a filter, the condition would cut each text a second time.
+    left = F.filter(F.array("remainder"), lambda text: F.isnull("places") | (text != ""))
+    return unpacked(rows.select("row", F.explode(left).alias("text")), text=F.col("text"))
+
+
+def _with_remainders(docs: DataFrame, min_lines: int, rolling_lines: int) -> DataFrame:
+    """Give each ``row`` the ``places`` of any chunks that it loses, and its ``remainder``."""
     if min_lines < 2 or not 1 <= rolling_lines <= 64:
         raise ValueError("min_lines must be at least 2, and rolling_lines from 1 to 64")
 
@@ -54,11 +72,9 @@ def remove_repeated_chunks(
         return F.concat_ws("\n", F.transform(kept, lambda place: every[place]))
 
     text = F.col("row.text")
-    return unpacked(
-        packed(docs, key=document_key()).join(hashed_side(removals), "key", "left"),
-        text=F.when(F.isnull("places"), text).otherwise(bind(chunks_of(text), remainder)),
-        n_removed_chunks=F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),
-    )
+    rows = packed(docs, key=document_key()).join(hashed_side(removals), "key", "left")
+    cut = F.when(F.isnull("places"), text).otherwise(bind(chunks_of(text), remainder))
+    return rows.withColumn("remainder", cut)
 
 
 def line_chunks(text: Column, min_lines: int = 2, rolling_lines: int = 2) -> Column:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard.llm import line_dedup
-from signalyard.llm.line_dedup import line_chunks, remove_repeated_chunks
+from signalyard.llm.line_dedup import keep_first_chunks, line_chunks, remove_repeated_chunks
 from tests.llm.support import (
     ODD_TEXTS,
     assert_extras_kept,
@@ -74,5 +74,14 @@ def test_odd_rows(spark):
     assert_extras_kept(result)
 
 
+def test_only_emptied_documents_are_dropped_and_no_column_is_used_up(spark):
+    staying = [*enumerate(ODD_TEXTS), (20, "a\nb")]
+    docs = documents(spark, [*staying, (21, "a\nb")]).withColumn("n_removed_chunks", F.lit("mine"))
+    result = keep_first_chunks(docs)
+    assert_runs_no_python(result)
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(result, docs.where("doc_id != 21"))
+
+
 def test_no_documents(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
