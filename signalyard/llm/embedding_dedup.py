@@ -5,7 +5,8 @@
 3. Every node searches the united graph within each of its shards, and what comes near the
    threshold is verified in double precision. Tasks give counts and a forest, never all pairs.
 4. A sample of nodes is compared with all others. If too few of its links were found, the work is
-   done again with more overlap and a wider beam.
+   done again with more overlap and a wider beam. Where links are too rare for the sample to tell,
+   the overlap is first raised until pairs right at the threshold would share a shard.
 
 A shard that is too large, as around a cloud of near copies, is dealt into parts. Each part is
 searched by the nodes of every other, in a task of its own, so the split loses no link.
@@ -31,13 +32,17 @@ from signalyard.llm.proximity_graph import (
     distance_gains,
     fit_centres,
     paired_products,
+    turned_by,
 )
 from signalyard.scaling.graphs import least_connected
 from signalyard.scratch import materialize, materialize_and_measure
 
+Codebooks = list[np.ndarray]
+
 _SHARD = ("cell", "width")
 _CODEBOOK_SIZE = 256
 _ROWS_AT_ONCE = 2048
+_MAX_OVERLAP = 64
 
 # Searches also pass through nodes that fall this much short of the threshold.
 _SEARCH_MARGIN = 0.02
@@ -53,6 +58,7 @@ class GraphSettings(NamedTuple):
     alpha: float = 1.2
     training_rows: int = 16_384  # bound of the sample to which cells are fitted
     audit_rows: int = 2048  # bound of the sample that is compared with all nodes
+    audit_linked_rows: int = 100  # with fewer linked nodes, that sample proves too little
     min_recall: float = 0.95
     attempts: int = 3
 
@@ -63,8 +69,8 @@ def near_duplicate_vectors(
     """Link the rows (``vec_id``, ``embedding``) found to have a cosine of ``min_cosine`` or more.
 
     Gives each row's ``vec_id``, its ``n_links`` to other rows, the least id it reaches as
-    ``component_id``, ``kept`` if that is its own, and the ``audited_recall`` of the whole run.
-    Fails if the last attempt still misses ``min_recall``.
+    ``component_id``, ``kept`` if that is its own, and the ``audited_recall`` of the whole run,
+    which is null if no audited node has a link. Fails if ``min_recall`` cannot be reached.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows each come back and link
@@ -84,34 +90,39 @@ def near_duplicate_vectors(
     found, link_counts, recall = _audited_search(nodes, seen["node_count"], min_cosine, settings)
     edges = found.selectExpr("node AS source", "root AS target")
     groups = with_component_first(nodes.join(link_counts, "node", "left"), edges)
-    return rows.join(groups, ["lot", "embedding"], "left").selectExpr(
+    result = rows.join(groups, ["lot", "embedding"], "left").selectExpr(
         "vec_id",
         "ifnull(links, 0) + ifnull(copies - 1, 0) AS n_links",
         "ifnull(component_first, vec_id) AS component_id",
         "ifnull(component_first, vec_id) <=> vec_id AS kept",
-        f"{recall}D AS audited_recall",
     )
+    return result.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def _audited_search(
     nodes: DataFrame, node_count: int, min_cosine: float, settings: GraphSettings
-) -> tuple[DataFrame, DataFrame, float]:
+) -> tuple[DataFrame, DataFrame, float | None]:
     """Give what the searches found, each linked node's number of ``links``, and the recall."""
     sample = _sample(nodes, node_count, max(settings.training_rows, settings.audit_rows))
     probes = sample.take(np.arange(min(len(sample), settings.audit_rows)))
     exact = nodes.mapInArrow(partial(_exact_counts, probes, min_cosine), "node long, exact long")
-    exact = materialize(exact.groupBy("node").agg(F.sum("exact").alias("exact")))
+    exact, seen = materialize_and_measure(
+        exact.groupBy("node").agg(F.sum("exact").alias("exact")), linked="count(*)"
+    )
+    points = _unit_vectors(sample["embedding"])
+    if seen["linked"] < settings.audit_linked_rows:
+        settings = _with_safe_overlap(points, node_count, min_cosine, settings)
 
     for _ in range(settings.attempts):
-        members = _sharded(nodes, node_count, sample[: settings.training_rows], settings)
+        members = _sharded(nodes, _codebooks_for(points, node_count, settings), settings)
         found = materialize(_searched(members, min_cosine, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
 
         # Large groups hold most links, so the recall of the average linked node counts as well.
         audit = exact.join(link_counts, "node", "left").fillna({"links": 0})
         pooled, average = audit.selectExpr("sum(links) / sum(exact)", "avg(links / exact)").first()
-        recall = 1.0 if pooled is None else min(pooled, average)
-        if recall >= settings.min_recall:
+        recall = None if pooled is None else min(pooled, average)
+        if recall is None or recall >= settings.min_recall:
             return found, link_counts, recall
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RuntimeError(f"recall stays below {settings.min_recall}; raise overlap, degree or beam")
@@ -124,21 +135,41 @@ def _sample(nodes: DataFrame, node_count: int, size: int) -> pa.Table:
     return drawn.select("node", "embedding").toArrow()
 
 
-def _sharded(
-    nodes: DataFrame, node_count: int, sample: pa.Table, settings: GraphSettings
-) -> DataFrame:
-    """Give each node once per shard, with all its ``cells``, and its ``part`` of the shard."""
+def _with_safe_overlap(
+    points: np.ndarray, node_count: int, min_cosine: float, settings: GraphSettings
+) -> GraphSettings:
+    """Raise the overlap until enough sampled points share a cell with a twin at the threshold."""
+    probes = points[-settings.audit_rows :]
+    twins = turned_by(probes, min_cosine)
+    while codebooks := _codebooks_for(points, node_count, settings):
+        own, theirs = (_cells_of(each, codebooks, settings.overlap) for each in (probes, twins))
+        if (own[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).mean() >= settings.min_recall:
+            break
+        if settings.overlap >= _MAX_OVERLAP:
+            raise RuntimeError(f"recall stays below {settings.min_recall}; raise shard_rows")
+        settings = settings._replace(overlap=math.ceil(4 / 3 * settings.overlap))
+    return settings
+
+
+def _codebooks_for(points: np.ndarray, node_count: int, settings: GraphSettings) -> Codebooks:
+    """Describe as many cells as the nodes need, or none if they fit into one shard."""
     cell_count = math.ceil(node_count * settings.overlap / settings.shard_rows)
+    if not len(points) or cell_count <= settings.overlap:
+        return []
+    return _fit_codebooks(points[: settings.training_rows], cell_count)
+
+
+def _sharded(nodes: DataFrame, codebooks: Codebooks, settings: GraphSettings) -> DataFrame:
+    """Give each node once per shard, with all its ``cells``, and its ``part`` of the shard."""
     cells = F.array(F.lit(0).cast("long"))
-    if len(sample) and cell_count > settings.overlap:
-        codebooks = _fit_codebooks(_unit_vectors(sample["embedding"]), cell_count)
+    if codebooks:
         cells = _nearest_cells(F.col("embedding"), codebooks, settings.overlap)
     routed = materialize(nodes.withColumns({"cells": cells, "width": F.size("embedding")}))
     members = routed.withColumn("cell", F.explode("cells"))
     return with_parts(members, _SHARD, "lot", 2 * settings.shard_rows)
 
 
-def _fit_codebooks(points: np.ndarray, cell_count: int) -> list[np.ndarray]:
+def _fit_codebooks(points: np.ndarray, cell_count: int) -> Codebooks:
     """Cluster the points, then what is left of them, until the choices multiply to enough cells.
 
     A cell's centre is the sum of one entry of each codebook, so a few hundred vectors describe
@@ -152,16 +183,23 @@ def _fit_codebooks(points: np.ndarray, cell_count: int) -> list[np.ndarray]:
     return codebooks
 
 
-def _nearest_cells(embedding: Column, codebooks: list[np.ndarray], overlap: int) -> Column:
+def _cells_of(points: np.ndarray, codebooks: Codebooks, overlap: int) -> np.ndarray:
+    """Number each point's nearest cells, keeping the best choices from one codebook to the next."""
+    rests = points.astype(np.float32)[:, None]
+    every, cells = np.arange(len(rests))[:, None], np.zeros((len(rests), 1), np.int64)
+    for centres in codebooks:
+        distances = (rests**2).sum(axis=2, keepdims=True) - distance_gains(rests, centres)
+        distances = distances.reshape(len(rests), -1)
+        nearest = np.argpartition(distances, min(overlap, distances.shape[1]) - 1)[:, :overlap]
+        parent, entry = np.divmod(nearest, len(centres))
+        cells = cells[every, parent] * len(centres) + entry
+        rests = rests[every, parent] - centres[entry]
+    return cells
+
+
+def _nearest_cells(embedding: Column, codebooks: Codebooks, overlap: int) -> Column:
     def cells_of(embeddings: pa.Array) -> pa.Array:
-        rests = _unit_vectors(embeddings, codebooks[0].shape[1]).astype(np.float32)[:, None]
-        every, cells = np.arange(len(rests))[:, None], np.zeros((len(rests), 1), np.int64)
-        for centres in codebooks:
-            distances = (rests**2).sum(axis=2, keepdims=True) - distance_gains(rests, centres)
-            nearest = np.argsort(distances.reshape(len(rests), -1), axis=1)[:, :overlap]
-            parent, entry = np.divmod(nearest, len(centres))
-            cells = cells[every, parent] * len(centres) + entry
-            rests = rests[every, parent] - centres[entry]
+        cells = _cells_of(_unit_vectors(embeddings, codebooks[0].shape[1]), codebooks, overlap)
         return as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
 
     @F.arrow_udf("array<long>")

@@ -136,6 +136,14 @@ def paired_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return products
 
 
+def turned_by(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Turn each unit vector in a random direction, until it has that cosine with what it was."""
+    aside = np.random.default_rng(0).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+
 def fit_centres(points: np.ndarray, count: int) -> np.ndarray:
     """Run k-means from the first points, which must come in random order."""
     centres = points[:count].copy()

@@ -59,6 +59,30 @@ def test_the_audit_widens_a_poor_search_or_fails(spark):
     assert near_duplicate_vectors(rows, settings=poor).where("n_links = 1").count() >= 0.95 * 300
 
 
+def test_links_too_rare_for_the_audit_are_still_found(spark):
+    rng = np.random.default_rng(3)
+    base = unit(rng.normal(size=(1400, 32)))
+    points = np.concatenate([base, turned(rng, base[:100], 0.901)])
+    blind = GraphSettings(overlap=1, shard_rows=100, audit_rows=1000, audit_linked_rows=1000)
+    rows = table(spark, enumerate(points.tolist()), SCHEMA)
+    result = near_duplicate_vectors(rows, settings=blind._replace(attempts=1))
+    assert result.where("n_links = 1").count() >= 0.9 * 200
+
+
+def test_the_safe_overlap_grows_with_the_number_of_vectors():
+    points = unit(np.random.default_rng(4).normal(size=(4000, 64)))
+    overlaps = [
+        embedding_dedup._with_safe_overlap(points, count, 0.9, GraphSettings()).overlap
+        for count in (2000, 10**6, 10**8)
+    ]
+    assert GraphSettings().overlap == overlaps[0] < overlaps[1] < overlaps[2]
+
+
+def test_no_recall_is_claimed_without_a_link(spark):
+    rows = table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], SCHEMA)
+    assert_same_rows(near_duplicate_vectors(rows), [(1, 0, 1, True, None), (2, 0, 2, True, None)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e200, 1e199])]
