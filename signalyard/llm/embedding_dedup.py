@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import as_lists, lengths_of, owners, ranges
-from signalyard.llm.groups import dealt, with_component_first, with_parts
+from signalyard.llm.groups import dealt, hashed_side, with_component_first, with_parts
 from signalyard.llm.proximity_graph import (
     ProximityGraph,
     build_edges,
@@ -40,6 +40,8 @@ from signalyard.scratch import materialize, materialize_and_measure
 Codebooks = list[np.ndarray]
 
 _SHARD = ("cell", "width")
+_SEAT = ("cell", "part", "parts")
+_ADJACENCY_SCHEMA = "node long, cell long, part long, parts long, neighbours array<long>"
 _CODEBOOK_SIZE = 256
 _ROWS_AT_ONCE = 2048
 _MAX_OVERLAP = 64
@@ -77,6 +79,8 @@ def near_duplicate_vectors(
     with each other. A null id is never the least. No vectors give no rows, and other columns are
     ignored.
     """
+    if not -1 <= min_cosine <= 1:
+        raise ValueError("min_cosine must be from -1 to 1")
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     usable = F.when(is_finite & F.exists(embedding, lambda value: value != 0), embedding)
@@ -89,8 +93,10 @@ def near_duplicate_vectors(
 
     found, link_counts, recall = _audited_search(nodes, seen["node_count"], min_cosine, settings)
     edges = found.selectExpr("node AS source", "root AS target")
-    groups = with_component_first(nodes.join(link_counts, "node", "left"), edges)
-    result = rows.join(groups, ["lot", "embedding"], "left").selectExpr(
+    counted = nodes.select("node", "first", "copies").join(link_counts, "node", "left")
+    groups = with_component_first(counted, edges)
+    grouped = _nodes_of(rows, nodes).join(groups, "node", "left")
+    result = grouped.selectExpr(
         "vec_id",
         "ifnull(links, 0) + ifnull(copies - 1, 0) AS n_links",
         "ifnull(component_first, vec_id) AS component_id",
@@ -99,6 +105,14 @@ def near_duplicate_vectors(
     return result.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
+def _nodes_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each row's ``vec_id`` its ``node``, if any. Only vectors with copies are looked up."""
+    single = nodes.where("copies = 1").selectExpr("first AS vec_id", "node")
+    copied = rows.join(materialize(nodes.where("copies > 1")), ["lot", "embedding"])
+    unusable = rows.where("embedding IS NULL").selectExpr("vec_id", "bigint(NULL) AS node")
+    return single.union(copied.select("vec_id", "node")).union(unusable)
+
+
 def _audited_search(
     nodes: DataFrame, node_count: int, min_cosine: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float | None]:
@@ -114,8 +128,8 @@ def _audited_search(
         settings = _with_safe_overlap(points, node_count, min_cosine, settings)
 
     for _ in range(settings.attempts):
-        members = _sharded(nodes, _codebooks_for(points, node_count, settings), settings)
-        found = materialize(_searched(members, min_cosine, settings))
+        routed = _routed(nodes, _codebooks_for(points, node_count, settings), settings.overlap)
+        found = materialize(_searched(routed, min_cosine, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
 
         # Large groups hold most links, so the recall of the average linked node counts as well.
@@ -159,14 +173,12 @@ def _codebooks_for(points: np.ndarray, node_count: int, settings: GraphSettings)
     return _fit_codebooks(points[: settings.training_rows], cell_count)
 
 
-def _sharded(nodes: DataFrame, codebooks: Codebooks, settings: GraphSettings) -> DataFrame:
-    """Give each node once per shard, with all its ``cells``, and its ``part`` of the shard."""
+def _routed(nodes: DataFrame, codebooks: Codebooks, overlap: int) -> DataFrame:
+    """Give each node its ``cells`` and ``width``, which name the shards that it joins."""
     cells = F.array(F.lit(0).cast("long"))
     if codebooks:
-        cells = _nearest_cells(F.col("embedding"), codebooks, settings.overlap)
-    routed = materialize(nodes.withColumns({"cells": cells, "width": F.size("embedding")}))
-    members = routed.withColumn("cell", F.explode("cells"))
-    return with_parts(members, _SHARD, "lot", 2 * settings.shard_rows)
+        cells = _nearest_cells(F.col("embedding"), codebooks, overlap)
+    return materialize(nodes.withColumns({"cells": cells, "width": F.size("embedding")}))
 
 
 def _fit_codebooks(points: np.ndarray, cell_count: int) -> Codebooks:
@@ -211,7 +223,7 @@ def _nearest_cells(embedding: Column, codebooks: Codebooks, overlap: int) -> Col
     return nearest_cells(embedding)
 
 
-def _searched(members: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+def _searched(routed: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
     """Give per task and linked ``node`` its ``links`` there, and a ``root`` that it reaches."""
 
     def per_group(rows: DataFrame, *keys: str):
@@ -223,12 +235,17 @@ def _searched(members: DataFrame, min_cosine: float, settings: GraphSettings) ->
     def search(shard: pa.Table) -> pa.Table:
         return _verified_links(shard.sort_by("lot"), min_cosine, settings.beam)
 
-    lists = per_group(members, "part").applyInArrow(build, "node long, neighbours array<long>")
+    members = routed.select("node", "lot", "embedding", "width", F.explode("cells").alias("cell"))
+    members = with_parts(members, _SHARD, "lot", 2 * settings.shard_rows)
+    lists = per_group(members, "part").applyInArrow(build, _ADJACENCY_SCHEMA)
     united = lists.groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+        F.collect_list(F.struct(*_SEAT)).alias("seats"),
     )
+    # A vector meets its neighbours first, and is only then copied to its shards.
     meetings = (
-        members.join(united, "node")
+        routed.join(hashed_side(materialize(united)), "node")
+        .select(*routed.columns, "neighbours", F.inline("seats"))
         .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
         .withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
     )
@@ -240,7 +257,8 @@ def _adjacency_lists(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     vectors, nodes = _unit_vectors(shard["embedding"]).astype(np.float32), shard["node"].to_numpy()
     sources, targets = build_edges(vectors, settings.degree, settings.beam, settings.alpha)
     degrees = np.bincount(sources, minlength=len(nodes))
-    return pa.table({"node": nodes, "neighbours": as_lists(nodes[targets], degrees)})
+    seated = shard.select(["node", *_SEAT])
+    return seated.append_column("neighbours", as_lists(nodes[targets], degrees))
 
 
 def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
