@@ -4,6 +4,7 @@ Edges are chosen by robust pruning, as in Subramanya et al., "DiskANN" (2019): a
 nearest candidate, drops those that are much nearer to that one than to itself, and so goes on.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,8 +13,10 @@ import numpy as np
 from signalyard.llm.arrays import ranges, runs
 
 _QUERIES_AT_ONCE = 256
-_PRODUCTS_AT_ONCE = 2048
+_PRODUCTS_AT_ONCE = 1024
 _ENTRY_POINTS = 8
+_ROUGH_ORDERS = 8
+_STRETCH_NODES = 64
 _CLUSTERING_STEPS = 10
 
 
@@ -35,7 +38,8 @@ class ProximityGraph:
         self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, searchable: np.ndarray
     ):
         size = len(vectors)
-        edges = np.unique(np.concatenate([sources * size + targets, targets * size + sources]))
+        edges = np.sort(np.concatenate([sources * size + targets, targets * size + sources]))
+        edges = edges[runs(edges)[0]]
         edges = edges[np.isin(edges % size, searchable)]
         self._vectors, self._searchable = vectors, searchable
         self._offsets = np.searchsorted(edges, np.arange(size + 1) * size)
@@ -98,19 +102,32 @@ def build_edges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give at most ``degree`` edges per node, as sources in ascending order and their targets.
 
-    The graph starts out random. Twice, every node searches for itself and prunes what it met:
-    first strictly, and then with the slack ``alpha``, which keeps some longer edges.
+    Every node searches a rough graph for itself, and prunes what it met with the slack ``alpha``,
+    which keeps some longer edges.
     """
     every = np.arange(len(vectors))
-    sources = np.repeat(every, degree)
-    targets = np.random.default_rng(0).integers(len(vectors), size=len(sources))
-    for slack in (1.0, alpha):
-        met = ProximityGraph(vectors, sources, targets, every).search(every, beam)
-        pruned = [robust_prune(vectors, hits, degree, slack) for hits in met]
-        sources, targets, _ = map(np.concatenate, zip(*pruned))
+    rough = ProximityGraph(vectors, *_rough_edges(vectors), every)
+    pruned = [robust_prune(vectors, hits, degree, alpha) for hits in rough.search(every, beam)]
+    sources, targets, _ = map(np.concatenate, zip(*pruned))
     return sources, targets
 
 
+def _rough_edges(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort nodes by their sides of random planes, and link each to the nearest in its stretch."""
+    rng, sources, targets = np.random.default_rng(0), [], []
+    bits = 1 << np.arange(len(vectors).bit_length())
+    for _ in range(_ROUGH_ORDERS):
+        planes = rng.normal(size=(vectors.shape[1], len(bits))).astype(vectors.dtype)
+        order = np.argsort(((vectors - vectors.mean(axis=0)) @ planes > 0) @ bits, kind="stable")
+        stretches = np.resize(order, (math.ceil(len(order) / _STRETCH_NODES), _STRETCH_NODES))
+        members = vectors[stretches]
+        cosines = members @ members.transpose(0, 2, 1)
+        cosines[stretches[:, :, None] == stretches[:, None, :]] = -np.inf
+        sources.append(stretches)
+        targets.append(np.take_along_axis(stretches, cosines.argmax(axis=2), axis=1))
+    return np.ravel(sources), np.ravel(targets)
+
+
 def robust_prune(vectors: np.ndarray, candidates: Hits, degree: int, alpha: float) -> Hits:
     """Choose each query's edges, such that none leads ``alpha`` times nearer to a later one."""
     left = candidates.take(np.argsort(4.0 * candidates.query - candidates.cosine))
