@@ -88,12 +88,12 @@ def attach_exemplars(
             latest=Earlier("min", "span"),
         )
 
-    timeline = points.unionByName(starts, allowMissingColumns=True).withColumn("time_block", block)
-    timeline = timeline.unionByName(carried, allowMissingColumns=True)
+    records = points.unionByName(starts, allowMissingColumns=True).withColumn("time_block", block)
+    timeline = records.unionByName(carried, allowMissingColumns=True)
     lag = "try_subtract(time_unix_nano, ~latest.inverted_start)"
     is_near = f"{lag} <= {tolerance_ns:d}"
     return (
-        per_ordered_group(timeline, keys, take_latest_span)
+        per_ordered_group(timeline, keys, take_latest_span, sized_like=records)
         .where("span IS NULL")
         .selectExpr(
             *points.columns,

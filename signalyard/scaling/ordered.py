@@ -53,7 +53,10 @@ class Running(Protocol):
 
 
 def per_ordered_group(
-    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Running], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, Running], DataFrame],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``job(rows, running)`` with the kind of ``running`` that suits each group's size.
 
@@ -64,6 +67,7 @@ def per_ordered_group(
         keys,
         ordinary=lambda part: job(part.repartition(*keys), running_in_place),
         crowded=lambda part: job(part, running_in_slices),
+        sized_like=sized_like,
     )
 
 

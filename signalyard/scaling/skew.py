@@ -30,11 +30,17 @@ class Split(NamedTuple):
     crowded_keys: DataFrame
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> Split | None:
-    """Set apart the groups that a sample shows to have half the row limit; None if none has."""
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> Split | None:
+    """Set apart the groups that a sample shows to have half the row limit; None if none has.
+
+    The sample comes from ``sized_like``, where cheaper rows have groups of about the same sizes.
+    """
     spark = rows.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / group_row_limit(spark))
-    groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    measured = rows if sized_like is None else sized_like
+    groups = measured.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     found = groups.where(f"count > {group_row_limit(spark) * fraction / 2}D").drop("count")
     first = found.limit(_FEW_KEYS + 1).toArrow()
     if not len(first):
@@ -52,9 +58,10 @@ def by_group_size(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     crowded: Callable[[DataFrame], DataFrame],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Send each group, whole, through one of two plans that compute the same thing."""
-    split = split_crowded(rows, keys)
+    split = split_crowded(rows, keys, sized_like)
     if split is None:
         return ordinary(rows)
     return ordinary(split.ordinary).unionByName(crowded(split.crowded))
