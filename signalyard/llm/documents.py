@@ -6,7 +6,7 @@ return the caller's columns carry them in one struct, where no name can clash wi
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # In Java patterns, white space is exactly the space and the characters 9 to 13.
@@ -16,6 +16,20 @@ _WORD_WITH_SPACING = r"\s*\S+\s*"
 # A key has this type once it is stored. With any other, a join would cast it and shuffle again.
 _KEY_TYPE = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
 
+# Spark's defaults suit short rows. A batch of texts is held several times over, mostly outside
+# the heap: by the reader, as Arrow vectors, in the socket's buffer and in the Python worker.
+TEXT_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, read texts and send them to Python in small batches, unless set otherwise."""
+    for name, value in TEXT_BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def words_of(text: Column) -> Column:
     """Split a text at ASCII white space; a null text has no words."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import as_lists, lengths_of, offsets_of, slices
 from signalyard.llm.byte_pairs import PairMerger
+from signalyard.llm.documents import use_small_batches
 from signalyard.llm.fragments import LOOKUP_BYTES, FragmentCache, fragments_of, load_tokenizer
 from signalyard.llm.groups import hashed_side, with_rank
 from signalyard.scratch import materialize
@@ -57,6 +58,7 @@ def pack_documents(
     """
     if not windows or min(windows) < 1:
         raise ValueError("windows must be positive lengths")
+    use_small_batches(docs.sparkSession)
     merger = PairMerger(load_tokenizer(tokenizer_path))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

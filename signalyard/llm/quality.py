@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import as_lists, hash_pairs, hash_strings, lengths_of, owners, slices
+from signalyard.llm.documents import use_small_batches
 from signalyard.llm.labellers import (
     LABELLERS,
     Labeller,
@@ -64,6 +65,7 @@ def train_quality_model(
     and fewer if these would be expected to hold over ``sample_words``. Texts without words are
     not trained on; if there are no others, every text scores one half.
     """
+    use_small_batches(docs.sparkSession)
     votes, counts, word_count = _tally_votes(docs, labellers)
     labels = fit_label_model(votes, counts)
 
@@ -110,12 +112,14 @@ def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
     scored by its text alone, without a shuffle: repeated rows and null ids stay, and equal texts
     tie. No documents give no rows. Other columns pass through, unless named like the two new ones.
     """
+    use_small_batches(docs.sparkSession)
     scored = docs.withColumn("quality_score", quality_score(F.col("text"), model))
     return scored.withColumn("kept", F.col("quality_score") >= min_score)
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """Keep, unchanged, the rows that ``classify_quality`` marks as kept."""
+    use_small_batches(docs.sparkSession)
     return docs.where(quality_score(F.col("text"), model) >= min_score)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Words, as_lists, offsets_of, owners, ranges, runs, slices
-from signalyard.llm.documents import document_key, packed, unpacked
+from signalyard.llm.documents import document_key, packed, unpacked, use_small_batches
 from signalyard.llm.groups import dealt, hashed_side, with_component_first, with_parts
 from signalyard.scaling.graphs import least_connected
 from signalyard.scratch import materialize
@@ -108,6 +108,7 @@ def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row's fingerprint as ``node``, and each node's first document and its group's."""
+    use_small_batches(docs.sparkSession)
     fingerprint = shingle_fingerprint(F.col("text"), shingle_words)
     prints = materialize(docs.select(document_key().alias("key"), fingerprint.alias("node")))
     nodes = materialize(prints.groupBy("node").agg(F.min("key").alias("first")))

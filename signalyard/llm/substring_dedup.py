@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Words, as_lists, lengths_of, owners, ranges, runs, slices
-from signalyard.llm.documents import bind, excerpt, joined, packed, unpacked, words_of
+from signalyard.llm.documents import (
+    bind,
+    excerpt,
+    joined,
+    packed,
+    unpacked,
+    use_small_batches,
+    words_of,
+)
 from signalyard.llm.recompression import window_symbols
 from signalyard.scratch import materialize
 
@@ -48,6 +56,7 @@ def remove_repeated_substrings(docs: DataFrame, window_words: int = 50) -> DataF
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
+    use_small_batches(docs.sparkSession)
     key = F.xxhash64("doc_id", "text")
     texts = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "text").dropna()
 

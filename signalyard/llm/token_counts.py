@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import offsets_of, slices
 from signalyard.llm.byte_pairs import PairMerger
+from signalyard.llm.documents import use_small_batches
 from signalyard.llm.fragments import LOOKUP_BYTES, FragmentCache, fragments_of, load_tokenizer
 
 
@@ -20,6 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     Null and empty texts have 0 tokens. Every row is counted by itself, without a shuffle, so
     repeated rows stay. Other columns pass through, but one named ``n_tokens`` is replaced.
     """
+    use_small_batches(docs.sparkSession)
     merger = PairMerger(load_tokenizer(tokenizer_path))
 
     @F.arrow_udf("long")
