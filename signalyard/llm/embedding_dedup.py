@@ -1,17 +1,19 @@
 """Group embeddings of high cosine, found in a robust-pruned graph over overlapping shards.
 
 1. Equal vectors become one node, and each node joins the shards of its few nearest cells.
+   That overlap is raised until pairs right at the threshold would share a shard.
 2. A task builds the graph of one shard, and Spark unites each node's adjacency lists.
 3. Every node searches the united graph within each of its shards, and what comes near the
    threshold is verified in double precision. Tasks give counts and a forest, never all pairs.
 4. A sample of nodes is compared with all others. If too few of its links were found, the work is
-   done again with more overlap and a wider beam. Where links are too rare for the sample to tell,
-   the overlap is first raised until pairs right at the threshold would share a shard.
+   done again with more overlap and a wider beam. Nodes with few links are also judged on their
+   own, so that a large group cannot hide their losses.
 
 A shard that is too large, as around a cloud of near copies, is dealt into parts. Each part is
 searched by the nodes of every other, in a task of its own, so the split loses no link.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -37,6 +39,8 @@ from signalyard.llm.proximity_graph import (
 from signalyard.scaling.graphs import least_connected
 from signalyard.scratch import materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 Codebooks = list[np.ndarray]
 
 _SHARD = ("cell", "width")
@@ -60,7 +64,7 @@ class GraphSettings(NamedTuple):
     alpha: float = 1.2
     training_rows: int = 16_384  # bound of the sample to which cells are fitted
     audit_rows: int = 2048  # bound of the sample that is compared with all nodes
-    audit_linked_rows: int = 100  # with fewer linked nodes, that sample proves too little
+    audit_linked_rows: int = 100  # with fewer linked nodes, that sample is logged as weak proof
     min_recall: float = 0.95
     attempts: int = 3
 
@@ -117,31 +121,39 @@ def _audited_search(
     nodes: DataFrame, node_count: int, min_cosine: float, settings: GraphSettings
 ) -> tuple[DataFrame, DataFrame, float | None]:
     """Give what the searches found, each linked node's number of ``links``, and the recall."""
-    sample = _sample(nodes, node_count, max(settings.training_rows, settings.audit_rows))
+    sample = _sample(nodes, node_count, settings.training_rows + settings.audit_rows)
     probes = sample.take(np.arange(min(len(sample), settings.audit_rows)))
     exact = nodes.mapInArrow(partial(_exact_counts, probes, min_cosine), "node long, exact long")
     exact, seen = materialize_and_measure(
         exact.groupBy("node").agg(F.sum("exact").alias("exact")), linked="count(*)"
     )
-    points = _unit_vectors(sample["embedding"])
     if seen["linked"] < settings.audit_linked_rows:
-        settings = _with_safe_overlap(points, node_count, min_cosine, settings)
+        logger.info("the audited recall rests on only %d linked vectors", seen["linked"])
+    points = _unit_vectors(sample["embedding"])
+    settings = _with_safe_overlap(points, node_count, min_cosine, settings)
 
     for _ in range(settings.attempts):
         routed = _routed(nodes, _codebooks_for(points, node_count, settings), settings.overlap)
         found = materialize(_searched(routed, min_cosine, settings))
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-
-        # Large groups hold most links, so the recall of the average linked node counts as well.
-        audit = exact.join(link_counts, "node", "left").fillna({"links": 0})
-        pooled, average = audit.selectExpr("sum(links) / sum(exact)", "avg(links / exact)").first()
-        recall = None if pooled is None else min(pooled, average)
+        recall = _audited_recall(exact, link_counts)
         if recall is None or recall >= settings.min_recall:
             return found, link_counts, recall
         settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RuntimeError(f"recall stays below {settings.min_recall}; raise overlap, degree or beam")
 
 
+def _audited_recall(exact: DataFrame, link_counts: DataFrame) -> float | None:
+    """Give the worst recall: of all links, or of the average node with under 10, 100, ... links.
+
+    A large group holds most links and most linked nodes, and would carry any overall figure.
+    """
+    audit = exact.join(link_counts, "node", "left").fillna({"links": 0})
+    share = F.col("links") / F.col("exact")
+    averages = (F.avg(F.when(F.col("exact") < 10**digits, share)) for digits in range(1, 19))
+    return audit.select(F.least(F.sum("links") / F.sum("exact"), *averages)).first()[0]
+
+
 def _sample(nodes: DataFrame, node_count: int, size: int) -> pa.Table:
     """Fetch the nodes of least hash. The filter keeps every task from sending its own least."""
     cutoff = min(2 * size * 2**64 // max(node_count, 1), 2**64 - 1) - 2**63
@@ -153,7 +165,7 @@ def _with_safe_overlap(
     points: np.ndarray, node_count: int, min_cosine: float, settings: GraphSettings
 ) -> GraphSettings:
     """Raise the overlap until enough sampled points share a cell with a twin at the threshold."""
-    probes = points[-settings.audit_rows :]
+    _, probes = _split_sample(points, settings)
     twins = turned_by(probes, min_cosine)
     while codebooks := _codebooks_for(points, node_count, settings):
         own, theirs = (_cells_of(each, codebooks, settings.overlap) for each in (probes, twins))
@@ -168,9 +180,16 @@ def _with_safe_overlap(
 def _codebooks_for(points: np.ndarray, node_count: int, settings: GraphSettings) -> Codebooks:
     """Describe as many cells as the nodes need, or none if they fit into one shard."""
     cell_count = math.ceil(node_count * settings.overlap / settings.shard_rows)
-    if not len(points) or cell_count <= settings.overlap:
+    training, _ = _split_sample(points, settings)
+    if not len(training) or cell_count <= settings.overlap:
         return []
-    return _fit_codebooks(points[: settings.training_rows], cell_count)
+    return _fit_codebooks(training, cell_count)
+
+
+def _split_sample(points: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Give points to fit cells to, and others to try them on, since cells favour their own."""
+    border = max(len(points) - settings.audit_rows, len(points) // 2)
+    return points[: min(border, settings.training_rows)], points[border:]
 
 
 def _routed(nodes: DataFrame, codebooks: Codebooks, overlap: int) -> DataFrame:

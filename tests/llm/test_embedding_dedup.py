@@ -32,6 +32,12 @@ def vectors() -> np.ndarray:
     return rng.permutation(np.concatenate([base, *pairs, *clouds, base[[0] * 50]]))
 
 
+@pytest.fixture
+def unsized(monkeypatch) -> None:
+    """Start from the overlap as given, so that only the audit can make up for a poor one."""
+    monkeypatch.setattr(embedding_dedup, "_with_safe_overlap", lambda *arguments: arguments[-1])
+
+
 def test_links_are_true_and_nearly_all_found(spark, vectors):
     rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
     result = near_duplicate_vectors(rows, settings=GraphSettings(shard_rows=150))
@@ -49,7 +55,7 @@ def test_links_are_true_and_nearly_all_found(spark, vectors):
     assert found.audited_recall[0] >= 0.95
 
 
-def test_the_audit_widens_a_poor_search_or_fails(spark):
+def test_the_audit_widens_a_poor_search_or_fails(spark, unsized):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(150, 32)))
     rows = table(spark, enumerate(np.concatenate([base, turned(rng, base, 0.91)]).tolist()), SCHEMA)
@@ -69,6 +75,29 @@ def test_links_too_rare_for_the_audit_are_still_found(spark):
     assert result.where("n_links = 1").count() >= 0.9 * 200
 
 
+def pairs_beside_a_group(spark):
+    """Give 20 pairs, with the ids below 40, among lone vectors and 800 nearly equal ones."""
+    rng = np.random.default_rng(5)
+    base = unit(rng.normal(size=(1000, 32)))
+    group = base[-1] + 1e-13 * rng.normal(size=(800, 32))
+    points = np.concatenate([turned(rng, base[:20], 0.91), base, group])
+    return table(spark, enumerate(points.tolist()), SCHEMA)
+
+
+def test_pairs_beside_a_large_group_are_found(spark):
+    settings = GraphSettings(overlap=1, shard_rows=200, attempts=2)
+    result = near_duplicate_vectors(pairs_beside_a_group(spark), settings=settings)
+    assert result.where("vec_id < 40 AND n_links = 1").count() >= 0.95 * 40
+
+
+def test_a_large_group_does_not_carry_the_audit(spark, unsized):
+    lenient = GraphSettings(overlap=1, shard_rows=200, min_recall=0)
+    result = near_duplicate_vectors(pairs_beside_a_group(spark), settings=lenient)
+    paired = result.where("vec_id < 40").toPandas()
+    assert paired.audited_recall[0] == pytest.approx(paired.n_links.mean())
+    assert paired.audited_recall[0] < 0.95
+
+
 def test_the_safe_overlap_grows_with_the_number_of_vectors():
     points = unit(np.random.default_rng(4).normal(size=(4000, 64)))
     overlaps = [
@@ -78,6 +107,18 @@ def test_the_safe_overlap_grows_with_the_number_of_vectors():
     assert GraphSettings().overlap == overlaps[0] < overlaps[1] < overlaps[2]
 
 
+def test_the_safe_overlap_holds_for_pairs_outside_the_sample():
+    rng, count = np.random.default_rng(7), 3_000_000
+    points, fresh = (unit(rng.normal(size=(size, 64))) for size in (16_384, 5000))
+    settings = embedding_dedup._with_safe_overlap(points, count, 0.9, GraphSettings())
+    codebooks = embedding_dedup._codebooks_for(points, count, settings)
+    own, theirs = (
+        embedding_dedup._cells_of(each, codebooks, settings.overlap)
+        for each in (fresh, turned(rng, fresh, 0.91))
+    )
+    assert (own[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).mean() >= settings.min_recall
+
+
 def test_no_recall_is_claimed_without_a_link(spark):
     rows = table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], SCHEMA)
     assert_same_rows(near_duplicate_vectors(rows), [(1, 0, 1, True, None), (2, 0, 2, True, None)])
