@@ -8,9 +8,11 @@
 4. A sample of nodes is compared with all others. If too few of its links were found, the work is
    done again with more overlap and a wider beam. Nodes with few links are also judged on their
    own, so that a large group cannot hide their losses.
+5. If no overlap or attempt reaches the recall, all pairs are compared exactly, block by block.
 
-A shard that is too large, as around a cloud of near copies, is dealt into parts. Each part is
-searched by the nodes of every other, in a task of its own, so the split loses no link.
+Cells are fitted to a sample without near copies, so that a cloud of them stays together. A shard
+that is too large, as around such a cloud, is dealt into parts. Each part is searched by the nodes
+of every other, in a task of its own, so the split loses no link.
 """
 
 import logging
@@ -34,6 +36,7 @@ from signalyard.llm.proximity_graph import (
     distance_gains,
     fit_centres,
     paired_products,
+    thinned,
     turned_by,
 )
 from signalyard.scaling.graphs import least_connected
@@ -42,10 +45,12 @@ from signalyard.scratch import materialize, materialize_and_measure
 logger = logging.getLogger(__name__)
 
 Codebooks = list[np.ndarray]
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _SHARD = ("cell", "width")
 _SEAT = ("cell", "part", "parts")
 _ADJACENCY_SCHEMA = "node long, cell long, part long, parts long, neighbours array<long>"
+_LINKS_SCHEMA = "node long, links long, root long"
 _CODEBOOK_SIZE = 256
 _ROWS_AT_ONCE = 2048
 _MAX_OVERLAP = 64
@@ -66,7 +71,7 @@ class GraphSettings(NamedTuple):
     audit_rows: int = 2048  # bound of the sample that is compared with all nodes
     audit_linked_rows: int = 100  # with fewer linked nodes, that sample is logged as weak proof
     min_recall: float = 0.95
-    attempts: int = 3
+    attempts: int = 3  # searches of the graph before all pairs are compared
 
 
 def near_duplicate_vectors(
@@ -76,7 +81,8 @@ def near_duplicate_vectors(
 
     Gives each row's ``vec_id``, its ``n_links`` to other rows, the least id it reaches as
     ``component_id``, ``kept`` if that is its own, and the ``audited_recall`` of the whole run,
-    which is null if no audited node has a link. Fails if ``min_recall`` cannot be reached.
+    which is null if no audited node has a link. If the graph cannot reach ``min_recall``, all pairs
+    are compared, at a cost that grows with the square of the number of distinct vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows each come back and link
@@ -129,18 +135,31 @@ def _audited_search(
     )
     if seen["linked"] < settings.audit_linked_rows:
         logger.info("the audited recall rests on only %d linked vectors", seen["linked"])
-    points = _unit_vectors(sample["embedding"])
-    settings = _with_safe_overlap(points, node_count, min_cosine, settings)
+    points = thinned(_unit_vectors(sample["embedding"]), min_cosine)
 
-    for _ in range(settings.attempts):
-        routed = _routed(nodes, _codebooks_for(points, node_count, settings), settings.overlap)
-        found = materialize(_searched(routed, min_cosine, settings))
+    for found in map(materialize, _searches(nodes, node_count, points, min_cosine, settings)):
         link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         recall = _audited_recall(exact, link_counts)
         if recall is None or recall >= settings.min_recall:
-            return found, link_counts, recall
-        settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"recall stays below {settings.min_recall}; raise overlap, degree or beam")
+            break
+    return found, link_counts, recall
+
+
+def _searches(
+    nodes: DataFrame,
+    node_count: int,
+    points: np.ndarray,
+    min_cosine: float,
+    settings: GraphSettings,
+) -> Iterator[DataFrame]:
+    """Give ever wider searches for links, the last of which misses none."""
+    if sized := _with_safe_overlap(points, node_count, min_cosine, settings):
+        for _ in range(sized.attempts):
+            routed = _routed(nodes, _codebooks_for(points, node_count, sized), sized.overlap)
+            yield _searched(routed, min_cosine, sized)
+            sized = sized._replace(overlap=2 * sized.overlap, beam=2 * sized.beam)
+    logger.warning("recall stays low, so all pairs of %d vectors are compared", node_count)
+    yield _compared(nodes, min_cosine, settings)
 
 
 def _audited_recall(exact: DataFrame, link_counts: DataFrame) -> float | None:
@@ -163,8 +182,11 @@ def _sample(nodes: DataFrame, node_count: int, size: int) -> pa.Table:
 
 def _with_safe_overlap(
     points: np.ndarray, node_count: int, min_cosine: float, settings: GraphSettings
-) -> GraphSettings:
-    """Raise the overlap until enough sampled points share a cell with a twin at the threshold."""
+) -> GraphSettings | None:
+    """Raise the overlap until enough sampled points share a cell with a twin at the threshold.
+
+    Gives nothing if cells cannot keep such pairs together.
+    """
     _, probes = _split_sample(points, settings)
     twins = turned_by(probes, min_cosine)
     while codebooks := _codebooks_for(points, node_count, settings):
@@ -172,7 +194,7 @@ def _with_safe_overlap(
         if (own[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).mean() >= settings.min_recall:
             break
         if settings.overlap >= _MAX_OVERLAP:
-            raise RuntimeError(f"recall stays below {settings.min_recall}; raise shard_rows")
+            return None
         settings = settings._replace(overlap=math.ceil(4 / 3 * settings.overlap))
     return settings
 
@@ -209,6 +231,8 @@ def _fit_codebooks(points: np.ndarray, cell_count: int) -> Codebooks:
     levels = math.ceil(math.log(cell_count, _CODEBOOK_SIZE))
     codebooks, points = [], points.astype(np.float32)
     for _ in range(levels):
+        # Equal points would seed equal centres, among which near vectors might choose differently.
+        points = points[np.sort(np.unique(points, axis=0, return_index=True)[1])]
         codebooks.append(fit_centres(points, math.ceil(cell_count ** (1 / levels))))
         points = points - codebooks[-1][distance_gains(points, codebooks[-1]).argmax(axis=1)]
     return codebooks
@@ -252,7 +276,8 @@ def _searched(routed: DataFrame, min_cosine: float, settings: GraphSettings) ->
         return _adjacency_lists(shard.sort_by("lot"), settings)
 
     def search(shard: pa.Table) -> pa.Table:
-        return _verified_links(shard.sort_by("lot"), min_cosine, settings.beam)
+        shard = shard.sort_by("lot")
+        return _tallied(shard, _verified_pairs(shard, min_cosine, settings.beam))
 
     members = routed.select("node", "lot", "embedding", "width", F.explode("cells").alias("cell"))
     members = with_parts(members, _SHARD, "lot", 2 * settings.shard_rows)
@@ -262,14 +287,29 @@ def _searched(routed: DataFrame, min_cosine: float, settings: GraphSettings) ->
         F.collect_list(F.struct(*_SEAT)).alias("seats"),
     )
     # A vector meets its neighbours first, and is only then copied to its shards.
-    meetings = (
-        routed.join(hashed_side(materialize(united)), "node")
-        .select(*routed.columns, "neighbours", F.inline("seats"))
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
+    seated = routed.join(hashed_side(materialize(united)), "node")
+    meetings = _meetings(seated.select(*routed.columns, "neighbours", F.inline("seats")))
+    return per_group(meetings, "host", "guest").applyInArrow(search, _LINKS_SCHEMA)
+
+
+def _compared(nodes: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """Give the same columns as ``_searched``, from the products of all pairs of one width."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _tallied(tile, _exact_pairs(tile, min_cosine))
+
+    members = nodes.withColumn("width", F.size("embedding"))
+    meetings = _meetings(with_parts(members, ["width"], "lot", 2 * settings.shard_rows))
+    keys = ("width", "host", "guest")
+    return dealt(meetings, *keys).groupBy(*keys).applyInArrow(compare, _LINKS_SCHEMA)
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Copy each row to every pair of a ``host`` and a ``guest`` part that includes its own."""
+    copied = members.withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+    return copied.withColumns(
+        {"host": F.least("part", "other"), "guest": F.greatest("part", "other")}
     )
-    schema = "node long, links long, root long"
-    return per_group(meetings, "host", "guest").applyInArrow(search, schema)
 
 
 def _adjacency_lists(shard: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -280,10 +320,10 @@ def _adjacency_lists(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     return seated.append_column("neighbours", as_lists(nodes[targets], degrees))
 
 
-def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+def _verified_pairs(shard: pa.Table, min_cosine: float, beam: int) -> Pairs:
     """Let the guest part's nodes search the host part, which may be the same."""
     cell, host, guest = (shard[name][0].as_py() for name in ("cell", "host", "guest"))
-    nodes, parts, copies = (shard[name].to_numpy() for name in ("node", "part", "copies"))
+    nodes, parts = (shard[name].to_numpy() for name in ("node", "part"))
     cells = pc.list_flatten(shard["cells"]).to_numpy().reshape(len(nodes), -1)
     exact = _unit_vectors(shard["embedding"])
 
@@ -297,8 +337,7 @@ def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
         query, node, _ = hits.take(hits.cosine >= floor)
         is_candidate[np.minimum(query, node), np.maximum(query, node)] = True
 
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for block in np.array_split(roots, math.ceil(len(nodes) / 64)):
+    for block in np.array_split(np.arange(len(nodes)), math.ceil(len(nodes) / 64)):
         left, right = np.nonzero(is_candidate[block])
         left = block[left]
         # A pair that shares several shards belongs to the first of them.
@@ -306,7 +345,26 @@ def _verified_links(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:
         belongs = ~(earlier[:, :, None] == cells[right][:, None, :]).any(axis=(1, 2))
         left, right = left[belongs], right[belongs]
         is_link = paired_products(exact, left, right) >= min_cosine
-        left, right = left[is_link], right[is_link]
+        yield left[is_link], right[is_link]
+
+
+def _exact_pairs(tile: pa.Table, min_cosine: float) -> Pairs:
+    """Give once each link between the guest part and the host part, which may be the same."""
+    host, guest = (tile[name][0].as_py() for name in ("host", "guest"))
+    parts, vectors = tile["part"].to_numpy(), _unit_vectors(tile["embedding"])
+    hosts, host_vectors = np.flatnonzero(parts == host), vectors[parts == host]
+    for block in np.array_split(np.flatnonzero(parts == guest), math.ceil(len(tile) / 128)):
+        left, right = np.nonzero(vectors[block] @ host_vectors.T >= min_cosine)
+        left, right = block[left], hosts[right]
+        is_new = (left < right) | (host != guest)
+        yield left[is_new], right[is_new]
+
+
+def _tallied(rows: pa.Table, pairs: Pairs) -> pa.Table:
+    """Reduce pairs of row numbers to each linked node's ``links`` and a ``root`` it reaches."""
+    nodes, copies = (rows[name].to_numpy() for name in ("node", "copies"))
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in pairs:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = least_connected(len(nodes), roots[left], roots[right])[roots]

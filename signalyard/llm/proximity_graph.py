@@ -161,6 +161,16 @@ def turned_by(vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def thinned(points: np.ndarray, cosine: float) -> np.ndarray:
+    """Leave out each unit vector that reaches ``cosine`` with an earlier one."""
+    rough, is_copy = points.astype(np.float32), np.zeros(len(points), bool)
+    for begin in range(0, len(points), _QUERIES_AT_ONCE):
+        end = begin + _QUERIES_AT_ONCE
+        is_near = rough[begin:end] @ rough[:end].T >= cosine
+        is_copy[begin:end] = np.tril(is_near, begin - 1).any(axis=1)
+    return points[~is_copy]
+
+
 def fit_centres(points: np.ndarray, count: int) -> np.ndarray:
     """Run k-means from the first points, which must come in random order."""
     centres = points[:count].copy()

@@ -55,13 +55,14 @@ def test_links_are_true_and_nearly_all_found(spark, vectors):
     assert found.audited_recall[0] >= 0.95
 
 
-def test_the_audit_widens_a_poor_search_or_fails(spark, unsized):
+def test_the_audit_widens_a_poor_search_or_compares_all(spark, unsized, monkeypatch):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(150, 32)))
     rows = table(spark, enumerate(np.concatenate([base, turned(rng, base, 0.91)]).tolist()), SCHEMA)
     poor = GraphSettings(overlap=1, shard_rows=100, training_rows=10)
-    with pytest.raises(RuntimeError, match="recall"):
-        near_duplicate_vectors(rows, settings=poor._replace(attempts=1))
+    every_pair = [(vec_id, 1, vec_id % 150, vec_id < 150, 1.0) for vec_id in range(300)]
+    assert_same_rows(near_duplicate_vectors(rows, settings=poor._replace(attempts=1)), every_pair)
+    monkeypatch.delattr(embedding_dedup, "_compared")
     assert near_duplicate_vectors(rows, settings=poor).where("n_links = 1").count() >= 0.95 * 300
 
 
@@ -98,6 +99,32 @@ def test_a_large_group_does_not_carry_the_audit(spark, unsized):
     assert paired.audited_recall[0] < 0.95
 
 
+def test_a_cloud_of_a_third_of_the_rows_is_linked_by_the_first_search(spark, caplog):
+    rng = np.random.default_rng(6)
+    base = unit(rng.normal(size=(1201, 64)))
+    points = np.concatenate([turned(rng, base[[0] * 600], 0.99), base[1:]])
+    rows = table(spark, enumerate(points.tolist()), SCHEMA)
+    result = near_duplicate_vectors(rows, settings=GraphSettings(shard_rows=90, attempts=1))
+    cloud = result.where("component_id = 0").toPandas()
+    assert sorted(cloud.vec_id) == list(range(600))
+    assert 0.99 * 599 <= cloud.n_links.mean() <= 599
+    assert "all pairs" not in caplog.text
+
+
+def test_all_pairs_are_compared_if_no_overlap_is_safe(spark, vectors, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_MAX_OVERLAP", 1)
+    longer = (-1, [*vectors[0].tolist(), 0.0])
+    rows = table(spark, [longer, *enumerate(vectors.tolist())], SCHEMA)
+    result = near_duplicate_vectors(rows, settings=GraphSettings(overlap=1, shard_rows=150))
+
+    is_link = vectors @ vectors.T >= 0.9
+    links, firsts = is_link.sum(axis=1) - 1, components(len(vectors), np.argwhere(is_link))
+    found = result.where("vec_id >= 0").orderBy("vec_id").toPandas()
+    assert found.n_links.tolist() == links.tolist()
+    assert found.component_id.tolist() == list(firsts)
+    assert found.audited_recall[0] == 1
+
+
 def test_the_safe_overlap_grows_with_the_number_of_vectors():
     points = unit(np.random.default_rng(4).normal(size=(4000, 64)))
     overlaps = [
