@@ -2,7 +2,8 @@
 
 Each line is hashed, and a rolling hash runs over those hashes. A chunk starts wherever the
 rolling hash is lower than at the lines around it. So cuts depend on nearby lines alone, and a
-block is cut in the same places however far it is shifted. Hashes only nominate chunks: what is
+block is cut in the same places however far it is shifted. A run of equal lines has no lowest hash,
+so it is cut at its ends and at even steps from its start. Hashes only nominate chunks: what is
 removed has the same bytes as a chunk that stays.
 """
 
@@ -28,7 +29,8 @@ def remove_repeated_chunks(
     Chunks have at least ``min_lines`` lines where the text does, and on average one less than
     twice as many. The first occurrence stays: that with the least ``doc_id``, null ids last,
     and then the least position. The edges of a repeated block stay too, where they share a
-    chunk with other lines.
+    chunk with other lines, so a short block may stay whole. A run of equal lines is cut into
+    chunks of ``min_lines`` lines, which repeat each other even within one text.
 
     Every row comes back, with ``n_removed_chunks``, which replaces any column of that name.
     Null, empty and one-line texts of any length are unchanged; a text that loses all its chunks
@@ -80,11 +82,14 @@ def _with_remainders(docs: DataFrame, min_lines: int, rolling_lines: int) -> Dat
 def line_chunks(text: Column, min_lines: int = 2, rolling_lines: int = 2) -> Column:
     """Cut a text into chunks of whole lines; joined with line breaks, they give it back."""
 
+    def starts(hashes: Column) -> Column:
+        rolling = _rolling_hashes(hashes, rolling_lines)
+        minima = bind(rolling, lambda each: _chunk_starts(each, min_lines))
+        return bind(_run_cuts(hashes, min_lines), lambda cuts: _overruled(minima, cuts, min_lines))
+
     def chunks(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = bind(hashes, lambda each: _rolling_hashes(each, rolling_lines))
-        starts = bind(rolling, lambda each: _chunk_starts(each, min_lines))
-        return bind(starts, lambda each: _joined_from(lines, each))
+        return bind(bind(hashes, starts), lambda each: _joined_from(lines, each))
 
     return bind(F.split(text, _LINE_BREAK), chunks)
 
@@ -115,6 +120,37 @@ def _chunk_starts(rolling: Column, min_lines: int) -> Column:
     return F.filter(F.transform(rolling, lambda _, place: place), is_start)
 
 
+def _run_cuts(hashes: Column, min_lines: int) -> Column:
+    """Cut runs of equal lines at both ends and every ``min_lines``, leaving no shorter chunk."""
+    size = F.size(hashes)
+
+    def cuts_of_runs(edges: Column) -> Column:
+        def cuts(start: Column, number: Column) -> Column:
+            stop = F.get(edges, number + 1)
+            steps = F.sequence(start, stop - min_lines, F.lit(min_lines))
+            return F.when(stop - start >= min_lines, F.concat(steps, F.array(stop)))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(edges, cuts))))
+
+    def spaced(cuts: Column) -> Column:
+        def has_room(cut: Column, number: Column) -> Column:
+            previous = F.coalesce(F.get(cuts, number - 1), F.lit(0))
+            return cut.between(previous + min_lines, size - min_lines)
+
+        return F.filter(cuts, has_room)
+
+    def is_edge(place: Column) -> Column:
+        return ~F.get(hashes, place).eqNullSafe(F.get(hashes, place - 1))
+
+    return bind(bind(F.filter(F.sequence(F.lit(0), size), is_edge), cuts_of_runs), spaced)
+
+
+def _overruled(starts: Column, cuts: Column, min_lines: int) -> Column:
+    """Add ``cuts`` to the ``starts``, in place of those that are under ``min_lines`` away."""
+    near = F.transform(cuts, lambda cut: F.sequence(cut - min_lines + 1, cut + min_lines - 1))
+    return F.sort_array(F.concat(F.array_except(starts, F.flatten(near)), cuts))
+
+
 def _joined_from(lines: Column, starts: Column) -> Column:
     def chunk(start: Column, number: Column) -> Column:
         stop = F.coalesce(F.get(starts, number + 1), F.size(lines))

@@ -53,6 +53,30 @@ def test_only_the_first_occurrence_of_a_chunk_stays(spark):
     assert sum(len(text) for _, text, _ in expected) < sum(map(len, texts)) / 2
 
 
+def test_a_repeated_run_of_equal_lines_is_removed(spark):
+    rows, expected = [], []
+    for length in (2, 3, 7, 100):
+        run, before, after = [f"one of {length}"] * length, lines(length, 5), lines(length + 200, 4)
+        rows.append((length, "\n".join(lines(length + 400, 2) + run + lines(length + 600, 3))))
+        rows.append((length + 1000, "\n".join(before + run + after)))
+        expected.append((length + 1000, "\n".join(before + after)))
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert_same_rows(result.where("doc_id > 1000")["doc_id", "text"], expected)
+
+
+@pytest.mark.parametrize("min_lines, rolling_lines", [(2, 2), (4, 3)])
+def test_cuts_at_runs_leave_no_short_chunk(spark, min_lines, rolling_lines):
+    rng, lengths = random.Random(1), [1, 1, 1, 2, 3, 4, 5, 30]
+    texts = [
+        "\n".join(line for line in lines(seed, 12) for _ in range(rng.choice(lengths)))
+        for seed in range(200)
+    ]
+    chunked = chunks_of(spark, texts, min_lines=min_lines, rolling_lines=rolling_lines)
+    for text, chunks in zip(texts, chunked):
+        assert "\n".join(chunks) == text
+        assert all(min_lines <= chunk.count("\n") + 1 < 30 for chunk in chunks)
+
+
 def test_equal_hashes_remove_nothing_without_equal_bytes(spark, monkeypatch):
     chunks = [(1, 0, "a\nb"), (2, 0, "c\nd"), (2, 1, "a\nb")]
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7))
