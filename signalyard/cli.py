@@ -141,7 +141,7 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 )
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Run the collector on the three streams of JSON exports, or on the binary ones."""
-    source = (TableFolder(spark, args.inputs), args.batch_records * collector.RECORD_BYTES)
+    source = (TableFolder(spark, args.inputs), collector.intake_bytes(spark, args.batch_records))
     target = (Store(spark, args.store), args.state, _pace(args), args.batch_records)
     if args.protobuf:
         queries = [collector.start_protobuf_collector(collector.protobuf_stream(*source), *target)]

@@ -30,12 +30,18 @@ def followers(store: Store, table: Table) -> list[DerivedTable]:
     ]
 
 
-def stage_signal(store: Store, table: Table, rows: DataFrame, layout: Layout = in_order) -> Change:
+def stage_signal(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    layout: Layout = in_order,
+    file_rows: int | None = None,
+) -> Change:
     """Stage signal rows together with their share of every derived table that follows them.
 
     The summaries are made from the files just written, so the rows are computed only once.
     """
-    staged = store.stage(table, rows, layout=layout)
+    staged = store.stage(table, rows, layout=layout, file_rows=file_rows)
     following = followers(store, table)
     if not staged.added or not following:
         return staged

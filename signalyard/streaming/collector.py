@@ -1,15 +1,15 @@
 """The collector: streams of export requests in, signal tables and their summaries out.
 
-Size is bounded twice. A stream takes only as many files of a backlog as should hold one batch of
-records. A file can't be taken in part, so what turns out to be more is cut into several batches,
-each written, retried and recorded by itself. All that one intake stored, with its summaries,
-receipts and rejected requests, is committed as one.
+Size is bounded twice. An intake takes only as many files of a backlog as give every core a bounded
+share of records. These are stored in batches of a set size, which are written side by side and
+recorded one by one. All batches of an intake, with their summaries, receipts and rejected
+requests, are committed as one.
 """
 
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions import named
@@ -35,13 +35,21 @@ BATCH_RECORDS = 10_000
 # What a record takes in a compressed table of exports, roughly.
 RECORD_BYTES = 200
 
+# Enough to outweigh the fixed cost of an intake's jobs, and few enough to cache.
+INTAKE_RECORDS_PER_CORE = 40_000
+
 COLLECTED_SUMMARIES = tuple(table for table in STANDARD_SUMMARIES if table.increment)
 
 
-def export_streams(
-    inputs: TableFolder, batch_bytes: int = BATCH_RECORDS * RECORD_BYTES
-) -> dict[Signal, DataFrame]:
-    """Follow the three tables of JSON exports, about ``batch_bytes`` of a backlog at a time."""
+def intake_bytes(spark: SparkSession, batch_records: int = BATCH_RECORDS) -> int:
+    """Give how much of a backlog to take at a time: a share per core, and at least one batch."""
+    shares = spark.sparkContext.defaultParallelism * INTAKE_RECORDS_PER_CORE
+    return max(shares, batch_records) * RECORD_BYTES
+
+
+def export_streams(inputs: TableFolder, batch_bytes: int | None = None) -> dict[Signal, DataFrame]:
+    """Follow the three tables of JSON exports, ``batch_bytes`` or ``intake_bytes`` at a time."""
+    batch_bytes = intake_bytes(inputs.spark) if batch_bytes is None else batch_bytes
     return {signal: inputs.stream(signal.export_table, batch_bytes) for signal in SIGNALS.values()}
 
 

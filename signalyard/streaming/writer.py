@@ -4,8 +4,6 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +16,6 @@ from signalyard.jobs.dependencies import with_calls
 from signalyard.jobs.signals import add_summaries, inserted_now, stage_signal
 from signalyard.operators.filters import union_all
 from signalyard.operators.intake import BATCH_SIZE_BOUNDS
-from signalyard.scratch import materialize_in_batches
-from signalyard.session import run_together
 from signalyard.sources.log_files import (
     DEFAULT_FILE_PATTERN,
     followed_lines,
@@ -28,13 +24,11 @@ from signalyard.sources.log_files import (
 )
 from signalyard.store import BatchRefusedError, Change, Load, Store, Table
 from signalyard.store.catalog import LOG_ERRORS_1H, LOG_RECORDS, SIGNAL_TABLES, WRITE_OUTCOMES
-from signalyard.store.layout import as_given
+from signalyard.store.layout import as_given, in_order
 from signalyard.streaming.runner import Pace, start_stream
 
 logger = logging.getLogger(__name__)
 
-_BATCHES_AT_ONCE = 4
-
 
 @dataclass(frozen=True)
 class Retry:
@@ -72,51 +66,73 @@ def start_writer(
 def stage_in_batches(
     store: Store, table: Table, rows: DataFrame, load: Load, max_rows: int, retry: Retry
 ) -> Change:
-    """Stage signal rows in writes of at most ``max_rows``, each retried and recorded by itself."""
+    """Stage signal rows in batches of at most ``max_rows``, each with an outcome of its own.
+
+    Rows that exceed one batch are stored as one file per batch. The tasks of a single job write
+    these side by side, so the number of jobs and folders doesn't grow with the rows. The batches
+    share that job's seconds by their rows; if it fails, it is recorded and retried as a whole.
+    """
     if max_rows < 1:
         raise ValueError(f"a batch must be allowed a row, not {max_rows}")
-    batches = [rows] if rows.count() <= max_rows else materialize_in_batches(rows, max_rows)
-    intake = f"{load.name}/{load.number}"
-    jobs = (
-        partial(_stage_with_retries, store, table, batch, Load(intake, number), retry)
-        for number, batch in enumerate(batches)
-    )
-    waves = batched(jobs, _BATCHES_AT_ONCE)
-    return Change.of(change for wave in waves for change in run_together(store.spark, wave))
+    first_batch = Load(f"{load.name}/{load.number}")
+    return _stage_with_retries(store, table, rows, first_batch, retry, max_rows)
 
 
 def _stage_with_retries(
-    store: Store, table: Table, batch: DataFrame, load: Load, retry: Retry
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    load: Load,
+    retry: Retry,
+    max_rows: int | None = None,
 ) -> Change:
     attempts: list[tuple[str, float]] = []
 
-    def outcomes(row_count: int) -> Change:
-        rows = union_all(
-            store.spark.range(1, numPartitions=1).select(
-                *named(finished_at=time_literal(utc_now()), row_count=f"{row_count}L"),
-                F.lit(table.name).alias("table_name"),
-                F.lit(f"{load.name}/{load.number}").alias("batch"),
-                F.lit(status).alias("status"),
-                F.lit(seconds).alias("seconds"),
-            )
+    def recorded(status: str, seconds: float, sizes: list[int]) -> DataFrame:
+        listed = f"posexplode(array({', '.join(f'{size}L' for size in sizes)}))"
+        share = F.expr(f"coalesce(try_divide(row_count, {sum(sizes)}L), 1D)")
+        batches = store.spark.range(1, numPartitions=1).selectExpr(f"{listed} AS (n, row_count)")
+        return batches.select(
+            *named(finished_at=time_literal(utc_now())),
+            F.lit(table.name).alias("table_name"),
+            F.concat(F.lit(f"{load.name}/"), F.expr(f"string({load.number}L + n)")).alias("batch"),
+            F.lit(status).alias("status"),
+            "row_count",
+            (share * seconds).alias("seconds"),
+        )
+
+    def outcomes(sizes: list[int]) -> Change:
+        every = union_all(
+            recorded(status, seconds, sizes if status == "success" else [sum(sizes)])
             for status, seconds in attempts
         )
-        return store.stage(WRITE_OUTCOMES, rows, layout=as_given)
+        return store.stage(WRITE_OUTCOMES, every, layout=as_given)
 
     while True:
         started = time.monotonic()
         try:
-            staged = stage_signal(store, table, batch)
+            staged = stage_signal(store, table, rows, in_order, max_rows)
         except Exception as error:
             attempts.append(("error", time.monotonic() - started))
             if len(attempts) >= retry.attempts or isinstance(error, BatchRefusedError):
-                store.commit(outcomes(batch.count()))
+                store.commit(outcomes([rows.count()]))
                 raise
             logger.warning("write %d to %s failed: %s", len(attempts), table.name, error)
             time.sleep(retry.wait_after(len(attempts)))
         else:
             attempts.append(("success", time.monotonic() - started))
-            return staged + outcomes(staged.row_counts[table.name]) if staged.added else staged
+            if not staged.added:
+                return staged
+            return staged + outcomes(_batch_sizes(store, table, staged, max_rows))
+
+
+def _batch_sizes(store: Store, table: Table, staged: Change, max_rows: int | None) -> list[int]:
+    """Count the rows of each batch as it was written."""
+    total = staged.row_counts[table.name]
+    if max_rows is None or total <= max_rows:
+        return [total]
+    written = store.scan(table, [part for part in staged.added if part.table == table.name])
+    return [size for _, size in sorted(written.groupBy("_metadata.file_path").count().collect())]
 
 
 def write_report(store: Store) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -290,6 +291,33 @@ def test_the_collector_works_off_a_backlog_in_bounded_batches(spark, store, tmp_
     assert_same_rows(store["log_errors_1h"].select("error_count"), [(25,)])
 
 
+def test_the_batches_of_a_backlog_share_one_write_per_table(spark, store, tmp_path):
+    errors = [{"severityNumber": 17, "timeUnixNano": nanos(ago(days=n % 2))} for n in range(30)]
+    add_file(tmp_path, "log_exports", exports(message(LOGS, *errors)))
+    backlog = {LOGS: export_streams(TableFolder(spark, tmp_path))[LOGS]}
+    state, retry = str(tmp_path / "state"), writer.Retry(first_wait_seconds=0)
+
+    def catch_up() -> None:
+        await_all(start_collector(backlog, store, state, CATCH_UP, batch_records=4, retry=retry))
+
+    def report():
+        logs = writer.write_report(store).where("table_name = 'log_records'")
+        return logs.select("rows_written", "rows_failed", "batch_count")
+
+    with failing(5), pytest.raises(StreamingQueryException, match="disk is full"):
+        catch_up()
+    assert_same_rows(report(), [(0, 30, 0)])
+    catch_up()
+    assert_same_rows(report(), [(30, 0, 8)])
+
+    written = sorted(pq.read_metadata(file).num_rows for file in store["log_records"].inputFiles())
+    recorded = store["write_outcomes"].where("status = 'success' AND seconds > 0").collect()
+    assert written == sorted(row.row_count for row in recorded) == [3, 3, 4, 4, 4, 4, 4, 4]
+    assert_same_rows(store["log_errors_1h"].select("error_count"), [(15,), (15,)])
+    for table in (catalog.LOG_RECORDS, catalog.LOG_ERRORS_1H):
+        assert len({part.write_id for part in store.parts(table)}) == 1
+
+
 def test_parsed_log_lines_feed_the_error_table(spark, medium_data):
     report = streams.stream_log_files_to_errors(spark, medium_data)
     assert_matches_sql(report.drop("sample_messages"), streams_sql.PARSED_LOG_COUNTS, medium_data)
