@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from signalyard.jobs import compaction, footprint
 from signalyard.jobs.backup import back_up, restore
@@ -169,6 +170,31 @@ def test_compaction_gives_a_large_day_files_of_disjoint_times(spark, store):
     assert early + late == [ago(seconds=age) for age in reversed(range(400))]
 
 
+def test_compaction_spreads_a_day_whose_many_rows_take_few_bytes(spark, store):
+    one = frame(spark, "log_records", [log(at=ago(days=1))])
+    count = 200_000
+    for first in range(3):
+        numbers = spark.range(first, 3 * count, 3)
+        logs = numbers.crossJoin(one).withColumn("ts", F.expr("timestampadd(MILLISECOND, id, ts)"))
+        append_signals(store, {"log_records": logs.drop("id")})
+    compaction.compact(store, LOG_RECORDS, [ago(days=1).date()])
+    version = store.snapshot().version
+    compaction.compact(store, LOG_RECORDS, [ago(days=1).date()])
+
+    sizes = [pq.read_metadata(file).num_rows for file in store["log_records"].inputFiles()]
+    assert len(sizes) == 2 and max(sizes) <= compaction.TARGET_FILE_ROWS
+    assert sum(sizes) == store["log_records"].select("ts").distinct().count() == 3 * count
+    assert store.snapshot().version == version
+
+
+def test_compaction_gives_each_quiet_day_a_task_of_its_own(store):
+    for _ in range(2):
+        add_spans(store, *(ago(days=age) for age in range(1, 13)))
+    compaction.compact(store, SPANS, compaction.finished_periods(store, SPANS, NOW))
+    tasks = [Path(file).name.split("-")[1] for file in store["spans"].inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 12
+
+
 def test_the_footprint_counts_live_files_only(store):
     for _ in range(2):
         add_spans(store, ago(days=1), NOW)
