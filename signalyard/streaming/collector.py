@@ -53,9 +53,9 @@ def export_streams(inputs: TableFolder, batch_bytes: int | None = None) -> dict[
     return {signal: inputs.stream(signal.export_table, batch_bytes) for signal in SIGNALS.values()}
 
 
-def protobuf_stream(
-    inputs: TableFolder, batch_bytes: int = BATCH_RECORDS * RECORD_BYTES
-) -> DataFrame:
+def protobuf_stream(inputs: TableFolder, batch_bytes: int | None = None) -> DataFrame:
+    """Follow the table of binary exports, ``batch_bytes`` or ``intake_bytes`` at a time."""
+    batch_bytes = intake_bytes(inputs.spark) if batch_bytes is None else batch_bytes
     return inputs.stream("proto_exports", batch_bytes)
 
 

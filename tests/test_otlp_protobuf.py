@@ -1,6 +1,7 @@
 """Binary exports, against the protobuf library. The damaged ones are made up for the tests."""
 
 import math
+import random
 import struct
 
 import pytest
@@ -8,9 +9,13 @@ import pytest
 from signalyard.jobs.ingest import load_mixed_exports
 from signalyard.plans.ingest import ingest_protobuf_exports
 from signalyard.plans.streams import stream_protobuf_collector
+from signalyard.sources.folder import TableFolder
 from signalyard.sources.otlp_layout import SIGNALS, TRACES
 from signalyard.sources.otlp_protobuf import decode_protobuf
-from tests.rows import NOW, frame
+from signalyard.store.catalog import EXPORT_RECEIPTS
+from signalyard.streaming import collector
+from signalyard.streaming.runner import CATCH_UP, await_all
+from tests.rows import NOW, add_file, frame
 from tests.support import assert_same_rows, database
 
 # The OTLP messages as "name:number:type", where "*" marks a list.
@@ -211,3 +216,20 @@ def test_binary_exports_fill_the_same_columns_as_json(spark, store):
         store["rejected_exports"].select("export_id", "verdict", "payload"),
         [(1, "malformed", sent[1][1]), (3, "missing", None)],
     )
+
+
+@pytest.mark.parametrize(("batch_bytes", "intakes"), [(None, 1), (1, 2)])
+def test_a_binary_backlog_is_taken_in_few_intakes(spark, store, tmp_path, batch_bytes, intakes):
+    for number in range(2):
+        # Noise in an unknown field, made up for the test so that the file doesn't compress.
+        payload = SPAN * 4 + sized(99, random.Random(number).randbytes(1_200_000))
+        request = {"export_id": number, "received_at": NOW, "signal_type": "traces"}
+        add_file(tmp_path, "proto_exports", [{**request, "payload": payload}])
+    backlog = collector.protobuf_stream(TableFolder(spark, tmp_path), batch_bytes)
+    target = (store, str(tmp_path / "state"), CATCH_UP)
+    await_all([collector.start_protobuf_collector(backlog, *target, batch_records=2)])
+
+    assert len(store.parts(EXPORT_RECEIPTS)) == intakes
+    report = collector.intake_report(store).where("table_name = 'spans'")
+    assert_same_rows(report.select("rows_written", "batch_count", "largest_batch"), [(8, 4, 2)])
+    assert_same_rows(store["trace_index"].select("span_count"), [(8,)])
